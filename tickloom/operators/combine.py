@@ -1,0 +1,87 @@
+"""Joins, set operations and reshaping that the analyses share.
+
+Nothing here forces a broadcast. Listings and baskets grow with the market, so Spark decides
+from their measured size and shuffles when they are too large.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def union_sources(sources: Mapping[str, DataFrame], tag: str = "source") -> DataFrame:
+    """All rows of several tables, tagged by origin; a column that a table lacks is null."""
+    tagged = (rows.withColumn(tag, F.lit(name)) for name, rows in sources.items())
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
+
+
+def only_symbols(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows whose symbol is among `members`, such as a basket or a watchlist."""
+    return rows.join(members.select("symbol"), "symbol", "left_semi").select(rows.columns)
+
+
+def unseen(rows: DataFrame, done: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is not in `done`."""
+    return rows.join(done.select(key).distinct(), key, "left_anti").select(rows.columns)
+
+
+def common_symbols(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The symbols that both tables name, once each."""
+    return first.select("symbol").distinct().intersect(second.select("symbol").distinct())
+
+
+def except_symbols(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The symbols that only the first table names, once each."""
+    return unseen(first.select("symbol").distinct(), second, "symbol")
+
+
+def with_metrics(
+    ranking: DataFrame, metrics: DataFrame, key: str = "symbol", metrics_key: str = "symbol"
+) -> DataFrame:
+    """Put metrics beside the entries of a ranking, leaving out entries that have none."""
+    return ranking.join(metrics.withColumnRenamed(metrics_key, key), key)
+
+
+def align_series(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Line up tables that hold each key once, keeping keys that only some of them have."""
+    return reduce(lambda a, b: a.join(b, list(keys), "full"), tables)
+
+
+def as_of_join(rows: DataFrame, facts: DataFrame, on: str, key: str = "symbol") -> DataFrame:
+    """Add to each row the other columns of its key's latest fact dated on or before it.
+
+    Both sides have the date column `on` and one row per key and date. They are merged into one
+    timeline and facts are carried forward, so no pairs of rows are formed.
+    """
+    fields = [name for name in facts.columns if name not in (key, on)]
+    timeline = rows.unionByName(
+        facts.select(key, on, F.struct(*fields).alias("_fact")), allowMissingColumns=True
+    ).withColumn("_asks", F.isnull("_fact"))
+    so_far = Window.partitionBy(key).orderBy(on, "_asks").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        timeline.withColumn("_fact", F.last("_fact", ignorenulls=True).over(so_far))
+        .where("_asks")
+        .select(*rows.columns, "_fact.*")
+    )
+
+
+def to_long(
+    rows: DataFrame, ids: Sequence[str], name: str = "period", value: str = "value"
+) -> DataFrame:
+    """Turn every column but `ids` into rows, such as a report with one column per period."""
+    return rows.unpivot(list(ids), None, name, value)
+
+
+def to_wide(
+    rows: DataFrame, index: Sequence[str], columns: str, labels: Sequence, value: str = "value"
+) -> DataFrame:
+    """Give each of `labels` a column of its own, summing values that share a cell.
+
+    The labels are spelled out so that the layout does not depend on the data.
+    """
+    cells = (F.sum(F.when(F.col(columns) == label, F.col(value))) for label in labels)
+    return rows.groupBy(*index).agg(*(cell.alias(str(name)) for cell, name in zip(cells, labels)))

@@ -1,0 +1,65 @@
+"""Choosing rows by key and by rank.
+
+The per-key choices filter on `row_number`. Spark runs such a filter as a group limit before
+the shuffle as well as after it, so a key that holds a third of the table sends only its best
+rows from each task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+Order = Sequence[Column | str]
+
+# Spark applies a group limit before the shuffle only up to this rank.
+GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+SALTS = 1024
+
+
+def top_n(
+    rows: DataFrame, order: Order, n: int, per: Sequence[str] = (), rank: str = "rank"
+) -> DataFrame:
+    """The first `n` rows in `order`, overall or for each value of `per`, numbered from 1."""
+    if not per:
+        return rows.orderBy(*order).limit(n).withColumn(rank, _numbered([], order))
+    if n > 1 and n > int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING)):
+        salt = F.pmod(F.xxhash64(*rows.columns), SALTS)
+        rows = rows.withColumn(rank, _numbered([*per, salt], order)).where(f"{rank} <= {n}")
+    return rows.withColumn(rank, _numbered(per, order)).where(f"{rank} <= {n}")
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order = ("seq",)) -> DataFrame:
+    """One row per key: the first in `order`, by default the first to arrive."""
+    return top_n(rows, order, 1, keys, "_place").drop("_place")
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str] = ("seq",)) -> DataFrame:
+    """One row per key: that with the greatest `by` columns, by default the last to arrive."""
+    return first_per_key(rows, keys, [F.desc(name) for name in by])
+
+
+def upsert(stored: DataFrame, new: DataFrame, keys: Sequence[str], prefer: Order = ()) -> DataFrame:
+    """Stored rows with new ones added, a new row replacing the stored row of its key whole.
+
+    Without `prefer`, `new` holds each key once, and a small batch spares `stored` a shuffle.
+    With it, the first row of each key in that order stays, and a new row wins only a tie.
+    """
+    new = new.select(stored.columns)
+    if not prefer:
+        return new.unionByName(stored.join(new.select(*keys), list(keys), "left_anti"))
+    both = new.withColumn("_age", F.lit(0)).unionByName(stored.withColumn("_age", F.lit(1)))
+    return first_per_key(both, keys, [*prefer, "_age"]).drop("_age")
+
+
+def page(rows: DataFrame, order: Order, size: int, number: int = 1) -> DataFrame:
+    """One page of the rows in `order`; pages count from 1."""
+    if number < 1:
+        raise ValueError(f"pages count from 1, not {number}")
+    return rows.orderBy(*order).offset((number - 1) * size).limit(size)
+
+
+def _numbered(keys: Sequence[Column | str], order: Order) -> Column:
+    return F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

@@ -1,0 +1,157 @@
+"""Order-dependent calculations for groups that may be too large for one task.
+
+A window over a key hands all of the key's rows to a single task. These functions cut a group
+into buckets that follow its order, work on the buckets in parallel, and pass only a row or two
+per bucket through a window over the whole key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tickloom.operators.keys import Order
+
+# Ranking cuts values into this many buckets per unit near zero, and per factor e far from it.
+RANK_BUCKETS = 256
+
+# Rank error, as one part in this many, of the sketch that narrows down exact quantiles.
+SKETCH_ACCURACY = 2000
+
+
+def with_running_total(
+    rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Order, bucket: Column
+) -> DataFrame:
+    """Add the sum of `value` over a key's rows up to this one.
+
+    Keys are never null, and `bucket` never decreases along `order`.
+    """
+    rows = rows.withColumn("_bucket", bucket)
+    cell = [*keys, "_bucket"]
+    before = Window.partitionBy(*keys).orderBy("_bucket")
+    offsets = (
+        rows.groupBy(*cell)
+        .agg(F.sum(value).alias("_size"))
+        .select(*cell, (F.sum("_size").over(before) - F.col("_size")).alias("_offset"))
+    )
+    inside = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        rows.withColumn(name, F.sum(value).over(inside))
+        .join(offsets, cell)
+        .withColumn(name, F.col(name) + F.col("_offset"))
+        .drop("_bucket", "_offset")
+    )
+
+
+def with_previous(
+    rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Order, bucket: Column
+) -> DataFrame:
+    """Add the `value` of the key's previous row; `bucket` never decreases along `order`."""
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    marked = rows.withColumn("_bucket", bucket).withColumns(
+        {
+            name: F.lag(value).over(inside),
+            "_opens": F.lag("_bucket").over(inside).isNull(),
+            "_closes": F.lead("_bucket").over(inside).isNull(),
+        }
+    )
+    across = Window.partitionBy(*keys).orderBy(*order)
+    openers = marked.where("_opens OR _closes").withColumn(name, F.lag(value).over(across))
+    whole = marked.where("NOT _opens").unionByName(openers.where("_opens"))
+    return whole.drop("_bucket", "_opens", "_closes")
+
+
+def with_group_total(rows: DataFrame, name: str, value: Column, keys: Sequence[str]) -> DataFrame:
+    """Add the sum of `value` over the key's rows, by a join that Spark can split if skewed."""
+    return rows.join(rows.groupBy(*keys).agg(F.sum(value).alias(name)), list(keys))
+
+
+def with_rank_counts(rows: DataFrame, value: Column, keys: Sequence[str] = ()) -> DataFrame:
+    """Add how many of the group's values are `lower` and `equal`, and how many it has `ranked`.
+
+    Every kind of rank follows from these three. They are null for a row without a value.
+    """
+    rows = rows.withColumn("_value", value)
+    counts = (
+        rows.where("_value IS NOT NULL")
+        .groupBy(*keys, "_value")
+        .agg(F.count("*").alias("equal"))
+        .withColumn("_bucket", F.floor(F.asinh("_value") * RANK_BUCKETS))
+    )
+    cell = [*keys, "_bucket"]
+    group = Window.partitionBy(*keys)
+    offsets = (
+        counts.groupBy(*cell)
+        .agg(F.sum("equal").alias("_size"))
+        .select(
+            *cell,
+            (F.sum("_size").over(group.orderBy("_bucket")) - F.col("_size")).alias("_offset"),
+            F.sum("_size").over(group).alias("ranked"),
+        )
+    )
+    inside = F.sum("equal").over(Window.partitionBy(*cell).orderBy("_value"))
+    lower = (F.col("_offset") + inside - F.col("equal")).alias("lower")
+    ranks = counts.join(offsets, cell).select(*keys, "_value", lower, "equal", "ranked")
+    valued = rows.join(ranks, [*keys, "_value"])
+    whole = valued.unionByName(rows.where("_value IS NULL"), allowMissingColumns=True)
+    return whole.drop("_value")
+
+
+def percentile_rank(
+    rows: DataFrame, value: str, keys: Sequence[str] = (), name: str = "percentile"
+) -> DataFrame:
+    """Add 100 times the value's rank over the number of values; equal values share their mean."""
+    ranked = with_rank_counts(rows, F.col(value), keys)
+    return ranked.select(*rows.columns, F.expr("100 * (lower + (equal + 1) / 2) / ranked").alias(name))
+
+
+def exact_quantiles(
+    rows: DataFrame,
+    value: str,
+    keys: Sequence[str],
+    quantiles: Mapping[str, float],
+    accuracy: int = SKETCH_ACCURACY,
+) -> DataFrame:
+    """Per key, the number of `observations` and exact, linearly interpolated quantiles.
+
+    Spark's `percentile` holds every distinct value of a group in one task's memory. Here a
+    mergeable sketch first brackets each quantile. Values outside the brackets only need to be
+    counted, so they collapse before the shuffle, and just the few inside are sorted. `rows`
+    are read twice, and keys are never null.
+    """
+    values = rows.select(*keys, F.col(value).cast("double").alias("_value")).dropna(subset="_value")
+    margin = 3 / accuracy
+    fractions = sorted(quantiles.values())
+    edges = [min(max(p + side, 0.0), 1.0) for p in fractions for side in (-margin, margin)]
+    brackets = values.groupBy(*keys).agg(
+        F.count("*").alias("observations"),
+        F.percentile_approx("_value", edges, accuracy).alias("_edges"),
+    )
+    # Moving a value to the next bracket's lower edge keeps it on its side of every quantile.
+    # The margin covers the sketch's error only in groups of some size; the others stay whole.
+    inside = " ".join(
+        f"WHEN _value <= _edges[{low + 1}] THEN greatest(_value, _edges[{low}])"
+        for low in range(0, len(edges), 2)
+    )
+    collapsed = (
+        f"CASE WHEN observations <= {2 * accuracy} THEN _value {inside} "
+        f"ELSE _edges[{len(edges) - 1}] END"
+    )
+    counted = (
+        values.join(brackets, list(keys))
+        .groupBy(*keys, "observations", F.expr(collapsed).alias("_value"))
+        .count()
+        .withColumn("_through", F.sum("count").over(Window.partitionBy(*keys).orderBy("_value")))
+    )
+
+    def interpolated(fraction: float) -> Column:
+        place = f"({fraction!r}D * (observations - 1))"
+        below = f"min(IF(_through > floor{place}, _value, NULL))"
+        above = f"min(IF(_through > ceil{place}, _value, NULL))"
+        return F.expr(f"{below} + ({place} - floor{place}) * ({above} - {below})")
+
+    return counted.groupBy(*keys, "observations").agg(
+        *(interpolated(fraction).alias(name) for name, fraction in quantiles.items())
+    )

@@ -1,0 +1,139 @@
+"""Filtered reads of the landed tables, for ad hoc questions.
+
+The filters are plain predicates, which Spark pushes down to the files. A filter that is left
+out keeps everything.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date, datetime
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tickloom.conventions import BOARD_LOT
+from tickloom.functions.clock import period_start
+from tickloom.functions.text import matches
+from tickloom.operators.fundamentals import QUARTER, current_lines
+from tickloom.operators.keys import latest_per_key
+from tickloom.operators.ownership import CONTROLLING_PERCENT, current_stakes
+from tickloom.operators.series import SERIES_KEY, current_values
+from tickloom.operators.ticks import valid_trades
+from tickloom.sources.feed import readable_messages
+
+Names = Sequence[str] | None
+
+LOT_KINDS = {"all": "true", "board_lot": f"volume >= {BOARD_LOT}", "odd_lot": f"volume < {BOARD_LOT}"}
+PERIOD_SHAPES = {"year": r"\d{4}", "quarter": QUARTER}
+LABELS = {"local": ["item"], "en": ["coalesce(item_en, item) AS item"], "both": ["item", "item_en"]}
+
+# Each kind of company record: which column names the company, and which stakes belong to it.
+RECORD_KINDS = {
+    "shareholders": ("symbol", "true"),
+    "subsidiaries": ("holder", f"holder_type = 'company' AND share_own_percent > {CONTROLLING_PERCENT}"),
+    "affiliates": ("holder", f"holder_type = 'company' AND share_own_percent <= {CONTROLLING_PERCENT}"),
+    "fund_holdings": ("holder", "holder_type = 'fund'"),
+}
+
+
+def among(name: str, values: Sequence | None) -> Column:
+    """Whether a column has one of the values."""
+    return F.lit(True) if values is None else F.col(name).isin(*values)
+
+
+def during(name: str, start: date | None, end: date | None) -> Column:
+    """Whether a column lies between two bounds, both included."""
+    after = F.lit(True) if start is None else F.col(name) >= start
+    return after if end is None else after & (F.col(name) <= end)
+
+
+def history(
+    bars: DataFrame, symbols: Names = None, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """Daily bars of any kind of instrument."""
+    return bars.where(among("symbol", symbols) & during("time", start, end))
+
+
+def trades(
+    ticks: DataFrame, symbols: Names = None, last_time: datetime | None = None, kind: str = "all"
+) -> DataFrame:
+    """Valid matched trades up to `last_time`: "all", or only a "board_lot" or an "odd_lot"."""
+    chosen = ticks.where(among("symbol", symbols) & during("time", None, last_time))
+    return valid_trades(chosen.where(LOT_KINDS[kind]), "match_type")
+
+
+def block_trades(
+    events: DataFrame, symbols: Names = None, last_time: datetime | None = None
+) -> DataFrame:
+    """The negotiated deals on the recorded feed, a replayed message counting once."""
+    deals = events.where("event_type = 'spt'").groupBy("event_type", "payload")
+    return (
+        readable_messages(deals.agg(F.min("seq").alias("seq")), "spt")
+        .where(among("symbol", symbols) & during("time", None, last_time))
+        .select("seq", "symbol", "time", "transaction_type", "price", "volume", "value")
+    )
+
+
+def company_records(
+    holdings: DataFrame, kind: str, symbols: Names = None, holder_types: Names = None
+) -> DataFrame:
+    """The current stakes in or of companies, with the one they concern as `company`."""
+    company, belongs = RECORD_KINDS[kind]
+    stakes = current_stakes(holdings.where(among(company, symbols)))
+    chosen = stakes.where(belongs).where(among("holder_type", holder_types))
+    return chosen.select(F.col(company).alias("company"), *holdings.drop("seq").columns)
+
+
+def calendar(
+    events: DataFrame, start: date | None = None, end: date | None = None, event_types: Names = None
+) -> DataFrame:
+    """Stored corporate events by publication date and type, skipping other years' partitions."""
+    years = during("year", start and start.year, end and end.year)
+    return events.where(years & during("public_date", start, end) & among("event_type", event_types))
+
+
+def statements(
+    lines: DataFrame,
+    reports: Names = None,
+    period: str = "quarter",
+    limit: int | None = None,
+    lang: str = "both",
+    symbols: Names = None,
+) -> DataFrame:
+    """Reports by "year" or "quarter", each one's latest `limit`, labelled "local", "en" or "both"."""
+    wanted = among("symbol", symbols) & among("report", reports)
+    rows = current_lines(lines.where(wanted & matches("period", PERIOD_SHAPES[period])))
+    if limit is not None:
+        age = F.dense_rank().over(Window.partitionBy("symbol", "report").orderBy(F.desc("period")))
+        rows = rows.withColumn("age", age).where(F.col("age") <= limit)
+    keys = ("symbol", "report", "period", "line_no", "levels")
+    return rows.selectExpr(*keys, *LABELS[lang], "item_id", "value")
+
+
+def select_items(
+    lines: DataFrame, level: int | None = None, ids: Names = None, pattern: str | None = None
+) -> DataFrame:
+    """Report lines by depth, by item id, or by a case-insensitive pattern in their id or labels."""
+    chosen = lines.where(among("levels", None if level is None else [level]) & among("item_id", ids))
+    if pattern is None:
+        return chosen
+    texts = F.array(*(name for name in ("item_id", "item", "item_en") if name in lines.columns))
+    return chosen.where(F.exists(texts, lambda text: text.rlike(f"(?iU){pattern}")))
+
+
+def series(
+    values: DataFrame,
+    groups: Names = None,
+    names: Names = None,
+    start: date | None = None,
+    end: date | None = None,
+    period: str = "D",
+) -> DataFrame:
+    """Economic, commodity, valuation or fund series: the last value of each D, W, M, Q or Y."""
+    wanted = among("group_name", groups) & among("name", names) & during("report_time", start, end)
+    dated = current_values(values.where(wanted))
+    dated = dated.withColumn("period_start", period_start("report_time", period))
+    if period != "D":
+        dated = latest_per_key(dated, [*SERIES_KEY, "period_start"], by=["report_time"])
+    return dated.select(*SERIES_KEY, "period_start", "report_time", "value", "unit")
