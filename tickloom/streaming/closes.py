@@ -1,0 +1,38 @@
+"""The base of live tables that only need each symbol's last price per span of time."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickloom.functions.clock import span_start, trading_date
+from tickloom.operators.ticks import VALID_TICK
+from tickloom.sources.datasets import Partition, Store
+from tickloom.streaming.live import LiveTable
+
+CLOSES_SCHEMA = """
+    symbol string, trading_date date, span_start timestamp, time timestamp, id bigint, close double"""
+
+
+class ClosesTable(LiveTable):
+    """Keeps the last trade of each symbol and span.
+
+    A repeated trade cannot change which one is last, so no trade ids have to be remembered.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, span_seconds: int) -> None:
+        super().__init__(folder)
+        self.span_seconds = span_seconds
+        self.closes = Store(spark, f"{folder}/closes", CLOSES_SCHEMA, ["trading_date"])
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return rows.where(VALID_TICK).select(
+            *("symbol", "time", "id"),
+            trading_date("time").alias("trading_date"),
+            span_start("time", self.span_seconds).alias("span_start"),
+            F.col("price").alias("close"),
+        )
+
+    def merge_closes(self, batch: DataFrame) -> list[Partition]:
+        """Take in a batch, and return the days that it touched."""
+        return self.closes.merge(batch, ["symbol", "span_start"], [F.desc("time"), F.desc("id")])
