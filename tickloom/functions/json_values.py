@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import column, is_true
-from tickloom.functions.timestamps import iso_date
+
+Fields = Mapping[str, str]
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -21,25 +24,15 @@ def is_json_object(text: Column | str) -> Column:
     return is_true(column(text).rlike(r"\A\s*\{") & (F.json_array_length(wrapped) == 2))
 
 
-def record_array(text: Column | str, field: str) -> Column:
-    """The array under `field` of a JSON object, with each record as a map of untyped values.
+def typed_fields(text: Column | str, fields: Fields) -> Column:
+    """A struct of the declared fields; one that is absent or of another type is null."""
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
+    return F.from_json(text, schema, STRICT_JSON)
 
-    The result is null without such an array; an element that is no object is null too.
-    """
-    records = F.try_variant_get(F.try_parse_json(text), f"$.{field}", "array<map<string,variant>>")
-    return F.when(is_json_object(text), records)
-
-
-def typed_value(value: Column, data_type: str) -> Column:
-    """An untyped JSON value as a string, date, double or bigint; null if it is something else."""
-    kind = F.schema_of_variant(value)
-    if data_type == "string":
-        return F.when(kind == "STRING", value.try_cast("string"))
-    if data_type == "date":
-        return iso_date(value.try_cast("string"))
-    if data_type == "bigint":
-        return F.when(kind == "BIGINT", value.try_cast("bigint"))
-    if data_type == "double":
-        is_number = F.substring_index(kind, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
-        return F.when(is_number, value.try_cast("double"))
-    raise ValueError(f"JSON values cannot be read as {data_type}")
+
+def with_parsed(rows: DataFrame, name: str, text: str, fields: Fields) -> DataFrame:
+    """Add the `typed_fields` of a column as the struct `name`, null unless it is a JSON object."""
+    parsed = F.when(is_json_object(text), typed_fields(text, fields))
+    # Spark copies a plain column's expression into every filter above it, but not a generator's.
+    # This way each text is parsed once.
+    return rows.withColumn(name, F.explode(F.array(parsed)))

@@ -52,19 +52,18 @@ class Rolling:
     def __init__(self, keys: Sequence[str] = ("symbol",), order: str = "time") -> None:
         self._keys = tuple(keys)
         self._order = order
-        self._passes: list[dict[str, str]] = []
+        # Column names by SQL, grouped by (window passes needed, projections after the last one).
+        self._steps: dict[tuple[int, int], dict[str, str]] = {}
 
     def select(
         self, rows: DataFrame, columns: Mapping[str, str], keep: Sequence[str] | None = None
     ) -> DataFrame:
         """The `keep` columns of `rows` (by default all), followed by the given expressions."""
         kept = [name for name in (rows.columns if keep is None else keep) if name not in columns]
-        for expressions in self._passes:
-            rows = rows.selectExpr("*", *(f"{sql} AS {name}" for sql, name in expressions.items()))
-        return rows.selectExpr(
-            *(f"`{name}`" for name in kept),
-            *(f"{sql} AS `{name}`" for name, sql in columns.items()),
-        )
+        results = [f"{self.named(sql)} AS `{name}`" for name, sql in columns.items()]
+        for _, step in sorted(self._steps.items()):
+            rows = rows.selectExpr("*", *(f"{sql} AS {name}" for sql, name in step.items()))
+        return rows.selectExpr(*(f"`{name}`" for name in kept), *results)
 
     def row_number(self) -> str:
         """The row's place in its history, from 1."""
@@ -96,7 +95,7 @@ class Rolling:
 
     def total(self, value: str, length: int) -> str:
         """The sum of the last `length` values, null if any is."""
-        return self._fold(value, length, lambda parts: f"({' + '.join(parts)})")
+        return self._fold(value, length, " + ".join)
 
     def whole_total(self, value: str, length: int) -> str:
         """`total` for integers, whose running sums are exact: two lags at any length."""
@@ -135,7 +134,7 @@ class Rolling:
     def weighted_total(self, value: str, weights: Sequence[float]) -> str:
         """The sum of the last values times `weights`, which run from oldest to newest."""
         terms = zip(reversed(weights), self.recent(value, len(weights)))
-        return f"({' + '.join(f'{double(weight)} * {term}' for weight, term in terms)})"
+        return self.named(" + ".join(f"{double(weight)} * {term}" for weight, term in terms))
 
     def weighted_mean(self, value: str, weights: Sequence[float]) -> str:
         """`weighted_total` over the sum of the weights."""
@@ -143,32 +142,33 @@ class Rolling:
 
     def mean_distance(self, value: str, length: int) -> str:
         """How far the last `length` values lie from their own mean, on average."""
-        center = self.named(self.mean(value, length))
-        distances = (f"abs({term} - {center})" for term in self.recent(value, length))
-        return f"(({' + '.join(distances)}) / {length})"
+        terms = self.recent(value, length)
+        center = self.named(f"({' + '.join(terms)}) / {length}")
+        distances = (f"abs({term} - {center})" for term in terms)
+        return self.named(f"({' + '.join(distances)}) / {length}")
 
     def named(self, sql: str) -> str:
-        """Give an expression a column of its own, so that using it often computes it once."""
-        if sql.isidentifier():
-            return sql
-        depth = max(map(int, re.findall(r"\b_pass(\d+)_", sql)), default=0)
-        if depth == len(self._passes):
-            self._passes.append({})
-        expressions = self._passes[depth]
-        return expressions.setdefault(sql, f"_pass{depth + 1}_{len(expressions)}")
+        """Compute an expression once, as early as possible, so later passes drop its inputs."""
+        return sql if sql.isidentifier() else self._add(sql, is_window=False)
+
+    def _add(self, sql: str, is_window: bool) -> str:
+        inputs = [(int(a), int(b)) for a, b in re.findall(r"\b_step(\d+)_(\d+)_", sql)]
+        passes, projections = max(inputs, default=(0, 0))
+        passes, projections = (passes + 1, 0) if is_window else (max(passes, 1), projections + 1)
+        step = self._steps.setdefault((passes, projections), {})
+        return step.setdefault(sql, f"_step{passes}_{projections}_{len(step)}")
 
     def _over(self, function: str, frame: str, extra_keys: Sequence[str] = ()) -> str:
         keys = ", ".join((*self._keys, *extra_keys))
-        return self.named(f"{function} OVER (PARTITION BY {keys} {frame})")
+        return self._add(f"{function} OVER (PARTITION BY {keys} {frame})", is_window=True)
 
     def _fold(self, value: str, length: int, combine: Callable[[list[str]], str]) -> str:
         if length < 1:
             raise ValueError(f"a window needs at least one row, not {length}")
         if length == 1:
             return value if value.isidentifier() else f"({value})"
-        return combine(
-            [self.lag(self._fold(value, size, combine), back) for back, size in _blocks(length)]
-        )
+        parts = [self.lag(self._fold(value, size, combine), back) for back, size in _blocks(length)]
+        return self.named(combine(parts))
 
     def _extreme(self, function: str, value: str, length: int) -> str:
         extreme = self._fold(value, length, lambda parts: f"{function}({', '.join(parts)})")
@@ -193,6 +193,6 @@ class Rolling:
         shift = " + ".join(f"{size}D * ({mean} - {origin})" for size, mean in others)
         squares += [f"{size}D * ({mean} - {origin}) * ({mean} - {origin})" for size, mean in others]
         return (
-            f"({origin} + ({shift}) / {length})",
-            f"({' + '.join(squares)} - ({shift}) * ({shift}) / {length})",
+            self.named(f"{origin} + ({shift}) / {length}"),
+            self.named(f"{' + '.join(squares)} - ({shift}) * ({shift}) / {length}"),
         )

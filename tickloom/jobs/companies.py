@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.text import matches
-from tickloom.operators import fundamentals
 from tickloom.operators.flows import FLOW_KEY, current_flows, net_flow
+from tickloom.operators.fundamentals import LINE_KEY, YEAR_OR_QUARTER, period_quarter, period_year
 from tickloom.operators.quality import first_fault
 from tickloom.operators.universe import basket_members, standardize_listing
-from tickloom.session import cached
+from tickloom.session import materialize
 from tickloom.sources import scans
-from tickloom.sources.datasets import Archive, Store, publish, read_published
+from tickloom.sources.datasets import Store, add_to_log, publish, read_published
 from tickloom.sources.replies import answered, calendar_events, with_records
 
 EVENT_KEY = ("symbol", "event_type", "public_date")
@@ -28,8 +28,9 @@ EVENT_SCHEMA = """
 def sync_instruments(listing: DataFrame, folder: str) -> DataFrame:
     """Replace the stored `instruments` and `baskets`, and return the instruments."""
     publish(basket_members(listing), f"{folder}/baskets")
+    lists = ["asset_type", "exchange"]
     standardized = standardize_listing(listing)
-    return publish(standardized, f"{folder}/instruments", partition_by=["asset_type", "exchange"])
+    return publish(standardized, f"{folder}/instruments", partition_by=lists, gather=True)
 
 
 def save_watchlist(symbols: DataFrame, folder: str, name: str) -> DataFrame:
@@ -49,23 +50,24 @@ def sync_statements(statements: DataFrame, folder: str) -> DataFrame:
     one. The outcome therefore does not depend on how the rows are split into batches.
     """
     spark = statements.sparkSession
-    well_formed = matches("period", fundamentals.YEAR_OR_QUARTER)
+    well_formed = matches("period", YEAR_OR_QUARTER)
     rejected = statements.where(~well_formed).withColumn("reason", F.lit("malformed period"))
-    Archive(spark, f"{folder}/quarantine", rejected.schema).add_missing(rejected, ["seq"])
+    add_to_log(rejected, f"{folder}/quarantine")
 
-    quarter = fundamentals.period_quarter()
+    quarter = period_quarter()
     frequency = F.when(quarter.isNull(), "annual").otherwise("quarterly")
     lines = statements.where(well_formed).withColumns(
-        {"year": fundamentals.period_year(), "quarter": quarter, "frequency": frequency}
+        {"year": period_year(), "quarter": quarter, "frequency": frequency}
     )
-    store = Store(spark, f"{folder}/reports", lines.schema, ["report", "frequency", "year"], ["symbol"])
-    store.merge(lines, fundamentals.LINE_KEY, [F.desc("seq")])
+    layout = ["report", "frequency", "year"]
+    store = Store(spark, f"{folder}/reports", lines.schema, layout, gather=True)
+    store.merge(lines, LINE_KEY, [F.desc("seq")])
     values = F.count("value").over(Window.partitionBy("symbol", "report", "line_no"))
     return (
         store.read()
         .withColumn("known_values", values)
         .where("known_values > 0")
-        .select(*fundamentals.LINE_KEY, "year", "quarter", "item", "item_id", "value", "public_date")
+        .select(*LINE_KEY, "year", "quarter", "item", "item_id", "value", "public_date")
     )
 
 
@@ -75,16 +77,23 @@ def sync_trading_stats(
     """Upsert the daily figures of some flow types, by default all, and return all stored ones."""
     figures = net_flow(current_flows(flows, *flow_types), bars)
     figures = figures.withColumn("year", F.year("trading_date"))
-    store = Store(flows.sparkSession, f"{folder}/flows", figures.schema, ["flow_type", "year"], ["symbol"])
+    store = Store(flows.sparkSession, f"{folder}/flows", figures.schema, ["flow_type", "year"])
     store.merge(figures, FLOW_KEY, [F.desc("seq")])
     return store.read().select(
-        *(*FLOW_KEY, "buy_vol", "sell_vol", "net_vol", "buy_val", "sell_val", "net_val"),
-        *("buy_share_pct", "sell_share_pct"),
+        *FLOW_KEY,
+        "buy_vol",
+        "sell_vol",
+        "net_vol",
+        "buy_val",
+        "sell_val",
+        "net_val",
+        "buy_share_pct",
+        "sell_share_pct",
     )
 
 
 def _event_store(spark: SparkSession, folder: str) -> Store:
-    return Store(spark, f"{folder}/events", EVENT_SCHEMA, ["event_type", "year"], ["public_date"])
+    return Store(spark, f"{folder}/events", EVENT_SCHEMA, ["event_type", "year"], gather=True)
 
 
 def sync_events(replies: DataFrame, folder: str) -> DataFrame:
@@ -97,12 +106,12 @@ def sync_events(replies: DataFrame, folder: str) -> DataFrame:
         "no valid public_date": F.isnull("public_date"),
     }
     unreadable_body = F.when(F.isnull("records"), F.col("body")).alias("body")
-    checked = calendar_events(loads, "seq", unreadable_body).withColumn("reason", first_fault(faults))
-    with cached(checked) as events:
-        rejected = events.where("reason IS NOT NULL").fillna(-1, "position")
-        Archive(spark, f"{folder}/quarantine", rejected.schema).add_missing(rejected, ["seq", "position"])
-        latest_first = [F.desc("seq"), F.desc("position")]
-        _event_store(spark, folder).merge(events.where("reason IS NULL"), EVENT_KEY, latest_first)
+    events = calendar_events(loads, "seq", unreadable_body)
+    events = materialize(events.withColumn("reason", first_fault(faults)))
+    rejected = events.where("reason IS NOT NULL").fillna(-1, "position")
+    add_to_log(rejected, f"{folder}/quarantine", ["seq", "position"])
+    latest_first = [F.desc("seq"), F.desc("position")]
+    _event_store(spark, folder).merge(events.where("reason IS NULL"), EVENT_KEY, latest_first)
     return read_events(spark, folder)
 
 

@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import trading_date
 from tickloom.operators.market import price_board
 from tickloom.operators.quality import first_fault
-from tickloom.operators.ticks import SESSION_KEY, session_gaps
-from tickloom.session import cached
-from tickloom.sources.datasets import Archive, Store, partitions_of
+from tickloom.operators.ticks import SESSION_KEY, VALID_TICK, session_gaps
+from tickloom.session import materialize
+from tickloom.sources.datasets import Archive, Store, add_to_log, partitions_of
 from tickloom.sources.tables import SCHEMAS
 
+REPORT_SCHEMA = """
+    symbol string, trading_date date, rows_read bigint, repeats bigint, rejected bigint,
+    stored bigint, volume bigint, first_time timestamp, last_time timestamp, gaps bigint,
+    max_gap_seconds double"""
+
 
 def tick_archive(spark: SparkSession, folder: str) -> Archive:
     """The trades that `sync_ticks` stores."""
     schema = f"{SCHEMAS['ticks']}, trading_date date"
-    return Archive(spark, f"{folder}/ticks", schema, ["trading_date"], ["symbol", "time"])
+    return Archive(spark, f"{folder}/ticks", schema, ["trading_date"], ["symbol"], gather=True)
 
 
 def sync_ticks(ticks: DataFrame, folder: str, gap_seconds: float = 60) -> DataFrame:
@@ -28,33 +35,46 @@ def sync_ticks(ticks: DataFrame, folder: str, gap_seconds: float = 60) -> DataFr
     """
     spark = ticks.sparkSession
     archive = tick_archive(spark, folder)
-    faults = {f"{name} not positive": F.expr(f"({name} > 0) IS NOT TRUE") for name in ("price", "volume")}
-    copies = ticks.groupBy(*ticks.columns).count()
-    labelled = copies.withColumns({"trading_date": trading_date("time"), "reason": first_fault(faults)})
-    with cached(labelled) as trades:
-        archive.add_missing(trades.where("reason IS NULL"), ["id"], scope=["trading_date"])
-        rejected = trades.where("reason IS NOT NULL").drop("count")
-        Archive(spark, f"{folder}/quarantine", rejected.schema).add_missing(rejected, ["id"])
-
-        counts = trades.groupBy(*SESSION_KEY).agg(
-            F.sum("count").alias("rows_read"),
-            F.expr("sum(count - 1)").alias("repeats"),
-            F.count("reason").alias("rejected"),
-            F.count_if(F.isnull("reason")).alias("stored"),
-        )
-        days = partitions_of(trades, ["trading_date"])
-        gaps = session_gaps(archive.read(days), gap_seconds)
-        sessions = counts.join(gaps, list(SESSION_KEY), "left").fillna(0, ["volume", "gaps"])
-        report = Store(spark, f"{folder}/report", sessions.schema, ["trading_date"])
-        report.merge(sessions, SESSION_KEY, touched=days)
+    dated = ticks.withColumn("trading_date", trading_date("time"))
+    faults = {
+        "price not positive": F.expr("(price > 0) IS NOT TRUE"),
+        "volume not positive": F.expr("(volume > 0) IS NOT TRUE"),
+    }
+    rejected = dated.withColumn("reason", first_fault(faults)).dropna(subset="reason").distinct()
+    add_to_log(rejected, f"{folder}/quarantine", ["id"])
+
+    landed = materialize(_per_session(dated, "rows_read"))
+    days = partitions_of(landed, archive.partition_by)
+    first_load = archive.read(days).isEmpty()
+    valid = dated.where(VALID_TICK).distinct()
+    archive.add_missing(valid, ["id"], days)
+    stored = archive.read(days)
+
+    # After a first load the archive holds exactly its valid trades, already free of repeats.
+    parts = [
+        _per_session(rejected, "rejected"),
+        _per_session(stored if first_load else valid, "stored"),
+        session_gaps(stored, gap_seconds),
+    ]
+    sessions = (
+        reduce(lambda left, right: left.join(right, list(SESSION_KEY), "left"), parts, landed)
+        .fillna(0, ["rejected", "stored", "volume", "gaps"])
+        .withColumn("repeats", F.expr("rows_read - rejected - stored"))
+    )
+    report = Store(spark, f"{folder}/report", REPORT_SCHEMA, ["trading_date"], gather=True)
+    report.merge(sessions, SESSION_KEY, touched=days)
     return report.read()
 
 
+def _per_session(ticks: DataFrame, name: str) -> DataFrame:
+    return ticks.groupBy(*SESSION_KEY).agg(F.count("*").alias(name))
+
+
 def write_price_boards(
     ticks: DataFrame, bars: DataFrame, listing: DataFrame, folder: str
 ) -> DataFrame:
     """Write the closing board of each date in `ticks`, and return the boards of all dates."""
     board = price_board(ticks, bars, listing)
-    store = Store(ticks.sparkSession, f"{folder}/boards", board.schema, ["trading_date"], ["symbol"])
+    store = Store(ticks.sparkSession, f"{folder}/boards", board.schema, ["trading_date"])
     store.replace_partitions(board)
     return store.read()

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, MICROS_PER_SECOND
 from tickloom.news import categories
-from tickloom.news.articles import clean_articles, dedup_articles, first_fetches, latest_fetch
+from tickloom.news.articles import clean_articles, first_fetches, first_per_title, latest_fetch
 from tickloom.news.feeds import feed_entries, parse_feeds
-from tickloom.operators.combine import unseen
-from tickloom.session import cached
+from tickloom.session import materialize
 from tickloom.sources.datasets import Archive, publish, read_published
 
 log = logging.getLogger(__name__)
@@ -37,13 +36,13 @@ def sync_articles(articles: DataFrame, folder: str) -> ArchiveSync:
     """
     spark = articles.sparkSession
     seen = Archive(spark, f"{folder}/seen_urls", "url string")
-    fresh = unseen(articles, seen.read(), "url")
+    fresh = first_fetches(articles).join(seen.read(), "url", "left_anti")
     title_key = F.coalesce(F.sha2("title", 256), F.lit("untitled"))
-    cleaned = clean_articles(dedup_articles(fresh).withColumn("title_key", title_key))
+    cleaned = clean_articles(first_per_title(fresh).withColumn("title_key", title_key))
     archive = Archive(spark, f"{folder}/articles", cleaned.schema, ["source"])
     before = archive.read().count()
     archive.add_missing(cleaned, ["title_key"])
-    seen.append(fresh.select("url").distinct())
+    seen.append(fresh)
 
     stored = archive.read()
     added = stored.count() - before
@@ -54,9 +53,9 @@ def sync_articles(articles: DataFrame, folder: str) -> ArchiveSync:
 
 def sync_feed_entries(replies: DataFrame, folder: str) -> DataFrame:
     """Write the links of all feeds to `entries`, and the feeds that failed to `failed_feeds`."""
-    with cached(parse_feeds(replies)) as feeds:
-        publish(feeds.where("problem IS NOT NULL").drop("entries"), f"{folder}/failed_feeds")
-        return publish(feed_entries(feeds), f"{folder}/entries")
+    feeds = materialize(parse_feeds(replies))
+    publish(feeds.where("problem IS NOT NULL").drop("entries"), f"{folder}/failed_feeds")
+    return publish(feed_entries(feeds), f"{folder}/entries")
 
 
 def train_and_label(articles: DataFrame, folder: str, held_out_days: int = 7) -> DataFrame:

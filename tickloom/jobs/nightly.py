@@ -88,7 +88,7 @@ def _load(spark: SparkSession, task: Task, data_dir: str, path: str) -> dict[str
     if difference.breaking:
         raise ValueError(f"{task.table} breaks its declared schema: {difference}")
     if difference.extra:
-        log.warning("%s has undeclared columns %s; they are not stored", task.table, difference.extra)
+        log.warning("leaving out the undeclared columns %s of %s", difference.extra, task.table)
     rows = landed.select(StructType.fromDDL(SCHEMAS[task.table]).names)
     rows = task.prepare(rows) if task.prepare else rows
     store = Store(spark, path, rows.schema, task.partition_by)

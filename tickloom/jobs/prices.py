@@ -15,8 +15,8 @@ from tickloom.operators.combine import except_symbols
 from tickloom.operators.keys import upsert
 from tickloom.operators.quality import first_fault, null_values
 from tickloom.operators.universe import with_instrument
-from tickloom.session import cached
-from tickloom.sources.datasets import Archive, Store, partitions_of, publish
+from tickloom.session import materialize
+from tickloom.sources.datasets import Store, add_to_log, partitions_of, publish
 from tickloom.sources.files import read_csv, write_files
 from tickloom.sources.folders import Folder
 from tickloom.sources.tables import BAR_VALUES, SCHEMAS
@@ -79,8 +79,7 @@ def sync_daily_prices(
     A new store starts with `history`. Beside it lie the rejected bars (`quarantine`), the symbols
     that need a full `reload`, those that no provider served (`unserved`), and a `catalog`.
     """
-    spark = fetches.sparkSession
-    store = price_store(spark, folder)
+    store = price_store(fetches.sparkSession, folder)
     if history is not None and not store.exists():
         store.replace(with_instrument(_with_year(history, interval="1D", source=STORED), listing))
 
@@ -90,21 +89,20 @@ def sync_daily_prices(
         "negative volume": F.expr("volume < 0"),
     }
     fetched = incremental.fetched_bars(incremental.prefer_source(fetches, priority))
-    with cached(fetched.withColumn("reason", first_fault(faults))) as checked:
-        quarantine = Archive(spark, f"{folder}/quarantine", checked.schema)
-        quarantine.add_missing(checked.where("reason IS NOT NULL"), ["seq"])
-        publish(except_symbols(listing, checked), f"{folder}/unserved")
-
-        accepted = _with_year(checked.where("reason IS NULL"), interval="1D")
-        years = partitions_of(_with_year(checked, interval="1D"), ["interval", "year"])
-        stored = store.read(years).drop("instrument")
-        # The merge erases the differences, so they are recorded first and never replaced.
-        reload = incremental.restated_symbols(checked, stored).where("needs_reload")
-        reload = reload.join(checked.groupBy("symbol").agg(F.max("seq").alias("seq")), "symbol")
-        Archive(spark, f"{folder}/reload", reload.schema).add_missing(reload, ["seq"])
-        if years:
-            # Labelling after the upsert moves a reclassified symbol instead of doubling it.
-            store.replace(with_instrument(upsert(stored, accepted, BAR_KEY), listing), years)
+    checked = materialize(fetched.withColumn("reason", first_fault(faults)))
+    add_to_log(checked.where("reason IS NOT NULL"), f"{folder}/quarantine")
+    publish(except_symbols(listing, checked), f"{folder}/unserved")
+
+    accepted = _with_year(checked.where("reason IS NULL"), interval="1D")
+    years = partitions_of(_with_year(checked, interval="1D"), ["interval", "year"])
+    stored = store.read(years).drop("instrument")
+    # The merge erases the differences, so they are recorded first and never replaced.
+    reload = incremental.restated_symbols(checked, stored).where("needs_reload")
+    reload = reload.join(checked.groupBy("symbol").agg(F.max("seq").alias("seq")), "symbol")
+    add_to_log(reload, f"{folder}/reload")
+    if years:
+        # Labelling after the upsert moves a reclassified symbol instead of doubling it.
+        store.replace(with_instrument(upsert(stored, accepted, BAR_KEY), listing), years)
 
     prices = store.read()
     publish(_date_ranges(prices, store.partition_by), f"{folder}/catalog")

@@ -10,17 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.conventions import BAR_KEY
+from tickloom.functions.json_values import Fields
 from tickloom.indicators import momentum, trend, volatility, with_indicators
 from tickloom.operators.bars import to_records_json
 from tickloom.operators.combine import unseen
 from tickloom.operators.keys import latest_per_key
 from tickloom.operators.quality import first_fault
-from tickloom.session import cached
-from tickloom.sources.datasets import Archive, publish
+from tickloom.session import materialize
+from tickloom.sources.datasets import add_to_log, publish
 from tickloom.sources.folders import Folder
 from tickloom.sources.replies import (
     QUOTE_FIELDS,
-    Fields,
     answered,
     check_loads,
     expand_records,
@@ -31,8 +31,13 @@ Step = Callable[[DataFrame], DataFrame]
 
 BASELINE_FILE = "baseline.json"
 VERDICT_COLUMNS = (
-    *("seq", "symbol", "verdict", "record_count"),
-    *("missing_columns", "mistyped_columns", "extra_columns"),
+    "seq",
+    "symbol",
+    "verdict",
+    "record_count",
+    "missing_columns",
+    "mistyped_columns",
+    "extra_columns",
 )
 
 
@@ -40,25 +45,26 @@ def _quote_replies(replies: DataFrame) -> DataFrame:
     return answered(replies, "quotes").selectExpr("seq", "target AS symbol", "body")
 
 
-def guard_quote_loads(replies: DataFrame, folder: str, baseline: Fields = QUOTE_FIELDS) -> DataFrame:
+def guard_quote_loads(
+    replies: DataFrame, folder: str, baseline: Fields = QUOTE_FIELDS
+) -> DataFrame:
     """Store the `records` of sound price loads, `quarantine` the others, and return the verdicts.
 
     The first run saves `baseline`, and later runs hold loads to the saved one.
     """
-    spark = replies.sparkSession
-    notes = Folder(spark, folder)
+    notes = Folder(replies.sparkSession, folder)
     if not notes.find(BASELINE_FILE):
         notes.write_text(BASELINE_FILE, json.dumps(dict(baseline)))
     baseline = json.loads(notes.read_text(BASELINE_FILE))
 
     checked = check_loads(with_records(_quote_replies(replies), "quotes"), baseline)
-    with cached(checked) as loads:
-        sound = loads.where("verdict IN ('safe', 'warning')")
-        records = expand_records(sound, baseline, "seq", "symbol")
-        Archive(spark, f"{folder}/records", records.schema).add_missing(records, ["seq", "position"])
-        broken = loads.where("verdict IN ('breaking', 'unreadable')").select(*VERDICT_COLUMNS, "body")
-        Archive(spark, f"{folder}/quarantine", broken.schema).add_missing(broken, ["seq"])
-        return publish(loads.select(*VERDICT_COLUMNS), f"{folder}/verdicts")
+    loads = materialize(checked)
+    sound = loads.where("verdict IN ('safe', 'warning')")
+    records = expand_records(sound, baseline, "seq", "symbol")
+    add_to_log(records, f"{folder}/records", ["seq", "position"])
+    broken = loads.where("verdict IN ('breaking', 'unreadable')").select(*VERDICT_COLUMNS, "body")
+    add_to_log(broken, f"{folder}/quarantine")
+    return publish(loads.select(*VERDICT_COLUMNS), f"{folder}/verdicts")
 
 
 def standard_enrichment(bars: DataFrame) -> DataFrame:
@@ -89,19 +95,19 @@ def enrich_quotes(
     loads = with_records(latest_per_key(_quote_replies(replies), ["symbol"]), "quotes")
     records = expand_records(loads, QUOTE_FIELDS, "symbol")
     reason = first_fault({"unreadable reply": F.isnull("position"), **incomplete, **faults})
-    with cached(records.withColumn("reason", reason)) as checked:
-        faulty = checked.where("reason IS NOT NULL").select("symbol", "reason").distinct()
-        accepted = unseen(checked, publish(faulty, f"{folder}/rejected"), "symbol")
-        # A symbol's records came in one reply, so one shuffle by symbol serves every step.
-        bars = latest_per_key(accepted.repartition("symbol"), BAR_KEY, by=["position"])
-        bars = bars.select("symbol", *QUOTE_FIELDS)
-        for step in steps:
-            bars = bars.transform(step)
-        return publish(bars, f"{folder}/enriched")
+    checked = materialize(records.withColumn("reason", reason))
+    faulty = checked.where("reason IS NOT NULL").select("symbol", "reason").distinct()
+    accepted = unseen(checked, publish(faulty, f"{folder}/rejected"), "symbol")
+    # A symbol's records came in one reply, so one shuffle by symbol serves every step.
+    bars = latest_per_key(accepted.repartition("symbol"), BAR_KEY, by=["position"])
+    bars = bars.select("symbol", *QUOTE_FIELDS)
+    for step in steps:
+        bars = bars.transform(step)
+    return publish(bars, f"{folder}/enriched")
 
 
 def export_payloads(bars: DataFrame, folder: str, exported_at: datetime | None = None) -> DataFrame:
     """Write each symbol's history as one line of JSON, for another system to pick up."""
-    payloads = to_records_json(bars, exported_at or datetime.now(UTC))
+    payloads = materialize(to_records_json(bars, exported_at or datetime.now(UTC)))
     publish(payloads.select("payload"), f"{folder}/payloads", file_format="text")
     return payloads

@@ -24,9 +24,14 @@ def first_fetches(articles: DataFrame) -> DataFrame:
     return first_per_key(articles, ["url"])
 
 
+def first_per_title(articles: DataFrame) -> DataFrame:
+    """The first article with each title, since sites copy stories; null titles are one title."""
+    return first_per_key(articles, ["title"])
+
+
 def dedup_articles(articles: DataFrame) -> DataFrame:
-    """The first fetch of each URL, and of those the first with each title, as sites copy stories."""
-    return first_per_key(first_fetches(articles), ["title"])
+    """Drop repeated URLs, and only then repeated titles."""
+    return first_per_title(first_fetches(articles))
 
 
 def clean_articles(articles: DataFrame, columns: Sequence[str] = TEXT_FIELDS) -> DataFrame:

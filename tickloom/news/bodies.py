@@ -26,7 +26,10 @@ def parse_bodies(
         for batch in batches:
             bodies = (body.as_py() or "" for body in batch["body"])
             rows = list(map(parse, bodies, batch["source"].to_pylist()))
-            kept, added = batch.drop_columns("body"), pa.RecordBatch.from_pylist(rows, arrow_schema)
-            yield pa.record_batch(kept.columns + added.columns, kept.column_names + added.column_names)
+            result = batch.drop_columns("body")
+            added = pa.RecordBatch.from_pylist(rows, arrow_schema)
+            for field, values in zip(arrow_schema, added.columns):
+                result = result.append_column(field, values)
+            yield result
 
     return replies.mapInArrow(parse_batches, StructType([*replies.drop("body").schema, *parsed]))

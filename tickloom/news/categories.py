@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.numeric import total
 from tickloom.functions.text import tokens
 from tickloom.news.articles import TEXT_FIELDS
+from tickloom.operators.combine import broadcast_if_small
 from tickloom.session import materialize
 
 # Every article has this word, which no text can contain; its weights are the categories' priors.
@@ -41,7 +43,7 @@ def train(labelled: DataFrame, smoothing: float = 1.0) -> DataFrame:
 
     priors = (
         counts.groupBy("category")
-        .agg(F.sum(F.when(is_prior, F.col("count"))).alias("articles"), F.sum("count").alias("words"))
+        .agg(total("count", is_prior).alias("articles"), F.sum("count").alias("words"))
         .select(
             F.lit(PRIOR_WORD).alias("word"),
             "category",
@@ -60,7 +62,8 @@ def predict(articles: DataFrame, model: DataFrame, keep: tuple[str, ...] = ("url
     Categories are a site's sections, a handful, so their priors are collected and each gets an
     aggregate of its own. An empty model predicts null.
     """
-    priors = sorted(model.where(F.col("word") == PRIOR_WORD).select("category", "word_cost").collect())
+    prior_rows = model.where(F.col("word") == PRIOR_WORD).select("category", "word_cost")
+    priors = sorted(prior_rows.collect())
     if not priors:
         return articles.select(*keep, F.lit(None).cast("string").alias("predicted_category"))
     weights = model.groupBy("word").agg(
@@ -79,7 +82,7 @@ def predict(articles: DataFrame, model: DataFrame, keep: tuple[str, ...] = ("url
     ]
     return (
         articles.select(*keep, _words())
-        .join(weights, "word")
+        .join(broadcast_if_small(weights), "word")
         .groupBy(*keep)
         .agg(F.array_max(F.array(*scores))["category"].alias("predicted_category"))
     )

@@ -93,7 +93,10 @@ def backfill_queue(replies: DataFrame, articles: DataFrame) -> DataFrame:
         )
         .where("times_listed > 0 AND successes = 0")
         .selectExpr(
-            *("url", "earliest.source", "earliest.fetched_at AS first_listed_at"),
-            *("times_listed", "failed_attempts"),
+            "url",
+            "earliest.source",
+            "earliest.fetched_at AS first_listed_at",
+            "times_listed",
+            "failed_attempts",
         )
     )

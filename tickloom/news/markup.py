@@ -103,6 +103,15 @@ class Page(HTMLParser):
         """The elements with this tag, in page order."""
         return (element for element in self.elements if element.tag == tag)
 
+    def meta(self) -> dict[str, list[str]]:
+        """The contents of the meta tags, by their name or property."""
+        contents: dict[str, list[str]] = {}
+        for tag in (element.attributes for element in self.tagged("meta")):
+            name = tag.get("name") or tag.get("property")
+            if name and tag.get("content"):
+                contents.setdefault(name, []).append(tag["content"])
+        return contents
+
     def find(self, selectors: Sequence[str]) -> Element | None:
         """The first match of the first selector, `tag` or `tag.class`, whose match has text."""
         for selector in selectors:

@@ -34,7 +34,8 @@ QUOTED = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
 
 
 def _pages(replies: DataFrame) -> DataFrame:
-    return answered(replies, "page").selectExpr("seq", "target AS url", "source", "fetched_at", "body")
+    pages = answered(replies, "page")
+    return pages.selectExpr("seq", "target AS url", "source", "fetched_at", "body")
 
 
 def _locate(page: Page, overrides: Selectors) -> dict[str, Element | None]:
@@ -80,15 +81,12 @@ def to_markdown(replies: DataFrame, sites: Mapping[str, Selectors] | None = None
         found["content"] = found["content"] or page.find(["article"])
         roles = {"h1": found["title"], "p": found["short_description"], "div": found["content"]}
         parts = [Element(tag, children=part.children) for tag, part in roles.items() if part]
-        meta: dict[str, list[str]] = {}
-        for tag in (element.attributes for element in page.tagged("meta")):
-            if tag.get("content"):
-                meta.setdefault(tag.get("name") or tag.get("property", ""), []).append(tag["content"])
+        texts = {name: part.text() for name, part in found.items() if part and name != "content"}
         return {
-            **{name: found[name] and found[name].text() for name in ("title", "time_text", "author")},
+            **texts,
             "markdown": Element("div", children=parts).markdown() or None,
             "scripts": "\n".join(script.text() for script in page.tagged("script")),
-            "meta": list(meta.items()),
+            "meta": list(page.meta().items()),
         }
 
     schema = """title string, time_text string, author string, markdown string, scripts string,
@@ -102,7 +100,11 @@ def to_markdown(replies: DataFrame, sites: Mapping[str, Selectors] | None = None
         article_instant(F.col("time_text"), F.col("fetched_at")),
     )
     return pages.select(
-        *("seq", "url", "source", "title", "markdown"),
+        "seq",
+        "url",
+        "source",
+        "title",
+        "markdown",
         F.array_distinct(F.array_remove(tags, "")).alias("tags"),
         F.get("declared_category", 0).alias("category"),
         F.coalesce("author", F.get("declared_author", 0)).alias("author"),

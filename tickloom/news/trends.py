@@ -60,9 +60,10 @@ def trending_phrases(
     if stop_words:
         words = F.filter(words, lambda word: ~word.isin(*(stop.lower() for stop in stop_words)))
     shortest, longest = min(sizes), max(sizes)
+    from_each_word = f"transform(tokens, (word, i) -> slice(tokens, i + 1, {longest}))"
     runs = (
         articles.select(*per, "url", words.alias("tokens"))
-        .selectExpr(*per, "url", f"explode(transform(tokens, (_, i) -> slice(tokens, i + 1, {longest}))) AS run")
+        .selectExpr(*per, "url", f"explode({from_each_word}) AS run")
         .where(f"size(run) >= {shortest}")
         .withColumn("opening", F.concat_ws(" ", F.slice("run", 1, shortest)))
     )
@@ -138,6 +139,8 @@ def frequent_phrases(
         .agg(F.sum("seen").alias("estimated_count"))
     )
     total = counts.where("phrase IS NULL").agg(F.sum("estimated_count")).scalar()
-    return counts.withColumn("total_phrases", total).where(
-        F.isnotnull("phrase") & (F.col("estimated_count") >= F.col("total_phrases") * (share - error))
+    return (
+        counts.where("phrase IS NOT NULL")
+        .withColumn("total_phrases", total)
+        .where(F.col("estimated_count") >= F.col("total_phrases") * (share - error))
     )

@@ -15,12 +15,14 @@ from tickloom.functions.rolling import Rolling
 from tickloom.indicators import momentum, volatility
 from tickloom.indicators.core import recursive, with_indicators
 from tickloom.indicators.histories import Histories
+from tickloom.operators.keys import first_per_key, top_n
 from tickloom.operators.signals import OVERSOLD
 
 Pair = tuple[int, int]
 
 # The short and long moving averages that a search tries against each other.
 SMA_PAIRS = tuple(product((5, 10, 15, 20, 25), (50, 100, 150, 200)))
+PAIR_KEY = ("short_length", "long_length")
 
 PROFIT_PERCENT = "100 * (exit_price - entry_price) / entry_price AS pnl_pct"
 
@@ -124,44 +126,37 @@ def _positions(bars: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     return w.select(bars, columns, BAR_KEY)
 
 
-def _earned(index: int, during: str = "true") -> str:
-    """Aggregate: the compounded percent return of the bars over which a pair was held."""
-    return f"100 * expm1(sum(IF(before{index} AND {during}, log_return, 0)))"
-
-
-def _best_first(pairs: Sequence[Pair], figures: Sequence[str], by: str) -> Column:
-    """Aggregate: an array of each pair's lengths and figures, by descending `by`, then length."""
-    entries = (
-        f"struct({short} AS short_length, {long} AS long_length, {figure})"
-        for (short, long), figure in zip(pairs, figures)
+def _scores(bars: DataFrame, pairs: Sequence[Pair], **spans: Column) -> DataFrame:
+    """Per symbol, pair and span of time: `crossovers` and the compounded percent `total_return`."""
+    scores = ", ".join(
+        f"""struct(
+            {short} AS short_length, {long} AS long_length,
+            count_if(before{index} != after{index}) AS crossovers,
+            100 * expm1(sum(IF(before{index}, log_return, 0))) AS total_return)"""
+        for index, (short, long) in enumerate(pairs)
     )
-    scored = F.transform(
-        F.expr(f"array({', '.join(entries)})"),
-        lambda entry: F.struct(-six_places(entry[by]), entry.alias("entry")),
+    return (
+        _positions(bars, pairs)
+        .groupBy("symbol", *(span.alias(name) for name, span in spans.items()))
+        .agg(F.expr(f"array({scores}) AS scores"))
+        .select("symbol", *spans, F.inline("scores"))
     )
-    return F.sort_array(scored)["entry"]
+
+
+def _best_first(score: str) -> list[Column | str]:
+    return [six_places(score).desc(), *PAIR_KEY]
 
 
 def sma_grid(bars: DataFrame, pairs: Sequence[Pair] = SMA_PAIRS) -> DataFrame:
     """Rank the pairs per symbol by the return of holding while the short mean leads."""
-    figures = [
-        f"count_if(before{index} != after{index}) AS crossovers, {_earned(index)} AS total_return"
-        for index in range(len(pairs))
-    ]
-    return (
-        _positions(bars, pairs)
-        .groupBy("symbol")
-        .agg(_best_first(pairs, figures, "total_return").alias("ranking"))
-        .selectExpr("symbol", "posexplode(ranking) AS (place, pair)")
-        .selectExpr(
-            "symbol",
-            "pair.short_length",
-            "pair.long_length",
-            "place + 1 AS rank",
-            "pair.crossovers",
-            "pair.total_return",
-            "coalesce(try_divide(pair.total_return, pair.crossovers), 0) AS return_per_trade",
-        )
+    ranked = top_n(_scores(bars, pairs), _best_first("total_return"), len(pairs), ["symbol"])
+    return ranked.selectExpr(
+        "symbol",
+        *PAIR_KEY,
+        "rank",
+        "crossovers",
+        "total_return",
+        "coalesce(try_divide(total_return, crossovers), 0) AS return_per_trade",
     )
 
 
@@ -169,18 +164,13 @@ def walk_forward(
     bars: DataFrame, pairs: Sequence[Pair] = SMA_PAIRS, train_months: int = 8
 ) -> DataFrame:
     """Per symbol and year, pick the best pair on the first months and score it on the rest."""
-    figures = [
-        f"{_earned(i, 'training')} AS train_return, {_earned(i, 'NOT training')} AS test_return"
-        for i in range(len(pairs))
-    ]
-    return (
-        _positions(bars, pairs)
-        .withColumn("training", F.month("time") <= train_months)
-        .groupBy("symbol", F.year("time").alias("year"))
+    years = (
+        _scores(bars, pairs, year=F.year("time"), training=F.month("time") <= train_months)
+        .groupBy("symbol", "year", *PAIR_KEY)
         .agg(
-            F.expr("bool_or(training) AND bool_or(NOT training)").alias("has_both"),
-            _best_first(pairs, figures, "train_return")[0].alias("best"),
+            F.expr("max(total_return) FILTER (WHERE training) AS train_return"),
+            F.expr("max(total_return) FILTER (WHERE NOT training) AS test_return"),
         )
-        .where("has_both")
-        .select("symbol", "year", "best.*")
+        .where("train_return IS NOT NULL AND test_return IS NOT NULL")
     )
+    return first_per_key(years, ["symbol", "year"], _best_first("train_return"))

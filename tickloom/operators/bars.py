@@ -110,7 +110,9 @@ def roll_up(bars: DataFrame, periods: Mapping[str, str], label: str = "bar_inter
 
 def to_records_json(bars: DataFrame, exported_at: datetime) -> DataFrame:
     """One JSON `payload` per symbol, holding its whole history in date order."""
-    histories = bars.groupBy("symbol").agg(
+    # Partial lists would be no smaller than the rows, so the rows are shuffled as they are.
+    by_symbol = bars.repartition("symbol").groupBy("symbol")
+    histories = by_symbol.agg(
         F.count("*").alias("record_count"),
         F.min("time").alias("first_time"),
         F.max("time").alias("last_time"),

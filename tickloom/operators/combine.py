@@ -1,7 +1,7 @@
 """Joins, set operations and reshaping that the analyses share.
 
-Nothing here forces a broadcast. Listings and baskets grow with the market, so Spark decides
-from their measured size and shuffles when they are too large.
+Listings and baskets grow with the market, so joins with them carry no hint: Spark broadcasts
+them when their measured size allows it, and shuffles otherwise.
 """
 
 from __future__ import annotations
@@ -12,6 +12,30 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.session import materialize
+
+# Some tens of megabytes, for rows of a key and a few numbers.
+MAX_BROADCAST_ROWS = 250_000
+
+
+def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Compute and count an aggregate, and mark it for broadcast if it proves small.
+
+    Spark cannot foresee how far an aggregate shrinks, and would shuffle the join's other side
+    before finding out.
+    """
+    summary = materialize(summary)
+    return F.broadcast(summary) if summary.count() <= max_rows else summary
+
+
+def splittable(summary: DataFrame) -> DataFrame:
+    """Ready an aggregate for a join in which one key may hold much of the other side.
+
+    Spark splits a skewed partition over many tasks only if both sides come straight from a
+    shuffle, which an aggregate that is already partitioned by the key does not.
+    """
+    return summary.hint("rebalance")
+
 
 def union_sources(sources: Mapping[str, DataFrame], tag: str = "source") -> DataFrame:
     """All rows of several tables, tagged by origin; a column that a table lacks is null."""
@@ -26,7 +50,7 @@ def only_symbols(rows: DataFrame, members: DataFrame) -> DataFrame:
 
 def unseen(rows: DataFrame, done: DataFrame, key: str) -> DataFrame:
     """The rows whose key is not in `done`."""
-    return rows.join(done.select(key).distinct(), key, "left_anti").select(rows.columns)
+    return rows.join(splittable(done.select(key).distinct()), key, "left_anti").select(rows.columns)
 
 
 def common_symbols(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -36,7 +60,7 @@ def common_symbols(first: DataFrame, second: DataFrame) -> DataFrame:
 
 def except_symbols(first: DataFrame, second: DataFrame) -> DataFrame:
     """The symbols that only the first table names, once each."""
-    return unseen(first.select("symbol").distinct(), second, "symbol")
+    return first.select("symbol").distinct().subtract(second.select("symbol").distinct())
 
 
 def with_metrics(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.conventions import TIE
 from tickloom.functions.numeric import exceeds
 from tickloom.functions.rolling import Rolling, double
+from tickloom.operators.combine import broadcast_if_small
 from tickloom.operators.ordered import exact_quantiles
 
 
@@ -44,7 +45,7 @@ def box_stats(rows: DataFrame, value: str, by: Sequence[str], whisker: float = 1
     outside = exceeds(F.col("q1") - reach, value) | exceeds(value, F.col("q3") + reach)
     return (
         rows.select(*by, value)
-        .join(quartiles, list(by))
+        .join(broadcast_if_small(quartiles), list(by))
         .groupBy(*by, "observations")
         .agg(
             F.count_if(outside).alias("outliers"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HOUR, span_start, trading_date
 from tickloom.functions.text import is_word
+from tickloom.operators.combine import splittable
 from tickloom.operators.ordered import with_previous
 
 
@@ -48,10 +49,15 @@ def slippage(fills: DataFrame, trades: DataFrame) -> DataFrame:
     )
     return (
         _with_direction(fills)
-        .join(sessions, ["symbol", "trading_date"], "left")
+        .join(splittable(sessions), ["symbol", "trading_date"], "left")
         .withColumn("slippage", F.expr("direction * (price - session_vwap)"))
         .selectExpr(
-            *("fill_id", "account_id", "symbol", "trading_date", "session_vwap", "slippage"),
+            "fill_id",
+            "account_id",
+            "symbol",
+            "trading_date",
+            "session_vwap",
+            "slippage",
             "10000 * slippage / session_vwap AS slippage_bps",
             "slippage * quantity AS slippage_cost",
         )

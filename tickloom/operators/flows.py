@@ -33,7 +33,8 @@ def net_flow(flows: DataFrame, bars: DataFrame) -> DataFrame:
         "buy_share_pct": percent_of("buy_vol", "volume"),
         "sell_share_pct": percent_of("sell_vol", "volume"),
     }
-    return flows.join(volumes, ["symbol", "trading_date"], "left").withColumns(figures).drop("volume")
+    with_volume = flows.join(volumes, ["symbol", "trading_date"], "left")
+    return with_volume.withColumns(figures).drop("volume")
 
 
 def period_summary(flows: DataFrame, bars: DataFrame) -> DataFrame:
@@ -58,9 +59,15 @@ def period_summary(flows: DataFrame, bars: DataFrame) -> DataFrame:
         .agg(F.sum("volume").alias("matched"), F.avg("volume").alias("average_match_volume"))
     )
     return activity.join(matched, ["symbol", "month_start"], "left").selectExpr(
-        *("symbol", "month_start", "coalesce(matched, 0) AS total_match_volume"),
-        *("total_deal_volume", "foreign_net_volume", "buy_orders", "sell_orders"),
-        *("average_match_volume", "average_deal_volume"),
+        "symbol",
+        "month_start",
+        "coalesce(matched, 0) AS total_match_volume",
+        "total_deal_volume",
+        "foreign_net_volume",
+        "buy_orders",
+        "sell_orders",
+        "average_match_volume",
+        "average_deal_volume",
         "try_divide(bid, buy_orders) AS avg_buy_order_volume",
         "try_divide(offered, sell_orders) AS avg_sell_order_volume",
     )

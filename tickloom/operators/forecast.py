@@ -47,7 +47,13 @@ def _examples(quarters: DataFrame) -> DataFrame:
             f"{_clipped('recent - level')} AS pull",
         )
         .selectExpr(
-            *("symbol", "period", "quarter_index", "revenue", "next_revenue", "growth", "pull"),
+            "symbol",
+            "period",
+            "quarter_index",
+            "revenue",
+            "next_revenue",
+            "growth",
+            "pull",
             f"coalesce(avg(growth) OVER ({earlier_years}), 0) AS step",
             f"1 / (1 + count(growth) OVER ({earlier_years})) AS doubt",
         )

@@ -150,7 +150,10 @@ def financial_ratios(lines: DataFrame, listing: DataFrame) -> DataFrame:
         "debt_to_equity": ("liabilities", "equity"),
     }
     return with_listing(with_trailing_year(quarters, *earned), listing, "listed_shares").selectExpr(
-        *("symbol", "period", "ttm_revenue", "ttm_net_profit AS ttm_profit"),
+        "symbol",
+        "period",
+        "ttm_revenue",
+        "ttm_net_profit AS ttm_profit",
         *(f"{per_positive(*terms)} AS {name}" for name, terms in ratios.items()),
     )
 
@@ -175,7 +178,9 @@ def daily_valuation(bars: DataFrame, lines: DataFrame, listing: DataFrame) -> Da
     values = priced_bars(bars).join(shares, "symbol")
     values = values.selectExpr(*BAR_KEY, "close * listed_shares / 1000 AS market_cap")
     return as_of_join(values, published, "time").selectExpr(
-        *(*BAR_KEY, "period", "market_cap"),
+        *BAR_KEY,
+        "period",
+        "market_cap",
         f"{per_positive('market_cap', 'ttm_net_profit')} AS pe",
         f"{per_positive('market_cap', 'equity')} AS pb",
     )

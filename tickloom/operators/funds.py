@@ -55,12 +55,13 @@ def allocation(stakes: DataFrame, listing: DataFrame, top_holdings: int = 10) ->
         "holder AS fund", "symbol", "net_asset_percent"
     )
     order = [six_places("net_asset_percent").desc(), "label"]
+    largest_first = Window.partitionBy("fund", "breakdown").orderBy(*order)
     groups = (
         with_listing(positions, listing, "industry", F.lower("type").alias("asset_type"))
         .unpivot(["fund", "net_asset_percent"], ["industry", "asset_type"], "breakdown", "label")
         .groupBy("fund", "breakdown", or_unknown("label").alias("label"))
         .agg(F.sum("net_asset_percent").alias("net_asset_percent"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("fund", "breakdown").orderBy(*order)))
+        .withColumn("rank", F.row_number().over(largest_first))
     )
     singles = positions.selectExpr(
         "fund", "'holding' AS breakdown", "symbol AS label", "net_asset_percent"

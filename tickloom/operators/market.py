@@ -76,7 +76,9 @@ def price_board(ticks: DataFrame, bars: DataFrame, listing: DataFrame) -> DataFr
     board = as_of_join(sessions, earlier_closes, "trading_date")
     change = F.col("close") - F.col("reference_price")
     return with_listing(board, listing, exchange_code().alias("exchange")).select(
-        *(*SESSION_KEY, "exchange", "reference_price"),
+        *SESSION_KEY,
+        "exchange",
+        "reference_price",
         *(F.col(name).alias(f"{name}_price") for name in ("open", "high", "low", "close")),
         change.alias("price_change"),
         percent_of(change, "reference_price").alias("percent_change"),
@@ -98,7 +100,10 @@ def exchange_totals(board: DataFrame) -> DataFrame:
 def derivative_metrics(bars: DataFrame, listing: DataFrame) -> DataFrame:
     """The daily basis of futures, and the intrinsic value and break-even of call warrants."""
     terms = listing.selectExpr(
-        *("symbol", "underlying_symbol", "maturity_date", "exercise_price"),
+        "symbol",
+        "underlying_symbol",
+        "maturity_date",
+        "exercise_price",
         "lower(type) AS instrument",
         "IF(lower(type) = 'warrant' AND exercise_ratio > 0, exercise_ratio, NULL) AS ratio",
     ).where("instrument IN ('future', 'warrant')")
@@ -113,9 +118,13 @@ def derivative_metrics(bars: DataFrame, listing: DataFrame) -> DataFrame:
         .join(terms, "symbol")
         .join(underlyings, ["underlying_symbol", "time"], "left")
         .selectExpr(
-            *("symbol", "time", "instrument", "underlying_symbol"),
+            "symbol",
+            "time",
+            "instrument",
+            "underlying_symbol",
             "datediff(maturity_date, time) AS days_to_maturity",
-            *("close", "underlying_close"),
+            "close",
+            "underlying_close",
             "IF(instrument = 'future', close - underlying_close, NULL) AS basis",
             f"{payoff} / ratio AS intrinsic_value",
             "exercise_price + close * ratio AS break_even",

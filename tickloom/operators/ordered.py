@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.operators.combine import broadcast_if_small, splittable
 from tickloom.operators.keys import Order
 
 # Ranking cuts values into this many buckets per unit near zero, and per factor e far from it.
@@ -65,7 +66,7 @@ def with_previous(
 
 def with_group_total(rows: DataFrame, name: str, value: Column, keys: Sequence[str]) -> DataFrame:
     """Add the sum of `value` over the key's rows, by a join that Spark can split if skewed."""
-    return rows.join(rows.groupBy(*keys).agg(F.sum(value).alias(name)), list(keys))
+    return rows.join(splittable(rows.groupBy(*keys).agg(F.sum(value).alias(name))), list(keys))
 
 
 def with_rank_counts(rows: DataFrame, value: Column, keys: Sequence[str] = ()) -> DataFrame:
@@ -104,7 +105,8 @@ def percentile_rank(
 ) -> DataFrame:
     """Add 100 times the value's rank over the number of values; equal values share their mean."""
     ranked = with_rank_counts(rows, F.col(value), keys)
-    return ranked.select(*rows.columns, F.expr("100 * (lower + (equal + 1) / 2) / ranked").alias(name))
+    mean_rank = "lower + (equal + 1) / 2"
+    return ranked.select(*rows.columns, F.expr(f"100 * ({mean_rank}) / ranked").alias(name))
 
 
 def exact_quantiles(
@@ -140,7 +142,7 @@ def exact_quantiles(
         f"ELSE _edges[{len(edges) - 1}] END"
     )
     counted = (
-        values.join(brackets, list(keys))
+        values.join(broadcast_if_small(brackets), list(keys))
         .groupBy(*keys, "observations", F.expr(collapsed).alias("_value"))
         .count()
         .withColumn("_through", F.sum("count").over(Window.partitionBy(*keys).orderBy("_value")))

@@ -10,7 +10,7 @@ from tickloom.operators.keys import first_per_key, latest_per_key, top_n
 from tickloom.operators.universe import with_listing
 from tickloom.session import materialize
 
-CONTROLLING_PERCENT = 50
+CONTROLLING = "share_own_percent > 50"
 
 
 def current_stakes(holdings: DataFrame) -> DataFrame:
@@ -51,9 +51,11 @@ def with_foreign_room(bands: DataFrame, listing: DataFrame) -> DataFrame:
 
 def parent_links(stakes: DataFrame) -> DataFrame:
     """Each subsidiary's `parent`: the other company with the greatest controlling `stake`."""
-    controlling = stakes.where(
-        f"holder_type = 'company' AND share_own_percent > {CONTROLLING_PERCENT} AND holder != symbol"
-    ).selectExpr("symbol", "holder AS parent", "share_own_percent AS stake")
+    controlling = (
+        stakes.where("holder_type = 'company' AND holder != symbol")
+        .where(CONTROLLING)
+        .selectExpr("symbol", "holder AS parent", "share_own_percent AS stake")
+    )
     return first_per_key(controlling, ["symbol"], [F.desc("stake"), "parent"])
 
 
@@ -77,7 +79,8 @@ def ultimate_parents(links: DataFrame) -> DataFrame:
             paths.where("NOT at_top")
             .join(above, "ancestor", "left")
             .selectExpr(
-                *("symbol", "parent"),
+                "symbol",
+                "parent",
                 "coalesce(up.ancestor, ancestor) AS ancestor",
                 "depth + coalesce(up.depth, 0) AS depth",
                 "IF(up IS NULL, stake, stake * up.stake / 100) AS stake",
@@ -89,7 +92,8 @@ def ultimate_parents(links: DataFrame) -> DataFrame:
         if remaining == before:
             break
     return paths.selectExpr(
-        *("symbol", "parent"),
+        "symbol",
+        "parent",
         "IF(at_top, ancestor, NULL) AS ultimate_parent",
         "IF(at_top, depth, NULL) AS depth",
         "IF(at_top, stake, NULL) AS effective_pct",

@@ -45,9 +45,13 @@ class PeerSearch:
     tolerance: float = 0.05
     quality: float = 0.97
     cell_size: int = 256
-    min_probes: int = 8
     tile: int = TILE_SYMBOLS
 
+    @property
+    def min_probes(self) -> int:
+        """Enough cells to hold the stock itself and all its peers, however small they are."""
+        return self.peers + 1
+
     def vectors(self, table: pa.Table | pa.RecordBatch) -> np.ndarray:
         """Unit-length, centered returns, with 0 on the dates where a stock has none."""
         matrix = as_matrix(table, np.arange(1, self.sessions + 1), 0.0)
@@ -73,14 +77,18 @@ def _correlations(search: PeerSearch, left: pa.Table, right: pa.Table) -> np.nda
 
 
 def _cell_centers(sample: np.ndarray, cells: int) -> np.ndarray:
-    """Spherical k-means."""
+    """Spherical k-means. Centers that attract nothing are dropped, so no cell is empty."""
+    sample = sample[np.sort(np.unique(sample.round(9), axis=0, return_index=True)[1])]
     centers = sample[:cells].copy()
-    for _ in range(CLUSTERING_PASSES):
+
+    def nearest() -> np.ndarray:
         parts = np.array_split(sample, SAMPLES_PER_CELL)
-        nearest = np.concatenate([(part @ centers.T).argmax(axis=1) for part in parts])
-        np.add.at(centers, nearest, sample)
+        return np.concatenate([(part @ centers.T).argmax(axis=1) for part in parts])
+
+    for _ in range(CLUSTERING_PASSES):
+        np.add.at(centers, nearest(), sample)
         centers /= np.linalg.norm(centers, axis=1, keepdims=True).clip(1e-12)
-    return centers
+    return centers[np.unique(nearest())]
 
 
 def _probes_needed(
@@ -88,7 +96,7 @@ def _probes_needed(
 ) -> int:
     """The fewest cells to search that give the trial stocks good enough peers."""
     doublings = math.ceil(math.log2(len(centers) / search.min_probes))
-    widths = [search.min_probes * 2**step for step in range(doublings)] + [len(centers)]
+    widths = [*(search.min_probes * 2**step for step in range(doublings)), len(centers)]
 
     def best_per_width(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         remoteness = (-search.vectors(trial) @ centers.T).argsort(axis=1).argsort(axis=1)
@@ -108,11 +116,14 @@ def _probes_needed(
 
 
 def _assign_cells(search: PeerSearch, histories: DataFrame) -> DataFrame:
-    """Each stock's `home` cell and the cells it `probes`."""
+    """Each stock's `home` cell, the cells it `probes`, and the `digest` of its returns."""
     cells = min(max(math.ceil(histories.count() / search.cell_size), 1), MAX_CELLS)
     if cells <= search.min_probes:
         return histories.selectExpr(
-            "symbol", f"pmod(hash(symbol), {cells}) AS home", f"sequence(0, {cells - 1}) AS probes"
+            "symbol",
+            "digest",
+            f"pmod(hash(symbol), {cells}) AS home",
+            f"sequence(0, {cells - 1}) AS probes",
         )
     sample = histories.orderBy(F.hash("symbol"), "symbol").limit(cells * SAMPLES_PER_CELL)
     trial = histories.orderBy(F.hash("symbol").desc(), "symbol").limit(TRIAL_STOCKS)
@@ -124,10 +135,10 @@ def _assign_cells(search: PeerSearch, histories: DataFrame) -> DataFrame:
             closeness = search.vectors(batch) @ centers.T
             offsets = np.arange(len(batch) + 1, dtype=np.int32) * width
             probes = pa.ListArray.from_arrays(offsets, _greatest(closeness, width)[1])
-            columns = [batch["symbol"], closeness.argmax(axis=1), probes]
-            yield pa.record_batch(columns, ["symbol", "home", "probes"])
+            columns = [batch["symbol"], batch["digest"], closeness.argmax(axis=1), probes]
+            yield pa.record_batch(columns, ["symbol", "digest", "home", "probes"])
 
-    schema = "symbol string, home bigint, probes array<bigint>"
+    schema = "symbol string, digest bigint, home bigint, probes array<bigint>"
     return materialize(histories.mapInArrow(nearest_cells, schema))
 
 
@@ -143,11 +154,12 @@ def correlated_peers(
     sessions = latest.toArrow()
     search = replace(search, sessions=len(sessions))
     slots = F.broadcast(bars.sparkSession.createDataFrame(sessions))
+    varies = f"""array_min(returns) < array_max(returns)
+        OR (size(returns) < {search.sessions} AND returns[0] != 0)"""
     histories = materialize(
-        return_lists(daily_returns(only_symbols(bars, candidates)).join(slots, "time")).where(
-            f"""array_min(returns) < array_max(returns)
-            OR (size(returns) < {search.sessions} AND returns[0] != 0)"""
-        )
+        return_lists(daily_returns(only_symbols(bars, candidates)).join(slots, "time"))
+        .where(varies)
+        .withColumn("digest", F.xxhash64("slots", "returns"))
     )
 
     def best_in_tile(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -162,9 +174,11 @@ def correlated_peers(
         )
 
     cells = _assign_cells(search, histories)
+    # Stocks with identical returns are interchangeable as peers, so a few stand for them all.
+    residents = top_n(cells, ["symbol"], search.peers + 1, ["digest"])
     found = compare_in_tiles(
         cells.selectExpr("symbol", "explode(probes) AS cell"),
-        cells.selectExpr("symbol", "home AS cell"),
+        residents.selectExpr("symbol", "home AS cell"),
         "cell",
         histories,
         best_in_tile,

@@ -159,7 +159,11 @@ def trailing_summary(
     longest = max(months)
     yearly = F.expr(f"100 * (pow(last_close / base{longest}, 12 / {longest}) - 1)")
     return ends.select(
-        *("symbol", "last_time", "last_close", "high_52w", "low_52w"),
+        "symbol",
+        "last_time",
+        "last_close",
+        "high_52w",
+        "low_52w",
         *(percent_change("last_close", f"base{n}").alias(f"return_{n}m") for n in months),
         yearly.alias(f"return_{longest}m_annualized"),
         percent_change("last_close", "first_close").alias("return_inception"),

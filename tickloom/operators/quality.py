@@ -55,7 +55,7 @@ def first_fault(faults: Mapping[str, Column]) -> Column:
 
 
 def conform(rows: DataFrame, schema: str) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those that convert to `schema`, and the others as they came, with a reason."""
+    """Split rows into those that convert to `schema`, and the rest as they came, with a reason."""
     declared = StructType.fromDDL(schema)
     require_columns(rows, declared.names)
     typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in declared}

@@ -26,7 +26,9 @@ def leaders(
     return top_n(scored, order, limit, [*per, label]).drop("_score")
 
 
-def top_movers(changes: DataFrame, limit: int = 10, per: Sequence[str] = ("exchange",)) -> DataFrame:
+def top_movers(
+    changes: DataFrame, limit: int = 10, per: Sequence[str] = ("exchange",)
+) -> DataFrame:
     """Each day's gainers, losers and most traded, from the output of `market.stock_changes`."""
     rows = changes.withColumn("traded_value", F.expr("close * volume"))
     change = F.col("change_pct")
@@ -42,7 +44,9 @@ def top_spikes(bars: DataFrame, flows: DataFrame, limit: int = 10, length: int =
     days = bars.where("volume >= 0").select(*BAR_KEY, "volume").join(deals, list(BAR_KEY), "left")
     w = Rolling()
     kinds = (
-        f"struct('{kind}' AS kind, {volume} AS volume, {w.whole_total(volume, length)} / {length} AS mean)"
+        f"""struct(
+            '{kind}' AS kind, {volume} AS volume,
+            {w.whole_total(volume, length)} / {length} AS mean)"""
         for kind, volume in {"matched": "volume", "deal": "coalesce(buy_vol, 0)"}.items()
     )
     spikes = (

@@ -29,7 +29,7 @@ Criterion = Mapping[str, Any]
 
 EMA_LENGTHS = (20, 50, 200)
 
-# The weight of each trailing return in a stock's momentum, by calendar days; recent months count double.
+# The weights of the trailing returns in a stock's momentum, by their span in calendar days.
 MOMENTUM_WEIGHTS = {90: 0.4, 180: 0.2, 270: 0.2, 365: 0.2}
 
 # The weights of the strength score's parts, each of which runs from 0 to 100.
@@ -60,7 +60,9 @@ def criteria_condition(criteria: Sequence[Criterion]) -> Column:
     return reduce(and_, map(criterion_holds, criteria), F.lit(True))
 
 
-def screen(measures: DataFrame, criteria: Sequence[Criterion], limit: int | None = 2000) -> DataFrame:
+def screen(
+    measures: DataFrame, criteria: Sequence[Criterion], limit: int | None = 2000
+) -> DataFrame:
     """The first `limit` stocks by symbol that meet the criteria; all of them with `None`."""
     matching = measures.where(criteria_condition(criteria))
     return matching if limit is None else matching.orderBy("symbol").limit(limit)
@@ -68,7 +70,8 @@ def screen(measures: DataFrame, criteria: Sequence[Criterion], limit: int | None
 
 def price_with_ratios(bars: DataFrame, lines: DataFrame, listing: DataFrame) -> DataFrame:
     """Each stock's latest close and change beside the ratios of its latest quarter."""
-    candidates = stocks(listing).select("symbol", exchange_code().alias("exchange"), "listed_shares")
+    exchange = exchange_code().alias("exchange")
+    candidates = stocks(listing).select("symbol", exchange, "listed_shares")
     last_two = top_n(only_symbols(priced_bars(bars), candidates), [F.desc("time")], 2, ["symbol"])
     prices = last_two.groupBy("symbol").agg(
         F.min_by("close", "rank").alias("close"),
@@ -80,7 +83,9 @@ def price_with_ratios(bars: DataFrame, lines: DataFrame, listing: DataFrame) ->
         prices.join(candidates, "symbol")
         .join(latest_quarter, "symbol", "left")
         .selectExpr(
-            *("symbol", "exchange", "close"),
+            "symbol",
+            "exchange",
+            "close",
             "100 * (close / previous_close - 1) AS change_pct",
             f"{per_positive(market_cap, 'ttm_net_profit')} AS pe",
             f"{per_positive(market_cap, 'equity')} AS pb",
@@ -135,8 +140,12 @@ def screen_features(
     usable = priced_bars(bars, "volume").where("volume IS NOT NULL")
     latest = with_indicators(
         only_symbols(usable, stocks(listing)),
-        *(_recent_activity(30), _earlier_close(90), *_emas()),
-        *(momentum.macd().pick("macd"), momentum.rsi(), _latest()),
+        _recent_activity(30),
+        _earlier_close(90),
+        *_emas(),
+        momentum.macd().pick("macd"),
+        momentum.rsi(),
+        _latest(),
         keep=[*BAR_KEY, "close"],
         only="latest",
     )
@@ -150,13 +159,19 @@ def screen_features(
         .join(F.broadcast(index), "day", "left")
         .join(F.broadcast(index_before), "day", "left")
         .select(
-            *(*BAR_KEY, "close", "adtv", "volume_breakout", "fluctuation", "return_3m"),
+            *BAR_KEY,
+            "close",
+            "adtv",
+            "volume_breakout",
+            "fluctuation",
+            "return_3m",
             (F.col("return_3m") - percent_change("index_close", "index_base")).alias("vs_index"),
             percent_of("lower", F.col("ranked") - 1).alias("rs"),
             percent_change("close", "ema20").alias("price_ema20"),
             percent_change("ema20", "ema50").alias("ema20_ema50"),
             percent_change("ema50", "ema200").alias("ema50_ema200"),
-            *("macd", "rsi"),
+            "macd",
+            "rsi",
         )
     )
 
@@ -179,7 +194,11 @@ def strength_scores(bars: DataFrame, listing: DataFrame) -> DataFrame:
     latest = with_indicators(
         only_symbols(complete_bars(bars).where("close > 0"), listed),
         *(_earlier_close(days) for days in MOMENTUM_WEIGHTS),
-        *(*_emas(), momentum.rsi(), trend.adx().pick("adx"), momentum.ao(), _latest()),
+        *_emas(),
+        momentum.rsi(),
+        trend.adx().pick("adx"),
+        momentum.ao(),
+        _latest(),
         keep=[*BAR_KEY, "close"],
         only="latest",
     )
@@ -193,18 +212,29 @@ def strength_scores(bars: DataFrame, listing: DataFrame) -> DataFrame:
         "momentum": six_places(_weighted_mean(returns)),
         "trend_score": _weighted_mean([(test, 1) for test in tests]),
     }
-    ranked = percentile_rank(materialize(latest.withColumns(parts)), "momentum", name="momentum_rank")
+    measured = materialize(latest.withColumns(parts))
+    ranked = percentile_rank(measured, "momentum", name="momentum_rank")
     score = F.col("trend_score")
     confirmed = F.isnotnull(lines[-1]) & exceeds("adx", TRENDING_ADX)
     label = (
-        F.when(score > 50, F.when(confirmed & (score == 100), "STRONG_UPTREND").otherwise("UPTREND"))
-        .when(score < 50, F.when(confirmed & (score == 0), "STRONG_DOWNTREND").otherwise("DOWNTREND"))
+        F.when(confirmed & (score == 100), "STRONG_UPTREND")
+        .when(confirmed & (score == 0), "STRONG_DOWNTREND")
+        .when(score > 50, "UPTREND")
+        .when(score < 50, "DOWNTREND")
         .when(score == 50, "SIDEWAYS")
         .otherwise("UNKNOWN")
     )
     strength = _weighted_mean([(F.col(part), weight) for part, weight in STRENGTH_WEIGHTS.items()])
     ao_trend = F.when(exceeds("ao", 0), "ABOVE_ZERO").when(exceeds(0, "ao"), "BELOW_ZERO")
     return listed.join(ranked, "symbol", "left").select(
-        *(*BAR_KEY, "close", strength.alias("strength"), label.alias("trend")),
-        *("momentum", "momentum_rank", "trend_score", "rsi", "adx", ao_trend.alias("ao_trend")),
+        *BAR_KEY,
+        "close",
+        strength.alias("strength"),
+        label.alias("trend"),
+        "momentum",
+        "momentum_rank",
+        "trend_score",
+        "rsi",
+        "adx",
+        ao_trend.alias("ao_trend"),
     )

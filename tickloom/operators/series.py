@@ -72,10 +72,15 @@ def latest_vs_trend(values: DataFrame, length: int = 12) -> DataFrame:
         F.expr("count_if(step < 0)").alias("downs"),
     )
     return summary.select(
-        *(*SERIES_KEY, "latest_time", "latest", "change", "trend_mean"),
+        *SERIES_KEY,
+        "latest_time",
+        "latest",
+        "change",
+        "trend_mean",
         F.expr("try_divide(100 * (latest - least), most - least)").alias("range_position"),
         exceeds("latest", "trend_mean").alias("above_trend"),
-        *("ups", "downs"),
+        "ups",
+        "downs",
     )
 
 

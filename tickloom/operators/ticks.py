@@ -14,7 +14,7 @@ from datetime import date, time
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.conventions import BOARD_LOT, EVERYTHING, UTC_OFFSET_SECONDS
+from tickloom.conventions import BAR_FIELDS, BOARD_LOT, EVERYTHING, UTC_OFFSET_SECONDS
 from tickloom.functions.clock import (
     DAY,
     HOUR,
@@ -101,7 +101,7 @@ def interval_seconds(interval: str) -> int:
         seconds = int(parts[1] or 1) * {"m": MINUTE, "h": HOUR, "d": DAY}[parts[2].lower()]
         if DAY % seconds == 0:
             return seconds
-    raise ValueError(f"{interval!r} is not an intraday interval; roll daily bars up for longer ones")
+    raise ValueError(f"{interval!r} does not divide a day; roll up daily bars for longer periods")
 
 
 def resample(trades: DataFrame, intervals: Sequence[str] = BAR_INTERVALS) -> DataFrame:
@@ -117,7 +117,7 @@ def resample(trades: DataFrame, intervals: Sequence[str] = BAR_INTERVALS) -> Dat
         .withColumn("bar_start", span_start("minute", F.col("seconds")))
     )
     bars = merge_candles(copies, [*SESSION_KEY, "bar_interval", "bar_start"])
-    return bars.select("symbol", "bar_interval", "bar_start", "open", "high", "low", "close", "volume")
+    return bars.select("symbol", "bar_interval", "bar_start", *BAR_FIELDS)
 
 
 def market_phase(
@@ -143,10 +143,18 @@ def session_stats(
     tagged = trades.withColumns(
         {"trading_date": trading_date("time"), "phase": market_phase("time", hours, holidays)}
     )
-    parts = candles(tagged, keys, **sums).withColumn("phase", F.expr("explode(array(phase, 'all'))"))
+    also_whole_day = F.explode(F.array("phase", F.lit("all")))
+    parts = candles(tagged, keys, **sums).withColumn("phase", also_whole_day)
     return merge_candles(parts, keys, list(sums)).selectExpr(
         *keys,
-        *("open", "high", "low", "close", "trades", "volume", "odd_lot_trades", "traded_value"),
+        "open",
+        "high",
+        "low",
+        "close",
+        "trades",
+        "volume",
+        "odd_lot_trades",
+        "traded_value",
         "traded_value / volume AS vwap",
         "volume / trades AS mean_size",
         "buy_volume / volume AS buy_share",
@@ -208,7 +216,9 @@ def session_gaps(
     begin, end = (seconds_after_midnight(edge) * MICROS_PER_SECOND for edge in pause)
     local = F.unix_micros("time") + UTC_OFFSET_SECONDS * MICROS_PER_SECOND
     clocked = trades.select(
-        *("symbol", "time", "volume"),
+        "symbol",
+        "time",
+        "volume",
         trading_date("time").alias("trading_date"),
         span_start("time", span).alias("span"),
         F.pmod(local, DAY * MICROS_PER_SECOND).alias("clock"),
@@ -258,7 +268,11 @@ def trade_size_sketch(trades: DataFrame, accuracy: int = 1000, precision: int =
             F.hll_sketch_agg(F.xxhash64("price"), precision).alias("prices"),
         )
         .selectExpr(
-            *("symbol", "trades", "sizes[0] AS p50", "sizes[1] AS p90", "sizes[2] AS p99"),
+            "symbol",
+            "trades",
+            "sizes[0] AS p50",
+            "sizes[1] AS p90",
+            "sizes[2] AS p99",
             "hll_sketch_estimate(prices) AS distinct_prices",
         )
     )

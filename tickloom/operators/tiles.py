@@ -24,7 +24,8 @@ def as_matrix(table: pa.Table | pa.RecordBatch, slots: np.ndarray, absent: float
 
 def return_lists(returns: DataFrame) -> DataFrame:
     """One row per symbol with its `slots` and `returns`: at most one entry per date."""
-    listed = returns.groupBy("symbol").agg(F.expr("collect_list(struct(slot, daily_return)) AS days"))
+    days = F.sort_array(F.collect_list(F.struct("slot", "daily_return")))
+    listed = returns.groupBy("symbol").agg(days.alias("days"))
     return listed.selectExpr("symbol", "days.slot AS slots", "days.daily_return AS returns")
 
 
@@ -51,7 +52,9 @@ def compare_in_tiles(
 
     def placed(members: DataFrame, own: str, other: str) -> DataFrame:
         return members.join(grid, group).selectExpr(
-            *(group, "symbol", f"'{own}' AS side"),
+            group,
+            "symbol",
+            f"'{own}' AS side",
             f"pmod(xxhash64(symbol), {own}s) AS {own}_tile",
             f"explode(sequence(0L, {other}s - 1)) AS {other}_tile",
         )

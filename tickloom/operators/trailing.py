@@ -39,7 +39,10 @@ def trailing_stats(trades: DataFrame, seconds: int = DAY, span: int = HOUR) -> D
         raise ValueError(f"a span of {span} s does not divide a window of {seconds} s")
     spans, micros = seconds // span, span * MICROS_PER_SECOND
     placed = trades.selectExpr(
-        *("symbol", "id", "price", "volume"),
+        "symbol",
+        "id",
+        "price",
+        "volume",
         f"pmod(unix_micros(time), {micros}) AS offset",
         f"(unix_micros(time) - pmod(unix_micros(time), {micros})) DIV {micros} AS span",
     )
@@ -52,7 +55,8 @@ def trailing_stats(trades: DataFrame, seconds: int = DAY, span: int = HOUR) -> D
             ) AS totals"""
         )
     )
-    between = f"PARTITION BY symbol ORDER BY span RANGE BETWEEN {spans - 1} PRECEDING AND 1 PRECEDING"
+    between = f"""PARTITION BY symbol ORDER BY span
+        RANGE BETWEEN {spans - 1} PRECEDING AND 1 PRECEDING"""
     if spans > 1:
         middles = totals.selectExpr("symbol", "span", *_part("middle", "totals", between))
     else:

@@ -112,9 +112,16 @@ def ownership_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     stakes, listing = _stakes(spark, data_dir), read_table(spark, data_dir, "listing")
     bands = ownership.with_foreign_room(ownership.ownership_bands(stakes), listing)
     return bands.join(ownership.holder_concentration(stakes), "symbol").select(
-        *("symbol", "holders", "total_pct", "top10_pct"),
-        *("shares_above_5", "shares_1_to_5", "shares_below_1"),
-        *("foreign_shares", "foreign_pct", "foreign_room"),
+        "symbol",
+        "holders",
+        "total_pct",
+        "top10_pct",
+        "shares_above_5",
+        "shares_1_to_5",
+        "shares_below_1",
+        "foreign_shares",
+        "foreign_pct",
+        "foreign_room",
     )
 
 

@@ -50,8 +50,10 @@ def top_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def foreign_flow_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's largest foreign net buys and sells, and whether they were top movers too."""
-    leaders = rankings.top_net_flow(read_table(spark, data_dir, "flows"))
-    return rankings.with_mover_flags(leaders, _changes(spark, data_dir))
+    figures = read_table(spark, data_dir, "flows")
+    since = figures.agg(F.min("trading_date")).scalar()
+    changes = _changes(spark, data_dir).where(F.col("time") >= since)
+    return rankings.with_mover_flags(rankings.top_net_flow(figures), changes)
 
 
 def derivative_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ WITH moments AS (
     if(count(close) OVER w14 = 14, stddev_samp(close) OVER w14, NULL) AS stdev,
     if(min(close) OVER w14 = max(close) OVER w14, 0, stddev_pop(close) OVER w14) AS sigma,
     if(count(close) OVER w30 = 30, var_samp(close) OVER w30, NULL) AS variance,
-    if(count(close) OVER w30 = 30, list(close) OVER w30, NULL) AS thirty, avg(close) OVER w30 AS mean,
+    if(count(close) OVER w30 = 30, list(close) OVER w30, NULL) AS thirty,
+    avg(close) OVER w30 AS mean,
     if(n >= 14, 100 * (close / nullif(max(close) OVER w14, 0) - 1), NULL) AS dip
   FROM complete_bars
   WINDOW w AS (PARTITION BY symbol ORDER BY time),

@@ -8,7 +8,8 @@ WITH loads AS (
 ), fields AS (
   SELECT seq, field, field IN baseline AS declared, json_type(json_extract(quote, field)) AS kind,
     CASE field
-      WHEN 'time' THEN TRY_CAST(regexp_extract(quote ->> field, '^\d{4}-\d\d-\d\d$') AS DATE) IS NOT NULL
+      WHEN 'time'
+        THEN TRY_CAST(regexp_extract(quote ->> field, '^\d{4}-\d\d-\d\d$') AS DATE) IS NOT NULL
       WHEN 'volume' THEN kind IN ('BIGINT', 'UBIGINT')
       ELSE kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')
     END AS fits

@@ -51,7 +51,11 @@ def _within(folders: Iterable[str], partitions: Sequence[Partition] | None) -> l
 
 
 class Dataset:
-    """Files with a declared schema, partitioned by columns that are never null."""
+    """Files with a declared schema, partitioned by columns that are never null.
+
+    Each task writes a file into every partition that it has rows for. Where one write spans many
+    partitions, `gather` spends a shuffle on collecting them into few files.
+    """
 
     def __init__(
         self,
@@ -61,6 +65,7 @@ class Dataset:
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
         file_format: str = "parquet",
+        gather: bool = False,
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -68,6 +73,7 @@ class Dataset:
         self.partition_by = tuple(partition_by)
         self.sort_by = tuple(sort_by)
         self.file_format = file_format
+        self.gather = gather
         self._partition_glob = "/".join(f"{name}=*" for name in partition_by)
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
@@ -86,10 +92,10 @@ class Dataset:
 
     def _save(self, rows: DataFrame, path: str) -> None:
         rows = rows.select(self.schema.names)
-        if self.partition_by:
-            # Rebalancing gathers a small partition into one file and splits a large one over
-            # many tasks, where repartitioning would hand it to a single task.
+        if self.gather:
+            # Unlike repartitioning, this still splits a large partition over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
+        if self.partition_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         elif self.sort_by:
             rows = rows.orderBy(*self.sort_by)
@@ -109,16 +115,15 @@ class Archive(Dataset):
         """Add rows without looking for repeats."""
         self._save(rows, self.folder.path)
 
-    def add_missing(self, rows: DataFrame, keys: Sequence[str], scope: Sequence[str] = ()) -> None:
+    def add_missing(
+        self, rows: DataFrame, keys: Sequence[str], partitions: Sequence[Partition] | None = None
+    ) -> None:
         """Add the rows whose key is not stored yet, so that a rerun completes a stopped write.
 
-        `rows` hold each key once. `scope` names the partition columns that a key determines;
-        only the partitions that `rows` touch are then searched.
+        `rows` hold each key once. If their keys can only lie in some `partitions`, just those
+        are searched.
         """
-        if self._folders():
-            stored = self.read(partitions_of(rows, scope) if scope else None)
-            rows = rows.join(stored.select(*keys), list(keys), "left_anti")
-        self.append(rows)
+        self.append(rows.join(self.read(partitions).select(*keys), list(keys), "left_anti"))
 
     def _folders(self) -> list[str]:
         if self.partition_by:
@@ -219,6 +224,11 @@ def publish(rows: DataFrame, path: str, **layout) -> DataFrame:
     return store.read()
 
 
+def add_to_log(rows: DataFrame, path: str, keys: Sequence[str] = ("seq",)) -> None:
+    """Add rows to the unpartitioned archive at `path`, such as a quarantine, once per key."""
+    Archive(rows.sparkSession, path, rows.schema, gather=True).add_missing(rows, keys)
+
+
 def read_published(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """The rows that `publish` last wrote to `path`, with the schema taken from the files."""
     markers = Folder(spark, path).find("version=*/_SUCCESS")

@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.json_values import STRICT_JSON, is_json_object
+from tickloom.functions.json_values import with_parsed
 from tickloom.functions.timestamps import wall_clock
+from tickloom.operators.combine import splittable
 
 BOOK_LEVELS = 10
 BOOK_SIDES = {"B": "bid", "S": "ask"}
@@ -89,8 +90,6 @@ def parse_messages(events: DataFrame, event_types: Sequence[str]) -> DataFrame:
     declared = {"timestamp": "string", "symbol": "string"}
     for event_type in event_types:
         declared |= MESSAGE_FIELDS[event_type]
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in declared.items())
-    message = F.when(is_json_object("payload"), F.from_json("payload", schema, STRICT_JSON))
 
     sources: dict[str, list[str]] = {}
     for name in list(declared)[1:]:
@@ -101,13 +100,12 @@ def parse_messages(events: DataFrame, event_types: Sequence[str]) -> DataFrame:
                 sources[column] = [f"IF(message.side = '{code}', message.{name}, NULL)"]
         else:
             sources.setdefault(STANDARD_NAMES.get(name, name), []).append(f"message.`{name}`")
-    # Spark copies a plain column's expression into the filters above it, but not a generator's,
-    # so this way each payload is parsed once.
     return (
-        events.withColumn("message", F.explode(F.array(message)))
+        with_parsed(events, "message", "payload", declared)
         .withColumn("time", wall_clock(F.col("message.timestamp")))
         .selectExpr(
-            *(*events.columns, "time"),
+            *events.columns,
+            "time",
             *(f"coalesce({', '.join(fields)}) AS `{name}`" for name, fields in sources.items()),
         )
     )
@@ -127,5 +125,8 @@ def resolve_symbols(messages: DataFrame, listing: DataFrame) -> DataFrame:
         .agg(F.min("symbol"))
         .toDF("symbol", "listed_symbol")
     )
-    resolved = messages.join(aliases, "symbol", "left")
-    return resolved.withColumn("symbol", F.coalesce("listed_symbol", "symbol")).drop("listed_symbol")
+    return (
+        messages.join(splittable(aliases), "symbol", "left")
+        .withColumn("symbol", F.coalesce("listed_symbol", "symbol"))
+        .select(messages.columns)
+    )

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.json_values import record_array, typed_value
-
-Fields = Mapping[str, str]
+from tickloom.functions.json_values import Fields, typed_fields, with_parsed
+from tickloom.functions.timestamps import iso_date
 
 QUOTE_FIELDS = {
     "time": "date",
@@ -42,10 +42,19 @@ def answered(replies: DataFrame, *kinds: str) -> DataFrame:
 
 
 def with_records(replies: DataFrame, field: str) -> DataFrame:
-    """Add `records`, the array under `field` of the JSON body; null if the body is unreadable."""
-    # Spark copies a plain column's expression into the filters above it, but not a generator's,
-    # so this way each body is parsed once.
-    return replies.withColumn("records", F.explode(F.array(record_array("body", field))))
+    """Add `records`: the JSON text of each element of the body's array `field`, if it has one."""
+    parsed = with_parsed(replies, "records", "body", {field: "array<string>"})
+    return parsed.withColumn("records", F.col("records")[field])
+
+
+def _parse(record: Column, fields: Fields) -> Column:
+    # Spark's own reading of dates also takes years, months and times, so they come as text.
+    as_read = {name: "string" if kind == "date" else kind for name, kind in fields.items()}
+    return typed_fields(record, as_read)
+
+
+def _value(parsed: Column, name: str, fields: Fields) -> Column:
+    return iso_date(parsed[name]) if fields[name] == "date" else parsed[name]
 
 
 def expand_records(loads: DataFrame, fields: Fields, *keep: Column | str) -> DataFrame:
@@ -53,30 +62,46 @@ def expand_records(loads: DataFrame, fields: Fields, *keep: Column | str) -> Dat
 
     An unreadable load leaves one row without a position, so that it can be reported.
     """
-    records = loads.where("records IS NULL OR array_size(records) > 0").select(
-        *keep, F.posexplode_outer("records").alias("position", "record")
+    return (
+        loads.where("records IS NULL OR array_size(records) > 0")
+        .select(*keep, F.posexplode_outer("records").alias("position", "record"))
+        .withColumn("record", _parse(F.col("record"), fields))
+        .withColumns({name: _value(F.col("record"), name, fields) for name in fields})
+        .drop("record")
     )
-    values = {name: typed_value(F.col("record")[name], kind) for name, kind in fields.items()}
-    return records.withColumns(values).drop("record")
 
 
 def check_loads(loads: DataFrame, baseline: Fields = QUOTE_FIELDS) -> DataFrame:
-    """Add each load's `verdict`, its `record_count`, and how its fields differ from the baseline."""
-    readable = F.expr("forall(records, record -> record IS NOT NULL) IS TRUE")
-    checked = loads.withColumn("records", F.when(readable, F.col("records")))
+    """Add each load's `verdict`, its `record_count`, and how its fields differ from the baseline.
 
-    def absent(name: str) -> Column:
-        return F.exists("records", lambda record: record[name].isNull())
+    Records are first read as the baseline declares. The few that then lack a value, or have more
+    colons than fields, are read again as plain text by field name; a value that only this second
+    reading finds has the wrong type.
+    """
 
-    def mistyped(name: str) -> Column:
-        def is_wrong(record: Column) -> Column:
-            value = record[name]
-            has_value = value.isNotNull() & ~F.is_variant_null(value)
-            return has_value & typed_value(value, baseline[name]).isNull()
+    def first_reading(record: Column) -> Column:
+        return F.struct(record.alias("raw"), _parse(record, baseline).alias("typed"))
+
+    def is_suspect(read: Column) -> Column:
+        gaps = (_value(read.typed, name, baseline).isNull() for name in baseline)
+        colons = F.octet_length(read.raw) - F.octet_length(F.replace(read.raw, F.lit(":")))
+        return reduce(or_, gaps, colons > len(baseline))
 
-        return F.exists("records", is_wrong)
+    def second_reading(read: Column) -> Column:
+        return read.withField("raw", F.from_json(read.raw, "map<string, string>"))
 
-    found = F.expr("flatten(transform(records, record -> map_keys(record)))")
+    def absent(name: str) -> Column:
+        return F.exists("suspects", lambda read: ~F.map_contains_key(read.raw, name))
+
+    def mistyped(name: str) -> Column:
+        return F.exists(
+            "suspects",
+            lambda read: read.raw[name].isNotNull() & _value(read.typed, name, baseline).isNull(),
+        )
+
+    all_objects = "forall(records, record -> startswith(record, '{'))"
+    suspects = F.filter(F.transform("records", first_reading), is_suspect)
+    found = F.expr("flatten(transform(suspects, read -> map_keys(read.raw)))")
     differences = {
         "missing_columns": [F.when(absent(name), name) for name in sorted(baseline)],
         "mistyped_columns": [F.when(mistyped(name), name) for name in sorted(baseline)],
@@ -89,9 +114,12 @@ def check_loads(loads: DataFrame, baseline: Fields = QUOTE_FIELDS) -> DataFrame:
         WHEN extra_columns != '' THEN 'warning'
         ELSE 'safe' END"""
     return (
-        checked.withColumn("record_count", F.zeroifnull(F.array_size("records")).cast("bigint"))
+        loads.withColumn("records", F.expr(f"IF({all_objects}, records, NULL)"))
+        .withColumn("suspects", F.transform(suspects, second_reading))
+        .withColumn("record_count", F.zeroifnull(F.array_size("records")).cast("bigint"))
         .withColumns({name: F.concat_ws(",", *parts) for name, parts in differences.items()})
         .withColumn("verdict", F.expr(verdict))
+        .drop("suspects")
     )
 
 

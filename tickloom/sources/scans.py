@@ -17,22 +17,26 @@ from tickloom.functions.clock import period_start
 from tickloom.functions.text import matches
 from tickloom.operators.fundamentals import QUARTER, current_lines
 from tickloom.operators.keys import latest_per_key
-from tickloom.operators.ownership import CONTROLLING_PERCENT, current_stakes
+from tickloom.operators.ownership import CONTROLLING, current_stakes
 from tickloom.operators.series import SERIES_KEY, current_values
 from tickloom.operators.ticks import valid_trades
 from tickloom.sources.feed import readable_messages
 
 Names = Sequence[str] | None
 
-LOT_KINDS = {"all": "true", "board_lot": f"volume >= {BOARD_LOT}", "odd_lot": f"volume < {BOARD_LOT}"}
+LOT_KINDS = {
+    "all": "true",
+    "board_lot": f"volume >= {BOARD_LOT}",
+    "odd_lot": f"volume < {BOARD_LOT}",
+}
 PERIOD_SHAPES = {"year": r"\d{4}", "quarter": QUARTER}
 LABELS = {"local": ["item"], "en": ["coalesce(item_en, item) AS item"], "both": ["item", "item_en"]}
 
 # Each kind of company record: which column names the company, and which stakes belong to it.
 RECORD_KINDS = {
     "shareholders": ("symbol", "true"),
-    "subsidiaries": ("holder", f"holder_type = 'company' AND share_own_percent > {CONTROLLING_PERCENT}"),
-    "affiliates": ("holder", f"holder_type = 'company' AND share_own_percent <= {CONTROLLING_PERCENT}"),
+    "subsidiaries": ("holder", f"holder_type = 'company' AND {CONTROLLING}"),
+    "affiliates": ("holder", f"holder_type = 'company' AND NOT {CONTROLLING}"),
     "fund_holdings": ("holder", "holder_type = 'fund'"),
 }
 
@@ -90,7 +94,8 @@ def calendar(
 ) -> DataFrame:
     """Stored corporate events by publication date and type, skipping other years' partitions."""
     years = during("year", start and start.year, end and end.year)
-    return events.where(years & during("public_date", start, end) & among("event_type", event_types))
+    dates = during("public_date", start, end)
+    return events.where(years & dates & among("event_type", event_types))
 
 
 def statements(
@@ -101,7 +106,7 @@ def statements(
     lang: str = "both",
     symbols: Names = None,
 ) -> DataFrame:
-    """Reports by "year" or "quarter", each one's latest `limit`, labelled "local", "en" or "both"."""
+    """Each report's latest `limit` periods ("year" or "quarter"); see `LABELS` for `lang`."""
     wanted = among("symbol", symbols) & among("report", reports)
     rows = current_lines(lines.where(wanted & matches("period", PERIOD_SHAPES[period])))
     if limit is not None:
@@ -115,7 +120,8 @@ def select_items(
     lines: DataFrame, level: int | None = None, ids: Names = None, pattern: str | None = None
 ) -> DataFrame:
     """Report lines by depth, by item id, or by a case-insensitive pattern in their id or labels."""
-    chosen = lines.where(among("levels", None if level is None else [level]) & among("item_id", ids))
+    levels = None if level is None else [level]
+    chosen = lines.where(among("levels", levels) & among("item_id", ids))
     if pattern is None:
         return chosen
     texts = F.array(*(name for name in ("item_id", "item", "item_en") if name in lines.columns))

@@ -151,4 +151,5 @@ class IndicatorAlerts(ClosesTable):
 
     def read(self) -> DataFrame:
         alerts = self.marks.read().where("alert IS NOT NULL")
-        return alerts.selectExpr("symbol", "span_start AS minute_start", "alert", "close", *self.rule.SHOWN)
+        columns = ("symbol", "span_start AS minute_start", "alert", "close", *self.rule.SHOWN)
+        return alerts.selectExpr(*columns)

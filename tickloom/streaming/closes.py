@@ -11,7 +11,8 @@ from tickloom.sources.datasets import Partition, Store
 from tickloom.streaming.live import LiveTable
 
 CLOSES_SCHEMA = """
-    symbol string, trading_date date, span_start timestamp, time timestamp, id bigint, close double"""
+    symbol string, trading_date date, span_start timestamp,
+    time timestamp, id bigint, close double"""
 
 
 class ClosesTable(LiveTable):
@@ -27,7 +28,9 @@ class ClosesTable(LiveTable):
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.where(VALID_TICK).select(
-            *("symbol", "time", "id"),
+            "symbol",
+            "time",
+            "id",
             trading_date("time").alias("trading_date"),
             span_start("time", self.span_seconds).alias("span_start"),
             F.col("price").alias("close"),

@@ -100,8 +100,12 @@ class StandardTrades(LiveTable):
         writer: BatchHandler | None = None,
     ) -> None:
         super().__init__(folder)
-        self.listing, self.symbols, self.condition, self.writer = listing, symbols, condition, writer
-        self.trades = Store(listing.sparkSession, f"{folder}/trades", self.SCHEMA, ["trading_date", "hour"])
+        self.listing = listing
+        self.symbols = symbols
+        self.condition = condition
+        self.writer = writer
+        layout = ["trading_date", "hour"]
+        self.trades = Store(listing.sparkSession, f"{folder}/trades", self.SCHEMA, layout)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         # The feed's id names a channel, so only its whole text identifies a message.
@@ -114,7 +118,7 @@ class StandardTrades(LiveTable):
         return messages.withColumns(bookkeeping).select(self.trades.schema.names)
 
     def update(self, batch: DataFrame, batch_id: int = 0) -> None:
-        resolved = feed.resolve_symbols(batch, self.listing).select(batch.columns)
+        resolved = feed.resolve_symbols(batch, self.listing)
         wanted = resolved.where(among("symbol", self.symbols)).where(self.condition)
         if self.writer:
             stored = self.trades.read(partitions_of(wanted, self.trades.partition_by))
@@ -147,7 +151,10 @@ class OrderBooks(LiveTable):
             feed.readable_messages(rows, *feed.BOOK_TYPES)
             .where(F.isnotnull("symbol") & F.col("side").isin(*feed.BOOK_SIDES))
             .selectExpr(
-                *("symbol", "side", "time", "seq"),
+                "symbol",
+                "side",
+                "time",
+                "seq",
                 f"filter(array({levels}), quote -> quote.price > 0 AND quote.volume > 0) AS levels",
             )
             .replace(feed.BOOK_SIDES, subset=["side"])
@@ -165,7 +172,12 @@ class OrderBooks(LiveTable):
             .selectExpr("*", "posexplode(levels) AS (place, quote)")
             .where(F.col("quote.level") <= depth)
             .selectExpr(
-                *("symbol", "side", "quote.level", "time", "quote.price", "quote.volume"),
+                "symbol",
+                "side",
+                "quote.level",
+                "time",
+                "quote.price",
+                "quote.volume",
                 f"{resting} AS cumulative_volume",
             )
         )
@@ -195,14 +207,19 @@ class MarketTotals(LiveTable):
             "subject": F.expr("IF(event_type = 'stock', symbol, market_code)"),
             "foreign_net_volume": F.expr("buy_volume - sell_volume"),
         }
-        messages = feed.readable_messages(rows, "stock", "aggregateforeignmarket")
-        return messages.withColumns(derived).where("subject IS NOT NULL").select(self.latest.schema.names)
+        return (
+            feed.readable_messages(rows, "stock", "aggregateforeignmarket")
+            .withColumns(derived)
+            .where("subject IS NOT NULL")
+            .select(self.latest.schema.names)
+        )
 
     def update(self, batch: DataFrame, batch_id: int = 0) -> None:
         days = self.latest.merge(batch, ["trading_date", "event_type", "subject"], _latest_first())
         latest = self.latest.read(days)
         foreign = (
-            latest.where((F.col("event_type") != "stock") & F.col("subject").isin(*feed.MARKET_CODES))
+            latest.where("event_type = 'aggregateforeignmarket'")
+            .where(F.col("subject").isin(*feed.MARKET_CODES))
             .replace(feed.MARKET_CODES, subset=["subject"])
             .selectExpr("trading_date", "subject AS exchange", "foreign_net_volume")
         )

@@ -18,7 +18,8 @@ def checkpointed(stream: DataFrame, folder: str, interval: str | None) -> DataSt
     have landed and then ends.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+    return writer.trigger(**trigger)
 
 
 def process_batches(

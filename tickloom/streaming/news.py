@@ -11,7 +11,7 @@ from tickloom.functions.clock import trading_date
 from tickloom.news.articles import first_fetches
 from tickloom.news.trends import headline_text, trending_phrases
 from tickloom.operators.keys import upsert
-from tickloom.session import cached
+from tickloom.session import materialize
 from tickloom.sources.datasets import Store, partitions_of
 from tickloom.sources.tables import SCHEMAS
 from tickloom.streaming.live import LiveTable
@@ -40,23 +40,24 @@ class UniqueArticles(LiveTable):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(folder)
         schema = f"{SCHEMAS['articles']}, fetch_month date"
-        self.articles = Store(spark, f"{folder}/articles", schema, ["source", "fetch_month"])
+        layout = ["source", "fetch_month"]
+        self.articles = Store(spark, f"{folder}/articles", schema, layout, gather=True)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return _with_fetch_date(rows)
 
     def update(self, batch: DataFrame, batch_id: int = 0) -> None:
         admitted, replaced = _admit(batch, self.articles.read())
-        with cached(admitted):
-            if touched := partitions_of(admitted.unionByName(replaced), self.articles.partition_by):
-                self.articles.merge(admitted, ["url"], touched=touched)
+        admitted = materialize(admitted)
+        if touched := partitions_of(admitted.unionByName(replaced), self.articles.partition_by):
+            self.articles.merge(admitted, ["url"], touched=touched)
 
     def read(self) -> DataFrame:
         return self.articles.read().drop("fetch_month")
 
 
 class DailyTrends(LiveTable):
-    """The most frequent headline phrases of each day; only the days a batch changes are recounted."""
+    """Each day's most frequent headline phrases; only the days a batch changes are recounted."""
 
     HEADLINE_SCHEMA = "url string, seq bigint, text string, fetch_date date, fetch_month date"
     SCHEMA = "fetch_date date, phrase string, rank int, occurrences bigint"
@@ -67,9 +68,9 @@ class DailyTrends(LiveTable):
         super().__init__(folder)
         self.top, self.stop_words = top, stop_words
         self.headlines = Store(
-            spark, f"{folder}/headlines", self.HEADLINE_SCHEMA, ["fetch_month"], ["fetch_date"]
+            spark, f"{folder}/headlines", self.HEADLINE_SCHEMA, ["fetch_month"], gather=True
         )
-        self.trends = Store(spark, f"{folder}/trends", self.SCHEMA)
+        self.trends = Store(spark, f"{folder}/trends", self.SCHEMA, gather=True)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         headlines = _with_fetch_date(rows).withColumn("text", headline_text())
@@ -77,20 +78,24 @@ class DailyTrends(LiveTable):
 
     def update(self, batch: DataFrame, batch_id: int = 0) -> None:
         admitted, replaced = _admit(batch, self.headlines.read())
-        with cached(admitted):
-            days = partitions_of(admitted.unionByName(replaced), ["fetch_month", "fetch_date"])
-            if not days:
-                return
-            months = [{"fetch_month": day["fetch_month"]} for day in days]
-            changed = F.col("fetch_date").isin([day["fetch_date"] for day in days])
-            headlines = upsert(self.headlines.read(months), admitted, ["url"])
-            recounted = trending_phrases(
-                headlines.where(changed), "text", stop_words=self.stop_words, top=self.top, day="fetch_date"
-            )
-            # Trends come first: once the headlines are stored, a repeated batch admits nothing.
-            others = self.trends.read().where(~changed)
-            self.trends.replace(others.unionByName(recounted.select(others.columns)).hint("rebalance"))
-            self.headlines.replace(headlines, months)
+        admitted = materialize(admitted)
+        days = partitions_of(admitted.unionByName(replaced), ["fetch_month", "fetch_date"])
+        if not days:
+            return
+        months = [{"fetch_month": day["fetch_month"]} for day in days]
+        changed = F.col("fetch_date").isin([day["fetch_date"] for day in days])
+        headlines = upsert(self.headlines.read(months), admitted, ["url"])
+        recounted = trending_phrases(
+            headlines.where(changed),
+            "text",
+            stop_words=self.stop_words,
+            top=self.top,
+            day="fetch_date",
+        )
+        # Trends come first: once the headlines are stored, a repeated batch admits nothing.
+        others = self.trends.read().where(~changed)
+        self.trends.replace(others.unionByName(recounted.select(others.columns)))
+        self.headlines.replace(headlines, months)
 
     def read(self) -> DataFrame:
         return self.trends.read()

@@ -37,15 +37,20 @@ class CandleTable(LiveTable):
         self.cells = Store(spark, f"{folder}/cells", CELL_SCHEMA, ["trading_date"])
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        cell = {"trading_date": trading_date("time"), "cell_start": span_start("time", self.cell_seconds)}
-        return rows.where(VALID_TICK).withColumns(cell).select(self.tape.schema.names)
+        return (
+            rows.where(VALID_TICK)
+            .withColumn("trading_date", trading_date("time"))
+            .withColumn("cell_start", span_start("time", self.cell_seconds))
+            .select(self.tape.schema.names)
+        )
 
     def update(self, batch: DataFrame, batch_id: int = 0) -> None:
         days = partitions_of(batch, ["trading_date"])
         touched = batch.select(*CELL_KEY).distinct()
         earlier = self.tape.read(days).join(touched, list(CELL_KEY), "left_semi")
         self.tape.append(batch)
-        self.cells.merge(candles(batch.unionByName(earlier).distinct(), CELL_KEY), CELL_KEY, touched=days)
+        rebuilt = candles(batch.unionByName(earlier).distinct(), CELL_KEY)
+        self.cells.merge(rebuilt, CELL_KEY, touched=days)
         self.derive(days)
 
     @abstractmethod
@@ -67,9 +72,15 @@ class PriceBoard(CandleTable):
 
     def derive(self, days: Sequence[Partition]) -> None:
         board = merge_candles(self.cells.read(days), SESSION_KEY).selectExpr(
-            *(*SESSION_KEY, "last_time", "trades"),
-            *("open AS open_price", "high AS high_price", "low AS low_price", "close AS last_price"),
-            *("traded_value / volume AS average_price", "volume AS total_volume"),
+            *SESSION_KEY,
+            "last_time",
+            "open AS open_price",
+            "high AS high_price",
+            "low AS low_price",
+            "close AS last_price",
+            "traded_value / volume AS average_price",
+            "volume AS total_volume",
+            "trades",
         )
         self.board.replace(board, days)
 
@@ -110,7 +121,8 @@ class VolumeSpikes(CandleTable):
         spikes = (
             self.cells.read(_around(affected, 0, 1))
             .withColumn("age", F.explode(F.lit(ages)))
-            .groupBy("symbol", F.expr("timestamp_seconds(unix_seconds(cell_start) - age) AS window_start"))
+            .withColumn("window_start", F.expr("timestamp_seconds(unix_seconds(cell_start) - age)"))
+            .groupBy("symbol", "window_start")
             .agg(
                 F.sum("trades").alias("trades"),
                 F.sum("volume").alias("total_volume"),
@@ -119,7 +131,7 @@ class VolumeSpikes(CandleTable):
             .where(f"max_volume * 1BD * trades > total_volume * {self.factor}BD")
             .withColumn("spike_ratio", F.expr("max_volume * 1D * trades / total_volume"))
             .withColumn("trading_date", trading_date("window_start"))
-            .where(F.col("trading_date").isin([date.fromisoformat(d["trading_date"]) for d in affected]))
+            .where(F.col("trading_date").isin([day["trading_date"] for day in affected]))
         )
         self.alerts.replace(spikes, affected)
 
