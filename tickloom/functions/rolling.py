@@ -52,6 +52,7 @@ class Rolling:
     def __init__(self, keys: Sequence[str] = ("symbol",), order: str = "time") -> None:
         self._keys = tuple(keys)
         self._order = order
+        self._restarts = False
         # Column names by SQL, grouped by (window passes needed, projections after the last one).
         self._steps: dict[tuple[int, int], dict[str, str]] = {}
 
@@ -61,6 +62,9 @@ class Rolling:
         """The `keep` columns of `rows` (by default all), followed by the given expressions."""
         kept = [name for name in (rows.columns if keep is None else keep) if name not in columns]
         results = [f"{self.named(sql)} AS `{name}`" for name, sql in columns.items()]
+        if self._restarts:
+            # Left to itself, Spark would shuffle anew for each finer partitioning.
+            rows = rows.repartition(*self._keys)
         for _, step in sorted(self._steps.items()):
             rows = rows.selectExpr("*", *(f"{sql} AS {name}" for sql, name in step.items()))
         return rows.selectExpr(*(f"`{name}`" for name in kept), *results)
@@ -86,6 +90,7 @@ class Rolling:
     def running(self, aggregate: str, restart: Sequence[str] = ()) -> str:
         """An aggregate over all rows so far that agree with this one on `restart`."""
         frame = f"ORDER BY {self._order} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+        self._restarts |= bool(restart)
         return self._over(aggregate, frame, restart)
 
     def overall(self, aggregate: str) -> str:

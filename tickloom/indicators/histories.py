@@ -145,11 +145,12 @@ def whole_histories(
     pending: list[pa.RecordBatch] = []
     held = 0
     for batch in batches:
-        cut = int(_first_rows(batch["symbol"])[-1]) if held + len(batch) >= chunk_rows else 0
-        if cut:
-            yield Histories(pa.Table.from_batches([*pending, batch[:cut]]).combine_chunks())
-            pending, held = [], 0
-        pending.append(batch[cut:])
-        held += len(batch) - cut
+        pending.append(batch)
+        held += len(batch)
+        if held >= chunk_rows:
+            table = pa.Table.from_batches(pending)
+            if cut := int(_first_rows(table["symbol"])[-1]):
+                yield Histories(table[:cut].combine_chunks())
+                pending, held = table[cut:].to_batches(), held - cut
     if held:
         yield Histories(pa.Table.from_batches(pending).combine_chunks())

@@ -22,6 +22,7 @@ from tickloom.sources.tables import SCHEMAS
 from tickloom.streaming.live import BatchHandler, LiveTable, checkpointed
 
 REJECTED = "rejected"
+RECORDING_KEY = ("event_type", "event_date")
 
 
 def _latest_first() -> list[Column]:
@@ -57,20 +58,22 @@ def record_feed(
     under the type "rejected".
     """
     writer = checkpointed(_archive_rows(events), folder, interval)
-    writer = writer.partitionBy("event_type", "event_date").options(**FORMAT_OPTIONS[file_format])
+    writer = writer.partitionBy(*RECORDING_KEY).options(**FORMAT_OPTIONS[file_format])
     return writer.start(f"{folder}/messages", file_format)
 
 
 def recorded_messages(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
     """What `record_feed` has committed."""
-    schema = _archive_rows(spark.createDataFrame([], SCHEMAS["feed_events"])).schema
-    options = {**FORMAT_OPTIONS[file_format], "multiLine": "true"}
-    return spark.read.load(f"{folder}/messages", file_format, schema, **options)
+    layout = _archive_rows(spark.createDataFrame([], SCHEMAS["feed_events"])).limit(0)
+    reader = spark.read.options(multiLine=True, **FORMAT_OPTIONS[file_format])
+    stored = reader.load(f"{folder}/messages", file_format, layout.drop(*RECORDING_KEY).schema)
+    # The partition columns come from folder names, which an empty recording lacks.
+    return layout.unionByName(stored, allowMissingColumns=True)
 
 
 def recording_summary(messages: DataFrame) -> DataFrame:
     """Messages, symbols and time span per event type and date."""
-    return messages.groupBy("event_type", "event_date").agg(
+    return messages.groupBy(*RECORDING_KEY).agg(
         F.count("*").alias("messages"),
         F.count_distinct("symbol").alias("symbols"),
         F.min("time").alias("first_time"),
