@@ -10,7 +10,7 @@ import json
 from datetime import date, timedelta
 from random import Random
 
-from tests.builders import at
+from tests.builders import at, bar
 
 SYMBOLS = ("HOT", "FLT", "TWN", "ĐÊM", "AB1", "ONE", "OLD", "FUT", "WAR", "FND")
 FIRST_DAY = date(2022, 1, 28)

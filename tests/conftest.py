@@ -9,12 +9,13 @@ from tickloom.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Neither UTC nor the exchange's zone, so that any reliance on the setting shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },

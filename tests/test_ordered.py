@@ -11,12 +11,13 @@ from tests.builders import day, frame, rows_of, values_of
 from tickloom.operators import combine, keys, ordered
 
 
-def test_running_totals_and_previous_rows_reach_across_buckets(spark):
+def test_running_totals_and_previous_rows_reach_across_buckets(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     places = sorted(Random(0).sample(range(400), 120))
     rows = frame(spark, key=["hot"] * 120 + ["lone"], place=[*places, 7])
-    split = {"keys": ["key"], "order": ["place"], "bucket": F.floor(F.col("place") / 5)}
-    result = ordered.with_running_total(rows, "total", F.col("place"), **split)
-    result = ordered.with_previous(result, "previous", F.col("place"), **split)
+    place = F.col("place")
+    result = ordered.with_running_total(rows, "total", place, ["key"], [place], F.floor(place / 5))
+    result = ordered.with_previous(result, "previous", place, ["key"], [place])
     hot = zip(["hot"] * 120, places, accumulate(places), [None, *places])
     assert rows_of(result) == [*hot, ("lone", 7, 7, None)]
 

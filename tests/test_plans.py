@@ -7,13 +7,13 @@ from io import StringIO
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame
+from tests.builders import frame, rows_of
 from tickloom.indicators import momentum, trend, volatility, with_indicators
 from tickloom.operators.combine import broadcast_if_small
 from tickloom.operators.keys import latest_per_key
 from tickloom.operators.ordered import with_group_total
 from tickloom.plans import breadth, indicators, intraday, strategies
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import bucket_by_symbol, read_table
 
 
 @pytest.fixture
@@ -45,6 +45,15 @@ def test_any_mix_of_indicators_takes_one_shuffle_one_sort_and_one_python_pass(sp
     assert (plan.count("Exchange"), plan.count("Sort ["), plan.count("MapInArrow")) == (1, 1, 1)
 
 
+def test_bucketed_bars_need_no_shuffle(spark, data_dir, folder):
+    bars = read_table(spark, data_dir, "bars")
+    bucketed = bucket_by_symbol(bars, "bucketed_bars", folder)
+    for indicator in (trend.sma(), momentum.rsi()):
+        result = with_indicators(bucketed, indicator)
+        assert "Exchange" not in plan_of(result)
+        assert rows_of(result) == rows_of(with_indicators(bars, indicator))
+
+
 @pytest.mark.parametrize(
     "query",
     [

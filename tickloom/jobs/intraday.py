@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from tickloom.session import materialize
 from tickloom.sources.datasets import Archive, Store, add_to_log, partitions_of
 from tickloom.sources.tables import SCHEMAS
 
+log = logging.getLogger(__name__)
+
 REPORT_SCHEMA = """
     symbol string, trading_date date, rows_read bigint, repeats bigint, rejected bigint,
     stored bigint, volume bigint, first_time timestamp, last_time timestamp, gaps bigint,
@@ -63,6 +66,8 @@ def sync_ticks(ticks: DataFrame, folder: str, gap_seconds: float = 60) -> DataFr
     )
     report = Store(spark, f"{folder}/report", REPORT_SCHEMA, ["trading_date"], gather=True)
     report.merge(sessions, SESSION_KEY, touched=days)
+    if interrupted := report.read(days).where("gaps > 0").count():
+        log.warning("%d sessions have gaps of over %g s between trades", interrupted, gap_seconds)
     return report.read()
 
 

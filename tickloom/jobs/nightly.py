@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import Literal
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -41,26 +42,25 @@ def _dated(rows: DataFrame) -> DataFrame:
 class Task:
     """How one landed table becomes a dataset with one row per key.
 
-    Among the rows of a key, the greatest `by` wins, or the least with `keep_first`.
+    Of a key's rows it keeps the "last" or "first" to arrive, or "any" where they are all alike.
     """
 
     table: str
     keys: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
-    by: str = "seq"
-    keep_first: bool = False
+    keep: Literal["last", "first", "any"] = "last"
     prepare: Callable[[DataFrame], DataFrame] | None = None
 
 
 TASKS = {
-    "reference": Task("listing", ("symbol",), by="symbol"),
+    "reference": Task("listing", ("symbol",), keep="any"),
     "ohlcv": Task(
         "bar_fetches", ("source", "symbol", "trading_date"), ("trading_date",), prepare=_dated
     ),
-    "trades": Task("ticks", ("id",), ("trading_date",), by="id", prepare=_dated),
+    "trades": Task("ticks", ("id",), ("trading_date",), keep="any", prepare=_dated),
     "trading_stats": Task("flows", ("symbol", "flow_type", "trading_date"), ("flow_type",)),
     "financial": Task("statements", ("symbol", "report", "period", "line_no"), ("report",)),
-    "news": Task("articles", ("url",), keep_first=True),
+    "news": Task("articles", ("url",), keep="first"),
 }
 
 
@@ -92,7 +92,10 @@ def _load(spark: SparkSession, task: Task, data_dir: str, path: str) -> dict[str
     rows = landed.select(StructType.fromDDL(SCHEMAS[task.table]).names)
     rows = task.prepare(rows) if task.prepare else rows
     store = Store(spark, path, rows.schema, task.partition_by)
-    store.merge(rows, task.keys, [F.asc(task.by) if task.keep_first else F.desc(task.by)])
+    if task.keep == "any":
+        store.merge(rows.dropDuplicates(list(task.keys)), task.keys)
+    else:
+        store.merge(rows, task.keys, [F.asc("seq") if task.keep == "first" else F.desc("seq")])
     return {"rows_read": landed.count(), "rows_stored": store.read().count()}
 
 

@@ -57,7 +57,7 @@ def refresh_bars(
     """Upsert one source's recent bars; see `incremental.due_for_refresh` for how recent."""
     fetched = incremental.fetched_bars(fetches.where(F.col("source") == source))
     due = incremental.due_for_refresh(fetched, store.read(), per_symbol=per_symbol)
-    store.merge(_with_year(due, origin="fetched"), BAR_KEY)
+    store.merge(materialize(_with_year(due, origin="fetched")), BAR_KEY)
 
 
 def price_store(spark: SparkSession, folder: str) -> Store:

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.bars import daily_returns
 from tickloom.operators.combine import only_symbols
-from tickloom.operators.tiles import TILE_SYMBOLS, as_matrix, compare_in_tiles, return_lists
+from tickloom.operators.tiles import as_matrix, compare_in_tiles, return_lists
 
 PAIR_SCHEMA = (
     "basket string, symbol_a string, symbol_b string, observations bigint, correlation double"
 )
 
+# Whole histories can span decades, so few of them share a task.
+TILE_SYMBOLS = 256
+
 # Sums of squares lose too many digits once the variance is this small a part of them.
 WELL_CONDITIONED = 1e-4
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import HOUR, span_start, trading_date
+from tickloom.functions.clock import trading_date
 from tickloom.functions.text import is_word
 from tickloom.operators.combine import splittable
 from tickloom.operators.ordered import with_previous
@@ -19,7 +19,7 @@ def _with_direction(fills: DataFrame) -> DataFrame:
 def round_trips(fills: DataFrame) -> DataFrame:
     """Pair each sell with the buy directly before it in the same account and symbol.
 
-    A market maker's account can dominate the log, so each history is worked on hour by hour.
+    A market maker's account can dominate the log, so a long history is split over many tasks.
     """
     usable = _with_direction(fills).where("price > 0 AND quantity > 0 AND direction IS NOT NULL")
     paired = with_previous(
@@ -28,7 +28,6 @@ def round_trips(fills: DataFrame) -> DataFrame:
         F.struct("fill_id", "direction", "price", "quantity", "trading_date"),
         keys=["account_id", "symbol"],
         order=["time", "fill_id"],
-        bucket=span_start("time", HOUR),
     )
     return paired.where("direction < 0 AND entry.direction > 0").selectExpr(
         "fill_id AS exit_fill_id",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.combine import broadcast_if_small, splittable
 from tickloom.operators.keys import Order
+from tickloom.session import materialize
 
 # Ranking cuts values into this many buckets per unit near zero, and per factor e far from it.
 RANK_BUCKETS = 256
@@ -47,11 +48,16 @@ def with_running_total(
 
 
 def with_previous(
-    rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Order, bucket: Column
+    rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Order
 ) -> DataFrame:
-    """Add the `value` of the key's previous row; `bucket` never decreases along `order`."""
+    """Add the `value` of the key's previous row; `order` has no ties.
+
+    The buckets are ranges of about equal size, however the rows bunch up. Spark chooses them by
+    sampling, so they are checkpointed; a retried task might otherwise see different ones.
+    """
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("_bucket", F.spark_partition_id())
     inside = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    marked = rows.withColumn("_bucket", bucket).withColumns(
+    marked = materialize(ranged).withColumns(
         {
             name: F.lag(value).over(inside),
             "_opens": F.lag("_bucket").over(inside).isNull(),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.conventions import BAR_KEY
 from tickloom.functions.numeric import millionths, six_places
 from tickloom.functions.rolling import Rolling
-from tickloom.operators.bars import latest_date, priced_bars
+from tickloom.operators.bars import priced_bars
 from tickloom.operators.combine import only_symbols
 from tickloom.operators.flows import current_flows
 from tickloom.operators.keys import top_n
@@ -83,9 +83,8 @@ def liquid_universe(
     bars: DataFrame, candidates: DataFrame, days: int = 50, top: int = 300
 ) -> DataFrame:
     """The candidates with the greatest mean traded value over the last calendar days."""
-    recent = priced_bars(bars, "volume").where(
-        (F.col("volume") >= 0) & (F.col("time") > F.date_sub(latest_date(bars), days))
-    )
+    cut_off = bars.agg(F.date_sub(F.max("time"), days)).scalar()
+    recent = priced_bars(bars, "volume").where((F.col("volume") >= 0) & (F.col("time") > cut_off))
     # Exact sums, so that equal means tie however their terms were ordered.
     exact_value = millionths("close").cast("decimal(18,0)") * F.col("volume")
     liquidity = (

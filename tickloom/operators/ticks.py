@@ -215,10 +215,10 @@ def session_gaps(
     """
     begin, end = (seconds_after_midnight(edge) * MICROS_PER_SECOND for edge in pause)
     local = F.unix_micros("time") + UTC_OFFSET_SECONDS * MICROS_PER_SECOND
-    clocked = trades.select(
-        "symbol",
-        "time",
-        "volume",
+    totals = [F.sum(name).alias(name) for name in ("trades", "volume")]
+    instants = trades.withColumn("trades", F.lit(1)).groupBy("symbol", "time").agg(*totals)
+    clocked = instants.select(
+        "*",
         trading_date("time").alias("trading_date"),
         span_start("time", span).alias("span"),
         F.pmod(local, DAY * MICROS_PER_SECOND).alias("clock"),
@@ -230,7 +230,7 @@ def session_gaps(
         clocked.withColumn("gap", F.col("clock") - F.lag("clock").over(in_span))
         .groupBy(*SESSION_KEY, "span")
         .agg(
-            F.sum("volume").alias("volume"),
+            *totals,
             F.min("time").alias("first_time"),
             F.max("time").alias("last_time"),
             F.min("clock").alias("first_clock"),
@@ -240,15 +240,16 @@ def session_gaps(
         )
     )
     in_session = Window.partitionBy(*SESSION_KEY).orderBy("span")
+    widest = F.max(F.greatest("gap", "widest_inner", F.lit(0))) / MICROS_PER_SECOND
     return (
         spans.withColumn("gap", F.col("first_clock") - F.lag("last_clock").over(in_session))
         .groupBy(*SESSION_KEY)
         .agg(
-            F.sum("volume").alias("volume"),
+            *totals,
             F.min("first_time").alias("first_time"),
             F.max("last_time").alias("last_time"),
             (F.sum("inner_gaps") + F.count_if(too_long)).alias("gaps"),
-            (F.max(F.greatest("gap", "widest_inner")) / MICROS_PER_SECOND).alias("max_gap_seconds"),
+            F.when(F.sum("trades") > 1, widest).alias("max_gap_seconds"),
         )
     )
 

@@ -11,23 +11,44 @@ of span totals. The cost is linear in the number of trades, and nothing is ever
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, HOUR, MICROS_PER_SECOND
 
-PART_FIELDS = ("open", "high", "low", "trades", "volume", "value")
+# How the figures of two stretches of time combine, apart from the opening price.
+COMBINERS = {"high": F.max, "low": F.min, "trades": F.sum, "volume": F.sum, "value": F.sum}
+
+
+def _moments(trades: DataFrame, span_micros: int) -> DataFrame:
+    """One row per symbol and instant, so that an auction's many trades travel on as one."""
+    return (
+        trades.groupBy("symbol", F.unix_micros("time").alias("instant"))
+        .agg(
+            F.min_by("price", "id").alias("open"),
+            F.max("price").alias("high"),
+            F.min("price").alias("low"),
+            F.max_by("price", "id").alias("close"),
+            F.count("*").alias("trades"),
+            F.sum("volume").alias("volume"),
+            F.expr("sum(price * volume)").alias("value"),
+        )
+        .withColumn("offset", F.pmod("instant", span_micros))
+        .withColumn("span", F.expr(f"(instant - offset) DIV {span_micros}"))
+    )
 
 
-def _part(name: str, fields: str, window: str, newest_first: bool = False) -> list[str]:
-    """SQL for `<name>_open` and so on: the totals of a frame, from the struct `fields`."""
-    oldest = "last" if newest_first else "first"
-    return [
-        f"{oldest}({fields}.open, true) OVER ({window}) AS {name}_open",
-        f"max({fields}.high) OVER ({window}) AS {name}_high",
-        f"min({fields}.low) OVER ({window}) AS {name}_low",
-        *(f"sum({fields}.{f}) OVER ({window}) AS {name}_{f}" for f in PART_FIELDS[3:]),
-    ]
+def _part(
+    name: str, frame: WindowSpec, oldest: Callable = F.first, counts: str = "true"
+) -> dict[str, Column]:
+    """The figures of the frame's rows that meet `counts`, as `<name>_open` and so on."""
+    combiners = {"open": lambda value: oldest(value, ignorenulls=True), **COMBINERS}
+    return {
+        f"{name}_{field}": combine(F.expr(f"IF({counts}, {field}, NULL)")).over(frame)
+        for field, combine in combiners.items()
+    }
 
 
 def trailing_stats(trades: DataFrame, seconds: int = DAY, span: int = HOUR) -> DataFrame:
@@ -35,65 +56,49 @@ def trailing_stats(trades: DataFrame, seconds: int = DAY, span: int = HOUR) -> D
 
     `span` must divide `seconds`; a shorter one spreads a busy symbol over more tasks.
     """
-    if seconds <= 0 or span <= 0 or seconds % span:
+    if not 0 < span <= seconds or seconds % span:
         raise ValueError(f"a span of {span} s does not divide a window of {seconds} s")
-    spans, micros = seconds // span, span * MICROS_PER_SECOND
-    placed = trades.selectExpr(
-        "symbol",
-        "id",
-        "price",
-        "volume",
-        f"pmod(unix_micros(time), {micros}) AS offset",
-        f"(unix_micros(time) - pmod(unix_micros(time), {micros})) DIV {micros} AS span",
-    )
-
-    totals = placed.groupBy("symbol", "span").agg(
-        F.expr(
-            """struct(
-                min_by(price, struct(offset, id)) AS open, max(price) AS high, min(price) AS low,
-                count(*) AS trades, sum(volume) AS volume, sum(price * volume) AS value
-            ) AS totals"""
-        )
-    )
-    between = f"""PARTITION BY symbol ORDER BY span
-        RANGE BETWEEN {spans - 1} PRECEDING AND 1 PRECEDING"""
-    if spans > 1:
-        middles = totals.selectExpr("symbol", "span", *_part("middle", "totals", between))
-    else:
-        middles = totals.selectExpr("symbol", "span", *(f"NULL AS middle_{f}" for f in PART_FIELDS))
-
-    # A trade appears twice: where it enters the window, and a window later, where it leaves.
-    trade = """struct(
-        price AS open, price AS high, price AS low, 1 AS trades, volume, price * volume AS value)"""
-    events = placed.selectExpr("*", "explode(array(false, true)) AS enters").withColumn(
-        "span", F.expr(f"span + IF(enters, 0, {spans})")
-    )
-    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-    forward = "PARTITION BY symbol, span ORDER BY offset, enters, id"
-    backward = "PARTITION BY symbol, span ORDER BY offset DESC, enters DESC, id DESC"
-    tails = _part("tail", f"IF(enters, NULL, {trade})", f"{backward} {frame}", newest_first=True)
-    moments = (
-        events.selectExpr("*", *tails)
-        .where("enters")
-        .selectExpr(
-            "*",
-            *_part("head", trade, f"{forward} {frame}"),
-            f"lead(offset) OVER ({forward}) <=> offset AS followed",
+    spans = max(seconds // span, 2)
+    span_micros = seconds * MICROS_PER_SECOND // spans
+    moments = _moments(trades, span_micros)
+
+    whole_spans = Window.partitionBy("symbol").orderBy("span").rangeBetween(1 - spans, -1)
+    # The close never changes the high. But by using every figure, this branch needs the same
+    # shuffle of moments as the other one, which Spark then runs only once.
+    middles = (
+        moments.withColumn("high", F.greatest("high", "close"))
+        .groupBy("symbol", "span")
+        .agg(
+            F.min_by("open", "offset").alias("open"),
+            *(combine(field).alias(field) for field, combine in COMBINERS.items()),
         )
-        .where("NOT followed")
+        .withColumns(_part("middle", whole_spans))
+        .drop("open", *COMBINERS)
     )
 
+    # A moment appears twice: where it enters the window, and a window later, where it leaves.
+    events = moments.withColumn("enters", F.explode(F.lit([False, True])))
+    events = events.withColumn("span", F.expr(f"span + IF(enters, 0, {spans})"))
+    so_far = Window.partitionBy("symbol", "span").rowsBetween(Window.unboundedPreceding, 0)
+    backward = so_far.orderBy(F.desc("offset"), F.desc("enters"))
+
     def summed(field: str) -> str:
         return f"(coalesce(tail_{field}, 0) + coalesce(middle_{field}, 0) + head_{field})"
 
-    return moments.join(middles, ["symbol", "span"]).selectExpr(
-        "symbol",
-        f"timestamp_micros(span * {micros} + offset) AS time",
-        "coalesce(tail_open, middle_open, head_open) AS open",
-        "greatest(tail_high, middle_high, head_high) AS high",
-        "least(tail_low, middle_low, head_low) AS low",
-        "price AS close",
-        f"{summed('value')} / {summed('volume')} AS vwap",
-        f"{summed('trades')} AS trades",
-        f"{summed('volume')} AS volume",
+    return (
+        events.withColumns(_part("tail", backward, oldest=F.last, counts="NOT enters"))
+        .where("enters")
+        .withColumns(_part("head", so_far.orderBy("offset")))
+        .join(middles, ["symbol", "span"])
+        .selectExpr(
+            "symbol",
+            f"timestamp_micros(span * {span_micros} + offset) AS time",
+            "coalesce(tail_open, middle_open, head_open) AS open",
+            "greatest(tail_high, middle_high, head_high) AS high",
+            "least(tail_low, middle_low, head_low) AS low",
+            "close",
+            f"{summed('value')} / {summed('volume')} AS vwap",
+            f"{summed('trades')} AS trades",
+            f"{summed('volume')} AS volume",
+        )
     )

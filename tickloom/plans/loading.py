@@ -26,14 +26,6 @@ def ohlcv_daily_sync(spark: SparkSession, data_dir: str, folder: str = "") -> Da
     return prices.sync_daily_prices(fetches, listing, work_folder(spark, folder), history=bars)
 
 
-def store_format_migration(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
-    """Export the bars as flat CSV, migrate that to partitioned Parquet, and return the catalog."""
-    bars, listing = read_tables(spark, data_dir, "bars", "listing")
-    flat = work_folder(spark)
-    prices.export_csv(bars, flat)
-    return prices.migrate_to_parquet(flat, listing, work_folder(spark, folder)).catalog
-
-
 def quotes_schema_guard(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Accept, warn about or quarantine each JSON price load, and return the verdicts."""
     replies = read_table(spark, data_dir, "replies")

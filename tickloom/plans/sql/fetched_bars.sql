@@ -1,7 +1,7 @@
 -- The last fetch per source, symbol and trading date, in our price unit and free of NaN.
+-- NaN is found as text, because DuckDB may answer isnan() from file statistics that leave it out.
 SELECT symbol, day AS time, source,
-  if(isnan(open), NULL, open / unit) AS open, if(isnan(high), NULL, high / unit) AS high,
-  if(isnan(low), NULL, low / unit) AS low, if(isnan(close), NULL, close / unit) AS close, volume
+  nullif(COLUMNS(['open', 'high', 'low', 'close'])::TEXT, 'nan')::DOUBLE / unit, volume
 FROM (
   SELECT *, (make_timestamp(epoch_us(time)) + INTERVAL 7 HOUR)::DATE AS day,
     if(source = 'VND', 1000, 1) AS unit

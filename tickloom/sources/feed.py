@@ -27,14 +27,13 @@ def _fields(**names_by_type: str) -> dict[str, str]:
 
 def _book(levels: int) -> dict[str, str]:
     return _fields(
-        string="side",
         bigint=" ".join(["stock_id", *(f"volume_{n}" for n in range(1, levels + 1))]),
         double=" ".join(f"price_{n}" for n in range(1, levels + 1)),
     )
 
 
 _TRADE = _fields(
-    string="side session_id",
+    string="session_id",
     bigint="stock_id last_volume total_volume",
     double="""last_price change change_percent ceiling_actual
         open_price high_price low_price average_price""",
@@ -42,8 +41,8 @@ _TRADE = _fields(
 _TOTALS = _fields(bigint="total_volume advances declines no_change", double="total_value")
 _FOREIGN = _fields(bigint="buy_volume sell_volume", double="buy_value sell_value")
 
-# Each event type's fields as the feed names them, besides `timestamp` and `symbol`. The feed's
-# display flags carry no data and are not declared.
+# Each event type's fields as the feed names them, besides `timestamp`, `symbol` and `side`. The
+# feed's display flags carry no data and are not declared.
 MESSAGE_FIELDS = {
     "stock": _TRADE,
     "stockps": _TRADE,
@@ -87,7 +86,7 @@ def parse_messages(events: DataFrame, event_types: Sequence[str]) -> DataFrame:
     A missing field, or text where a number belongs, is null. Book levels become `bid_price_N`
     and `bid_vol_N`, or the same for `ask`, according to the message's side.
     """
-    declared = {"timestamp": "string", "symbol": "string"}
+    declared = _fields(string="timestamp symbol side")
     for event_type in event_types:
         declared |= MESSAGE_FIELDS[event_type]
 
@@ -95,14 +94,16 @@ def parse_messages(events: DataFrame, event_types: Sequence[str]) -> DataFrame:
     for name in list(declared)[1:]:
         measure, _, level = name.partition("_")
         if level.isdigit():
-            for code, side in BOOK_SIDES.items():
+            for side in BOOK_SIDES.values():
                 column = f"{side}_{'price' if measure == 'price' else 'vol'}_{level}"
-                sources[column] = [f"IF(message.side = '{code}', message.{name}, NULL)"]
+                sources[column] = [f"{side}.{name}"]
         else:
             sources.setdefault(STANDARD_NAMES.get(name, name), []).append(f"message.`{name}`")
+    message = F.col("message")
     return (
         with_parsed(events, "message", "payload", declared)
-        .withColumn("time", wall_clock(F.col("message.timestamp")))
+        .withColumns({s: F.when(message.side == code, message) for code, s in BOOK_SIDES.items()})
+        .withColumn("time", wall_clock(message.timestamp))
         .selectExpr(
             *events.columns,
             "time",

@@ -63,11 +63,25 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def bucket_by_symbol(bars: DataFrame, name: str, path: str) -> DataFrame:
+    """Save bars at `path` as the catalog table `name`, bucketed by symbol, and return that table.
+
+    This pays once for the shuffle that each indicator, signal and backtest would otherwise begin
+    with. There is one bucket per shuffle partition of the session.
+    """
+    spark = bars.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = bars.repartition(buckets, "symbol").write.bucketBy(buckets, "symbol")
+    writer.sortBy("symbol", "time").saveAsTable(name, "parquet", path=path)
+    return spark.table(name)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a table as a stream, in which each new file adds rows."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark would skip a backfilled file that is dated a week before the newest one.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a glob that matches it.
