@@ -63,7 +63,8 @@ def test_the_daily_sync_keeps_its_findings_through_a_stop_and_reruns(spark, fold
         fetched = table(spark, "bar_fetches", fetches)
         return prices.sync_daily_prices(fetched, listing, folder, stored)
 
-    with stopped_at_write(6):
+    # The fifth write is the last, after the merge has erased the restated close.
+    with stopped_at_write(5):
         sync("stock")
     assert rows_of(sync("ETF"), "symbol", "instrument", "source", "close") == [
         ("AAA", "etf", "VND", 5),

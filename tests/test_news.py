@@ -9,6 +9,7 @@ import pytest
 
 from tests.awkward import AwkwardMarket
 from tests.builders import article, at, frame, reply, rows_of, stopped_at_write, table, values_of
+from tickloom.functions.clock import localize
 from tickloom.functions.text import clean_text, snake_case
 from tickloom.jobs import news as jobs
 from tickloom.news import articles, feeds, pages, trends
@@ -126,6 +127,12 @@ def test_cleaning_and_identifiers(spark):
     ]
 
 
+def test_instants_convert_to_any_zone(spark):
+    times = frame(spark, time=[at("07:00:00.9"), at("07:00", 180)])
+    local = times.select(localize("time", "Europe/Paris").cast("string"))
+    assert rows_of(local.toDF("text")) == [("2023-01-02 01:00:00",), ("2023-07-01 02:00:00",)]
+
+
 def test_urls_are_deduplicated_before_titles(spark):
     rows = [article("1", "A"), article("1", "B"), article("2", "A"), article("3", "B")]
     assert values_of(articles.dedup_articles(table(spark, "articles", rows)), "seq") == [1, 4]

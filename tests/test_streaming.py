@@ -88,6 +88,18 @@ def test_a_late_tick_can_withdraw_an_alert(spark, folder):
     assert alerts.read().isEmpty()
 
 
+def test_a_symbol_resumes_after_days_without_trades(spark, folder):
+    alerts = IndicatorAlerts(spark, folder, RsiZones(length=2))
+    batches = [
+        [tick(1, at("09:00"), 10), tick(2, at("09:01"), 14)],
+        *([tick(3 + n, at("09:00", n), 5) | {"symbol": "BBB"}] for n in (3, 1, 2)),
+        [tick(9, at("09:00", 4), 13)],
+    ]
+    for ticks in batches:
+        alerts.update(alerts.prepare(table(spark, "ticks", ticks)))
+    assert rows_of(alerts.read(), "minute_start", "rsi") == [(at("09:00", 4), 80)]
+
+
 def test_a_running_stream_updates_the_board_and_leaves_past_days_alone(spark, tmp_path, folder):
     land(tmp_path, "ticks", [tick(1, at("09:00"), 10)])
     board = PriceBoard(spark, folder)

@@ -11,7 +11,7 @@ from datetime import time
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.conventions import UTC_OFFSET_SECONDS
+from tickloom.conventions import UTC_OFFSET_SECONDS, UTC_OFFSET_TEXT
 
 MINUTE = 60
 HOUR = 60 * MINUTE
@@ -27,29 +27,28 @@ def seconds_after_midnight(clock: time) -> int:
     return clock.hour * HOUR + clock.minute * MINUTE + clock.second
 
 
-def trading_date(instant: Column | str, utc_offset: int = UTC_OFFSET_SECONDS) -> Column:
+def trading_date(instant: Column | str) -> Column:
     """The local date of an instant."""
-    days = F.floor((F.unix_seconds(instant) + utc_offset) / DAY)
+    days = F.floor((F.unix_seconds(instant) + UTC_OFFSET_SECONDS) / DAY)
     return F.date_from_unix_date(days.cast("int"))
 
 
-def second_of_day(instant: Column | str, utc_offset: int = UTC_OFFSET_SECONDS) -> Column:
+def second_of_day(instant: Column | str) -> Column:
     """Whole seconds since local midnight."""
-    return F.pmod(F.unix_seconds(instant) + utc_offset, DAY)
+    return F.pmod(F.unix_seconds(instant) + UTC_OFFSET_SECONDS, DAY)
 
 
-def span_start(
-    instant: Column | str, seconds: Column | int, utc_offset: int = UTC_OFFSET_SECONDS
-) -> Column:
+def span_start(instant: Column | str, seconds: Column | int) -> Column:
     """The first instant of the span that holds `instant`, with spans counted from midnight."""
     epoch = F.unix_seconds(instant)
-    return F.timestamp_seconds(epoch - F.pmod(epoch + utc_offset, seconds))
+    return F.timestamp_seconds(epoch - F.pmod(epoch + UTC_OFFSET_SECONDS, seconds))
 
 
-def localize(instant: Column | str, utc_offset: int = UTC_OFFSET_SECONDS) -> Column:
-    """What the local clock shows at an instant, to the second, as a timestamp without zone."""
-    midnight = trading_date(instant, utc_offset).cast("timestamp_ntz")
-    return midnight + F.make_dt_interval(secs=second_of_day(instant, utc_offset))
+def localize(instant: Column | str, zone: str = UTC_OFFSET_TEXT) -> Column:
+    """What clocks in `zone`, an offset or a name, show at an instant, to the second."""
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    in_utc = epoch + F.make_dt_interval(secs=F.unix_seconds(instant))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
 
 
 def period_start_sql(day: str, period: str) -> str:

@@ -6,11 +6,12 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.conventions import BAR_FIELDS, BAR_KEY
 from tickloom.operators import incremental
+from tickloom.operators.bars import is_complete
 from tickloom.operators.combine import except_symbols
 from tickloom.operators.keys import upsert
 from tickloom.operators.quality import first_fault, null_values
@@ -25,6 +26,7 @@ log = logging.getLogger(__name__)
 
 # The origin or source of bars that a store was started with.
 STORED = "stored"
+DAILY = "1D"
 
 
 def _with_year(bars: DataFrame, **labels: str) -> DataFrame:
@@ -79,37 +81,37 @@ def sync_daily_prices(
     A new store starts with `history`. Beside it lie the rejected bars (`quarantine`), the symbols
     that need a full `reload`, those that no provider served (`unserved`), and a `catalog`.
     """
-    store = price_store(fetches.sparkSession, folder)
-    if history is not None and not store.exists():
-        store.replace(with_instrument(_with_year(history, interval="1D", source=STORED), listing))
-
     faults = {
-        "missing value": F.expr(" OR ".join(f"{name} IS NULL" for name in BAR_FIELDS)),
+        "missing value": ~is_complete(),
         "high below low": F.expr("high < low"),
         "negative volume": F.expr("volume < 0"),
     }
     fetched = incremental.fetched_bars(incremental.prefer_source(fetches, priority))
-    checked = materialize(fetched.withColumn("reason", first_fault(faults)))
-    add_to_log(checked.where("reason IS NOT NULL"), f"{folder}/quarantine")
-    publish(except_symbols(listing, checked), f"{folder}/unserved")
-
-    accepted = _with_year(checked.where("reason IS NULL"), interval="1D")
-    years = partitions_of(_with_year(checked, interval="1D"), ["interval", "year"])
-    stored = store.read(years).drop("instrument")
-    # The merge erases the differences, so they are recorded first and never replaced.
-    reload = incremental.restated_symbols(checked, stored).where("needs_reload")
-    reload = reload.join(checked.groupBy("symbol").agg(F.max("seq").alias("seq")), "symbol")
-    add_to_log(reload, f"{folder}/reload")
-    if years:
-        # Labelling after the upsert moves a reclassified symbol instead of doubling it.
-        store.replace(with_instrument(upsert(stored, accepted, BAR_KEY), listing), years)
+    fetched = _with_year(fetched, interval=DAILY).withColumn("reason", first_fault(faults))
+    fetched = materialize(fetched)
+    add_to_log(fetched.where("reason IS NOT NULL"), f"{folder}/quarantine")
+    publish(except_symbols(listing, fetched), f"{folder}/unserved")
+
+    store = price_store(fetches.sparkSession, folder)
+    if history is None or store.exists():
+        years = partitions_of(fetched, ["interval", "year"])
+        stored = store.read(years).drop("instrument")
+    else:
+        years, stored = None, _with_year(history, interval=DAILY, source=STORED)
+    # The merge erases the differences, so they are recorded first, once per symbol and fetch.
+    last_fetches = fetched.groupBy("symbol").agg(F.max("seq").alias("seq"))
+    restated = incremental.restated_symbols(fetched, stored).where("needs_reload")
+    add_to_log(restated.join(last_fetches, "symbol"), f"{folder}/reload")
+    # Labelling after the upsert moves a reclassified symbol instead of doubling it.
+    merged = upsert(stored, fetched.where("reason IS NULL"), BAR_KEY)
+    store.replace(with_instrument(merged, listing), years)
 
     prices = store.read()
     publish(_date_ranges(prices, store.partition_by), f"{folder}/catalog")
     return prices.drop("interval", "year")
 
 
-def _date_ranges(bars: DataFrame, by: Sequence[str], *figures) -> DataFrame:
+def _date_ranges(bars: DataFrame, by: Sequence[str], *figures: Column) -> DataFrame:
     return bars.groupBy(*by).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("symbol").alias("symbols"),

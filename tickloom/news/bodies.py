@@ -32,4 +32,8 @@ def parse_bodies(
                 result = result.append_column(field, values)
             yield result
 
+    # Parsing costs far more than shuffling, so a load of few files is spread over all cores.
+    cores = replies.sparkSession.sparkContext.defaultParallelism
+    if 0 < len(replies.inputFiles()) < cores:
+        replies = replies.repartition(cores, "seq")
     return replies.mapInArrow(parse_batches, StructType([*replies.drop("body").schema, *parsed]))

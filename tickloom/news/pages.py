@@ -1,4 +1,4 @@
-"""Articles from landed web pages. Each page is handled on its own, so nothing is shuffled."""
+"""Articles from landed web pages, as plain fields or as Markdown."""
 
 from __future__ import annotations
 

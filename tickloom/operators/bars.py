@@ -23,9 +23,14 @@ LOOKBACK_UNITS = {"D": 1, "W": 7, "M": 30, "Q": 90, "Y": 365}
 LOOKBACK_PRESETS = {"6W": 45}
 
 
+def is_complete(columns: Sequence[str] = BAR_FIELDS) -> Column:
+    """Whether none of the columns is null."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
+
+
 def complete_bars(bars: DataFrame) -> DataFrame:
     """The bars that have all five values."""
-    return bars.where(" AND ".join(f"{name} IS NOT NULL" for name in BAR_FIELDS))
+    return bars.where(is_complete())
 
 
 def priced_bars(bars: DataFrame, *extra: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from tickloom.conventions import BAR_FIELDS, BAR_KEY
 from tickloom.functions.numeric import exceeds, is_true
 from tickloom.functions.rolling import Rolling, double
+from tickloom.operators.bars import is_complete
 from tickloom.operators.combine import unseen
 
 
@@ -152,7 +153,7 @@ def audit_store(
 def fill_missing(bars: DataFrame, method: str, columns: Sequence[str] = BAR_FIELDS) -> DataFrame:
     """Repair nulls: "drop" their rows, carry the last value "forward", or use the "mean"."""
     if method == "drop":
-        return bars.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
+        return bars.where(is_complete(columns))
     w = Rolling()
     if method == "forward":
         filled = {name: w.running(f"last({name}, true)") for name in columns}

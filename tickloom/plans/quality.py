@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickloom.conventions import BAR_FIELDS, BAR_KEY
+from tickloom.conventions import BAR_KEY
 from tickloom.operators import incremental, quality
+from tickloom.operators.bars import is_complete
 from tickloom.sources.tables import read_table, read_tables
 
 
@@ -28,9 +30,8 @@ def bar_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three repairs side by side: values carried forward, the mean close, and whole rows."""
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in BAR_FIELDS)
     bars = read_table(spark, data_dir, "bars")
-    marked = bars.selectExpr("*", "close AS close_or_mean", f"{complete} AS complete")
+    marked = bars.withColumns({"close_or_mean": F.col("close"), "complete": is_complete()})
     return quality.fill_missing(quality.fill_missing(marked, "forward"), "mean", ["close_or_mean"])
 
 

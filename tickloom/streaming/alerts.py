@@ -8,22 +8,26 @@ undoes disappear.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from datetime import date
+from operator import itemgetter
 from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.conventions import TIE
 from tickloom.functions.clock import MINUTE
 from tickloom.indicators.histories import Histories, ratio
+from tickloom.operators.combine import broadcast_if_small
 from tickloom.operators.keys import latest_per_key
 from tickloom.operators.signals import OVERBOUGHT, OVERSOLD
-from tickloom.sources.datasets import Store
+from tickloom.sources.datasets import Partition, Store
 from tickloom.streaming.closes import ClosesTable
+from tickloom.streaming.live import dates_of
 
 
 class Replay:
@@ -121,6 +125,23 @@ def _replay(minutes: DataFrame, rule: RsiZones | MacdCrossings) -> DataFrame:
     return ordered.mapInArrow(advance, minutes.schema)
 
 
+def _carry_forward(marks: DataFrame, days: Sequence[Partition]) -> DataFrame:
+    """The marks of `days`, with a symbol's state repeated on each day that it did not trade.
+
+    Every day then holds the state of every symbol, so resuming never looks back more than one.
+    """
+    following = Window.partitionBy("symbol").orderBy("trading_date", "span_start")
+    own, until = F.col("trading_date"), F.coalesce("next_date", F.lit(date.max))
+    dates = F.lit(dates_of(days))
+    covered = F.filter(dates, lambda day: (day == own) | ((day > own) & (day < until)))
+    return (
+        marks.withColumn("next_date", F.lead(own).over(following))
+        .withColumn("day", F.explode(covered))
+        .withColumn("alert", F.expr("IF(day = trading_date, alert, NULL)"))
+        .withColumn("trading_date", F.col("day"))
+    )
+
+
 class IndicatorAlerts(ClosesTable):
     """The alerts that a rule has raised so far."""
 
@@ -133,21 +154,26 @@ class IndicatorAlerts(ClosesTable):
         self.marks = Store(spark, f"{folder}/alerts", schema, ["trading_date"])
 
     def update(self, batch: DataFrame, batch_id: int = 0) -> None:
-        touched = [day["trading_date"] for day in self.merge_closes(batch)]
+        touched = self.merge_closes(batch)
         if not touched:
             return
-        days = [day for day in self.closes.partitions() if day["trading_date"] >= min(touched)]
-        restarts = batch.groupBy("symbol").agg(F.min("trading_date").alias("restart"))
+        calendar = sorted(self.closes.partitions(), key=itemgetter("trading_date"))
+        first = min(map(calendar.index, touched))
+        eve, days = calendar[:first][-1:], calendar[first:]
+        restarts = broadcast_if_small(
+            batch.groupBy("symbol").agg(F.min("trading_date").alias("restart"))
+        )
 
         def relative(rows: DataFrame, condition: str) -> DataFrame:
             return rows.join(restarts, "symbol", "left").where(condition).drop("restart")
 
-        settled = relative(self.marks.read(), "trading_date < restart")
+        marks = self.marks.read(eve + days)
+        settled = relative(marks, "trading_date < restart")
         states = latest_per_key(settled, ["symbol"], by=["span_start"])
         minutes = relative(self.closes.read(days), "trading_date >= restart").drop("time", "id")
         replayed = _replay(states.unionByName(minutes, allowMissingColumns=True), self.rule)
-        kept = relative(self.marks.read(days), "(trading_date >= restart) IS NOT TRUE")
-        self.marks.replace(kept.unionByName(replayed), days)
+        kept = relative(marks, "restart IS NULL OR trading_date < restart")
+        self.marks.replace(_carry_forward(kept.unionByName(replayed), days), days)
 
     def read(self) -> DataFrame:
         alerts = self.marks.read().where("alert IS NOT NULL")

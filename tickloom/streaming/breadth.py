@@ -17,6 +17,7 @@ from tickloom.operators.combine import only_symbols
 from tickloom.operators.ticks import SESSION_KEY
 from tickloom.sources.datasets import Partition, Store
 from tickloom.streaming.closes import ClosesTable
+from tickloom.streaming.live import dates_of
 
 
 class LiveBreadth(ClosesTable):
@@ -57,7 +58,7 @@ class LiveBreadth(ClosesTable):
 
     def _earlier_closes(self, days: Sequence[Partition]) -> DataFrame:
         """Per symbol and day, the sum of the N-1 closes before that day, for each length N."""
-        dates = [date.fromisoformat(day["trading_date"]) for day in days]
+        dates = dates_of(days)
         w = Rolling()
         sums = {f"sum{n}": w.whole_total(millionths_sql("close"), n - 1) for n in self.lengths}
         bars = only_symbols(self.bars.where(F.col("time") < max(dates)), self.universe)

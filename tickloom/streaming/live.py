@@ -3,14 +3,22 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickloom.sources.datasets import Partition
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
+def dates_of(days: Sequence[Partition]) -> list[date]:
+    """The dates of partitions by `trading_date`."""
+    return [date.fromisoformat(day["trading_date"]) for day in days]
+
+
 def checkpointed(stream: DataFrame, folder: str, interval: str | None) -> DataStreamWriter:
     """A writer that resumes where it stopped.
 

@@ -12,21 +12,27 @@ from tickloom.news.articles import first_fetches
 from tickloom.news.trends import headline_text, trending_phrases
 from tickloom.operators.keys import upsert
 from tickloom.session import materialize
-from tickloom.sources.datasets import Store, partitions_of
+from tickloom.sources.datasets import Partition, Store, partitions_of
 from tickloom.sources.tables import SCHEMAS
 from tickloom.streaming.live import LiveTable
 
 
-def _admit(batch: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The batch's rows that are their URL's first fetch so far, and the stored rows they replace.
+def _admit(
+    batch: DataFrame, stored: DataFrame, place: Sequence[str]
+) -> tuple[DataFrame, list[Partition]]:
+    """The batch's rows that are their URL's first fetch so far, and the `place` values they change.
 
-    A stored row is only replaced if an earlier fetch arrives after it. Of the stored articles,
-    just the key columns have to be scanned.
+    If an earlier fetch arrives after a later one, the place of the row it replaces changes too.
+    The stored rows are scanned for their keys, but only those that the batch names are shuffled.
     """
-    known = stored.selectExpr("url", "seq AS stored_seq")
-    firsts = first_fetches(batch).join(known, "url", "left")
-    admitted = firsts.where("stored_seq IS NULL OR seq < stored_seq").select(stored.columns)
-    return admitted, stored.join(admitted.select("url"), "url", "left_semi")
+    known = stored.join(batch.select("url").distinct(), "url", "left_semi")
+    admitted = materialize(
+        first_fetches(batch)
+        .join(known.select("url", F.struct("seq", *place).alias("old")), "url", "left")
+        .where("old IS NULL OR seq < old.seq")
+    )
+    replaced = admitted.where("old IS NOT NULL").select("old.*")
+    return admitted, partitions_of(admitted.select(replaced.columns).union(replaced), place)
 
 
 def _with_fetch_date(articles: DataFrame) -> DataFrame:
@@ -47,10 +53,8 @@ class UniqueArticles(LiveTable):
         return _with_fetch_date(rows)
 
     def update(self, batch: DataFrame, batch_id: int = 0) -> None:
-        admitted, replaced = _admit(batch, self.articles.read())
-        admitted = materialize(admitted)
-        if touched := partitions_of(admitted.unionByName(replaced), self.articles.partition_by):
-            self.articles.merge(admitted, ["url"], touched=touched)
+        admitted, touched = _admit(batch, self.articles.read(), self.articles.partition_by)
+        self.articles.merge(admitted, ["url"], touched=touched)
 
     def read(self) -> DataFrame:
         return self.articles.read().drop("fetch_month")
@@ -77,9 +81,7 @@ class DailyTrends(LiveTable):
         return headlines.select(self.headlines.schema.names)
 
     def update(self, batch: DataFrame, batch_id: int = 0) -> None:
-        admitted, replaced = _admit(batch, self.headlines.read())
-        admitted = materialize(admitted)
-        days = partitions_of(admitted.unionByName(replaced), ["fetch_month", "fetch_date"])
+        admitted, days = _admit(batch, self.headlines.read(), ["fetch_month", "fetch_date"])
         if not days:
             return
         months = [{"fetch_month": day["fetch_month"]} for day in days]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import DAY, MINUTE, span_start, trading_date
 from tickloom.operators.ticks import SESSION_KEY, VALID_TICK, candles, merge_candles
 from tickloom.sources.datasets import Archive, Partition, Store, partitions_of
-from tickloom.streaming.live import LiveTable
+from tickloom.streaming.live import LiveTable, dates_of
 
 TAPE_SCHEMA = "id bigint, symbol string, time timestamp, price double, volume bigint"
 CELL_KEY = (*SESSION_KEY, "cell_start")
@@ -89,8 +89,8 @@ class PriceBoard(CandleTable):
 
 
 def _around(days: Sequence[Partition], *shifts: int) -> list[Partition]:
-    dates = (date.fromisoformat(day["trading_date"]) for day in days)
-    return [{"trading_date": str(d)} for d in {day + timedelta(s) for day in dates for s in shifts}]
+    dates = {day + timedelta(shift) for day in dates_of(days) for shift in shifts}
+    return [{"trading_date": str(day)} for day in sorted(dates)]
 
 
 class VolumeSpikes(CandleTable):
@@ -131,7 +131,7 @@ class VolumeSpikes(CandleTable):
             .where(f"max_volume * 1BD * trades > total_volume * {self.factor}BD")
             .withColumn("spike_ratio", F.expr("max_volume * 1D * trades / total_volume"))
             .withColumn("trading_date", trading_date("window_start"))
-            .where(F.col("trading_date").isin([day["trading_date"] for day in affected]))
+            .where(F.col("trading_date").isin(dates_of(affected)))
         )
         self.alerts.replace(spikes, affected)
 
