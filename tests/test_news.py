@@ -127,6 +127,11 @@ def test_cleaning_and_identifiers(spark):
     ]
 
 
+def test_a_very_long_text_of_unclosed_tags_is_cleaned_whole(spark):
+    cleaned = frame(spark, text=["<p>" + "<a" * 500_000]).select(clean_text("text"))
+    assert cleaned.first()[0] == "a" * 500_000
+
+
 def test_instants_convert_to_any_zone(spark):
     times = frame(spark, time=[at("07:00:00.9"), at("07:00", 180)])
     local = times.select(localize("time", "Europe/Paris").cast("string"))

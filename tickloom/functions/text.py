@@ -41,7 +41,8 @@ def is_filled(text: Column | str) -> Column:
 
 def clean_text(text: Column | str) -> Column:
     """Plain text: no tags, single spaces, no symbols. A removed symbol leaves its spaces."""
-    untagged = F.regexp_replace(F.coalesce(text, F.lit("")), TAG, "")
+    # Passing over an unclosed tail in one match keeps a text with many "<" from taking ages.
+    untagged = F.regexp_replace(F.coalesce(text, F.lit("")), rf"{TAG}|(<[^>]*\z)", "$1")
     spaced = F.trim(F.regexp_replace(untagged, r"\p{IsWhite_Space}+", " "))
     return F.regexp_replace(spaced, SYMBOL, "")
 
