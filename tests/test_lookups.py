@@ -1,10 +1,9 @@
 import pytest
 
 from tests.builders import at, day, frame, history, rows_of, stock, table, tick, values_of
-from tickloom.operators import fundamentals, screener, universe
+from tickloom.operators import fundamentals, scans, screener, universe
 from tickloom.operators.bars import lookback, lookback_days
 from tickloom.operators.series import level_label
-from tickloom.sources import scans
 
 
 def test_history_and_trades_are_filtered_inclusively(spark):

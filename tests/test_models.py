@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tests.builders import article, at, frame, history, rows_of, stock, table, values_of
 from tickloom.jobs import news
 from tickloom.operators.correlations import correlation_matrix
+from tickloom.operators.features import strength_scores
 from tickloom.operators.forecast import revenue_forecast
 from tickloom.operators.fundamentals import current_lines
 from tickloom.operators.peers import PeerSearch, correlated_peers
-from tickloom.operators.screener import strength_scores
 from tickloom.sources.tables import read_table
 
 

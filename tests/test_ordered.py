@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import day, frame, rows_of, values_of
-from tickloom.operators import combine, keys, ordered
+from tickloom.relational import combine, keys, ordered
 
 
 def test_running_totals_and_previous_rows_reach_across_buckets(spark, settings):

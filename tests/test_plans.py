@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, rows_of
 from tickloom.indicators import momentum, trend, volatility, with_indicators
-from tickloom.operators.combine import broadcast_if_small
-from tickloom.operators.keys import latest_per_key
-from tickloom.operators.ordered import with_group_total
 from tickloom.plans import breadth, indicators, intraday, strategies
+from tickloom.relational.combine import broadcast_if_small
+from tickloom.relational.keys import latest_per_key
+from tickloom.relational.ordered import with_group_total
 from tickloom.sources.tables import bucket_by_symbol, read_table
 
 

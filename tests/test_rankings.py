@@ -4,7 +4,7 @@ import pytest
 
 from tests.builders import bar, day, history, rows_of, stock, table, values_of
 from tickloom.operators import funds, rankings
-from tickloom.operators.ownership import ultimate_parents
+from tickloom.operators.ownership import current_stakes, ultimate_parents
 from tickloom.operators.signals import daily_alerts
 
 
@@ -44,6 +44,18 @@ def test_mathematically_equal_liquidity_ties(spark):
     assert values_of(rankings.liquid_universe(bars, bars), "symbol", "rank") == ["A", "B"]
 
 
+def test_a_fund_can_be_seen_as_it_stood_on_a_date(spark):
+    position = {"holder": "FUND", "holder_type": "fund"}
+    reports = [
+        position | {"symbol": symbol, "update_at": day(number), "net_asset_percent": percent}
+        for symbol, number, percent in [("A", 9, 0.0), ("A", 0, 30.0), ("B", 0, 10.0)]
+    ]
+    for as_of, weights in [(day(5), [0.75, 0.25]), (None, [1.0])]:
+        stakes = current_stakes(table(spark, "holdings", reports), as_of)
+        holdings = funds.allocation(stakes, table(spark, "listing")).where("breakdown = 'holding'")
+        assert values_of(holdings, "weight", "rank") == weights
+
+
 def test_a_chain_of_a_thousand_companies_is_followed_to_its_top(spark):
     links = spark.range(1000).selectExpr(
         "string(id) AS symbol", "string(id + 1) AS parent", "99.9D AS stake"

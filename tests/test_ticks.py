@@ -28,6 +28,10 @@ def test_a_span_must_divide_the_window(spark):
         trailing_stats(table(spark, "ticks"), 90, 60)
 
 
+def test_intervals_can_be_spelled_in_several_ways():
+    assert {ticks.interval_seconds(text) for text in ("1H", "h", "hour", "60m")} == {3600}
+
+
 @pytest.mark.parametrize("interval", ["7m", "1M", "2D", "0m", "soon"])
 def test_intervals_that_do_not_divide_a_day_are_refused(interval):
     with pytest.raises(ValueError, match="does not divide a day"):

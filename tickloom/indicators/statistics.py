@@ -1,14 +1,11 @@
-"""Typical prices, dispersion, direction flags and pivot levels."""
+"""Typical prices, dispersion and direction flags."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
 
 from tickloom.functions.rolling import Rolling
 from tickloom.indicators.core import windowed
-from tickloom.operators.bars import roll_up
 
 HL2 = "((high + low) / 2)"
 HLC3 = "((high + low + close) / 3)"
@@ -66,25 +63,3 @@ def increasing(w: Rolling, length: int = 1):
 def decreasing(w: Rolling, length: int = 1):
     """1 if the close is below that of `length` bars earlier, otherwise 0."""
     return {"decreasing": f"IF(close < {w.lag('close', length)}, 1, 0)"}
-
-
-def pivots(bars: DataFrame, anchors: Sequence[str] = ("D", "W", "M")) -> DataFrame:
-    """Traditional pivot, resistance and support levels, one row per symbol, anchor and period.
-
-    They come from the symbol's previous period with bars, so its first period has none.
-    """
-    w = Rolling(("symbol", "anchor"), "period_start")
-    high, low, close = w.lag("high"), w.lag("low"), w.lag("close")
-    pivot, height = f"(({high} + {low} + {close}) / 3)", f"({high} - {low})"
-    levels = {
-        "pivot_point": pivot,
-        "r1": f"2 * {pivot} - {low}",
-        "r2": f"{pivot} + {height}",
-        "r3": f"2 * {pivot} - {low} + {height}",
-        "s1": f"2 * {pivot} - {high}",
-        "s2": f"{pivot} - {height}",
-        "s3": f"2 * {pivot} - {high} - {height}",
-    }
-    # One shuffle by symbol serves both the roll-up and the window.
-    periods = roll_up(bars.repartition("symbol"), dict(zip(anchors, anchors)), "anchor")
-    return w.select(periods, levels, ["symbol", "anchor", "period_start"])

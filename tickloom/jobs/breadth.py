@@ -12,10 +12,10 @@ from tickloom.conventions import BREADTH_LENGTHS, REPORT_START
 from tickloom.jobs.prices import csv_panel, refresh_bars, start_with
 from tickloom.operators.bars import index_level
 from tickloom.operators.breadth import beside_index, daily_breadth, report_lines
-from tickloom.operators.combine import only_symbols
 from tickloom.operators.incremental import DEFAULT_SOURCE, fetched_bars
-from tickloom.operators.keys import upsert
 from tickloom.operators.universe import eligible_stocks
+from tickloom.relational.combine import only_symbols
+from tickloom.relational.keys import upsert
 from tickloom.session import materialize
 from tickloom.sources.datasets import Store, publish
 

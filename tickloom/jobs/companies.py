@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.text import matches
+from tickloom.operators import scans
 from tickloom.operators.flows import FLOW_KEY, current_flows, net_flow
 from tickloom.operators.fundamentals import LINE_KEY, YEAR_OR_QUARTER, period_quarter, period_year
 from tickloom.operators.quality import first_fault
 from tickloom.operators.universe import basket_members, standardize_listing
 from tickloom.session import materialize
-from tickloom.sources import scans
 from tickloom.sources.datasets import Store, add_to_log, publish, read_published
 from tickloom.sources.replies import answered, calendar_events, with_records
 

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from tickloom.conventions import BAR_FIELDS, BAR_KEY
 from tickloom.operators import incremental
 from tickloom.operators.bars import is_complete
-from tickloom.operators.combine import except_symbols
-from tickloom.operators.keys import upsert
 from tickloom.operators.quality import first_fault, null_values
 from tickloom.operators.universe import with_instrument
+from tickloom.relational.combine import except_symbols
+from tickloom.relational.keys import upsert
 from tickloom.session import materialize
 from tickloom.sources.datasets import Store, add_to_log, partitions_of, publish
 from tickloom.sources.files import read_csv, write_files

@@ -13,9 +13,9 @@ from tickloom.conventions import BAR_KEY
 from tickloom.functions.json_values import Fields
 from tickloom.indicators import momentum, trend, volatility, with_indicators
 from tickloom.operators.bars import to_records_json
-from tickloom.operators.combine import unseen
-from tickloom.operators.keys import latest_per_key
 from tickloom.operators.quality import first_fault
+from tickloom.relational.combine import unseen
+from tickloom.relational.keys import latest_per_key
 from tickloom.session import materialize
 from tickloom.sources.datasets import add_to_log, publish
 from tickloom.sources.folders import Folder

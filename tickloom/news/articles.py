@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import DAY, MICROS_PER_SECOND, localize
 from tickloom.functions.text import clean_text, is_filled, tokens
 from tickloom.functions.timestamps import article_instant
-from tickloom.operators.keys import first_per_key
+from tickloom.relational.keys import first_per_key
 
 TEXT_FIELDS = ("title", "short_description", "content")
 

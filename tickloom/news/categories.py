@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.numeric import total
 from tickloom.functions.text import tokens
 from tickloom.news.articles import TEXT_FIELDS
-from tickloom.operators.combine import broadcast_if_small
+from tickloom.relational.combine import broadcast_if_small
 from tickloom.session import materialize
 
 # Every article has this word, which no text can contain; its weights are the categories' priors.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.timestamps import rss_instant, sitemap_instant
 from tickloom.news.bodies import parse_bodies
-from tickloom.operators.keys import first_per_key, top_n
+from tickloom.relational.keys import first_per_key, top_n
 from tickloom.sources.replies import HTTP_OK
 
 FEED_KINDS = ("rss", "sitemap")

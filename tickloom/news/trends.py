@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickloom.conventions import EVERYTHING
 from tickloom.functions.text import MIN_TOKEN_LENGTH, tokens
-from tickloom.operators.keys import top_n
+from tickloom.relational.keys import top_n
 from tickloom.session import materialize
 
 PHRASE_SIZES = (2, 3, 4, 5)

@@ -15,8 +15,8 @@ from tickloom.functions.rolling import Rolling
 from tickloom.indicators import momentum, volatility
 from tickloom.indicators.core import recursive, with_indicators
 from tickloom.indicators.histories import Histories
-from tickloom.operators.keys import first_per_key, top_n
 from tickloom.operators.signals import OVERSOLD
+from tickloom.relational.keys import first_per_key, top_n
 
 Pair = tuple[int, int]
 

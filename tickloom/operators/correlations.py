@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.bars import daily_returns
-from tickloom.operators.combine import only_symbols
 from tickloom.operators.tiles import as_matrix, compare_in_tiles, return_lists
+from tickloom.relational.combine import only_symbols
 
 PAIR_SCHEMA = (
     "basket string, symbol_a string, symbol_b string, observations bigint, correlation double"

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tickloom.conventions import TIE
 from tickloom.functions.numeric import exceeds
 from tickloom.functions.rolling import Rolling, double
-from tickloom.operators.combine import broadcast_if_small
-from tickloom.operators.ordered import exact_quantiles
+from tickloom.relational.combine import broadcast_if_small
+from tickloom.relational.ordered import exact_quantiles
 
 
 def with_equal_bins(

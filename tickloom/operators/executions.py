@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import trading_date
 from tickloom.functions.text import is_word
-from tickloom.operators.combine import splittable
-from tickloom.operators.ordered import with_previous
+from tickloom.relational.combine import splittable
+from tickloom.relational.ordered import with_previous
 
 
 def _with_direction(fills: DataFrame) -> DataFrame:

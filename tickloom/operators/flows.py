@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import percent_of, total
-from tickloom.operators.keys import latest_per_key
+from tickloom.relational.keys import latest_per_key
 
 FLOW_KEY = ("symbol", "flow_type", "trading_date")
 

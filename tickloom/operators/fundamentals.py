@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tickloom.conventions import BAR_KEY
 from tickloom.functions.text import matches, snake_case
 from tickloom.operators.bars import priced_bars
-from tickloom.operators.combine import as_of_join
-from tickloom.operators.keys import latest_per_key, top_n
 from tickloom.operators.universe import with_listing
+from tickloom.relational.combine import as_of_join
+from tickloom.relational.keys import latest_per_key, top_n
 
 LINE_KEY = ("symbol", "report", "period", "line_no")
 QUARTER = r"\d{4}-Q[1-4]"

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import percent_change, six_places
 from tickloom.functions.text import is_word, or_unknown
-from tickloom.operators.keys import top_n
 from tickloom.operators.performance import close_as_of
 from tickloom.operators.series import NAV_GROUP, current_values
 from tickloom.operators.universe import with_listing
+from tickloom.relational.keys import top_n
 
 
 def nav_bars(series: DataFrame) -> DataFrame:

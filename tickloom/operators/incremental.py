@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickloom.conventions import BAR_KEY, HISTORY_START, PRICE_FIELDS
 from tickloom.functions.clock import trading_date
 from tickloom.functions.numeric import millionths, nan_to_null
-from tickloom.operators.keys import latest_per_key
+from tickloom.relational.keys import latest_per_key
 
 # Price providers from most to least trusted, and how many of a provider's units make one of ours.
 SOURCE_PRIORITY = ("VCI", "KBS", "VND")

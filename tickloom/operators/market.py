@@ -12,9 +12,9 @@ from tickloom.functions.numeric import millionths_sql, percent_of, positive, tot
 from tickloom.functions.rolling import Rolling
 from tickloom.functions.text import or_unknown
 from tickloom.operators.bars import priced_bars
-from tickloom.operators.combine import as_of_join
 from tickloom.operators.ticks import SESSION_KEY, candles, valid_trades
 from tickloom.operators.universe import exchange_code, stocks, with_listing
+from tickloom.relational.combine import as_of_join
 
 # Bins of the daily percent change, each including only its upper edge.
 CHANGE_BUCKETS = {

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import percent_of, positive, total
-from tickloom.operators.keys import first_per_key, latest_per_key, top_n
 from tickloom.operators.universe import with_listing
+from tickloom.relational.keys import first_per_key, latest_per_key, top_n
 from tickloom.session import materialize
 
 CONTROLLING = "share_own_percent > 50"
 
 
-def current_stakes(holdings: DataFrame) -> DataFrame:
-    """Each holder's latest reported stake in each symbol; an older report may arrive later."""
-    return latest_per_key(holdings, ["holder", "symbol"], by=["update_at", "seq"])
+def current_stakes(holdings: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Each holder's latest stake in each symbol, now or `as_of` a date, by report date."""
+    reported = holdings if as_of is None else holdings.where(F.col("update_at") <= as_of)
+    return latest_per_key(reported, ["holder", "symbol"], by=["update_at", "seq"])
 
 
 def holder_concentration(stakes: DataFrame, n: int = 10) -> DataFrame:

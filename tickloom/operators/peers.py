@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.bars import daily_returns
-from tickloom.operators.combine import only_symbols
-from tickloom.operators.keys import top_n
 from tickloom.operators.tiles import TILE_SYMBOLS, as_matrix, compare_in_tiles, return_lists
+from tickloom.relational.combine import only_symbols
+from tickloom.relational.keys import top_n
 from tickloom.session import materialize
 
 # These bound the sample that is collected and the cell centers that are sent to tasks.

@@ -14,7 +14,7 @@ from tickloom.conventions import BAR_FIELDS, BAR_KEY
 from tickloom.functions.numeric import exceeds, is_true
 from tickloom.functions.rolling import Rolling, double
 from tickloom.operators.bars import is_complete
-from tickloom.operators.combine import unseen
+from tickloom.relational.combine import unseen
 
 
 @dataclass(frozen=True)

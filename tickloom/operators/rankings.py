@@ -11,9 +11,9 @@ from tickloom.conventions import BAR_KEY
 from tickloom.functions.numeric import millionths, six_places
 from tickloom.functions.rolling import Rolling
 from tickloom.operators.bars import priced_bars
-from tickloom.operators.combine import only_symbols
 from tickloom.operators.flows import current_flows
-from tickloom.operators.keys import top_n
+from tickloom.relational.combine import only_symbols
+from tickloom.relational.keys import top_n
 
 
 def leaders(

@@ -16,10 +16,10 @@ from tickloom.conventions import BOARD_LOT
 from tickloom.functions.clock import period_start
 from tickloom.functions.text import matches
 from tickloom.operators.fundamentals import QUARTER, current_lines
-from tickloom.operators.keys import latest_per_key
 from tickloom.operators.ownership import CONTROLLING, current_stakes
 from tickloom.operators.series import SERIES_KEY, current_values
 from tickloom.operators.ticks import valid_trades
+from tickloom.relational.keys import latest_per_key
 from tickloom.sources.feed import readable_messages
 
 Names = Sequence[str] | None

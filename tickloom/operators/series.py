@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import column, exceeds
 from tickloom.functions.rolling import Rolling
-from tickloom.operators.keys import latest_per_key
+from tickloom.relational.keys import latest_per_key
 
 SERIES_KEY = ("group_name", "name")
 NAV_GROUP = "nav"

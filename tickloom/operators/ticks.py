@@ -27,12 +27,13 @@ from tickloom.functions.clock import (
 )
 from tickloom.functions.numeric import total
 from tickloom.functions.text import is_word, or_unknown
-from tickloom.operators.ordered import with_group_total, with_running_total
+from tickloom.relational.ordered import with_group_total, with_running_total
 
 VALID_TICK = "price > 0 AND volume > 0"
 TRADE_COLUMNS = ("id", "symbol", "time", "price", "volume")
 SESSION_KEY = ("symbol", "trading_date")
 BAR_INTERVALS = ("1m", "5m", "15m", "30m", "1H", "4h", "1D")
+INTERVAL_WORDS = {"minute": "1m", "hour": "1H", "day": "1D"}
 
 # The market's phases, each with the local time at which it ends; "settling" follows the last.
 PHASE_ENDS = {
@@ -96,7 +97,7 @@ def merge_candles(
 
 def interval_seconds(interval: str) -> int:
     """The length of an interval such as "5m", "1H" or "1D", which must divide a day."""
-    parts = re.fullmatch(r"([1-9]\d*)?([mHhDd])", interval)
+    parts = re.fullmatch(r"([1-9]\d*)?([mHhDd])", INTERVAL_WORDS.get(interval, interval))
     if parts:
         seconds = int(parts[1] or 1) * {"m": MINUTE, "h": HOUR, "d": DAY}[parts[2].lower()]
         if DAY % seconds == 0:

@@ -8,8 +8,8 @@ from tickloom.functions.text import or_unknown
 from tickloom.jobs.breadth import build_weekly_breadth
 from tickloom.operators.bars import index_level
 from tickloom.operators.breadth import beside_index, by_length, daily_breadth, index_correlation
-from tickloom.operators.combine import only_symbols
 from tickloom.operators.universe import eligible_stocks, stocks
+from tickloom.relational.combine import only_symbols
 from tickloom.session import work_folder
 from tickloom.sources.tables import read_tables
 

@@ -7,10 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.numeric import six_places
-from tickloom.operators import forecast, fundamentals, funds, ownership, screener
+from tickloom.operators import features, forecast, fundamentals, funds, ownership, screener
 from tickloom.operators.bars import latest_date
-from tickloom.operators.combine import union_sources
 from tickloom.operators.performance import trailing_summary
+from tickloom.relational.combine import union_sources
 from tickloom.session import materialize
 from tickloom.sources.tables import read_table, read_tables
 
@@ -67,12 +67,12 @@ def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's latest liquidity, relative strength and trend measures."""
-    return screener.screen_features(*read_tables(spark, data_dir, "bars", "listing"))
+    return features.screen_features(*read_tables(spark, data_dir, "bars", "listing"))
 
 
 def stock_strength_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's composite strength from 0 to 100, and a label such as STRONG_UPTREND."""
-    return screener.strength_scores(*read_tables(spark, data_dir, "bars", "listing"))
+    return features.strength_scores(*read_tables(spark, data_dir, "bars", "listing"))
 
 
 def stock_screener(

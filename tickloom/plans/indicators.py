@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.conventions import BAR_KEY
 from tickloom.indicators import momentum, statistics, trend, volatility, volume
 from tickloom.indicators.core import Indicator, with_indicators
+from tickloom.operators import levels
 from tickloom.operators.bars import complete_bars
 from tickloom.sources.tables import read_table
 
@@ -64,12 +65,12 @@ def anchored_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, weekly and monthly pivot, resistance and support levels."""
-    return statistics.pivots(_bars(spark, data_dir))
+    return levels.pivots(_bars(spark, data_dir))
 
 
 def volume_profile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's rising, falling and total volume in ten equal price bands."""
-    return volume.volume_profile(_bars(spark, data_dir))
+    return levels.volume_profile(_bars(spark, data_dir))
 
 
 def rsi_family(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tickloom.conventions import BAR_KEY
 from tickloom.functions.numeric import is_true
+from tickloom.operators import scans
 from tickloom.operators.bars import latest_date, lookback
-from tickloom.operators.combine import only_symbols, to_wide, union_sources
 from tickloom.operators.series import VALUATION_GROUPS
 from tickloom.operators.universe import instruments, search_symbols
-from tickloom.sources import scans
+from tickloom.relational.combine import only_symbols, to_wide, union_sources
 from tickloom.sources.tables import read_table, read_tables
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tickloom.operators import flows, market, rankings, series
 from tickloom.operators.bars import complete_bars, roll_up
-from tickloom.operators.combine import only_symbols
 from tickloom.operators.universe import stocks
+from tickloom.relational.combine import only_symbols
 from tickloom.sources.tables import read_table, read_tables
 
 

@@ -12,8 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.combine import broadcast_if_small, splittable
-from tickloom.operators.keys import Order
+from tickloom.relational.combine import broadcast_if_small, splittable
+from tickloom.relational.keys import Order
 from tickloom.session import materialize
 
 # Ranking cuts values into this many buckets per unit near zero, and per factor e far from it.
@@ -24,20 +24,25 @@ SKETCH_ACCURACY = 2000
 
 
 def with_running_total(
-    rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Order, bucket: Column
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    keys: Sequence[str],
+    order: Order,
+    bucket: Column,
+    grand_total: str | None = None,
 ) -> DataFrame:
-    """Add the sum of `value` over a key's rows up to this one.
+    """Add the sum of `value` over a key's rows up to this one, and optionally over all of them.
 
     Keys are never null, and `bucket` never decreases along `order`.
     """
     rows = rows.withColumn("_bucket", bucket)
     cell = [*keys, "_bucket"]
-    before = Window.partitionBy(*keys).orderBy("_bucket")
-    offsets = (
-        rows.groupBy(*cell)
-        .agg(F.sum(value).alias("_size"))
-        .select(*cell, (F.sum("_size").over(before) - F.col("_size")).alias("_offset"))
-    )
+    group = Window.partitionBy(*keys)
+    sums = {"_offset": F.sum("_size").over(group.orderBy("_bucket")) - F.col("_size")}
+    if grand_total:
+        sums[grand_total] = F.sum("_size").over(group)
+    offsets = rows.groupBy(*cell).agg(F.sum(value).alias("_size")).withColumns(sums).drop("_size")
     inside = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         rows.withColumn(name, F.sum(value).over(inside))
@@ -81,26 +86,10 @@ def with_rank_counts(rows: DataFrame, value: Column, keys: Sequence[str] = ()) -
     Every kind of rank follows from these three. They are null for a row without a value.
     """
     rows = rows.withColumn("_value", value)
-    counts = (
-        rows.where("_value IS NOT NULL")
-        .groupBy(*keys, "_value")
-        .agg(F.count("*").alias("equal"))
-        .withColumn("_bucket", F.floor(F.asinh("_value") * RANK_BUCKETS))
-    )
-    cell = [*keys, "_bucket"]
-    group = Window.partitionBy(*keys)
-    offsets = (
-        counts.groupBy(*cell)
-        .agg(F.sum("equal").alias("_size"))
-        .select(
-            *cell,
-            (F.sum("_size").over(group.orderBy("_bucket")) - F.col("_size")).alias("_offset"),
-            F.sum("_size").over(group).alias("ranked"),
-        )
-    )
-    inside = F.sum("equal").over(Window.partitionBy(*cell).orderBy("_value"))
-    lower = (F.col("_offset") + inside - F.col("equal")).alias("lower")
-    ranks = counts.join(offsets, cell).select(*keys, "_value", lower, "equal", "ranked")
+    counts = rows.dropna(subset="_value").groupBy(*keys, "_value").agg(F.count("*").alias("equal"))
+    bucket = F.floor(F.asinh("_value") * RANK_BUCKETS)
+    ranks = with_running_total(counts, "lower", F.col("equal"), keys, ["_value"], bucket, "ranked")
+    ranks = ranks.withColumn("lower", F.expr("lower - equal"))
     valued = rows.join(ranks, [*keys, "_value"])
     whole = valued.unionByName(rows.where("_value IS NULL"), allowMissingColumns=True)
     return whole.drop("_value")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tickloom.operators.keys import first_per_key, upsert
+from tickloom.relational.keys import first_per_key, upsert
 from tickloom.sources.files import FORMAT_OPTIONS
 from tickloom.sources.folders import Folder
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.json_values import with_parsed
 from tickloom.functions.timestamps import wall_clock
-from tickloom.operators.combine import splittable
+from tickloom.relational.combine import splittable
 
 BOOK_LEVELS = 10
 BOOK_SIDES = {"B": "bid", "S": "ask"}

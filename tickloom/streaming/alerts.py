@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from tickloom.conventions import TIE
 from tickloom.functions.clock import MINUTE
 from tickloom.indicators.histories import Histories, ratio
-from tickloom.operators.combine import broadcast_if_small
-from tickloom.operators.keys import latest_per_key
 from tickloom.operators.signals import OVERBOUGHT, OVERSOLD
+from tickloom.relational.combine import broadcast_if_small
+from tickloom.relational.keys import latest_per_key
 from tickloom.sources.datasets import Partition, Store
 from tickloom.streaming.closes import ClosesTable
 from tickloom.streaming.live import dates_of

@@ -13,8 +13,8 @@ from tickloom.functions.clock import HOUR
 from tickloom.functions.numeric import millionths_sql
 from tickloom.functions.rolling import Rolling
 from tickloom.operators.breadth import by_length
-from tickloom.operators.combine import only_symbols
 from tickloom.operators.ticks import SESSION_KEY
+from tickloom.relational.combine import only_symbols
 from tickloom.sources.datasets import Partition, Store
 from tickloom.streaming.closes import ClosesTable
 from tickloom.streaming.live import dates_of

@@ -11,13 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.clock import HOUR, second_of_day, trading_date
 from tickloom.functions.numeric import total
 from tickloom.functions.text import or_unknown
-from tickloom.operators.combine import unseen
-from tickloom.operators.keys import first_per_key
+from tickloom.operators.scans import among
 from tickloom.operators.universe import exchange_code, with_listing
+from tickloom.relational.combine import unseen
+from tickloom.relational.keys import first_per_key
 from tickloom.sources import feed
 from tickloom.sources.datasets import Store, partitions_of
 from tickloom.sources.files import FORMAT_OPTIONS
-from tickloom.sources.scans import among
 from tickloom.sources.tables import SCHEMAS
 from tickloom.streaming.live import BatchHandler, LiveTable, checkpointed
 

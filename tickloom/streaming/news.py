@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import trading_date
 from tickloom.news.articles import first_fetches
 from tickloom.news.trends import headline_text, trending_phrases
-from tickloom.operators.keys import upsert
+from tickloom.relational.keys import upsert
 from tickloom.session import materialize
 from tickloom.sources.datasets import Partition, Store, partitions_of
 from tickloom.sources.tables import SCHEMAS
