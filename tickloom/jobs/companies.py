@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.text import matches
 from tickloom.operators import scans
-from tickloom.operators.flows import FLOW_KEY, current_flows, net_flow
+from tickloom.operators.flows import FLOW_KEY, net_flow
 from tickloom.operators.fundamentals import LINE_KEY, YEAR_OR_QUARTER, period_quarter, period_year
 from tickloom.operators.quality import first_fault
 from tickloom.operators.universe import basket_members, standardize_listing
@@ -72,10 +72,10 @@ def sync_statements(statements: DataFrame, folder: str) -> DataFrame:
 
 
 def sync_trading_stats(
-    flows: DataFrame, bars: DataFrame, folder: str, flow_types: Sequence[str] = ()
+    flows: DataFrame, bars: DataFrame, folder: str, flow_types: Sequence[str] | None = None
 ) -> DataFrame:
     """Upsert the daily figures of some flow types, by default all, and return all stored ones."""
-    figures = net_flow(current_flows(flows, *flow_types), bars)
+    figures = net_flow(flows.where(scans.among("flow_type", flow_types)), bars)
     figures = figures.withColumn("year", F.year("trading_date"))
     store = Store(flows.sparkSession, f"{folder}/flows", figures.schema, ["flow_type", "year"])
     store.merge(figures, FLOW_KEY, [F.desc("seq")])

@@ -100,7 +100,8 @@ def sync_daily_prices(
         years, stored = None, _with_year(history, interval=DAILY, source=STORED)
     # The merge erases the differences, so they are recorded first, once per symbol and fetch.
     last_fetches = fetched.groupBy("symbol").agg(F.max("seq").alias("seq"))
-    restated = incremental.restated_symbols(fetched, stored).where("needs_reload")
+    overlap = incremental.overlapping(stored, fetches)
+    restated = incremental.restated_symbols(fetched, overlap).where("needs_reload")
     add_to_log(restated.join(last_fetches, "symbol"), f"{folder}/reload")
     # Labelling after the upsert moves a reclassified symbol instead of doubling it.
     merged = upsert(stored, fetched.where("reason IS NULL"), BAR_KEY)

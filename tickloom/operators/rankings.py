@@ -12,7 +12,7 @@ from tickloom.functions.numeric import millionths, six_places
 from tickloom.functions.rolling import Rolling
 from tickloom.operators.bars import priced_bars
 from tickloom.operators.flows import current_flows
-from tickloom.relational.combine import only_symbols
+from tickloom.relational.combine import as_of_join, only_symbols
 from tickloom.relational.keys import top_n
 
 
@@ -40,14 +40,18 @@ def top_movers(
 
 def top_spikes(bars: DataFrame, flows: DataFrame, limit: int = 10, length: int = 20) -> DataFrame:
     """Each day's greatest matched and negotiated volumes, in percent of their recent mean."""
-    deals = current_flows(flows, "deal").selectExpr("symbol", "trading_date AS time", "buy_vol")
-    days = bars.where("volume >= 0").select(*BAR_KEY, "volume").join(deals, list(BAR_KEY), "left")
+    deals = current_flows(flows, "deal").selectExpr(
+        "symbol", "trading_date AS time", "trading_date", "buy_vol"
+    )
+    # Unlike a join on symbol and date, this shares its shuffle with the windows below.
+    days = as_of_join(bars.where("volume >= 0").select(*BAR_KEY, "volume"), deals, "time")
+    volumes = {"matched": "volume", "deal": "IF(trading_date = time, coalesce(buy_vol, 0), 0)"}
     w = Rolling()
     kinds = (
         f"""struct(
             '{kind}' AS kind, {volume} AS volume,
             {w.whole_total(volume, length)} / {length} AS mean)"""
-        for kind, volume in {"matched": "volume", "deal": "coalesce(buy_vol, 0)"}.items()
+        for kind, volume in volumes.items()
     )
     spikes = (
         w.select(days, {"kinds": f"array({', '.join(kinds)})"}, BAR_KEY)
