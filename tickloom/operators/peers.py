@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.bars import daily_returns
-from tickloom.operators.tiles import TILE_SYMBOLS, as_matrix, compare_in_tiles, return_lists
+from tickloom.operators.tiles import as_matrix, compare_in_tiles, return_lists
 from tickloom.relational.combine import only_symbols
 from tickloom.relational.keys import top_n
 from tickloom.session import materialize
@@ -44,8 +44,8 @@ class PeerSearch:
     sessions: int = 252
     tolerance: float = 0.05
     quality: float = 0.97
-    cell_size: int = 256
-    tile: int = TILE_SYMBOLS
+    cell_size: int = 512
+    tile: int = 2048
 
     @property
     def min_probes(self) -> int:

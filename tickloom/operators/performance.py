@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tickloom.conventions import BAR_KEY, SESSIONS_PER_YEAR
 from tickloom.functions.numeric import correlation, percent_change, varies
 from tickloom.functions.rolling import Rolling, double
+from tickloom.relational.combine import to_wide
 
+MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 TRAILING_MONTHS = (1, 3, 6, 12, 24, 36)
 
 # A deviation of returns below this is rounding noise, and no Sharpe ratio is given.
@@ -71,6 +73,14 @@ def period_returns(bars: DataFrame, periods: Sequence[str] = ("month", "year"))
     return w.select(ends, columns, ["symbol", "period", "period_start", "sessions"])
 
 
+def return_grid(bars: DataFrame) -> DataFrame:
+    """Compounded monthly returns laid out for a heat map: a row per year, a column per month."""
+    months = period_returns(bars, ["month"]).withColumns(
+        {"year": F.year("period_start"), "month": F.lower(F.monthname("period_start"))}
+    )
+    return to_wide(months, ["symbol", "year"], "month", MONTHS, "compounded")
+
+
 def monthly_returns(bars: DataFrame) -> DataFrame:
     """The return from one month's last close to the next month's, where both exist."""
     months = bars.groupBy("symbol", F.trunc("time", "month").alias("month_start")).agg(

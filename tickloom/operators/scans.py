@@ -9,17 +9,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.conventions import BOARD_LOT
 from tickloom.functions.clock import period_start
 from tickloom.functions.text import matches
-from tickloom.operators.fundamentals import QUARTER, current_lines
+from tickloom.operators.fundamentals import LINE_KEY, QUARTER, current_lines
 from tickloom.operators.ownership import CONTROLLING, current_stakes
 from tickloom.operators.series import SERIES_KEY, current_values
 from tickloom.operators.ticks import valid_trades
-from tickloom.relational.keys import latest_per_key
+from tickloom.relational.keys import latest_per_key, top_n
 from tickloom.sources.feed import readable_messages
 
 Names = Sequence[str] | None
@@ -108,12 +108,12 @@ def statements(
 ) -> DataFrame:
     """Each report's latest `limit` periods ("year" or "quarter"); see `LABELS` for `lang`."""
     wanted = among("symbol", symbols) & among("report", reports)
-    rows = current_lines(lines.where(wanted & matches("period", PERIOD_SHAPES[period])))
+    rows = lines.where(wanted & matches("period", PERIOD_SHAPES[period]))
     if limit is not None:
-        age = F.dense_rank().over(Window.partitionBy("symbol", "report").orderBy(F.desc("period")))
-        rows = rows.withColumn("age", age).where(F.col("age") <= limit)
-    keys = ("symbol", "report", "period", "line_no", "levels")
-    return rows.selectExpr(*keys, *LABELS[lang], "item_id", "value")
+        filings = rows.select("symbol", "report", "period").distinct()
+        latest = top_n(filings, [F.desc("period")], limit, ["symbol", "report"])
+        rows = rows.join(latest, filings.columns, "left_semi")
+    return current_lines(rows).selectExpr(*LINE_KEY, "levels", *LABELS[lang], "item_id", "value")
 
 
 def select_items(

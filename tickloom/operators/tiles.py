@@ -10,8 +10,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TILE_SYMBOLS = 1024
-
 
 def as_matrix(table: pa.Table | pa.RecordBatch, slots: np.ndarray, absent: float) -> np.ndarray:
     """One row per symbol and one column per slot, from the list columns `slots` and `returns`."""
@@ -36,7 +34,7 @@ def compare_in_tiles(
     histories: DataFrame,
     compare: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
-    tile: int = TILE_SYMBOLS,
+    tile: int,
 ) -> DataFrame:
     """Call `compare` so that each left symbol meets each right symbol of its group once.
 

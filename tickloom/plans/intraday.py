@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickloom.conventions import BAR_KEY
+from tickloom.functions.clock import trading_date
+from tickloom.indicators import momentum, volume, with_indicators
 from tickloom.operators import executions, ticks
 from tickloom.operators.trailing import trailing_stats
 from tickloom.sources.tables import read_table
@@ -18,6 +22,15 @@ def resample_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticks.resample(_trades(spark, data_dir))
 
 
+def intraday_indicators(spark: SparkSession, data_dir: str, interval: str = "5m") -> DataFrame:
+    """Five-minute closes with the running VWAP of their session and an RSI across sessions."""
+    bars = ticks.resample(_trades(spark, data_dir), [interval]).withColumns(
+        {"time": F.col("bar_start"), "trading_date": trading_date("bar_start")}
+    )
+    session_vwap = volume.vwap("D", day="trading_date")
+    return with_indicators(bars, session_vwap, momentum.rsi(), keep=[*BAR_KEY, "close"])
+
+
 def session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trading statistics per symbol for each session and each market phase within it."""
     return ticks.session_stats(_trades(spark, data_dir, "match_type"))

@@ -13,7 +13,7 @@ from tickloom.operators import scans
 from tickloom.operators.bars import latest_date, lookback
 from tickloom.operators.series import VALUATION_GROUPS
 from tickloom.operators.universe import instruments, search_symbols
-from tickloom.relational.combine import only_symbols, to_wide, union_sources
+from tickloom.relational.combine import align_series, only_symbols, union_sources
 from tickloom.sources.tables import read_table, read_tables
 
 
@@ -67,5 +67,9 @@ def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valuation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each basket's P/E and P/B side by side, on every date that has either."""
-    values = scans.series(read_table(spark, data_dir, "series"), groups=VALUATION_GROUPS)
-    return to_wide(values, ["name", "report_time"], "group_name", VALUATION_GROUPS)
+    series, keys = read_table(spark, data_dir, "series"), ["name", "report_time"]
+    ratios = [
+        scans.series(series, groups=[group]).selectExpr(*keys, f"value AS {group}")
+        for group in VALUATION_GROUPS
+    ]
+    return align_series(ratios, keys)

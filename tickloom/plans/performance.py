@@ -25,6 +25,11 @@ def period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.period_returns(priced_bars(read_table(spark, data_dir, "bars")))
 
 
+def monthly_return_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's monthly returns as a table of years by months."""
+    return performance.return_grid(priced_bars(read_table(spark, data_dir, "bars")))
+
+
 def rolling_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling volatility, Sharpe ratio and excess return over the index."""
     bars = read_table(spark, data_dir, "bars")
