@@ -126,7 +126,8 @@ class AwkwardMarket:
 
     def message(self) -> str | None:
         def number(value):
-            return self.mostly(value, None, "n/a", str(value), 0, odds=0.2)
+            wrong = ("n/a", "NaN", "", str(value), True, [value], {"symbol": "NESTED"})
+            return self.mostly(value, None, 0, *wrong, odds=0.25)
 
         stamp = self.instant().strftime("%Y-%m-%d %H:%M:%S")
         fields = {
@@ -261,7 +262,7 @@ class AwkwardMarket:
                     "event_title": self.text(),
                     "public_date": str(self.some_day(9)),
                     "payout_date": self.pick(str(self.some_day()), ""),
-                    "value": self.pick(1, 0.5, "0.5", True),
+                    "value": self.pick(1, 0.5, "0.5", "", True, [1]),
                 }
                 for _ in range(self.pick(0, 4))
             ]

@@ -9,6 +9,12 @@ expressions. Those that depend on their own previous value, which no window can
 one vectorized pass over Arrow batches.
 """
 
-from tickloom.indicators.core import Indicator, recursive, windowed, with_indicators
+from tickloom.indicators.core import (
+    Indicator,
+    latest_indicators,
+    recursive,
+    windowed,
+    with_indicators,
+)
 
-__all__ = ["Indicator", "recursive", "windowed", "with_indicators"]
+__all__ = ["Indicator", "latest_indicators", "recursive", "windowed", "with_indicators"]

@@ -133,6 +133,18 @@ def with_indicators(
     return rows.selectExpr(*(f"`{name}`" for name in names if name != only))
 
 
+@recursive("time", "is_last boolean")
+def _is_last(h: Histories):
+    return {"is_last": h.is_last()}
+
+
+def latest_indicators(
+    bars: DataFrame, *indicators: Indicator, keep: Sequence[str] | None = None
+) -> DataFrame:
+    """`with_indicators` for just the last bar of each symbol."""
+    return with_indicators(bars, *indicators, _is_last(), keep=keep, only="is_last")
+
+
 def _add_recursions(
     rows: DataFrame, recursions: Sequence[Recursive], carried: Sequence[str], only: str | None
 ) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-
-
 from tickloom.functions.rolling import Rolling
 from tickloom.indicators.core import windowed
 

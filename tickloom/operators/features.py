@@ -11,8 +11,7 @@ from tickloom.conventions import BAR_KEY, INDEX_SYMBOL
 from tickloom.functions.numeric import exceeds, percent_change, percent_of, six_places
 from tickloom.functions.rolling import Rolling
 from tickloom.indicators import momentum, trend
-from tickloom.indicators.core import Indicator, recursive, windowed, with_indicators
-from tickloom.indicators.histories import Histories
+from tickloom.indicators.core import Indicator, latest_indicators, windowed
 from tickloom.operators.bars import complete_bars, index_level, latest_date, priced_bars
 from tickloom.operators.signals import TRENDING_ADX
 from tickloom.operators.universe import stocks
@@ -29,11 +28,6 @@ MOMENTUM_WEIGHTS = {90: 0.4, 180: 0.2, 270: 0.2, 365: 0.2}
 STRENGTH_WEIGHTS = {"momentum_rank": 0.5, "trend_score": 0.3, "rsi": 0.2}
 
 
-@recursive("time", "latest boolean")
-def _latest(h: Histories):
-    return {"latest": h.is_last()}
-
-
 @windowed
 def _earlier_close(w: Rolling, days: int):
     """The close that stood `days` calendar days before the symbol's last bar."""
@@ -73,16 +67,14 @@ def screen_features(
 ) -> DataFrame:
     """Liquidity, three-month strength and trend measures at each stock's last usable bar."""
     usable = priced_bars(bars, "volume").where("volume IS NOT NULL")
-    latest = with_indicators(
+    latest = latest_indicators(
         only_symbols(usable, stocks(listing)),
         _recent_activity(30),
         _earlier_close(90),
         *_emas(),
         momentum.macd().pick("macd"),
         momentum.rsi(),
-        _latest(),
         keep=[*BAR_KEY, "close"],
-        only="latest",
     )
     latest = materialize(latest.withColumn("return_3m", percent_change("close", "close_90d")))
     # One row per calendar day bounds these broadcasts.
@@ -126,16 +118,14 @@ def strength_scores(bars: DataFrame, listing: DataFrame) -> DataFrame:
     confirms it; a stock with too few bars for any test has the trend UNKNOWN.
     """
     listed = stocks(listing).select("symbol")
-    latest = with_indicators(
+    latest = latest_indicators(
         only_symbols(complete_bars(bars).where("close > 0"), listed),
         *(_earlier_close(days) for days in MOMENTUM_WEIGHTS),
         *_emas(),
         momentum.rsi(),
         trend.adx().pick("adx"),
         momentum.ao(),
-        _latest(),
         keep=[*BAR_KEY, "close"],
-        only="latest",
     )
     returns = [(percent_change("close", f"close_{d}d"), w) for d, w in MOMENTUM_WEIGHTS.items()]
     lines = ["close", *(f"ema{length}" for length in EMA_LENGTHS)]

@@ -5,7 +5,8 @@ Everything here works on streams and on static tables alike.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,47 +21,69 @@ MARKET_CODES = {"10": "HOSE", "02": "HNX"}
 TRADE_TYPES = ("stock", "stockps")
 BOOK_TYPES = ("board", "boardps")
 
-
-def _fields(**names_by_type: str) -> dict[str, str]:
-    return {name: kind for kind, names in names_by_type.items() for name in names.split()}
-
-
-def _book(levels: int) -> dict[str, str]:
-    return _fields(
-        bigint=" ".join(["stock_id", *(f"volume_{n}" for n in range(1, levels + 1))]),
-        double=" ".join(f"price_{n}" for n in range(1, levels + 1)),
-    )
-
-
-_TRADE = _fields(
-    string="session_id",
-    bigint="stock_id last_volume total_volume",
-    double="""last_price change change_percent ceiling_actual
-        open_price high_price low_price average_price""",
-)
-_TOTALS = _fields(bigint="total_volume advances declines no_change", double="total_value")
-_FOREIGN = _fields(bigint="buy_volume sell_volume", double="buy_value sell_value")
-
-# Each event type's fields as the feed names them, besides `timestamp`, `symbol` and `side`. The
-# feed's display flags carry no data and are not declared.
+# The fields of each event type, as the feed names them. Its display flags carry no data and are
+# not declared.
+COMMON_FIELDS = {"timestamp": "string", "symbol": "string", "side": "string"}
+TRADE_FIELDS = {
+    "stock_id": "bigint",
+    "last_price": "double",
+    "last_volume": "bigint",
+    "change": "double",
+    "change_percent": "double",
+    "total_volume": "bigint",
+    "open_price": "double",
+    "high_price": "double",
+    "low_price": "double",
+    "average_price": "double",
+    "ceiling_actual": "double",
+    "session_id": "string",
+}
+BOOK_FIELDS = {"stock_id": "bigint"} | {
+    f"{measure}_{level}": kind
+    for level in range(1, BOOK_LEVELS + 1)
+    for measure, kind in (("price", "double"), ("volume", "bigint"))
+}
+MOVER_FIELDS = {"advances": "bigint", "declines": "bigint", "no_change": "bigint"}
+TOTAL_FIELDS = {"total_volume": "bigint", "total_value": "double", **MOVER_FIELDS}
+FOREIGN_FIELDS = {
+    "buy_volume": "bigint",
+    "sell_volume": "bigint",
+    "buy_value": "double",
+    "sell_value": "double",
+}
 MESSAGE_FIELDS = {
-    "stock": _TRADE,
-    "stockps": _TRADE,
-    "board": _book(3),
-    "boardps": _book(BOOK_LEVELS),
-    "index": _fields(
-        string="market_code status", bigint="index_id", double="open_index current_index"
-    ),
-    "spt": _fields(
-        string="transaction_type market_id", bigint="transaction_id volume", double="price value"
-    ),
-    "soddlot": _fields(bigint="stock_id last_volume", double="reference_price last_price"),
-    "aggregatemarket": _TOTALS,
-    "aggregateps": _fields(bigint="lot open_interest"),
-    "aggregatecw": _TOTALS,
-    "aggregateetf": _TOTALS,
-    "aggregateforeigngroup": {"group": "string", **_FOREIGN},
-    "aggregateforeignmarket": {"market_code": "string", **_FOREIGN},
+    "stock": TRADE_FIELDS,
+    "stockps": TRADE_FIELDS,
+    "board": BOOK_FIELDS,
+    "boardps": BOOK_FIELDS,
+    "index": {
+        "index_id": "bigint",
+        "market_code": "string",
+        "open_index": "double",
+        "current_index": "double",
+        "status": "string",
+        **MOVER_FIELDS,
+    },
+    "spt": {
+        "transaction_id": "bigint",
+        "transaction_type": "string",
+        "price": "double",
+        "volume": "bigint",
+        "value": "double",
+        "market_id": "string",
+    },
+    "soddlot": {
+        "stock_id": "bigint",
+        "reference_price": "double",
+        "last_price": "double",
+        "last_volume": "bigint",
+    },
+    "aggregatemarket": TOTAL_FIELDS,
+    "aggregateps": {"lot": "bigint", "open_interest": "bigint"},
+    "aggregatecw": TOTAL_FIELDS,
+    "aggregateetf": TOTAL_FIELDS,
+    "aggregateforeigngroup": {"group": "string", **FOREIGN_FIELDS},
+    "aggregateforeignmarket": {"market_code": "string", **FOREIGN_FIELDS},
 }
 
 # The feed's legacy field names, and ours.
@@ -79,6 +102,20 @@ STANDARD_NAMES = {
 }
 
 
+def _standard_columns(names: Iterable[str]) -> list[str]:
+    """SQL for the feed's fields under our names, from the structs `message`, `bid` and `ask`."""
+    sources = defaultdict(list)
+    for name in names:
+        measure, _, level = name.partition("_")
+        if level.isdigit():
+            label = "vol" if measure == "volume" else measure
+            for side in BOOK_SIDES.values():
+                sources[f"{side}_{label}_{level}"].append(f"{side}.{name}")
+        elif name != "timestamp":
+            sources[STANDARD_NAMES.get(name, name)].append(f"message.`{name}`")
+    return [f"coalesce({', '.join(fields)}) AS `{name}`" for name, fields in sources.items()]
+
+
 def parse_messages(events: DataFrame, event_types: Sequence[str]) -> DataFrame:
     """Add `time`, `symbol` and the standard fields of the given event types to raw events.
 
@@ -86,29 +123,15 @@ def parse_messages(events: DataFrame, event_types: Sequence[str]) -> DataFrame:
     A missing field, or text where a number belongs, is null. Book levels become `bid_price_N`
     and `bid_vol_N`, or the same for `ask`, according to the message's side.
     """
-    declared = _fields(string="timestamp symbol side")
+    declared = dict(COMMON_FIELDS)
     for event_type in event_types:
         declared |= MESSAGE_FIELDS[event_type]
-
-    sources: dict[str, list[str]] = {}
-    for name in list(declared)[1:]:
-        measure, _, level = name.partition("_")
-        if level.isdigit():
-            for side in BOOK_SIDES.values():
-                column = f"{side}_{'price' if measure == 'price' else 'vol'}_{level}"
-                sources[column] = [f"{side}.{name}"]
-        else:
-            sources.setdefault(STANDARD_NAMES.get(name, name), []).append(f"message.`{name}`")
     message = F.col("message")
+    by_side = {side: F.when(message.side == code, message) for code, side in BOOK_SIDES.items()}
     return (
         with_parsed(events, "message", "payload", declared)
-        .withColumns({s: F.when(message.side == code, message) for code, s in BOOK_SIDES.items()})
-        .withColumn("time", wall_clock(message.timestamp))
-        .selectExpr(
-            *events.columns,
-            "time",
-            *(f"coalesce({', '.join(fields)}) AS `{name}`" for name, fields in sources.items()),
-        )
+        .withColumns({"time": wall_clock(message.timestamp), **by_side})
+        .selectExpr(*events.columns, "time", *_standard_columns(declared))
     )
 
 
