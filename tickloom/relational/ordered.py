@@ -52,6 +52,26 @@ def with_running_total(
     )
 
 
+def with_row_numbers(rows: DataFrame, name: str, keys: Sequence[str], order: Order) -> DataFrame:
+    """Number each key's rows from 1 along `order`, or all rows if there are no keys.
+
+    The rows are sorted once into ranges of about equal size and numbered within those. Each range
+    then learns how many of the key's rows lie before it. Keys are never null.
+    """
+    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    places = {"_bucket": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(ranged.withColumns(places))
+    cell = [*keys, "_bucket"]
+    before = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_bucket")) - F.col("_size")
+    shifts = (
+        placed.groupBy(*cell)
+        .agg(F.count("*").alias("_size"), F.min("_place").alias("_first"))
+        .select(*cell, (before + 1 - F.col("_first")).alias("_shift"))
+    )
+    numbered = placed.join(broadcast_if_small(shifts), cell)
+    return numbered.select(*rows.columns, F.expr("_place + _shift").alias(name))
+
+
 def with_previous(
     rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Order
 ) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,9 +26,13 @@ class Folder:
         found = self._files.globStatus(self._hadoop_path(f"{root}/{pattern}")) or []
         return sorted(entry.getPath().toString()[len(self.path) + 1 :] for entry in found)
 
+    def has(self, name: str) -> bool:
+        """Whether a file or subfolder exists."""
+        return self._files.exists(self._child(name))
+
     def create(self, name: str) -> str:
         """Make a subfolder that must not exist yet, and return its path."""
-        if self._files.exists(self._child(name)):
+        if self.has(name):
             raise FileExistsError(f"{self.path}/{name}")
         self._files.mkdirs(self._child(name))
         self._made.add(name)
@@ -38,9 +44,28 @@ class Folder:
             self._made.remove(name)
             self._files.delete(self._child(name), True)
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder a name that must not be taken yet."""
+        if self.has(new_name):
+            raise FileExistsError(f"{self.path}/{new_name}")
+        target = self._child(new_name)
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(self._child(name), target):
+            raise OSError(f"could not rename {self.path}/{name} to {new_name}")
+
+    @contextmanager
+    def drafting(self, name: str) -> Iterator[str]:
+        """The path of a hidden subfolder, which takes `name` once it has been filled."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        try:
+            yield self.create(draft)
+            self.rename(draft, name)
+        finally:
+            self.discard_if_own(draft)
+
     def write_text(self, name: str, text: str) -> None:
         """Write a small file that must not exist yet; it takes its name only once it is whole."""
-        if self._files.exists(self._child(name)):
+        if self.has(name):
             raise FileExistsError(f"{self.path}/{name}")
         draft = self._child(f"{name}.{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
