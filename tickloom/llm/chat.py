@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -97,7 +96,7 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
         score = F.nanvl(F.col("score").cast("double"), F.lit(None))
         nodes = scratch.keep(messages.select(*MESSAGE, "parent_id", score.alias("score")))
         levels = _doubled_links(nodes, scratch)
-        rooted = reduce(DataFrame.union, (links.where("above IS NULL") for links in levels))
+        rooted = levels[-1].where("above IS NULL")
         answered = nodes.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
         leaves = rooted.join(answered, MESSAGE, "left_anti").select(
             *MESSAGE,
@@ -119,7 +118,7 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
                 .selectExpr("conv_id", "leaf_id", "path_score", "branch", f"inline({both})")
                 .where("message_id IS NOT NULL")
             )
-        return materialize(steps)
+        return materialize(steps.join(nodes, MESSAGE, "left_semi"))
 
 
 def format_reply_trees(
@@ -191,7 +190,7 @@ def read_back(conversations: DataFrame, template: ChatTemplate = ChatTemplate())
 def _doubled_links(nodes: DataFrame, scratch: Scratch) -> list[DataFrame]:
     """For k = 0, 1, ...: the message 2^k `above` each one, and the scores on the way there.
 
-    A message appears up to the level at which it passes its root, and `above` is then null.
+    `above` is null from the level on at which a message has passed its root.
     """
     start = ["parent_id AS above", "zeroifnull(score) AS total", "int(score IS NOT NULL) AS scored"]
     levels, climbing = [nodes.selectExpr(*MESSAGE, *start)], None
@@ -208,4 +207,4 @@ def _doubled_links(nodes: DataFrame, scratch: Scratch) -> list[DataFrame]:
             "total + zeroifnull(more_total) AS total",
             "scored + zeroifnull(more_scored) AS scored",
         )
-        levels.append(scratch.keep(doubled))
+        levels.append(scratch.keep(doubled.union(levels[-1].where("above IS NULL"))))
