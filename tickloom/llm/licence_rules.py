@@ -137,7 +137,7 @@ NAMES = _names()
 # A granting sentence is one of these openings, and then a name. Its identifier is `grant-<name>`.
 GRANT_OPENING = f"(?:{GRANT}|{FREE_SOFTWARE})"
 GRANTS = {f"grant-{name}": pattern for name, (_, pattern) in NAMES.items()} | {
-    "grant-other": rf"{_some_words(6)}license"
+    "grant-other": rf"(?:the|an?) {_some_words(6)}license"
 }
 
 # The first rule to match takes its sentences, so a longer rule comes before one that it contains.

@@ -114,8 +114,8 @@ class Codec:
         """Turn the ids of `text[:join]` into those of `text[:end]`, given those of the rest.
 
         Tokens next to the join may be wrong, as neither side has seen the other. A stretch around
-        it is encoded anew, and doubled until it agrees exactly with both sides: each half on its
-        own repeats that side's tokens, and the outermost of them stay when the halves are joined.
+        it is encoded anew, and doubled until it agrees exactly with both sides: on each, the tokens
+        that joining changes, and the unchanged one next to them, are the very ones already there.
         """
         if not join:
             ids += following
@@ -126,10 +126,13 @@ class Codec:
             stop = _word_end_after(text, join + reach, end)
             tail, head = self.encode(text[start:join]), self.encode(text[join:stop])
             bridge = self.encode(text[start:stop])
-            left = tail and ids.endswith(tail) and bridge.startswith(tail[:ID_BYTES])
-            right = head and following.startswith(head) and bridge.endswith(head[-ID_BYTES:])
+            before = _alike(tail, bridge)
+            after = _alike(head[::-1], bridge[before:][::-1])
+            left = before and ids.endswith(tail[before - ID_BYTES :])
+            right = after and following.startswith(head[: len(head) - after + ID_BYTES])
             if (left or start == 0) and (right or stop == end):
-                ids[len(ids) - len(tail) :] = bridge + following[len(head) :]
+                del ids[len(ids) - len(tail) + before :]
+                ids += bridge[before : len(bridge) - after] + following[len(head) - after :]
                 return
             reach *= 2
 
@@ -150,6 +153,11 @@ def codec_for(definition: str) -> Codec:
     return Codec(definition)
 
 
+def _alike(ids: bytes, others: bytes) -> int:
+    """The bytes of the whole ids that two sequences start with alike."""
+    return len(os.path.commonprefix([ids, others])) // ID_BYTES * ID_BYTES
+
+
 def _word_end_after(text: str, position: int, limit: int) -> int:
     found = WORD_END.search(text, position, limit)
     return found.start() if found else limit

@@ -152,7 +152,7 @@ def _write_partition(folder: str, date: str, limit: int, pages: Iterator) -> Ite
         with records.new_file(path) as file, gzip.GzipFile("", "wb", 1, file, 0) as stream:
             for count, page in enumerate(chain([first], pages), 1):
                 stream.write(_record(page, date))
-                if stream.size >= limit:
+                if stream.tell() >= limit:
                     break
         yield path, count
 
