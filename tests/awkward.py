@@ -127,7 +127,7 @@ class AwkwardMarket:
     def message(self) -> str | None:
         def number(value):
             wrong = ("n/a", "NaN", "", str(value), True, [value], {"symbol": "NESTED"})
-            return self.mostly(value, None, 0, *wrong, odds=0.25)
+            return self.mostly(value, None, 0, float(value), value + 0.5, *wrong, odds=0.3)
 
         stamp = self.instant().strftime("%Y-%m-%d %H:%M:%S")
         fields = {
@@ -139,7 +139,8 @@ class AwkwardMarket:
             "change": number(self.pick(-0.5, 0.5)),
             **{name: number(20.5) for name in ("last_price", "ceiling_actual", "price")},
             **{name: number(300) for name in ("last_volume", "total_volume", "buy_volume")},
-            "sell_volume": number(70),
+            **{name: number(70) for name in ("sell_volume", "volume", "value", "average_price")},
+            self.pick("unchanged", "price_change", "net_volume", "status"): number(4),
         }
         for level in self.random.sample(range(1, 12), 3):
             fields |= {f"price_{level}": number(20.5), f"volume_{level}": number(level)}
@@ -249,6 +250,11 @@ class AwkwardMarket:
         text = json.dumps({field: records})
         return self.mostly(text, None, text[:-4], "[]", f'{{"{field}": 3}}', f'{{"{field}": [3]}}')
 
+    def article_pages(self):
+        for body in (None, "", f"<article>{self.text()}", '<script>{"headline": "cut'):
+            request = {"fetched_at": self.instant(), "source": "site", "url": "page", "body": body}
+            yield request | {"status": self.mostly(200, None)}
+
     def replies(self):
         for number in range(60):
             quotes = [

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickloom.sources.datasets import Dataset
+from tickloom.sources.datasets import Archive
 from tickloom.sources.tables import SCHEMAS
 
 Rows = Iterable[Mapping]
@@ -95,6 +95,11 @@ def values_of(result: DataFrame, column: str, order: str | None = None) -> list:
     return [row[-1] for row in rows_of(result, *filter(None, [order, column]))]
 
 
+def data_files(folder: str) -> set[Path]:
+    """Every file of rows below a folder, hidden subfolders included."""
+    return {path for path in Path(folder).rglob("part-*") if path.is_file()}
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 
@@ -102,14 +107,14 @@ class Stopped(Exception):
 @contextmanager
 def stopped_at_write(number: int) -> Iterator[None]:
     """Stop the job inside when it is about to make its `number`-th write, counted from 1."""
-    save, writes = Dataset._save, count(1)
+    save, writes = Archive._save, count(1)
 
-    def save_or_stop(dataset: Dataset, rows: DataFrame, path: str) -> None:
+    def save_or_stop(dataset: Archive, rows: DataFrame, path: str) -> None:
         if next(writes) == number:
             raise Stopped
         save(dataset, rows, path)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception) as stop:
-        patch.setattr(Dataset, "_save", save_or_stop)
+        patch.setattr(Archive, "_save", save_or_stop)
         yield
     assert "Stopped" in f"{stop.typename} {stop.value}"

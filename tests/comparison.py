@@ -10,30 +10,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickloom.plans import definition_sql
-from tickloom.sources.tables import SCHEMAS
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run SQL in DuckDB over whichever tables the folder holds."""
     with duckdb.connect(config={"temp_directory": ""}) as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return database.sql(sql).to_arrow_table()
 
 
 def _in_order(table: pa.Table) -> pa.Table:
     # Floats come last, so that their noise cannot reorder rows whose other columns differ.
-    fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    sortable = (field for field in table.schema if not pa.types.is_list(field.type))
+    fields = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in fields])
 
 
+def _layout(table: pa.Table) -> list[tuple]:
+    kinds = (pa.list_(t.value_type) if pa.types.is_list(t) else t for t in table.schema.types)
+    return list(zip(table.column_names, kinds))
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """Require the same columns, types and rows, in any row order."""
-    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
+    assert _layout(actual) == _layout(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     actual, expected = _in_order(actual), _in_order(expected)
     for field in actual.schema:

@@ -8,7 +8,6 @@ from tickloom.jobs.prices import bar_store, csv_panel
 from tickloom.operators.bars import index_level
 from tickloom.operators.breadth import beside_index, daily_breadth, with_moving_averages
 from tickloom.operators.universe import eligible_stocks
-from tickloom.sources.datasets import read_published
 
 
 def test_only_three_letter_stocks_of_the_main_exchange_are_eligible(spark):
@@ -73,7 +72,7 @@ def test_the_weekly_build_writes_an_ordered_panel_and_three_reports(spark, input
     records = [line for lines in files for line in lines[1:]]
     assert len(records) == 23 and records == sorted(records)
     for name, lengths in REPORTS.items():
-        report = read_published(spark, f"{folder}/reports/{name}", "csv")
+        report = spark.read.csv(f"{folder}/reports/{name}", header=True, inferSchema=True)
         assert report.columns == ["time", "index_close", *(f"pct_ma{n}" for n in lengths)]
         assert rows_of(report) == rows_of(breadth, *report.columns)
 

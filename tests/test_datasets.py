@@ -1,13 +1,14 @@
-from pathlib import Path
+from itertools import count
 from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from tests.builders import bar, day, frame, rows_of, table, values_of
+from tests.builders import Stopped, bar, data_files, day, frame, rows_of, table, values_of
 from tickloom.session import shared_folder
 from tickloom.sources import datasets
-from tickloom.sources.datasets import Archive, Store
+from tickloom.sources.datasets import Archive, Journal, Store
 from tickloom.sources.files import convert_format, read_csv, read_files, write_files
 from tickloom.sources.folders import Folder
 from tickloom.sources.tables import SCHEMAS
@@ -15,19 +16,15 @@ from tickloom.sources.tables import SCHEMAS
 SCHEMA = "key bigint, value bigint, part string"
 
 
-def versions(folder: str) -> list[int]:
-    return sorted(int(path.name.split("=")[1]) for path in Path(folder).glob("version=*"))
-
-
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, folder):
     store = Store(spark, folder, SCHEMA, ["part"])
     assert not store.exists() and store.read().isEmpty()
     store.merge(frame(spark, key=[1, 2, 3], value=[1, 1, 1], part="aab"), ["key"])
-    before = store.read()
+    untouched = data_files(f"{folder}/part=b")
     assert store.merge(frame(spark, key=[2], value=[2], part="a"), ["key"]) == [{"part": "a"}]
     assert rows_of(store.read()) == [(1, 1, "a"), (2, 2, "a"), (3, 1, "b")]
-    assert len(list(Path(folder).glob("*/part=b"))) == 1
-    assert values_of(before, "value") == [1, 1, 1]
+    assert rows_of(spark.read.parquet(folder)) == rows_of(store.read())
+    assert data_files(f"{folder}/part=b") == untouched
 
 
 def test_a_partition_can_be_emptied(spark, folder):
@@ -62,15 +59,53 @@ def test_a_write_that_fails_halfway_leaves_the_store_as_it_was(spark, folder):
     assert values_of(store.read(), "key") == [0, 1]
 
 
-def test_a_writer_clears_away_only_its_own_replaced_versions(spark, folder, monkeypatch):
-    monkeypatch.setattr(datasets, "VERSIONS_KEPT", 1)
-    rows = frame(spark, key=[1], value=[1], part="a")
-    Store(spark, folder, SCHEMA).replace(rows)
-    store = Store(spark, folder, SCHEMA)
-    for _ in range(4):
-        store.replace(rows)
-    assert versions(folder) == [1, 4, 5]
-    assert rows_of(store.read()) == [(1, 1, "a")]
+@pytest.mark.parametrize("layout", [[], ["part"]])
+def test_a_swap_that_is_stopped_at_any_rename_is_finished_later(spark, tmp_path, monkeypatch, layout):
+    old = frame(spark, key=[1, 2], value=[1, 1], part="ab").coalesce(1)
+    new = frame(spark, key=[2, 3], value=[2, 2], part="bc").coalesce(1)
+    rename = Folder.rename
+    for allowed in range(1, 6 if layout else 3):
+        path, renames = str(tmp_path / str(allowed)), count(1)
+        Store(spark, path, SCHEMA, layout).replace(old)
+
+        def rename_or_stop(*arguments, renames=renames, allowed=allowed):
+            rename(*arguments)
+            if next(renames) == allowed:
+                raise Stopped
+
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(Folder, "rename", rename_or_stop)
+            Store(spark, path, SCHEMA, layout).replace(new)
+        assert rows_of(Store(spark, path, SCHEMA, layout).read()) == rows_of(new)
+        assert rows_of(spark.read.parquet(path)) == rows_of(new)
+
+
+@pytest.mark.parametrize("layout", [[], ["part"]])
+def test_earlier_runs_are_retired_and_only_a_writers_own_files_removed(spark, folder, layout):
+    def state(value):
+        return frame(spark, key=[1], value=[value], part="a").coalesce(1)
+
+    Store(spark, folder, SCHEMA, layout).replace(state(0))
+    first = data_files(folder)
+    store = Store(spark, folder, SCHEMA, layout)
+    store.replace(state(0))
+    assert data_files(folder) == first
+    for value in (1, 2, 3):
+        store.replace(state(value))
+    assert rows_of(spark.read.parquet(folder)) == [(1, 3, "a")]
+    assert {path.name for path in data_files(f"{folder}/_retired")} == {path.name for path in first}
+    assert len(data_files(folder)) == 2
+
+
+def test_a_journal_appends_and_compacts_crowded_partitions(spark, folder, monkeypatch):
+    monkeypatch.setattr(datasets, "WRITES_PER_PARTITION", 3)
+    journal = Journal(spark, folder, SCHEMA, ["key"], [F.desc("value")], ["part"])
+    stored = []
+    for keys, value in (([1, 2], 1), ([1], 3), ([1], 2)):
+        journal.record(frame(spark, key=keys, value=[value] * len(keys), part="ab"[: len(keys)]))
+        stored.append(spark.read.parquet(folder).count())
+    assert stored == [2, 3, 2]
+    assert rows_of(journal.read()) == [(1, 3, "a"), (2, 1, "b")]
 
 
 def test_an_archive_adds_each_key_once_and_is_plain_parquet(spark, folder):

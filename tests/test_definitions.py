@@ -10,10 +10,10 @@ import pytest
 from tests.awkward import AwkwardMarket
 from tests.builders import land
 from tests.comparison import assert_matches_definition
-from tickloom.__main__ import find_queries
+from tickloom.__main__ import table_queries
 from tickloom.sources.tables import SCHEMAS
 
-QUERIES = find_queries()
+QUERIES = table_queries()
 DEFINED = {path.name.removesuffix(".sql") for path in (files("tickloom.plans") / "sql").iterdir()}
 
 

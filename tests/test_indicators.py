@@ -1,12 +1,23 @@
 """Indicators at other than their usual settings, on bars small enough to check by hand."""
 
+from math import atanh, exp, sqrt
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, bar, day, history, rows_of, table, tick, values_of
+from tickloom.conventions import BAR_FIELDS
 from tickloom.functions.clock import trading_date
-from tickloom.indicators import momentum, recursive, trend, volatility, volume, with_indicators
-from tickloom.operators import backtests
+from tickloom.indicators import (
+    momentum,
+    recursive,
+    statistics,
+    trend,
+    volatility,
+    volume,
+    with_indicators,
+)
+from tickloom.operators import backtests, levels
 from tickloom.operators.ticks import resample
 
 CLOSES = [1, 2, 4, 4, 3]
@@ -43,6 +54,78 @@ def test_values_worked_out_by_hand(spark, indicator, name, expected):
     assert values_of(result, name, "time") == pytest.approx(expected)
 
 
+# Open, high, low, close and volume: a gap upward, two days without a trade, and a wide fall.
+WEEK = [(2, 3, 1, 2, 10), (2, 5, 3, 4, 30), (4, 4, 4, 4, 0), (4, 4, 4, 4, 0), (4, 6, 1, 2, 20)]
+OLDER = exp(-0.5)
+TURNS = [atanh(x) for x in (0.33, 0.2211, 0.148137, -0.23074821)]
+WEEK_CASES = [
+    (trend.hma(4), "hma", [127 / 45]),
+    (trend.alma(2, 2, 1), "alma", [4 - 2 * OLDER / (1 + OLDER), 4, 4, 4 - 2 / (1 + OLDER)]),
+    (trend.vwma(2), "vwma", [3.5, 4, None, 2]),
+    (trend.dm(2), "dm_plus", [1, 0.5, 0.25]),
+    (trend.dm(2), "dm_minus", [0, 0, 1.5]),
+    (trend.adx(2), "adx", [100, 600 / 7]),
+    (momentum.stoch(2, 2, 1), "stoch_k", [75, 50, None, 20]),
+    (momentum.stoch(2, 2, 1), "stoch_d", [62.5, None, None]),
+    (momentum.stochrsi(2, 2, 1, 1), "stochrsi_k", [0]),
+    (momentum.ao(1, 2), "ao", [1, 0, 0, -0.25]),
+    (momentum.cci(2, 0.5), "cci", [2, None, None, -2]),
+    (momentum.tsi(1, 2, 1), "tsi", [100, 100, -1100 / 13]),
+    (momentum.cmo(2), "cmo", [100, None, -100]),
+    (momentum.uo(1, 2, 4), "uo", [22.5]),
+    (momentum.fisher(2), "fisher", [sum(TURNS[n - k] / 2**k for k in range(n + 1)) for n in range(4)]),
+    (momentum.cg(2), "cg", [-4 / 3, -1.5, -1.5, -5 / 3]),
+    (momentum.kst((1, 2), (2, 1), 2), "kst", [250, 0, -125]),
+    (momentum.mom(2), "mom", [2, 0, -2]),
+    (volatility.kc(2, 1), "kc_upper", [11 / 3 + 1.5, 35 / 9 + 0.5, 71 / 27 + 3.5]),
+    (volatility.stdev(2), "stdev", [sqrt(2), 0, 0, sqrt(2)]),
+    (volatility.massi(2, 2), "massi", [0.875, 1.755]),
+    (volatility.massi(1, 1), "massi", [1, 1, None, None, 1]),
+    (volatility.ui(2), "ulcer_index", [0, 0, sqrt(1250)]),
+    (volatility.squeeze(2, 2, 2, 1.5, 1, 2), "squeeze_on", [False, False, True, False, True]),
+    (volatility.squeeze(2, 2, 2, 1.5, 1, 2), "squeeze_momentum", [1, 0, -1]),
+    (volatility.squeeze_pro(2, 3, 2), "squeeze_wide", [False, False, True, False, True]),
+    (volatility.squeeze_pro(2, 3, 2), "squeeze_narrow", [False, False, True, False, False]),
+    (volatility.true_range(), "true_range", [3, 0, 0, 5]),
+    (volume.cmf(2), "cmf", [0, 0, None, -0.6]),
+    (volume.ad(), "ad", [0, 0, 0, 0, -12]),
+    (volume.vwap("D"), "vwap", [2, 4, None, None, 3]),
+    (volume.vwap("W"), "vwap", [2, 3.5, 3.5, 3.5, 10 / 3]),
+    (volume.pvo(1, 2, 1), "pvo", [50, -100, -100, 800 / 19]),
+    (volume.efi(2), "efi", [30, 10, -70 / 3]),
+    (volume.eom(1, 30), "eom", [4, None, None, -3.75]),
+    (volume.nvi(2), "nvi", [1000, 1000, 2000, 2000, 2000]),
+    (statistics.mad(3), "mad", [8 / 9, 0, 8 / 9]),
+    (statistics.variance(3), "variance", [4 / 3, 0, 4 / 3]),
+    (statistics.hl2(), "hl2", [2, 4, 4, 4, 3.5]),
+    (statistics.hlc3(), "hlc3", [2, 4, 4, 4, 3]),
+    (statistics.ohlc4(), "ohlc4", [2, 3.5, 4, 4, 3.25]),
+    (statistics.midprice(2), "midprice", [3, 4, 4, 3.5]),
+    (statistics.increasing(), "increasing", [0, 1, 0, 0, 0]),
+    (statistics.decreasing(), "decreasing", [0, 0, 0, 0, 1]),
+]
+
+
+@pytest.fixture(scope="module")
+def week(spark):
+    rows = [bar("AAA", day(n), **dict(zip(BAR_FIELDS, values))) for n, values in enumerate(WEEK)]
+    return table(spark, "bars", rows)
+
+
+@pytest.mark.parametrize(("indicator", "name", "last"), WEEK_CASES, ids=[c[1] for c in WEEK_CASES])
+def test_warm_up_ties_and_zero_divisors_worked_out_by_hand(week, indicator, name, last):
+    expected = [None] * (len(WEEK) - len(last)) + last
+    assert values_of(with_indicators(week, indicator), name, "time") == pytest.approx(expected)
+
+
+def test_pivots_and_the_volume_profile_worked_out_by_hand(week):
+    by_day = {row[2]: row[3:] for row in rows_of(levels.pivots(week, ["D"]))}
+    assert by_day[day(0)] == (None,) * 7
+    assert (by_day[day(2)], by_day[day(3)]) == ((4, 5, 6, 7, 3, 2, 1), (4,) * 7)
+    bands = levels.volume_profile(week, 2).drop("symbol", "bin")
+    assert rows_of(bands) == [(2, 3, 0, 20, 30), (3, 4, 30, 0, 30)]
+
+
 def test_results_keep_the_order_and_names_they_were_asked_for(spark):
     bars = table(spark, "bars", history("AAA", CLOSES))
     fast, slow = trend.ema(1).pick(fast="ema"), trend.ema(5).pick(slow="ema")

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.awkward import AwkwardMarket
 from tests.builders import (
+    article,
     at,
+    data_files,
     day,
     fetch,
     frame,
@@ -24,7 +26,8 @@ from tests.builders import (
 )
 from tickloom.__main__ import main
 from tickloom.jobs import companies, intraday, nightly, prices, quotes
-from tickloom.sources.datasets import read_published
+from tickloom.jobs.reloads import reload_restated
+from tickloom.plans import imports, loading
 
 
 def refreshed(spark, folder, stored, fetches, **options):
@@ -72,8 +75,8 @@ def test_the_daily_sync_keeps_its_findings_through_a_stop_and_reruns(spark, fold
     ]
     assert values_of(spark.read.parquet(f"{folder}/quarantine"), "reason") == ["high below low"]
     assert values_of(spark.read.parquet(f"{folder}/reload"), "symbol") == ["AAA"]
-    assert values_of(read_published(spark, f"{folder}/unserved"), "symbol") == ["CCC"]
-    assert values_of(read_published(spark, f"{folder}/catalog"), "row_count") == [1, 1]
+    assert values_of(spark.read.parquet(f"{folder}/unserved"), "symbol") == ["CCC"]
+    assert values_of(spark.read.parquet(f"{folder}/catalog"), "row_count") == [1, 1]
 
 
 def test_a_repeated_migration_repeats_no_rows(spark, folder):
@@ -86,6 +89,60 @@ def test_a_repeated_migration_repeats_no_rows(spark, folder):
     assert migration.bytes_before > 0 and migration.bytes_after > 0
 
 
+def test_a_new_type_moves_all_of_a_symbols_years(spark, folder):
+    stored = table(spark, "bars", history("AAA", [10] * 3, first=-2))
+    fetches = table(spark, "bar_fetches", [fetch("AAA", 1, 10)])
+    for kind in ("stock", "etf"):
+        listing = table(spark, "listing", [stock("AAA", type=kind)])
+        result = prices.sync_daily_prices(fetches, listing, folder, stored)
+    assert values_of(result, "instrument") == ["etf"] * 4
+
+
+@pytest.mark.parametrize(
+    ("query", "name"), [(loading.ohlcv_daily_sync, "prices"), (loading.bar_store_refresh, "bars")]
+)
+def test_three_equal_runs_leave_the_same_plain_files(spark, samples, folder, query, name):
+    states = []
+    for _ in range(3):
+        keys = rows_of(query(spark, str(samples / "sf0.001"), folder), "symbol", "time")
+        assert rows_of(spark.read.parquet(f"{folder}/{name}"), "symbol", "time") == sorted(set(keys))
+        states.append(data_files(folder))
+    assert states[0] == states[1] == states[2]
+
+
+def test_the_command_line_migrates_a_store_and_it_converts_back(spark, tmp_path, folder):
+    bars = table(spark, "bars", history("AAA", [1, None, 3], first=-2))
+    land(tmp_path, "listing", [stock("AAA")])
+    prices.export_csv(bars, f"{tmp_path}/old")
+    main(["migrate_csv_store", str(tmp_path), "--source", f"{tmp_path}/old", "--folder", folder])
+    assert spark.read.parquet(f"{folder}/prices/instrument=stock/year=2023").count() == 2
+    assert rows_of(imports.export_csv_store(spark, "", f"{folder}/prices")) == rows_of(bars)
+
+
+def test_a_split_is_reloaded_whole_and_once_or_else_stays_listed(spark, folder):
+    stored = history("SPLIT", [20, 22, 24], -2) + history("LATE", [8] * 3, -2) + history("OK", [100])
+    closes = {"SPLIT": 12, "LATE": 4, "OK": 101}
+    fetches = [fetch(symbol, number, close) for symbol, close in closes.items() for number in (0, 1)]
+
+    def reload(fetched, available):
+        def histories(listed, bars):
+            wanted = bars.join(listed, "symbol").where(F.col("symbol").isin(*available))
+            return wanted.withColumn("close", F.expr("close * factor"))
+
+        bars, fetched = table(spark, "bars", stored), table(spark, "bar_fetches", fetched)
+        found = rows_of(reload_restated(fetched, histories, folder, bars))
+        prices = {symbol: [row[5] for row in found if row[0] == symbol] for symbol in closes}
+        return prices, {row[0]: row[-1] for row in found if row[-2]}
+
+    with stopped_at_write(5):
+        reload(fetches, ["SPLIT"])
+    expected = {"SPLIT": [10, 11, 12, 12], "LATE": [8, 8, 8], "OK": [101, 101]}
+    for _ in range(2):
+        assert reload(fetches, ["SPLIT"]) == (expected, {"SPLIT": 0.5})
+    assert values_of(spark.read.parquet(f"{folder}/to_reload"), "symbol") == ["LATE"]
+    assert reload([], closes) == (expected | {"LATE": [4, 4, 4]}, {"SPLIT": 0.5, "LATE": 0.5})
+
+
 def quote_load(symbol: str, **changes) -> dict:
     record = {"time": "2023-01-02", "open": 1, "high": 2, "low": 1, "close": 1.5, "volume": 10}
     return reply("quotes", json.dumps({"quotes": [record | changes]}), symbol)
@@ -102,6 +159,22 @@ def test_the_guard_stores_sound_loads_and_holds_later_ones_to_its_baseline(spark
     assert rows_of(quarantine, "mistyped_columns", "body") == [("volume", loads[2]["body"])]
 
 
+def test_a_string_that_holds_an_object_is_no_record(spark, folder):
+    # The damaged replies are made up for the test.
+    bar = json.dumps(json.loads(quote_load("AAA")["body"])["quotes"][0])
+    quoted = json.dumps({"quotes": [bar]})
+    bodies = ['{"quotes":["{oops"]}', quoted, quoted.replace('["{', '["\\u007b')]
+    loads = table(spark, "replies", [reply("quotes", body, body) for body in bodies])
+    assert values_of(quotes.guard_quote_loads(loads, folder), "verdict") == ["unreadable"] * 3
+    assert spark.read.parquet(f"{folder}/records").isEmpty()
+    assert quotes.enrich_quotes(loads, folder).isEmpty()
+
+    event = {"symbol": "AAA", "public_date": "2023-01-02"}
+    body = json.dumps({"events": [json.dumps(event), event | {"symbol": "{B"}]})
+    events = companies.sync_events(table(spark, "replies", [reply("calendar", body)]), f"{folder}/c")
+    assert values_of(events, "symbol") == ["{B"]
+
+
 def test_enrichment_takes_other_rules_and_steps(spark, folder):
     loads = [quote_load("AAA", volume=0), quote_load("BBB", close=99), reply("quotes", "{", "CCC")]
     enriched = quotes.enrich_quotes(
@@ -111,7 +184,7 @@ def test_enrichment_takes_other_rules_and_steps(spark, folder):
         steps=[lambda bars: bars.withColumn("spread", F.expr("high - low"))],
     )
     assert rows_of(enriched, "symbol", "spread") == [("AAA", 1)]
-    rejected = read_published(spark, f"{folder}/rejected")
+    rejected = spark.read.parquet(f"{folder}/rejected")
     assert rows_of(rejected) == [("BBB", "close above high"), ("CCC", "unreadable reply")]
 
 
@@ -132,13 +205,15 @@ def test_exported_payloads_parse_back_into_the_bars(spark, folder):
 
 def test_a_late_tick_reaches_its_own_day_and_closes_the_gap(spark, folder):
     first = [tick(1, at("09:00"), 10), tick(3, at("09:02"), 10), tick(4, at("09:03"), None)]
+    first.append(first[1])
     second = [first[0], first[2], tick(2, at("09:01"), 10), tick(5, at("09:00", 1), 10)]
     with stopped_at_write(3):
         intraday.sync_ticks(table(spark, "ticks", first), folder)
     report = intraday.sync_ticks(table(spark, "ticks", first), folder)
     assert rows_of(report, "stored", "rejected", "gaps") == [(2, 1, 1)]
     report = intraday.sync_ticks(table(spark, "ticks", second), folder)
-    assert rows_of(report, "trading_date", "volume", "gaps") == [(day(0), 300, 0), (day(1), 100, 0)]
+    columns = ("trading_date", "rows_read", "repeats", "rejected", "stored", "volume", "gaps")
+    assert rows_of(report, *columns) == [(day(0), 5, 1, 1, 3, 300, 0), (day(1), 1, 0, 0, 1, 100, 0)]
     assert values_of(spark.read.parquet(f"{folder}/ticks/trading_date={day(0)}"), "id") == [1, 2, 3]
     assert values_of(spark.read.parquet(f"{folder}/quarantine"), "reason") == ["price not positive"]
 
@@ -155,12 +230,30 @@ def test_lists_and_watchlists_are_replaced_whole(spark, folder):
     companies.sync_instruments(table(spark, "listing", [stock("OLD", type="bond")]), folder)
     listing = table(spark, "listing", [stock("AAA", baskets=["TOP30", None, "TOP30"])])
     assert values_of(companies.sync_instruments(listing, folder), "symbol") == ["AAA"]
-    assert rows_of(read_published(spark, f"{folder}/baskets")) == [("TOP30", "AAA")]
+    assert rows_of(spark.read.parquet(f"{folder}/baskets")) == [("TOP30", "AAA")]
     for symbols in ("AB", "C"):
         companies.save_watchlist(frame(spark, symbol=symbols), folder, "mine")
     assert rows_of(companies.read_watchlist(spark, folder, "mine")) == [("C",)]
 
 
+def test_reports_are_written_with_periods_as_columns_and_read_back(spark, folder):
+    figures = [("2022", "1. Sales", 7.0), ("2022", "SALES (net)", 1.0), ("2023-Q1", "Sales", None)]
+    line = {"symbol": "AAA", "report": "income_statement"}
+    lines = [
+        line | {"line_no": number, "period": period, "item_en": label, "value": value}
+        for number, (period, label, value) in enumerate([*figures, ("2022-Q3", "—", 2.0)])
+    ]
+    aliases = {"sales": "revenue", "sales net": "revenue"}
+    items = companies.write_period_tables(table(spark, "statements", lines), folder, aliases)
+    assert rows_of(items, "item_id", "period", "value") == [
+        ("revenue", "2022", 8),
+        ("revenue", "2023-Q1", None),
+        ("unlabelled", "2022-Q3", 2),
+    ]
+    wide = spark.read.parquet(f"{folder}/wide_reports/report=income_statement")
+    assert rows_of(wide, "2022", "2022-Q3", "2023-Q1") == [(8, None, None), (None, 2, None)]
+
+
 def sync_flows(flows, folder):
     return companies.sync_trading_stats(flows, table(flows.sparkSession, "bars"), folder)
 
@@ -212,6 +305,21 @@ def test_a_failed_nightly_task_stops_no_other_and_is_alone_retried(spark, tmp_pa
     assert sync() == [news, ("reference", "ok", 2, 2), ("trades", "ok", 2, 1)]
 
 
+def test_a_night_leaves_the_files_of_earlier_dates_alone(spark, tmp_path, folder):
+    def night(number: int) -> set[Path]:
+        line = {"symbol": "AAA", "report": "cash_flow", "period": str(2020 + number), "line_no": 1}
+        landed = tmp_path / str(number)
+        land(landed, "statements", [line])
+        land(landed, "flows", [{"symbol": "AAA", "flow_type": "deal", "trading_date": day(number)}])
+        land(landed, "articles", [article("again", None), article(str(number), None)])
+        chosen = ["financial", "trading_stats", "news"]
+        catalog = nightly.sync_all(spark, str(landed), folder, chosen)
+        assert values_of(catalog, "rows_stored") == [number, number, number + 1]
+        return set().union(*(data_files(f"{folder}/{name}") for name in chosen))
+
+    assert night(1) < night(2)
+
+
 def test_the_command_line_runs_a_job_and_writes_its_result(spark, tmp_path, folder):
     land(tmp_path, "listing", [stock("AAA")])
     main(["reference_sync", str(tmp_path), "--folder", folder, "--output", f"{folder}/result"])

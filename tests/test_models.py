@@ -14,6 +14,7 @@ from tickloom.operators.features import strength_scores
 from tickloom.operators.forecast import revenue_forecast
 from tickloom.operators.fundamentals import current_lines
 from tickloom.operators.peers import PeerSearch, correlated_peers
+from tickloom.plans import performance
 from tickloom.sources.tables import read_table
 
 
@@ -93,16 +94,41 @@ def test_peers_are_near_the_best_whether_or_not_the_market_is_clustered(spark, c
     returns = (clustering * themes + random.normal(size=(900, 60))) / 100
     returns[600:] = returns[0]
     bars = bars_with(spark, returns)
-    found = rows_of(correlated_peers(bars, bars, PeerSearch(sessions=60, cell_size=20, tile=100)))
+    found = correlated_peers(bars, bars, PeerSearch(sessions=60, cell_size=20, tile=100))
+    assert_near_the_best(found, [f"{number:04d}" for number in range(900)], returns)
 
+
+def assert_near_the_best(peers, symbols: list[str], returns: np.ndarray) -> None:
+    found, place = rows_of(peers), {symbol: number for number, symbol in enumerate(symbols)}
     true = np.corrcoef(returns)
     np.fill_diagonal(true, -np.inf)
     best = -np.sort(-true, axis=1)[:, :5]
-    assert [row[:2] for row in found] == [(f"{s:04d}", r) for s in range(900) for r in range(1, 6)]
+    assert [row[:2] for row in found] == [(symbol, r) for symbol in symbols for r in range(1, 6)]
     assert len({(row[0], row[2]) for row in found}) == len(found)
     scores = np.array([row[3] for row in found])
-    assert scores == pytest.approx([true[int(row[0]), int(row[2])] for row in found])
-    assert np.mean(scores >= best.ravel() - 0.05) >= 0.9
+    assert np.allclose(scores, [true[place[row[0]], place[row[2]]] for row in found])
+    assert np.all(scores >= best.ravel() - 0.05)
+
+
+def test_peers_among_five_thousand_stocks(spark):
+    random = np.random.default_rng(3)
+    themes = random.normal(size=(40, 60))[random.integers(40, size=5000)]
+    returns = (themes * random.uniform(0, 2, (5000, 1)) + random.normal(size=(5000, 60))) / 100
+    bars = bars_with(spark, returns)
+    found = correlated_peers(bars, bars, PeerSearch(sessions=60))
+    assert_near_the_best(found, [f"{number:04d}" for number in range(5000)], returns)
+
+
+def test_peers_in_the_sample_market(spark, samples):
+    bars, listing = (pd.read_parquet(samples / f"sf0.1/{n}.parquet") for n in ("bars", "listing"))
+    listed = listing.symbol[listing.type.str.lower() == "stock"]
+    priced = bars[(bars.close > 0) & bars.symbol.isin(listed)].sort_values("time")
+    changes = priced.assign(r=priced.groupby("symbol").close.pct_change())
+    returns = changes.pivot(index="symbol", columns="time", values="r")
+    returns = returns.reindex(columns=sorted(set(bars.time))[-252:]).fillna(0)
+    returns = returns[returns.nunique(axis=1) > 1]
+    found = performance.correlated_peers(spark, str(samples / "sf0.1"))
+    assert_near_the_best(found, list(returns.index), returns.to_numpy())
 
 
 def test_a_small_market_gives_each_stock_all_the_others(spark):

@@ -1,5 +1,6 @@
 """All feeds, pages and articles here, the broken ones included, are made up for the tests."""
 
+import json
 import re
 from collections import Counter
 from datetime import UTC, datetime
@@ -8,13 +9,26 @@ from random import Random
 import pytest
 
 from tests.awkward import AwkwardMarket
-from tests.builders import article, at, frame, reply, rows_of, stopped_at_write, table, values_of
+from tests.builders import (
+    article,
+    at,
+    day,
+    frame,
+    land,
+    reply,
+    rows_of,
+    stock,
+    stopped_at_write,
+    table,
+    values_of,
+)
 from tickloom.functions.clock import localize
 from tickloom.functions.text import clean_text, snake_case
 from tickloom.jobs import news as jobs
+from tickloom.jobs.crawl import build_history
 from tickloom.news import articles, feeds, pages, trends
 from tickloom.news.markup import Page
-from tickloom.sources.datasets import read_published
+from tickloom.plans.lookups import company_timeline
 
 RSS = """<rss xmlns:atom="urn:atom"><channel><link>home</link>
     <item><atom:link href="x"/><link> a?x=1&amp;y=2 </link><title><![CDATA[A <b>&]]></title>
@@ -46,10 +60,56 @@ def test_rss_entries_beat_sitemaps_and_bad_feeds_are_logged(spark, folder):
         ("c", "map", "sitemap", None, datetime(2023, 1, 2, tzinfo=UTC)),
         ("đ", "map", "sitemap", None, at("10:30")),
     ]
-    problems = values_of(read_published(spark, f"{folder}/failed_feeds"), "problem", "seq")
+    problems = values_of(spark.read.parquet(f"{folder}/failed_feeds"), "problem", "seq")
     assert problems == ["malformed XML", "request failed", "request failed"]
 
 
+def test_only_well_formed_feeds_count(spark):
+    item = "<channel><item><link>x</link></item></channel>"
+    links = {
+        f"\ufeff<?xml version='1.0'?><!-- c --><!DOCTYPE rss><rss a='1'>{item}</rss>\n": ["x"],
+        "<urlset><url><image><loc>no</loc></image><loc>\u00a0x\n</loc></url></urlset>": ["x"],
+        "<urlset><url><loc>a <![CDATA[& ]]>b&#x41; &lt; c</loc></url></urlset>": ["a & bA < c"],
+        f"<html>{item}</html>": [],
+        "<rss/>": [],
+        f"<rss>{item}</rss>more": None,
+        f"<rss>{item}</rss><rss/>": None,
+        f"<rss>{item}": None,
+        f"<rss>{item}<open></rss>": None,
+        f"<rss>{item}<a>&nbsp;</a></rss>": None,
+        "<rss><channel><item><link>a&b</link></item></channel></rss>": None,
+        "no markup": None,
+        "": None,
+    }
+    parsed = feeds.parse_feeds(table(spark, "replies", [reply("rss", body) for body in links]))
+    outcome = parsed.selectExpr("seq", "IF(problem IS NULL, coalesce(entries.url, array()), NULL) u")
+    assert values_of(outcome, "u", "seq") == list(links.values())
+
+
+def test_the_history_fills_in_as_pages_land_and_survives_a_stop(spark, folder):
+    page = "<h1 class=title>Own</h1><span class=date>{}</span><div class=article-body>Text</div>"
+    landed = [
+        *FEEDS,
+        reply("page", None, "b", status=500),
+        reply("page", "<p>Nothing", "c"),
+        reply("page", page.format("2 giờ trước"), "b"),
+        reply("page", None, "b", status=404),
+        reply("page", page.format("366 ngày trước"), "đ"),
+        reply("page", page, "named by no feed"),
+    ]
+    replies, columns = table(spark, "replies", landed), ("url", "status", "title", "published")
+    first = build_history(replies.where("seq <= 7"), folder)
+    assert values_of(first, "status", "url") == ["pending", "failed", "empty", "pending"]
+    with stopped_at_write(4):
+        build_history(replies.where("seq > 7"), folder)
+    assert rows_of(build_history(replies.where("seq > 7"), folder), *columns) == [
+        ("a?x=1&y=2", "pending", "A <b>&", at("10:30")),
+        ("b", "loaded", "Own", at("10:00")),
+        ("c", "empty", None, datetime(2023, 1, 2, tzinfo=UTC)),
+    ]
+    assert values_of(spark.read.parquet(f"{folder}/problems"), "seq") == [3, 4, 5, 6, 7, 9]
+
+
 def test_feeds_can_be_cut_to_their_first_entries(spark):
     entries = feeds.feed_entries(feeds.parse_feeds(table(spark, "replies", FEEDS)), 1)
     assert rows_of(entries, "url", "origin") == [("a?x=1&y=2", "rss"), ("b", "sitemap")]
@@ -138,9 +198,10 @@ def test_instants_convert_to_any_zone(spark):
     assert rows_of(local.toDF("text")) == [("2023-01-02 01:00:00",), ("2023-07-01 02:00:00",)]
 
 
-def test_urls_are_deduplicated_before_titles(spark):
+def test_urls_are_deduplicated_before_titles(spark, folder):
     rows = [article("1", "A"), article("1", "B"), article("2", "A"), article("3", "B")]
-    assert values_of(articles.dedup_articles(table(spark, "articles", rows)), "seq") == [1, 4]
+    archived = jobs.sync_articles(table(spark, "articles", rows), folder).articles
+    assert values_of(archived, "seq") == [1, 4]
 
 
 def test_archiving_in_batches_with_a_stop_equals_archiving_at_once(spark, folder):
@@ -159,7 +220,26 @@ def test_topics_match_in_any_case(spark):
     rows = [article("1", "GIÁ VÀNG"), article("2", "vàng, bank"), article("3", None)]
     patterns = {"gold": "vàng", "banks": r"\bbank", "oil": "oil"}
     mentions = articles.topic_mentions(table(spark, "articles", rows), patterns)
-    assert rows_of(mentions, "topic", "article_count") == [("banks", 1), ("gold", 2)]
+    counts = [("banks", 1, 1 / 3), ("gold", 2, 2 / 3), ("oil", 0, 0)]
+    found = rows_of(mentions, "source", "topic", "article_count", "share")
+    assert found == [(source, *count) for source in ("*", "site") for count in counts]
+
+
+def test_a_company_is_in_the_news_only_as_a_whole_word_in_its_own_case(spark, tmp_path):
+    rows = [article("1", "AAA, AAA"), article("1", "BBB"), article("2", "aaa AAA_ ĐAAA")]
+    event = {"symbol": "AAA", "event_type": "AGM", "public_date": "2023-01-03", "value": 2}
+    land(tmp_path, "articles", [*rows, article("3", None, content="(BBB)")])
+    land(tmp_path, "listing", [stock("AAA"), stock("BBB"), stock("CCC", type="bond")])
+    land(tmp_path, "replies", [reply("calendar", json.dumps({"events": [event]}))])
+    found = company_timeline(spark, str(tmp_path))
+    assert rows_of(found, "symbol", "kind", "event_date", "url", "value") == [
+        ("AAA", "agm", day(1), None, 2),
+        ("AAA", "news", day(0), "1", None),
+        ("AAA", "profile", None, None, None),
+        ("BBB", "news", day(0), "3", None),
+        ("BBB", "profile", None, None, None),
+    ]
+    assert values_of(company_timeline(spark, str(tmp_path), ["BBB"], ["news"]), "url") == ["3"]
 
 
 @pytest.fixture(scope="module")

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, rows_of
 from tickloom.indicators import momentum, trend, volatility, with_indicators
-from tickloom.plans import breadth, indicators, intraday, strategies
+from tickloom.jobs.intraday import sync_ticks
+from tickloom.operators import ticks
+from tickloom.operators.trailing import trailing_stats
+from tickloom.plans import breadth, indicators, intraday, lookups, market, news, strategies
 from tickloom.relational.combine import broadcast_if_small
 from tickloom.relational.keys import latest_per_key
 from tickloom.relational.ordered import with_group_total
@@ -78,6 +81,44 @@ def test_only_summaries_of_the_tape_are_ever_shuffled_by_symbol(spark, data_dir,
             assert "Aggregate" in "".join(inputs)
 
 
+@pytest.mark.parametrize("job", ["pages", "trailing", "sync"])
+def test_the_tape_is_read_once(spark, data_dir, folder, job):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    landed = read_table(spark, data_dir, "ticks")
+    tape = landed.mapInArrow(counted, landed.schema)
+    trades = ticks.valid_trades(tape, "match_type")
+    jobs = {
+        "pages": lambda: ticks.paginate_tape(ticks.aggregate_trades(trades)),
+        "trailing": lambda: trailing_stats(trades),
+        "sync": lambda: sync_ticks(tape, folder),
+    }
+    assert len(jobs[job]().toArrow())
+    assert reads.value == landed.count()
+
+
+def test_feeds_are_parsed_once_and_inside_the_jvm(spark, data_dir):
+    plan = plan_of(news.news_backfill_queue(spark, data_dir))
+    assert plan.count("from_xml") == 1 and not re.search("Arrow|Python", plan)
+
+
+def test_symbols_and_dates_of_a_price_history_reach_the_files(spark, data_dir, settings):
+    settings({"spark.sql.maxMetadataStringLength": "500"})
+    plan = plan_of(lookups.price_history(spark, data_dir, ["AAA", "BBB"], intervals=["1W"]))
+    pushed = re.search(r"PushedFilters: \[(.*)\], ReadSchema", plan)[1]
+    assert all(part in pushed for part in ("GreaterThanOrEqual(time", "LessThanOrEqual(", "In(symbol"))
+
+
+def test_old_bars_shrink_to_one_per_symbol_before_the_flow_leaders_shuffle(spark, data_dir):
+    plan = plan_of(market.foreign_flow_leaders(spark, data_dir))
+    assert re.search(r"WindowGroupLimit \[symbol#\d+\], \[time#\d+ DESC.*Partial", plan)
+
+
 def test_repeated_keys_are_thinned_out_before_the_shuffle(spark, data_dir):
     plan = plan_of(latest_per_key(read_table(spark, data_dir, "articles"), ["url"]))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)

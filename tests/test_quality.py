@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import day, frame, history, rows_of, table, values_of
-from tickloom.operators import incremental, quality
+from tests.builders import at, day, frame, history, rows_of, table, values_of
+from tickloom.operators import providers, quality
 
 
 def test_validation_names_all_missing_columns(spark):
@@ -41,12 +41,8 @@ def test_the_three_repairs(spark, method, expected):
 
 def test_the_quartile_filter_keeps_nulls_and_values_on_a_fence(spark):
     bars = table(spark, "bars", history("AAA", [-2, 2, 3, 4, 7, None]))
-    assert values_of(quality.iqr_filter(bars), "close") == [2, 3, 4, 7, None]
-
-
-def test_columns_without_values_are_dropped(spark):
-    bars = table(spark, "bars", history("AAA", [None]))
-    assert quality.drop_empty_columns(bars).columns == ["symbol", "time", "volume"]
+    inside = quality.flag_outliers(bars).where("NOT iqr_outlier")
+    assert values_of(inside, "close") == [2, 3, 4, 7, None]
 
 
 def test_staleness_can_be_judged_as_of_any_date(spark):
@@ -54,8 +50,22 @@ def test_staleness_can_be_judged_as_of_any_date(spark):
     assert rows_of(audit, "days_behind", "stale") == [(6, True)]
 
 
-def test_a_provider_is_brought_to_our_names_units_and_labels(spark):
-    raw = frame(spark, matchPrice=["25500", "NaN", "-"], side=["B", "S", "?"])
+def test_a_provider_is_brought_to_our_names_units_labels_and_clock(spark):
+    raw = frame(
+        spark,
+        symbol="AAAA",
+        time=["2023-01-02 09:15:00.25"] * 4,
+        matchPrice=["25500", "NaN", "100", "-"],
+        volume=[1, 2, 3, 4],
+        side=["B", "ATC", "?", "S"],
+    )
     names = {"matchPrice": "price", "side": "match_type"}
-    result = incremental.standardize(raw, names, price_scale=1000, sides={"B": "Buy", "S": "Sell"})
-    assert rows_of(result) == [(25.5, "Buy"), (None, "?"), (None, "Sell")]
+    provider = providers.Provider(names, {"b": "buy"}, 1000, "Asia/Bangkok")
+    trades, rejected = providers.standardize(raw, provider)
+    assert rows_of(trades, "volume", "price", "side") == [
+        (1, 25.5, "buy"),
+        (2, None, "atc"),
+        (3, 0.1, "unknown"),
+    ]
+    assert set(rows_of(trades, "id", "time")) == {(None, at("09:15:00.25"))}
+    assert rows_of(rejected, "price", "reason") == [("-", "mistyped price")]

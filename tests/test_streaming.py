@@ -2,13 +2,24 @@
 
 import json
 from datetime import timedelta
-from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import AwkwardMarket
-from tests.builders import at, land, rows_of, stock, stopped_at_write, table, tick, values_of
+from tests.builders import (
+    article,
+    at,
+    data_files,
+    land,
+    rows_of,
+    stock,
+    stopped_at_write,
+    table,
+    tick,
+    values_of,
+)
 from tests.comparison import assert_matches_definition
 from tickloom.plans import streams
 from tickloom.sources.tables import stream_table
@@ -21,13 +32,15 @@ STREAMS = {
     "stream_trades_standardize": ("feed_events", 1),
     "stream_order_book": ("feed_events", 1),
     "stream_market_totals": ("feed_events", 2),
+    "stream_market_snapshots": ("feed_events", 1),
+    "stream_asset_turnover": ("feed_events", 2),
     "stream_price_board": ("ticks", 3),
     "stream_volume_spikes": ("ticks", 3),
     "stream_rsi_alerts": ("ticks", 2),
     "stream_macd_alerts": ("ticks", 2),
     "stream_live_breadth": ("ticks", 2),
-    "stream_news_dedup": ("articles", 1),
-    "stream_news_trends": ("articles", 2),
+    "stream_news_dedup": ("articles", 2),
+    "stream_news_trends": ("articles", 3),
 }
 
 
@@ -82,9 +95,9 @@ def test_alerts_resume_from_saved_state_even_during_warm_up(
 def test_a_late_tick_can_withdraw_an_alert(spark, folder):
     alerts = IndicatorAlerts(spark, folder, RsiZones(length=1))
     rising = [tick(1, at("09:00"), 10), tick(2, at("09:00", 1), 11)]
-    alerts.update(alerts.prepare(table(spark, "ticks", rising)))
+    alerts.update(alerts.prepare(table(spark, "ticks", rising)), 0)
     assert values_of(alerts.read(), "alert") == ["OVERBOUGHT"]
-    alerts.update(alerts.prepare(table(spark, "ticks", [tick(3, at("09:00:30"), 11)])))
+    alerts.update(alerts.prepare(table(spark, "ticks", [tick(3, at("09:00:30"), 11)])), 1)
     assert alerts.read().isEmpty()
 
 
@@ -95,8 +108,8 @@ def test_a_symbol_resumes_after_days_without_trades(spark, folder):
         *([tick(3 + n, at("09:00", n), 5) | {"symbol": "BBB"}] for n in (3, 1, 2)),
         [tick(9, at("09:00", 4), 13)],
     ]
-    for ticks in batches:
-        alerts.update(alerts.prepare(table(spark, "ticks", ticks)))
+    for batch_id, ticks in enumerate(batches):
+        alerts.update(alerts.prepare(table(spark, "ticks", ticks)), batch_id)
     assert rows_of(alerts.read(), "minute_start", "rsi") == [(at("09:00", 4), 80)]
 
 
@@ -114,7 +127,7 @@ def test_a_running_stream_updates_the_board_and_leaves_past_days_alone(spark, tm
         assert values_of(board.read(), "last_price") == [10, 12]
     finally:
         query.stop()
-    assert len(list(Path(folder).glob("board/*/trading_date=2023-01-02"))) == 1
+    assert len(data_files(f"{folder}/board/trading_date=2023-01-02")) == 1
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
@@ -122,6 +135,7 @@ def test_the_recording_resumes_and_uses_standard_names(spark, tmp_path, folder,
     # The cut payload is made up for the test.
     broken = message("stock", "AAA") | {"payload": '{"a":\n"b,'}
     book = message("board", "AAA", stock_id=7, side="S", price_1=9.5, volume_1=10, flag_1="d")
+    book["payload"] = json.dumps(json.loads(book["payload"]) | {"new": [1], "price_2": "ATO"})
     for events in (shuffled("feed_events"), [book, broken]):
         land(tmp_path, "feed_events", events)
         stream = stream_table(spark, str(tmp_path), "feed_events")
@@ -132,6 +146,60 @@ def test_the_recording_resumes_and_uses_standard_names(spark, tmp_path, folder,
     assert rows_of(messages.where("symbol = 'AAA'"), *columns) == [(at("09:15"), 7, 9.5, 10, None)]
     assert ("unreadable payload", broken["payload"]) in rows_of(messages, "reason", "raw_payload")
     assert not [name for name in messages.columns if "flag" in name]
+    extra = messages.where("symbol = 'AAA'").first().extra
+    assert (json.loads(extra) if file_format == "csv" else extra) == {"new": "[1]", "price_2": "ATO"}
+
+
+def test_a_whole_number_counts_however_it_is_written(spark, tmp_path):
+    volumes = {"A": 100.0, "B": 2**60 + 1, "C": "100", "D": 100.5}
+    events = [message("stock", s, last_volume=v, total_volume=2e3) for s, v in volumes.items()]
+    events += [
+        message("board", "A", side="B", price_1=9, volume_1=100.0, price_2=8, volume_2=50),
+        message("aggregateforeignmarket", None, market_code="10", buy_volume=2e3, sell_volume=500.0),
+    ]
+    land(tmp_path, "feed_events", events)
+    land(tmp_path, "listing", map(stock, volumes))
+    trades = streams.stream_trades_standardize(spark, str(tmp_path))
+    assert values_of(trades, "volume", "symbol") == [100, 2**60 + 1, None, None]
+    assert values_of(streams.stream_order_book(spark, str(tmp_path)), "cumulative_volume") == [100, 150]
+    totals = streams.stream_market_totals(spark, str(tmp_path))
+    assert rows_of(totals, "total_volume", "foreign_net_volume") == [(8000, 1500)]
+
+
+def numbered_row(source: str, number: int) -> dict:
+    """One of a day's rows, which come three a minute."""
+    time, symbol = at("09:00") + timedelta(seconds=20 * number), "ABC"[number % 3]
+    if source == "ticks":
+        return tick(number, time, 10 + number % 7) | {"symbol": symbol}
+    if source == "articles":
+        return article(str(number), f"story number{number} today", fetched_at=time, seq=number)
+    return message("stock", symbol, timestamp=f"{time:%Y-%m-%d %H:%M:%S}") | {"seq": number}
+
+
+@pytest.mark.parametrize(
+    ("name", "rows_written"),
+    [
+        ("stream_trades_standardize", 1),
+        ("stream_price_board", 3),
+        ("stream_volume_spikes", 5),
+        ("stream_rsi_alerts", 2),
+        ("stream_macd_alerts", 2),
+        ("stream_news_dedup", 2),
+        ("stream_news_trends", 22),
+    ],
+)
+def test_one_more_row_after_a_full_day_writes_only_what_it_changes(
+    spark, tmp_path, folder, name, rows_written
+):
+    source, query = STREAMS[name][0], getattr(streams, name)
+    land(tmp_path, "listing", [])
+    land(tmp_path, source, [numbered_row(source, number) for number in range(1000)])
+    query(spark, str(tmp_path), folder)
+    before = {path.name for path in data_files(folder)}
+    land(tmp_path, source, [numbered_row(source, 1000)])
+    assert_matches_definition(query(spark, str(tmp_path), folder), name, tmp_path)
+    written = [path for path in data_files(folder) if path.name not in before]
+    assert sum(pq.read_metadata(path).num_rows for path in written) == rows_written
 
 
 def test_subscribers_get_each_wanted_trade_once(spark, folder):
@@ -144,8 +212,8 @@ def test_subscribers_get_each_wanted_trade_once(spark, folder):
         writer=lambda batch, batch_id: received.extend(rows_of(batch, "symbol", "volume")),
     )
     events = [message("stockps", s, last_volume=v) for s, v in [("F1M", 10), ("F1M", 1), ("B", 10)]]
-    for _ in range(2):
-        trades.update(trades.prepare(table(spark, "feed_events", events * 2)))
+    for batch_id in range(2):
+        trades.update(trades.prepare(table(spark, "feed_events", events * 2)), batch_id)
     assert received == rows_of(trades.read(), "symbol", "volume") == [("FUT2301", 10)]
 
 
@@ -154,6 +222,6 @@ def test_a_book_can_be_read_to_a_depth_and_an_empty_message_clears_a_side(spark,
     levels = {f"{field}_{level}": level for field in ("price", "volume") for level in (1, 3, 4)}
     events = [message("boardps", "AAA", side=side, **levels) for side in "BS"]
     events.append(message("boardps", "AAA", side="S"))
-    books.update(books.prepare(table(spark, "feed_events", events)))
+    books.update(books.prepare(table(spark, "feed_events", events)), 0)
     depth = books.read(depth=3)
     assert rows_of(depth, "side", "level", "cumulative_volume") == [("bid", 1, 1), ("bid", 3, 4)]

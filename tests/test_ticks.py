@@ -9,11 +9,13 @@ from tickloom.operators import ticks
 from tickloom.operators.trailing import trailing_stats
 
 
-@pytest.mark.parametrize(("seconds", "span"), [(60, 60), (120, 60), (600, 30)])
-def test_trailing_stats_equal_a_scan_of_each_window(spark, seconds, span):
+@pytest.mark.parametrize(
+    ("seconds", "span", "span_rows"), [(60, 60, 999), (120, 60, 999), (600, 30, 999), (3600, 1800, 3)]
+)
+def test_trailing_stats_equal_a_scan_of_each_window(spark, seconds, span, span_rows):
     trades = ticks.valid_trades(table(spark, "ticks", AwkwardMarket(6).ticks()))
     tape = rows_of(trades, "symbol", "time", "id", "price", "volume")
-    found = rows_of(trailing_stats(trades, seconds, span))
+    found = rows_of(trailing_stats(trades, seconds, span, span_rows))
     assert [row[:2] for row in found] == sorted({row[:2] for row in tape})
     for symbol, end, *figures in found:
         start = end - timedelta(seconds=seconds)
@@ -45,7 +47,9 @@ def test_hours_and_holidays_decide_the_phase(spark):
     assert phases == ["open", "settling", "closed", "closed"]
 
 
-def test_the_lunch_break_is_not_a_gap(spark):
+@pytest.mark.parametrize("one_range", ["true", "false"])
+def test_the_lunch_break_is_not_a_gap(spark, settings, one_range):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": one_range})
     clocks = ["11:29:40", "12:00", "13:00:50", "13:01:51"]
     trades = table(spark, "ticks", [tick(n, at(clock), 10) for n, clock in enumerate(clocks)])
     assert rows_of(ticks.session_gaps(trades), "gaps", "max_gap_seconds") == [(1, 61)]

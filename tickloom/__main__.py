@@ -27,6 +27,12 @@ def find_queries() -> dict[str, Callable[..., DataFrame]]:
     return queries
 
 
+def table_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The queries that need nothing but the landed tables."""
+    found = find_queries().items()
+    return {name: q for name, q in found if "source" not in inspect.signature(q).parameters}
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the query that the arguments name, then show or write its result."""
     queries = find_queries()
@@ -39,18 +45,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("query", choices=queries, metavar="query")
     parser.add_argument("data_dir", help="the folder of the landed tables")
     parser.add_argument("--folder", help="where a loading job or live table keeps its datasets")
+    parser.add_argument("--source", help="the files that a migration, reload or import reads")
     parser.add_argument("--output", help="a new folder for the result; without one it is shown")
     parser.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     parser.add_argument("--master", help="a Spark master such as local[8]")
     options = parser.parse_args(arguments)
 
     query = queries[options.query]
-    if options.folder and "folder" not in inspect.signature(query).parameters:
-        parser.error(f"{options.query} keeps no datasets; use --output for its result")
+    paths = {name: path for name in ("source", "folder") if (path := getattr(options, name))}
+    try:
+        inspect.signature(query).bind(None, options.data_dir, **paths)
+    except TypeError as mismatch:
+        parser.error(f"{options.query}: {mismatch}")
     logging.basicConfig()
     logging.getLogger("tickloom").setLevel(logging.INFO)
-    folder = {"folder": options.folder} if options.folder else {}
-    result = query(build_session(options.master), options.data_dir, **folder)
+    result = query(build_session(options.master), options.data_dir, **paths)
     if options.output:
         write_files(result, options.output, options.format)
     else:

@@ -51,6 +51,12 @@ def localize(instant: Column | str, zone: str = UTC_OFFSET_TEXT) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
 
 
+def instant_of(clock: str, zone: str = UTC_OFFSET_TEXT) -> Column:
+    """The instant at which clocks in `zone` show the named column, a timestamp without a zone."""
+    in_utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), clock)
+    return F.concat(in_utc.cast("string"), F.lit("Z")).cast("timestamp")
+
+
 def period_start_sql(day: str, period: str) -> str:
     """SQL for the first day of the period (D, W, M, Q or Y) of a date; weeks start on Monday."""
     if period == "D":

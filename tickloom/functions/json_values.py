@@ -36,3 +36,40 @@ def with_parsed(rows: DataFrame, name: str, text: str, fields: Fields) -> DataFr
     # Spark copies a plain column's expression into every filter above it, but not a generator's.
     # This way each text is parsed once.
     return rows.withColumn(name, F.explode(F.array(parsed)))
+
+
+def whole_number(value: Column, text: Column | str, field: str) -> Column:
+    """A field that was read as a double, as an integer; null if it has a fraction, unlike 100.0.
+
+    The rare value beyond a double's precision is read again from the text.
+    """
+    exact = F.get_json_object(text, f"$.{field}").try_cast("decimal(38)").try_cast("bigint")
+    return F.when(F.abs(value) >= 2**53, exact).when(value == F.rint(value), value.cast("bigint"))
+
+
+def objects_of(elements: Column, text: Column | str, field: str) -> Column:
+    """The `elements` of an array field, read as text, with null for each that is no JSON object.
+
+    As text, a string that holds an object looks like one. So the array is read again with a space
+    before every brace, written or escaped, which only a string keeps.
+    """
+    spaced = F.regexp_replace(F.replace(text, F.lit("{"), F.lit(" {")), "u007[bB]", "u0020")
+    shapes = typed_fields(spaced, {field: "array<string>"})[field]
+    return F.zip_with(elements, shapes, lambda raw, shape: F.when(shape.startswith("{"), raw))
+
+
+def fields_of(text: Column | str) -> Column:
+    """The top-level fields of a JSON object, declared or not, as a map of variants."""
+    return F.try_variant_get(F.try_parse_json(text), "$", "map<string, variant>")
+
+
+def string_among(fields: Column, name: str) -> Column:
+    """One of `fields_of`, if it is a JSON string."""
+    return F.when(F.schema_of_variant(fields[name]) == "STRING", fields[name].cast("string"))
+
+
+def numbers_among(fields: Column) -> Column:
+    """Those of `fields_of` that are JSON numbers, as a map of doubles."""
+    numeric = "^(BIGINT|DECIMAL|DOUBLE)"
+    numbers = F.map_filter(fields, lambda _, value: F.schema_of_variant(value).rlike(numeric))
+    return F.transform_values(numbers, lambda _, value: value.cast("double"))

@@ -2,29 +2,54 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from fractions import Fraction
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickloom.conventions import TIE
 
+# Exact arithmetic splits a price into multiples of this power of two, and millionths of the rest.
+COARSE_UNIT = 1024
+
+# Beyond this a double no longer holds whole units, and exact arithmetic takes all prices as equal.
+LARGEST_PRICE = 1e16
+
 
 def column(value: Column | str) -> Column:
     """Accept a column or its name."""
     return F.col(value) if isinstance(value, str) else value
 
 
-def millionths_sql(price: str) -> str:
-    """SQL for a price as a whole number of millionths.
+def exact_parts(price: str) -> tuple[str, str]:
+    """SQL for a price at six decimals as two integers, a coarse and a fine part.
 
-    Sums and comparisons of these are exact, like those of six-place decimals but at the cost
-    of integers. A mean of doubles can fall just below a flat price and count it as rising.
+    Sums of these are exact, like those of decimals but at the cost of integers, and no finite price
+    makes them overflow. A mean of doubles can fall just below a flat price and count it as rising.
     """
-    return f"CAST({price} * 1e6 + signum({price}) * 5e-1 AS BIGINT)"
+    bounded = f"IF(abs({price}) > {LARGEST_PRICE}D, signum({price}) * {LARGEST_PRICE}D, {price})"
+    coarse = f"CAST({bounded} / {COARSE_UNIT} AS BIGINT)"
+    rest = f"({bounded} - {coarse} * {COARSE_UNIT})"
+    return coarse, f"CAST({rest} * 1e6 + signum({price}) * 5e-1 AS BIGINT)"
+
+
+def in_millionths(parts: Sequence[str]) -> str:
+    """SQL that puts two parts together as a double, whose sign is exact whatever their size."""
+    coarse, fine = parts
+    return f"(({coarse}) * {COARSE_UNIT}e6 + ({fine}))"
+
+
+def exact_difference(left: Sequence[str], times: int, right: Sequence[str], less: int) -> str:
+    """SQL for `times * left - less * right` in millionths, from `exact_parts` or sums of them."""
+    return in_millionths([f"{a} * {times} - {b} * {less}" for a, b in zip(left, right)])
 
 
-def millionths(price: str) -> Column:
-    """The named price column as a whole number of millionths; see `millionths_sql`."""
-    return F.expr(millionths_sql(price))
+def change_beyond(price: str, base: str, percent: float) -> Column:
+    """A number with the exact sign of the change from `base` to `price`, less `percent`."""
+    ratio = 1 + Fraction(percent).limit_denominator(1000) / 100
+    parts, base_parts = exact_parts(price), exact_parts(base)
+    return F.expr(exact_difference(parts, ratio.denominator, base_parts, ratio.numerator))
 
 
 def six_places(value: Column | str) -> Column:

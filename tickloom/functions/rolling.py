@@ -16,6 +16,8 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from tickloom.functions.numeric import exact_difference, exact_parts
+
 BLOCK_GROWTH = 4
 
 
@@ -102,14 +104,29 @@ class Rolling:
         """The sum of the last `length` values, null if any is."""
         return self._fold(value, length, " + ".join)
 
-    def whole_total(self, value: str, length: int) -> str:
-        """`total` for integers, whose running sums are exact: two lags at any length."""
+    def whole_total(self, value: str, length: int, present: str | None = None) -> str:
+        """`total` for integers, whose running sums are exact: two lags at any length.
+
+        Values that are null together can share one of the lags, by naming the same `present`.
+        """
 
         def in_window(aggregate: str) -> str:
             so_far = self.running(aggregate)
             return f"({so_far} - coalesce({self.lag(so_far, length)}, 0))"
 
-        return f"IF({in_window(f'count({value})')} = {length}, {in_window(f'sum({value})')}, NULL)"
+        count = in_window(f"count({present or value})")
+        return f"IF({count} = {length}, {in_window(f'sum({value})')}, NULL)"
+
+    def exact_total(self, price: str, length: int) -> Sequence[str]:
+        """The `exact_parts` of the sum of the last `length` prices, null if any price is."""
+        parts = exact_parts(price)
+        if length == 1:
+            return parts
+        return [self.named(self.whole_total(part, length, present=price)) for part in parts]
+
+    def exact_lead(self, price: str, short: int, long: int) -> str:
+        """A number with the exact sign of the mean of `short` prices less that of `long` ones."""
+        return exact_difference(self.exact_total(price, short), long, self.exact_total(price, long), short)
 
     def mean(self, value: str, length: int) -> str:
         """The mean of the last `length` values, null if any is."""

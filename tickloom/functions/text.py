@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Mapping
 from functools import cache
 
 from pyspark.sql import Column
@@ -34,6 +35,12 @@ def or_unknown(label: Column | str) -> Column:
     return F.coalesce(label, F.lit(UNKNOWN))
 
 
+def looked_up(label: Column, meanings: Mapping[str, str]) -> Column:
+    """What a label stands for in a small table; null if it is not there."""
+    labels, values = (F.lit(list(side)).cast("array<string>") for side in (meanings, meanings.values()))
+    return F.try_element_at(F.map_from_arrays(labels, values), label)
+
+
 def is_filled(text: Column | str) -> Column:
     """Whether the text holds anything but white space."""
     return is_true(column(text).rlike(r"\P{IsWhite_Space}"))

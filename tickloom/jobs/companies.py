@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.text import matches
-from tickloom.operators import scans
+from tickloom.operators import fundamentals, scans
 from tickloom.operators.flows import FLOW_KEY, net_flow
 from tickloom.operators.fundamentals import LINE_KEY, YEAR_OR_QUARTER, period_quarter, period_year
 from tickloom.operators.quality import first_fault
 from tickloom.operators.universe import basket_members, standardize_listing
 from tickloom.session import materialize
-from tickloom.sources.datasets import Store, add_to_log, publish, read_published
-from tickloom.sources.replies import answered, calendar_events, with_records
+from tickloom.sources.datasets import Store, add_to_log, publish
+from tickloom.sources.replies import EVENT_KEY, answered, calendar_events, with_records
 
-EVENT_KEY = ("symbol", "event_type", "public_date")
 EVENT_SCHEMA = """
     symbol string, event_type string, public_date date, year int, event_title string,
     ex_right_date date, record_date date, payout_date date, value double,
@@ -40,7 +39,7 @@ def save_watchlist(symbols: DataFrame, folder: str, name: str) -> DataFrame:
 
 def read_watchlist(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A watchlist as it was last saved."""
-    return read_published(spark, f"{folder}/watchlists/{name}")
+    return spark.read.parquet(f"{folder}/watchlists/{name}")
 
 
 def sync_statements(statements: DataFrame, folder: str) -> DataFrame:
@@ -71,6 +70,20 @@ def sync_statements(statements: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def write_period_tables(
+    statements: DataFrame, folder: str, aliases: Mapping[str, str] = fundamentals.STANDARD_ITEMS
+) -> DataFrame:
+    """Write each report with standard items as rows and periods as columns, for spreadsheets.
+
+    Returns what is read back from those `wide_reports`, as one row per item and period.
+    """
+    items = fundamentals.map_item_ids(fundamentals.current_lines(statements), aliases)
+    items = materialize(items.select(*fundamentals.ITEM_KEY, "period", "value"))
+    wide = fundamentals.periods_as_columns(items)
+    written = publish(wide, f"{folder}/wide_reports", partition_by=["report"])
+    return fundamentals.periods_as_rows(written)
+
+
 def sync_trading_stats(
     flows: DataFrame, bars: DataFrame, folder: str, flow_types: Sequence[str] | None = None
 ) -> DataFrame:

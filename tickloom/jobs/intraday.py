@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import logging
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import trading_date
 from tickloom.operators.market import price_board
+from tickloom.operators.providers import PROVIDERS, Provider, standardize
 from tickloom.operators.quality import first_fault
-from tickloom.operators.ticks import SESSION_KEY, VALID_TICK, session_gaps
+from tickloom.operators.ticks import SESSION_KEY, session_gaps
+from tickloom.relational.combine import align_series, union_sources
 from tickloom.session import materialize
-from tickloom.sources.datasets import Archive, Store, add_to_log, partitions_of
+from tickloom.sources.datasets import Archive, Store, partitions_of, publish
 from tickloom.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -33,46 +35,65 @@ def tick_archive(spark: SparkSession, folder: str) -> Archive:
 def sync_ticks(ticks: DataFrame, folder: str, gap_seconds: float = 60) -> DataFrame:
     """Store each valid trade once under its own date, and return the report per symbol and day.
 
-    A session's counts describe the load that last touched it. Its volume and gaps describe all
-    that is stored, so a late tick closes the gap it left. Gaps never hold up a write.
+    Every figure of a session describes all its loads so far, so a late tick is counted and closes
+    the gap that it left. Repeats are copies within one load: a load that comes again adds nothing.
+    Gaps never hold up a write. The landed ticks are read and deduplicated once.
     """
     spark = ticks.sparkSession
-    archive = tick_archive(spark, folder)
-    dated = ticks.withColumn("trading_date", trading_date("time"))
     faults = {
         "price not positive": F.expr("(price > 0) IS NOT TRUE"),
         "volume not positive": F.expr("(volume > 0) IS NOT TRUE"),
     }
-    rejected = dated.withColumn("reason", first_fault(faults)).dropna(subset="reason").distinct()
-    add_to_log(rejected, f"{folder}/quarantine", ["id"])
+    landed = materialize(
+        ticks.groupBy(ticks.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumns({"trading_date": trading_date("time"), "reason": first_fault(faults)})
+    )
+    days = partitions_of(landed, ["trading_date"])
+
+    def added(archive: Archive, rows: DataFrame, *keys: str) -> DataFrame:
+        archive.add_missing(rows, ["id", *keys], days)
+        return archive.read(days)
 
-    landed = materialize(_per_session(dated, "rows_read"))
-    days = partitions_of(landed, archive.partition_by)
-    first_load = archive.read(days).isEmpty()
-    valid = dated.where(VALID_TICK).distinct()
-    archive.add_missing(valid, ["id"], days)
-    stored = archive.read(days)
+    def logged(name: str, rows: DataFrame, *keys: str) -> DataFrame:
+        archive = Archive(spark, f"{folder}/{name}", rows.schema, ["trading_date"], gather=True)
+        return added(archive, rows, *keys)
 
-    # After a first load the archive holds exactly its valid trades, already free of repeats.
+    rejected = logged("quarantine", landed.where("reason IS NOT NULL").drop("copies"))
+    copied = landed.where("copies > 1").select("id", *SESSION_KEY, "copies")
+    repeats = logged("repeats", copied, "copies").groupBy(*SESSION_KEY, "id").max("copies")
+    stored = added(tick_archive(spark, folder), landed.where("reason IS NULL"))
     parts = [
-        _per_session(rejected, "rejected"),
-        _per_session(stored if first_load else valid, "stored"),
-        session_gaps(stored, gap_seconds),
+        session_gaps(stored, gap_seconds).withColumnRenamed("trades", "stored"),
+        rejected.groupBy(*SESSION_KEY).agg(F.count("*").alias("rejected")),
+        repeats.groupBy(*SESSION_KEY).agg(F.sum(F.col("max(copies)") - 1).alias("repeats")),
     ]
     sessions = (
-        reduce(lambda left, right: left.join(right, list(SESSION_KEY), "left"), parts, landed)
-        .fillna(0, ["rejected", "stored", "volume", "gaps"])
-        .withColumn("repeats", F.expr("rows_read - rejected - stored"))
+        align_series(parts, SESSION_KEY)
+        .fillna(0, ["repeats", "rejected", "stored", "volume", "gaps"])
+        .withColumn("rows_read", F.expr("repeats + rejected + stored"))
     )
     report = Store(spark, f"{folder}/report", REPORT_SCHEMA, ["trading_date"], gather=True)
-    report.merge(sessions, SESSION_KEY, touched=days)
+    report.replace(sessions, days)
     if interrupted := report.read(days).where("gaps > 0").count():
         log.warning("%d sessions have gaps of over %g s between trades", interrupted, gap_seconds)
     return report.read()
 
 
-def _per_session(ticks: DataFrame, name: str) -> DataFrame:
-    return ticks.groupBy(*SESSION_KEY).agg(F.count("*").alias(name))
+def standardize_landings(
+    landings: Mapping[str, DataFrame], folder: str, providers: Mapping[str, Provider] = PROVIDERS
+) -> DataFrame:
+    """Write the trades that several providers landed as one table of `trades`, and return it.
+
+    Rows that do not convert go to `rejected/<provider>`.
+    """
+    trades = {}
+    for name, rows in landings.items():
+        trades[name], rejected = standardize(rows, providers[name])
+        publish(rejected, f"{folder}/rejected/{name}")
+    everything = union_sources(trades)
+    ordered = everything.select("source", *everything.drop("source").columns)
+    return publish(ordered, f"{folder}/trades", partition_by=["source"])
 
 
 def write_price_boards(

@@ -13,7 +13,7 @@ from tickloom.news import categories
 from tickloom.news.articles import clean_articles, first_fetches, first_per_title, latest_fetch
 from tickloom.news.feeds import feed_entries, parse_feeds
 from tickloom.session import materialize
-from tickloom.sources.datasets import Archive, publish, read_published
+from tickloom.sources.datasets import Archive, publish
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +55,7 @@ def sync_feed_entries(replies: DataFrame, folder: str) -> DataFrame:
     """Write the links of all feeds to `entries`, and the feeds that failed to `failed_feeds`."""
     feeds = materialize(parse_feeds(replies))
     publish(feeds.where("problem IS NOT NULL").drop("entries"), f"{folder}/failed_feeds")
-    return publish(feed_entries(feeds), f"{folder}/entries")
+    return publish(feed_entries(feeds).drop("seq", "position"), f"{folder}/entries")
 
 
 def train_and_label(articles: DataFrame, folder: str, held_out_days: int = 7) -> DataFrame:
@@ -72,5 +72,5 @@ def train_and_label(articles: DataFrame, folder: str, held_out_days: int = 7) ->
 
 def label_with_saved_model(articles: DataFrame, folder: str) -> DataFrame:
     """Label articles with the model that `train_and_label` last saved."""
-    model = read_published(articles.sparkSession, f"{folder}/category_model")
+    model = articles.sparkSession.read.parquet(f"{folder}/category_model")
     return categories.predict(first_fetches(articles), model)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.clock import trading_date
+from tickloom.news.articles import with_fetch_date
 from tickloom.operators.quality import compare_schema
 from tickloom.sources.datasets import Store, publish
 from tickloom.sources.folders import Folder
@@ -43,6 +44,7 @@ class Task:
     """How one landed table becomes a dataset with one row per key.
 
     Of a key's rows it keeps the "last" or "first" to arrive, or "any" where they are all alike.
+    Partitions follow time, so a night rewrites only the dates or periods that it brings.
     """
 
     table: str
@@ -58,9 +60,9 @@ TASKS = {
         "bar_fetches", ("source", "symbol", "trading_date"), ("trading_date",), prepare=_dated
     ),
     "trades": Task("ticks", ("id",), ("trading_date",), keep="any", prepare=_dated),
-    "trading_stats": Task("flows", ("symbol", "flow_type", "trading_date"), ("flow_type",)),
-    "financial": Task("statements", ("symbol", "report", "period", "line_no"), ("report",)),
-    "news": Task("articles", ("url",), keep="first"),
+    "trading_stats": Task("flows", ("symbol", "flow_type", "trading_date"), ("trading_date",)),
+    "financial": Task("statements", ("symbol", "report", "period", "line_no"), ("period",)),
+    "news": Task("articles", ("url",), ("fetch_month",), "first", with_fetch_date),
 }
 
 
@@ -91,11 +93,13 @@ def _load(spark: SparkSession, task: Task, data_dir: str, path: str) -> dict[str
         log.warning("leaving out the undeclared columns %s of %s", difference.extra, task.table)
     rows = landed.select(StructType.fromDDL(SCHEMAS[task.table]).names)
     rows = task.prepare(rows) if task.prepare else rows
-    store = Store(spark, path, rows.schema, task.partition_by)
+    store = Store(spark, path, rows.schema, task.partition_by, gather=True)
     if task.keep == "any":
         store.merge(rows.dropDuplicates(list(task.keys)), task.keys)
+    elif task.keep == "first":
+        store.keep_first(rows, *task.keys)
     else:
-        store.merge(rows, task.keys, [F.asc("seq") if task.keep == "first" else F.desc("seq")])
+        store.merge(rows, task.keys, [F.desc("seq")])
     return {"rows_read": landed.count(), "rows_stored": store.read().count()}
 
 

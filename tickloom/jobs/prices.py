@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 from tickloom.conventions import BAR_FIELDS, BAR_KEY
 from tickloom.operators import incremental
-from tickloom.operators.bars import is_complete
-from tickloom.operators.quality import first_fault, null_values
+from tickloom.operators.quality import null_values
 from tickloom.operators.universe import with_instrument
 from tickloom.relational.combine import except_symbols
 from tickloom.relational.keys import upsert
 from tickloom.session import materialize
-from tickloom.sources.datasets import Store, add_to_log, partitions_of, publish
+from tickloom.sources.datasets import Partition, Store, add_to_log, partitions_of, publish
 from tickloom.sources.files import read_csv, write_files
 from tickloom.sources.folders import Folder
 from tickloom.sources.tables import BAR_VALUES, SCHEMAS
@@ -58,7 +57,9 @@ def refresh_bars(
 ) -> None:
     """Upsert one source's recent bars; see `incremental.due_for_refresh` for how recent."""
     fetched = incremental.fetched_bars(fetches.where(F.col("source") == source))
-    due = incremental.due_for_refresh(fetched, store.read(), per_symbol=per_symbol)
+    newest = sorted(store.partitions(), key=lambda part: int(part.get("year", 0)))[-1:]
+    stored = store.read(None if per_symbol else newest)
+    due = incremental.due_for_refresh(fetched, stored, per_symbol=per_symbol)
     store.merge(materialize(_with_year(due, origin="fetched")), BAR_KEY)
 
 
@@ -81,20 +82,13 @@ def sync_daily_prices(
     A new store starts with `history`. Beside it lie the rejected bars (`quarantine`), the symbols
     that need a full `reload`, those that no provider served (`unserved`), and a `catalog`.
     """
-    faults = {
-        "missing value": ~is_complete(),
-        "high below low": F.expr("high < low"),
-        "negative volume": F.expr("volume < 0"),
-    }
-    fetched = incremental.fetched_bars(incremental.prefer_source(fetches, priority))
-    fetched = _with_year(fetched, interval=DAILY).withColumn("reason", first_fault(faults))
-    fetched = materialize(fetched)
+    fetched = materialize(_with_year(incremental.checked_bars(fetches, priority), interval=DAILY))
     add_to_log(fetched.where("reason IS NOT NULL"), f"{folder}/quarantine")
     publish(except_symbols(listing, fetched), f"{folder}/unserved")
 
     store = price_store(fetches.sparkSession, folder)
     if history is None or store.exists():
-        years = partitions_of(fetched, ["interval", "year"])
+        years = partitions_of(fetched, ["interval", "year"]) + _mislabelled_years(store, listing)
         stored = store.read(years).drop("instrument")
     else:
         years, stored = None, _with_year(history, interval=DAILY, source=STORED)
@@ -112,6 +106,13 @@ def sync_daily_prices(
     return prices.drop("interval", "year")
 
 
+def _mislabelled_years(store: Store, listing: DataFrame) -> list[Partition]:
+    """The years that hold bars of a symbol whose type has changed since they were stored."""
+    labels = store.read().selectExpr("symbol", "instrument AS stored_as", "interval", "year")
+    changed = with_instrument(labels.distinct(), listing).where("instrument != stored_as")
+    return partitions_of(changed, ["interval", "year"])
+
+
 def _date_ranges(bars: DataFrame, by: Sequence[str], *figures: Column) -> DataFrame:
     return bars.groupBy(*by).agg(
         F.count("*").alias("row_count"),

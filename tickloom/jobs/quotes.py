@@ -13,8 +13,7 @@ from tickloom.conventions import BAR_KEY
 from tickloom.functions.json_values import Fields
 from tickloom.indicators import momentum, trend, volatility, with_indicators
 from tickloom.operators.bars import to_records_json
-from tickloom.operators.quality import first_fault
-from tickloom.relational.combine import unseen
+from tickloom.operators.quality import first_fault, reject_symbols
 from tickloom.relational.keys import latest_per_key
 from tickloom.session import materialize
 from tickloom.sources.datasets import add_to_log, publish
@@ -97,7 +96,8 @@ def enrich_quotes(
     reason = first_fault({"unreadable reply": F.isnull("position"), **incomplete, **faults})
     checked = materialize(records.withColumn("reason", reason))
     faulty = checked.where("reason IS NOT NULL").select("symbol", "reason").distinct()
-    accepted = unseen(checked, publish(faulty, f"{folder}/rejected"), "symbol")
+    publish(faulty, f"{folder}/rejected")
+    accepted = reject_symbols(checked, F.isnull("reason"))
     # A symbol's records came in one reply, so one shuffle by symbol serves every step.
     bars = latest_per_key(accepted.repartition("symbol"), BAR_KEY, by=["position"])
     bars = bars.select("symbol", *QUOTE_FIELDS)

@@ -8,8 +8,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY, MICROS_PER_SECOND, localize
-from tickloom.functions.text import clean_text, is_filled, tokens
+from tickloom.conventions import EVERYTHING
+from tickloom.functions.clock import DAY, MICROS_PER_SECOND, localize, trading_date
+from tickloom.functions.text import WORD_CHARACTER, clean_text, is_filled, tokens
 from tickloom.functions.timestamps import article_instant
 from tickloom.relational.keys import first_per_key
 
@@ -18,6 +19,9 @@ TEXT_FIELDS = ("title", "short_description", "content")
 # How many seconds each time frame reaches back; the frame "all" holds every article.
 TIME_FRAMES = {"24h": DAY, "7d": 7 * DAY, "30d": 30 * DAY}
 
+# Ledgers of URLs are spread over this many folders, so that a small batch searches few of them.
+URL_BUCKETS = 32
+
 
 def first_fetches(articles: DataFrame) -> DataFrame:
     """Each URL as it was first fetched."""
@@ -29,9 +33,15 @@ def first_per_title(articles: DataFrame) -> DataFrame:
     return first_per_key(articles, ["title"])
 
 
-def dedup_articles(articles: DataFrame) -> DataFrame:
-    """Drop repeated URLs, and only then repeated titles."""
-    return first_per_title(first_fetches(articles))
+def url_bucket() -> Column:
+    """The folder of a ledger that a URL belongs in."""
+    return F.pmod(F.xxhash64("url"), URL_BUCKETS).cast("int")
+
+
+def with_fetch_date(articles: DataFrame) -> DataFrame:
+    """Add the local `fetch_date` and its `fetch_month`."""
+    day = trading_date("fetched_at")
+    return articles.withColumns({"fetch_date": day, "fetch_month": F.trunc(day, "month")})
 
 
 def clean_articles(articles: DataFrame, columns: Sequence[str] = TEXT_FIELDS) -> DataFrame:
@@ -81,21 +91,35 @@ def source_coverage(
     )
 
 
-def _mention_counts(mentions: DataFrame, key: str) -> DataFrame:
-    return mentions.groupBy(key).agg(
-        F.count("*").alias("article_count"),
-        F.count_distinct("source").alias("source_count"),
-        *_span(),
-    )
-
-
 def topic_mentions(
     articles: DataFrame, patterns: Mapping[str, str], field: str = "title"
 ) -> DataFrame:
-    """For each mentioned topic, the articles whose field matches its pattern in any case."""
-    hits = (F.when(F.col(field).rlike(f"(?iU){regex}"), topic) for topic, regex in patterns.items())
-    mentions = articles.withColumn("topic", F.explode(F.array_compact(F.array(*hits))))
-    return _mention_counts(mentions, "topic")
+    """Per topic and site, and for all sites, the articles that match its pattern in any case."""
+    tests = (
+        F.struct(F.lit(topic).alias("topic"), F.col(field).rlike(f"(?iU){regex}").alias("hit"))
+        for topic, regex in patterns.items()
+    )
+    return (
+        articles.select("source", "publish_time", F.inline(F.array(*tests)))
+        .withColumn("publish_time", F.when(F.col("hit"), F.col("publish_time")))
+        .withColumn("source", F.explode(F.array_distinct(F.array("source", F.lit(EVERYTHING)))))
+        .groupBy("topic", "source")
+        .agg(
+            F.count_if("hit").alias("article_count"),
+            (F.count_if("hit") / F.count("*")).alias("share"),
+            *_span(),
+        )
+    )
+
+
+def company_news(articles: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Each first-fetched article with every `symbol` that is, exactly, a word of its texts.
+
+    Only an article's number travels with its words, and no text with the choice of first fetches.
+    """
+    words = F.regexp_extract_all(F.concat_ws(" ", *TEXT_FIELDS), F.lit(f"{WORD_CHARACTER}+"), 0)
+    named = articles.select("seq", F.explode(F.array_distinct(words)).alias("symbol"))
+    return first_fetches(articles).join(named.join(symbols, "symbol", "left_semi"), "seq")
 
 
 def symbol_mentions(articles: DataFrame, symbols: DataFrame) -> DataFrame:
@@ -105,5 +129,13 @@ def symbol_mentions(articles: DataFrame, symbols: DataFrame) -> DataFrame:
     """
     topics = symbols.select("symbol", F.lower("symbol").alias("word"))
     words = articles.withColumn("word", F.explode(F.array_distinct(tokens("title", 1))))
-    counts = _mention_counts(words.join(topics, "word", "left_semi"), "word")
+    counts = (
+        words.join(topics, "word", "left_semi")
+        .groupBy("word")
+        .agg(
+            F.count("*").alias("article_count"),
+            F.count_distinct("source").alias("source_count"),
+            *_span(),
+        )
+    )
     return topics.join(counts, "word", "left").drop("word").fillna(0)

@@ -17,7 +17,7 @@ def parse_bodies(
     """Replace `body` by the columns of `schema`, which `parse(body, source)` gives by name.
 
     Spark's own XML functions reject markup that is not well-formed and know no CSS classes, so
-    these bodies cross to Python, in Arrow batches; only the extracted fields come back.
+    HTML bodies cross to Python, in Arrow batches; only the extracted fields come back.
     """
     parsed = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(parsed)
@@ -32,8 +32,4 @@ def parse_bodies(
                 result = result.append_column(field, values)
             yield result
 
-    # Parsing costs far more than shuffling, so a load of few files is spread over all cores.
-    cores = replies.sparkSession.sparkContext.defaultParallelism
-    if 0 < len(replies.inputFiles()) < cores:
-        replies = replies.repartition(cores, "seq")
     return replies.mapInArrow(parse_batches, StructType([*replies.drop("body").schema, *parsed]))

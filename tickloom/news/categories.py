@@ -18,6 +18,8 @@ from tickloom.session import materialize
 # Every article has this word, which no text can contain; its weights are the categories' priors.
 PRIOR_WORD = ""
 
+MAX_CATEGORIES = 500
+
 # Weights are whole millionths, so a score does not depend on the order they are added in.
 WEIGHT_SCALE = 1_000_000
 
@@ -63,7 +65,9 @@ def predict(articles: DataFrame, model: DataFrame, keep: tuple[str, ...] = ("url
     aggregate of its own. An empty model predicts null.
     """
     prior_rows = model.where(F.col("word") == PRIOR_WORD).select("category", "word_cost")
-    priors = sorted(prior_rows.collect())
+    priors = sorted(prior_rows.take(MAX_CATEGORIES + 1))
+    if len(priors) > MAX_CATEGORIES:
+        raise ValueError(f"the model has over {MAX_CATEGORIES} categories; are they free text?")
     if not priors:
         return articles.select(*keep, F.lit(None).cast("string").alias("predicted_category"))
     weights = model.groupBy("word").agg(

@@ -2,59 +2,73 @@
 
 from __future__ import annotations
 
-from xml.etree import ElementTree
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.timestamps import rss_instant, sitemap_instant
-from tickloom.news.bodies import parse_bodies
 from tickloom.relational.keys import first_per_key, top_n
 from tickloom.sources.replies import HTTP_OK
 
 FEED_KINDS = ("rss", "sitemap")
 
-# By root element: the path to the entries, and the child element that holds each field.
-LAYOUTS = {
-    "rss": ("{*}channel/{*}item", {"url": "link", "title": "title", "pub_date": "pubDate"}),
-    "urlset": ("{*}url", {"url": "loc", "lastmod": "lastmod"}),
+# Without their namespaces, elements such as `link` and `atom:link` share a name, hence the arrays.
+FEED_SCHEMA = """
+    channel array<struct<item array<struct<
+        link array<string>, title array<string>, pubDate array<string>>>>>,
+    url array<struct<loc array<string>, lastmod array<string>>>,
+    malformed string"""
+XML_OPTIONS = {
+    "ignoreNamespace": "true",
+    "excludeAttribute": "true",
+    "columnNameOfCorruptRecord": "malformed",
 }
-ENTRIES_SCHEMA = "entries array<struct<url string, title string, pub_date string, lastmod string>>"
+
+# Spark's parser looks neither at the root element's name nor at what follows its end.
+ASIDES = r"(?:\s++|<\?(?s:.*?)\?>|<!--(?s:.*?)-->|<!DOCTYPE[^>\[]*+(?:\[[^\]]*+\])?\s*+>)*+"
+ROOT = rf"\A{ASIDES}<(?:[^\s:/>]++:)?([^\s/>]++)"
+CLOSED_ROOT = rf"\A{ASIDES}<([^\s/>]++)(?:[^>]*/>|(?s:.*)</\1\s*+>){ASIDES}\z"
 
 
-def _child_text(entry: ElementTree.Element, tag: str) -> str | None:
-    texts = ("".join(child.itertext()).strip() for child in entry.iterfind(f"{{*}}{tag}"))
-    return next(filter(None, texts), None)
+def _entry(**fields: Column) -> Column:
+    """Of each field's elements, the first that has any text."""
 
+    def first_text(name: str) -> Column:
+        texts = fields.get(name, F.lit(None).cast("array<string>"))
+        edges = r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
+        trimmed = F.transform(texts, lambda text: F.regexp_replace(text, edges, ""))
+        return F.get(F.filter(trimmed, lambda text: text != ""), 0).alias(name)
 
-def _parse_feed(body: str, source: str) -> dict:
-    try:
-        root = ElementTree.fromstring(body)
-    except (ElementTree.ParseError, ValueError):
-        return {"entries": None}
-    layout = LAYOUTS.get(root.tag.rpartition("}")[2])
-    if layout is None:
-        return {"entries": []}
-    path, fields = layout
-    return {
-        "entries": [
-            {name: _child_text(entry, tag) for name, tag in fields.items()}
-            for entry in root.iterfind(path)
-        ]
-    }
+    return F.struct(*map(first_text, ("url", "title", "pub_date", "lastmod")))
 
 
 def parse_feeds(replies: DataFrame) -> DataFrame:
     """One row per feed request, with its `entries` or else its `problem`."""
     answered = F.col("status").eqNullSafe(HTTP_OK)
     requests = replies.where(F.col("kind").isin(*FEED_KINDS))
-    requests = requests.withColumn("body", F.when(answered, F.col("body")))
-    problem = F.when(~answered, "request failed").when(F.isnull("entries"), "malformed XML")
-    return parse_bodies(requests, _parse_feed, ENTRIES_SCHEMA).withColumn("problem", problem)
+    sound = F.expr("feed IS NOT NULL AND feed.malformed IS NULL") & F.col("body").rlike(CLOSED_ROOT)
+    items = F.transform(
+        F.flatten(F.array_compact("feed.channel.item")),
+        lambda item: _entry(url=item.link, title=item.title, pub_date=item.pubDate),
+    )
+    places = F.transform("feed.url", lambda place: _entry(url=place["loc"], lastmod=place.lastmod))
+    root = F.regexp_extract("body", ROOT, 1)
+    entries = F.when(root == "rss", items).when(root == "urlset", places)
+    return (
+        requests.withColumn("body", F.when(answered, F.ltrim("body", F.lit("\ufeff"))))
+        .withColumn("feed", F.explode(F.array(F.from_xml("body", FEED_SCHEMA, XML_OPTIONS))))
+        .withColumn("problem", F.when(~answered, "request failed").when(~sound, "malformed XML"))
+        .withColumn("entries", F.when(F.isnull("problem"), entries))
+        .drop("body", "feed")
+    )
+
+
+def entry_preference() -> list[Column | str]:
+    """An RSS item, which has a title, beats a sitemap's entry; then the first one wins."""
+    return [F.col("origin") != "rss", "seq", "position"]
 
 
 def feed_entries(feeds: DataFrame, limit_per_feed: int | None = None) -> DataFrame:
-    """One row per link. An RSS item, which has a title, beats a sitemap's; then the first wins."""
+    """One row per link: its entry that comes first by `entry_preference`."""
     entries = (
         feeds.selectExpr("seq", "source", "kind", "posexplode(entries) AS (position, entry)")
         .select("seq", "source", "kind", "position", "entry.*")
@@ -63,9 +77,9 @@ def feed_entries(feeds: DataFrame, limit_per_feed: int | None = None) -> DataFra
     if limit_per_feed is not None:
         entries = top_n(entries, ["position"], limit_per_feed, ["seq"])
     published = F.coalesce(rss_instant(F.col("pub_date")), sitemap_instant(F.col("lastmod")))
-    return first_per_key(entries, ["url"], [F.col("kind") != "rss", "seq", "position"]).select(
-        "url", "source", F.col("kind").alias("origin"), "title", published.alias("published")
-    )
+    described = entries.withColumns({"origin": F.col("kind"), "published": published})
+    columns = ("url", "source", "origin", "title", "published", "seq", "position")
+    return first_per_key(described.select(*columns), ["url"], entry_preference())
 
 
 def backfill_queue(replies: DataFrame, articles: DataFrame) -> DataFrame:

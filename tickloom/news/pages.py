@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.text import is_filled
 from tickloom.functions.timestamps import article_instant, sitemap_instant
 from tickloom.news.bodies import parse_bodies
 from tickloom.news.markup import Element, Page
@@ -28,7 +29,9 @@ METADATA_NAMES = {
     "tags": ("keywords|tags|articleTags", ("news_keywords", "keywords", "article:tag")),
     "category": ("articleSection|articleCategory|category", ("article:section",)),
     "author": ("author|articleAuthor", ("author", "article:author")),
-    "published": ("datePublished|articlePublishDate", ("article:published_time",)),
+    "published": ("datePublished|articlePublishDate|published", ("article:published_time",)),
+    "headline": ("headline", ("og:title",)),
+    "image": ("thumbnailUrl", ("og:image",)),
 }
 QUOTED = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
 
@@ -45,8 +48,13 @@ def _locate(page: Page, overrides: Selectors) -> dict[str, Element | None]:
     }
 
 
-def extract_articles(replies: DataFrame, sites: Mapping[str, Selectors] | None = None) -> DataFrame:
-    """The plain text of each page's fields; `sites` overrides selectors by source and field."""
+def extract_articles(
+    replies: DataFrame, sites: Mapping[str, Selectors] | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The plain text of each page's fields; `sites` overrides selectors by source and field.
+
+    `keep` may name the request's `source` and `fetched_at`.
+    """
     sites = dict(sites or {})
 
     def extract(body: str, source: str) -> dict:
@@ -54,21 +62,30 @@ def extract_articles(replies: DataFrame, sites: Mapping[str, Selectors] | None =
         return {name: element and element.text() for name, element in found.items()}
 
     schema = ", ".join(f"{name} string" for name in DEFAULT_SELECTORS)
-    return parse_bodies(_pages(replies).drop("fetched_at"), extract, schema).drop("source")
+    extracted = parse_bodies(_pages(replies), extract, schema)
+    return extracted.select("seq", "url", *keep, *DEFAULT_SELECTORS)
 
 
 def _declared(field: str) -> Column:
     """The values that a page's scripts, or else its meta tags, give for a field.
 
-    A script may give a string, a list of strings, or an object with a name.
+    A script may give a string, a list of strings, or an object with a name. Blank values are
+    passed over.
     """
     keys, meta_names = METADATA_NAMES[field]
     named_object = r"""(?:\[?\s*\{[^{}]*?\bname["']?\s*:\s*)?"""
     pattern = rf"""\b(?:{keys})["']?\s*:\s*{named_object}({QUOTED}|\[(?:\s*{QUOTED}\s*,?)++\s*\])"""
-    literal = F.btrim(F.regexp_extract("scripts", pattern, 1), F.lit("[], \n"))
-    scripted = F.from_json(F.concat(F.lit("["), literal, F.lit("]")), "array<string>")
-    tagged = (F.try_element_at("meta", F.lit(name)) for name in meta_names)
-    return F.coalesce(F.when(F.array_size(scripted) > 0, scripted), *tagged)
+
+    def filled(values: Column) -> Column:
+        return F.filter(values, lambda value: is_filled(value))
+
+    def parsed(literal: Column) -> Column:
+        listed = F.concat(F.lit("["), F.btrim(literal, F.lit("[], \n")), F.lit("]"))
+        return filled(F.from_json(listed, "array<string>"))
+
+    scripted = F.transform(F.regexp_extract_all("scripts", F.lit(pattern), 1), parsed)
+    tagged = F.array(*(filled(F.try_element_at("meta", F.lit(name))) for name in meta_names))
+    return F.get(F.filter(F.concat(scripted, tagged), lambda values: F.array_size(values) > 0), 0)
 
 
 def to_markdown(replies: DataFrame, sites: Mapping[str, Selectors] | None = None) -> DataFrame:
@@ -103,10 +120,11 @@ def to_markdown(replies: DataFrame, sites: Mapping[str, Selectors] | None = None
         "seq",
         "url",
         "source",
-        "title",
+        F.coalesce("title", F.get("declared_headline", 0)).alias("title"),
         "markdown",
         F.array_distinct(F.array_remove(tags, "")).alias("tags"),
         F.get("declared_category", 0).alias("category"),
         F.coalesce("author", F.get("declared_author", 0)).alias("author"),
         published.alias("published"),
+        F.get("declared_image", 0).alias("image_url"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.conventions import BAR_KEY, EVERYTHING, TIE
-from tickloom.functions.numeric import millionths_sql, six_places
+from tickloom.functions.numeric import six_places
 from tickloom.functions.rolling import Rolling
 from tickloom.indicators import momentum, volatility
 from tickloom.indicators.core import recursive, with_indicators
@@ -27,12 +27,6 @@ PAIR_KEY = ("short_length", "long_length")
 PROFIT_PERCENT = "100 * (exit_price - entry_price) / entry_price AS pnl_pct"
 
 
-def _short_lead(w: Rolling, short: int, long: int) -> str:
-    """An integer with the exact sign of the short mean minus the long one."""
-    close = millionths_sql("close")
-    return f"({w.whole_total(close, short)} * {long} - {w.whole_total(close, long)} * {short})"
-
-
 def crossover_trades(bars: DataFrame, short: int = 20, long: int = 50) -> DataFrame:
     """The closed trades of buying and selling at the close when two averages cross.
 
@@ -40,7 +34,7 @@ def crossover_trades(bars: DataFrame, short: int = 20, long: int = 50) -> DataFr
     other, and the later one is the entry.
     """
     w = Rolling()
-    side = f"signum({_short_lead(w, short, long)})"
+    side = f"signum({w.exact_lead('close', short, long)})"
     crossings = w.select(bars, {"jump": w.change(side)}).where("abs(jump) = 2")
     w = Rolling()
     legs = {
@@ -121,7 +115,7 @@ def _positions(bars: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     w = Rolling()
     columns = {"log_return": f"ln(close / {w.lag('close')})"}
     for index, (short, long) in enumerate(pairs):
-        holds = f"(({_short_lead(w, short, long)} > 0) <=> true)"
+        holds = f"(({w.exact_lead('close', short, long)} > 0) <=> true)"
         columns |= {f"after{index}": w.named(holds), f"before{index}": w.lag(holds)}
     return w.select(bars, columns, BAR_KEY)
 

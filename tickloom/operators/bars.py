@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tickloom.conventions import BAR_FIELDS, BAR_KEY, INDEX_SYMBOL
 from tickloom.functions.clock import period_start
 from tickloom.functions.rolling import Rolling
+from tickloom.relational.keys import latest_per_key
 
 # Calendar days in each unit of a lookback such as "3M"; "6W" stands for a month and a half.
 LOOKBACK_UNITS = {"D": 1, "W": 7, "M": 30, "Q": 90, "Y": 365}
@@ -48,6 +49,23 @@ def index_level(bars: DataFrame, symbol: str = INDEX_SYMBOL) -> DataFrame:
     return bars.where(F.col("symbol") == symbol).selectExpr("time", "close AS index_close")
 
 
+def index_by_day(index: DataFrame, last_day: Column) -> DataFrame:
+    """The index close in force on every calendar day, so that an as-of lookup is a plain join."""
+    until = F.coalesce(F.date_sub(F.lead("time").over(Window.orderBy("time")), 1), last_day)
+    days = F.explode(F.sequence(F.unix_date("time"), F.unix_date("until"))).alias("day")
+    daily = index.withColumn("until", until).select(days, "index_close")
+    return daily.select(F.date_from_unix_date("day").alias("time"), "index_close")
+
+
+def from_eve_of(bars: DataFrame, since: Column) -> DataFrame:
+    """The bars from a date on, and each symbol's last one before it.
+
+    A long history thereby shrinks to a row per symbol before anything shuffles it.
+    """
+    eves = latest_per_key(bars.where(F.col("time") < since), ["symbol"], by=["time"])
+    return bars.where(F.col("time") >= since).union(eves)
+
+
 def with_returns(bars: DataFrame, periods: int = 1) -> DataFrame:
     """Add `price_change` and the fraction `daily_return` since `periods` bars earlier."""
     w = Rolling()
@@ -94,7 +112,14 @@ def lookback(
 
 
 def roll_up(bars: DataFrame, periods: Mapping[str, str], label: str = "bar_interval") -> DataFrame:
-    """Merge bars into calendar periods; `periods` maps each label to D, W, M, Q or Y."""
+    """Merge bars into calendar periods; `periods` maps each label to D, W, M, Q or Y.
+
+    Null values are passed over.
+    """
+
+    def time_of(price: str) -> Column:
+        return F.when(F.isnotnull(price), F.col("time"))
+
     starts = [
         F.struct(F.lit(name).alias(label), period_start("time", period).alias("period_start"))
         for name, period in periods.items()
@@ -103,10 +128,10 @@ def roll_up(bars: DataFrame, periods: Mapping[str, str], label: str = "bar_inter
         bars.select("*", F.inline(F.array(*starts)))
         .groupBy("symbol", label, "period_start")
         .agg(
-            F.min_by("open", "time").alias("open"),
+            F.min_by("open", time_of("open")).alias("open"),
             F.max("high").alias("high"),
             F.min("low").alias("low"),
-            F.max_by("close", "time").alias("close"),
+            F.max_by("close", time_of("close")).alias("close"),
             F.sum("volume").alias("volume"),
             F.count("*").alias("sessions"),
         )

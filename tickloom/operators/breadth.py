@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.conventions import BREADTH_LENGTHS, REPORT_START
-from tickloom.functions.numeric import correlation, millionths_sql, percent_of
+from tickloom.functions.numeric import correlation, in_millionths, percent_of
 from tickloom.functions.rolling import Rolling
 
 
@@ -24,10 +24,8 @@ def with_moving_averages(bars: DataFrame, lengths: Sequence[int] = BREADTH_LENGT
     The flag is strict and exact, so a price that has not moved is never above its average.
     """
     w = Rolling()
-    close = millionths_sql("close")
-    totals = {n: w.whole_total(close, n) for n in lengths}
-    means = {f"ma{n}": f"{total} / {n}e6" for n, total in totals.items()}
-    flags = {f"above_ma{n}": f"({close} * {n} > {total}) <=> true" for n, total in totals.items()}
+    means = {f"ma{n}": f"{in_millionths(w.exact_total('close', n))} / {n}e6" for n in lengths}
+    flags = {f"above_ma{n}": f"({w.exact_lead('close', 1, n)} > 0) <=> true" for n in lengths}
     return w.select(bars, means | flags)
 
 

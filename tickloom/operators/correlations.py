@@ -68,4 +68,4 @@ def correlation_matrix(bars: DataFrame, members: DataFrame, tile: int = TILE_SYM
     """
     returns = daily_returns(only_symbols(bars, members)).withColumn("slot", F.unix_date("time"))
     histories = return_lists(returns)
-    return compare_in_tiles(members, members, "basket", histories, _correlate, PAIR_SCHEMA, tile)
+    return compare_in_tiles(members, members, "basket", _correlate, PAIR_SCHEMA, tile, histories)

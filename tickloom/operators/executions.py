@@ -16,14 +16,18 @@ def _with_direction(fills: DataFrame) -> DataFrame:
     return fills.withColumns({"direction": direction, "trading_date": trading_date("time")})
 
 
+def usable_fills(fills: DataFrame) -> DataFrame:
+    """The buys (`direction` 1) and sells (-1) with a positive price and quantity, and their date."""
+    return _with_direction(fills).where("price > 0 AND quantity > 0 AND direction IS NOT NULL")
+
+
 def round_trips(fills: DataFrame) -> DataFrame:
     """Pair each sell with the buy directly before it in the same account and symbol.
 
     A market maker's account can dominate the log, so a long history is split over many tasks.
     """
-    usable = _with_direction(fills).where("price > 0 AND quantity > 0 AND direction IS NOT NULL")
     paired = with_previous(
-        usable.drop("side"),
+        usable_fills(fills).drop("side"),
         "entry",
         F.struct("fill_id", "direction", "price", "quantity", "trading_date"),
         keys=["account_id", "symbol"],

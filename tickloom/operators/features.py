@@ -12,7 +12,13 @@ from tickloom.functions.numeric import exceeds, percent_change, percent_of, six_
 from tickloom.functions.rolling import Rolling
 from tickloom.indicators import momentum, trend
 from tickloom.indicators.core import Indicator, latest_indicators, windowed
-from tickloom.operators.bars import complete_bars, index_level, latest_date, priced_bars
+from tickloom.operators.bars import (
+    complete_bars,
+    index_by_day,
+    index_level,
+    latest_date,
+    priced_bars,
+)
 from tickloom.operators.signals import TRENDING_ADX
 from tickloom.operators.universe import stocks
 from tickloom.relational.combine import only_symbols
@@ -46,6 +52,8 @@ def _recent_activity(w: Rolling, length: int):
 
     return {
         "adtv": recently("avg", "close * volume"),
+        "avg_volume": recently("avg", "volume"),
+        "change_pct": f"100 * {w.growth('close')}",
         "volume_breakout": f"100 * (try_divide(volume, {recently('avg', 'volume')}) - 1)",
         "fluctuation": f"100 * ({recently('max', 'close')} / {recently('min', 'close')} - 1)",
     }
@@ -55,13 +63,6 @@ def _emas() -> list[Indicator]:
     return [trend.ema(length).pick(**{f"ema{length}": "ema"}) for length in EMA_LENGTHS]
 
 
-def _index_by_day(index: DataFrame, last_day: Column) -> DataFrame:
-    """The index close in force on every calendar `day`, so that an as-of lookup is a plain join."""
-    until = F.coalesce(F.date_sub(F.lead("time").over(Window.orderBy("time")), 1), last_day)
-    days = F.explode(F.sequence(F.unix_date("time"), F.unix_date("until"))).alias("day")
-    return index.withColumn("until", until).select(days, "index_close")
-
-
 def screen_features(
     bars: DataFrame, listing: DataFrame, index_symbol: str = INDEX_SYMBOL
 ) -> DataFrame:
@@ -78,13 +79,12 @@ def screen_features(
     )
     latest = materialize(latest.withColumn("return_3m", percent_change("close", "close_90d")))
     # One row per calendar day bounds these broadcasts.
-    index = _index_by_day(index_level(usable, index_symbol), latest_date(bars))
-    index_before = index.selectExpr("day + 90 AS day", "index_close AS index_base")
+    index = index_by_day(index_level(usable, index_symbol), latest_date(bars))
+    index_before = index.selectExpr("date_add(time, 90) AS time", "index_close AS index_base")
     return (
         with_rank_counts(latest, six_places("return_3m"))
-        .withColumn("day", F.unix_date("time"))
-        .join(F.broadcast(index), "day", "left")
-        .join(F.broadcast(index_before), "day", "left")
+        .join(F.broadcast(index), "time", "left")
+        .join(F.broadcast(index_before), "time", "left")
         .select(
             *BAR_KEY,
             "close",
@@ -99,6 +99,8 @@ def screen_features(
             percent_change("ema50", "ema200").alias("ema50_ema200"),
             "macd",
             "rsi",
+            "change_pct",
+            "avg_volume",
         )
     )
 

@@ -81,5 +81,5 @@ def revenue_forecast(lines: DataFrame) -> DataFrame:
         F.lit(period).cast("string").alias("period"),
         F.col("revenue").alias("previous_revenue"),
         F.col("next_revenue").alias("actual_revenue"),
-        F.expr(f"revenue * exp({_clipped(growth)})").alias("predicted_revenue"),
+        F.expr(f"revenue * exp({growth})").alias("predicted_revenue"),
     )

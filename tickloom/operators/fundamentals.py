@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.conventions import BAR_KEY
-from tickloom.functions.text import matches, snake_case
+from tickloom.functions.text import looked_up, matches, snake_case
 from tickloom.operators.bars import priced_bars
 from tickloom.operators.universe import with_listing
-from tickloom.relational.combine import as_of_join
+from tickloom.relational.combine import as_of_join, to_long, to_wide
 from tickloom.relational.keys import latest_per_key, top_n
 
 LINE_KEY = ("symbol", "report", "period", "line_no")
@@ -35,6 +35,22 @@ SCORECARD_ITEMS = {
     "operating_cash_flow": None,
 }
 
+# The standard item of each English label, in lower case and reduced to its words.
+STANDARD_ITEMS = {
+    "net takings": "revenue",
+    "gross profit loss": "gross_profit",
+    "interest net": "net_interest_income",
+    "broking custody fees": "brokerage_revenue",
+    "premiums earned": "premium_revenue",
+    "profit after tax": "net_profit",
+    "all assets": "total_assets",
+    "debts due within months": "liabilities",
+    "debts due later": "liabilities",
+    "owners funds": "equity",
+    "cash from operations": "operating_cash_flow",
+}
+ITEM_KEY = ("symbol", "report", "item_id")
+
 
 def current_lines(statements: DataFrame) -> DataFrame:
     """The latest restatement of each report line."""
@@ -69,10 +85,41 @@ def item_ids(lines: DataFrame) -> DataFrame:
     )
 
 
-def map_item_ids(lines: DataFrame, aliases: Mapping[str, str], label: str = "item_en") -> DataFrame:
-    """Give the lines with one of the listed labels a standard `item_id`."""
-    mapped = F.create_map(*(F.lit(text) for pair in aliases.items() for text in pair))
-    return lines.withColumn("item_id", F.coalesce(F.try_element_at(mapped, label), "item_id"))
+def map_item_ids(lines: DataFrame, aliases: Mapping[str, str] = STANDARD_ITEMS) -> DataFrame:
+    """Set each line's `item_id` from the words of its English label, in any case.
+
+    A label that `aliases` lack is its own id, and a line without one is "unlabelled".
+    """
+    label = F.trim(F.regexp_replace(F.lower("item_en"), "[^a-z]+", " "))
+    known = looked_up(label, {words.lower(): item for words, item in aliases.items()})
+    own = F.when(label != "", F.translate(label, " ", "_"))
+    return lines.withColumn("item_id", F.coalesce(known, own, F.lit("unlabelled")))
+
+
+def periods_as_columns(lines: DataFrame) -> DataFrame:
+    """One row per report and item, with a column per period such as 2022 or 2022-Q3.
+
+    `periods` lists those in which the item has lines, as a null cell cannot tell.
+    """
+    lines = lines.where(matches("period", YEAR_OR_QUARTER))
+    periods = sorted(row.period for row in lines.select("period").distinct().collect())
+    filed = F.sort_array(F.collect_set("period")).alias("periods")
+    return to_wide(lines, ITEM_KEY, "period", periods, also=[filed])
+
+
+def periods_as_rows(wide: DataFrame) -> DataFrame:
+    """Undo `periods_as_columns`: one row per item and `period` in which it has lines."""
+    # The column that names no period lets reports without any be turned too.
+    padded = wide.withColumn("none", F.lit(None).cast("double"))
+    long = to_long(padded, [*ITEM_KEY, "periods"])
+    return long.where("array_contains(periods, period)").drop("periods")
+
+
+def quarters_by_year(items: DataFrame) -> DataFrame:
+    """One row per item and year, with `q1` to `q4` and the `annual` figure."""
+    part = F.coalesce(F.concat(F.lit("q"), period_quarter()), F.lit("annual"))
+    dated = items.withColumns({"year": period_year(), "part": part})
+    return to_wide(dated, [*ITEM_KEY, "year"], "part", ["q1", "q2", "q3", "q4", "annual"])
 
 
 def quarterly_items(lines: DataFrame, items: Sequence[str]) -> DataFrame:

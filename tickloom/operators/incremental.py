@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tickloom.conventions import BAR_KEY, HISTORY_START, PRICE_FIELDS
 from tickloom.functions.clock import trading_date
-from tickloom.functions.numeric import millionths, nan_to_null
+from tickloom.functions.numeric import change_beyond, nan_to_null
+from tickloom.operators.bars import is_complete
+from tickloom.operators.quality import first_fault
 from tickloom.relational.keys import latest_per_key
 
 # Price providers from most to least trusted, and how many of a provider's units make one of ours.
@@ -22,21 +24,6 @@ DEFAULT_SOURCE = "KBS"
 OVERLAP_DAYS = 7
 
 
-def standardize(
-    rows: DataFrame,
-    names: Mapping[str, str] | None = None,
-    price_scale: float = 1,
-    sides: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Bring one provider's bars or ticks to our column names, price unit and side labels."""
-    rows = rows.withColumnsRenamed(dict(names or {}))
-    prices = [name for name in (*PRICE_FIELDS, "price") if name in rows.columns]
-    rows = rows.withColumns(
-        {name: nan_to_null(F.col(name).try_cast("double")) / price_scale for name in prices}
-    )
-    return rows.replace(dict(sides), subset=["match_type"]) if sides else rows
-
-
 def fetched_bars(fetches: DataFrame, scales: Mapping[str, float] = PRICE_SCALES) -> DataFrame:
     """The last fetch of each symbol and trading date, in our price unit and free of NaN."""
     scale = F.lit(1)
@@ -57,6 +44,16 @@ def prefer_source(fetches: DataFrame, priority: Sequence[str] = SOURCE_PRIORITY)
     return known.join(best, ["symbol", "source"], "left_semi")
 
 
+def checked_bars(fetches: DataFrame, priority: Sequence[str] = SOURCE_PRIORITY) -> DataFrame:
+    """Each symbol's bars from its best source, with the `reason` for which one is unfit to store."""
+    faults = {
+        "missing value": ~is_complete(),
+        "high below low": F.expr("high < low"),
+        "negative volume": F.expr("volume < 0"),
+    }
+    return fetched_bars(prefer_source(fetches, priority)).withColumn("reason", first_fault(faults))
+
+
 def refresh_start(
     stored: DataFrame, overlap_days: int = OVERLAP_DAYS, first_date: date = HISTORY_START
 ) -> date:
@@ -92,8 +89,8 @@ def restated_symbols(fetched: DataFrame, stored: DataFrame, tolerance: float = 0
     """
     new = fetched.where("close > 0").selectExpr(*BAR_KEY, "source", "close AS fetched")
     old = stored.where("close > 0").selectExpr(*BAR_KEY, "close AS stored")
-    distance = F.abs(millionths("fetched") - millionths("stored"))
-    changed = distance > millionths("stored") * F.lit(tolerance).cast("decimal(12,9)")
+    above, below = (change_beyond("fetched", "stored", way * tolerance) for way in (100, -100))
+    changed = (above > 0) | (below < 0)
     return (
         new.join(old, list(BAR_KEY))
         .groupBy("symbol", "source")
@@ -106,6 +103,27 @@ def restated_symbols(fetched: DataFrame, stored: DataFrame, tolerance: float = 0
     )
 
 
+def restatement_factors(fetched: DataFrame, stored: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """The symbols with a fetched close that is off the stored one by over `tolerance`.
+
+    Ratios are compared at nine decimals. `factor` is their median, and `seq` the latest fetch.
+    """
+    old = stored.where("close > 0").selectExpr(*BAR_KEY, "close AS stored")
+    ratio = F.expr("close / stored")
+    return (
+        fetched.where("close > 0")
+        .join(old, list(BAR_KEY))
+        .groupBy("symbol")
+        .agg(
+            F.max("seq").alias("seq"),
+            F.median(ratio).alias("factor"),
+            F.max(F.abs(F.rint(ratio * 1e9) - 1e9)).alias("distance"),
+        )
+        .where(F.col("distance") > round(tolerance * 1e9))
+        .drop("distance")
+    )
+
+
 def overlapping(stored: DataFrame, fetches: DataFrame) -> DataFrame:
     """The stored bars from the first fetched date on, so that older files are not scanned."""
     return stored.where(F.col("time") >= fetches.agg(trading_date(F.min("time"))).scalar())

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import trading_date
-from tickloom.functions.numeric import millionths_sql, percent_of, positive, total
+from tickloom.functions.numeric import change_beyond, percent_of, positive, total
 from tickloom.functions.rolling import Rolling
 from tickloom.functions.text import or_unknown
 from tickloom.operators.bars import priced_bars
@@ -25,18 +25,22 @@ CHANGE_BUCKETS = {
 }
 
 
-def stock_changes(bars: DataFrame, listing: DataFrame) -> DataFrame:
-    """The stocks' priced bars with their exchange, `previous_close` and `change_pct`."""
-    exchanges = stocks(listing).select("symbol", or_unknown(exchange_code()).alias("exchange"))
+def with_changes(priced: DataFrame) -> DataFrame:
+    """Add each bar's `previous_close` and its `change_pct` from there."""
     w = Rolling()
     columns = {"previous_close": w.lag("close"), "change_pct": f"100 * {w.growth('close')}"}
-    return w.select(priced_bars(bars, "volume").join(exchanges, "symbol"), columns)
+    return w.select(priced, columns)
+
+
+def stock_changes(bars: DataFrame, listing: DataFrame) -> DataFrame:
+    """The stocks' priced bars with their exchange and changes."""
+    exchanges = stocks(listing).select("symbol", or_unknown(exchange_code()).alias("exchange"))
+    return with_changes(priced_bars(bars, "volume").join(exchanges, "symbol"))
 
 
 def _beyond(percent: float) -> Column:
     """Exactly, a number with the sign of the change's distance above `percent`."""
-    close, previous = millionths_sql("close"), millionths_sql("previous_close")
-    return F.expr(f"100 * {close} - (100 + {percent}) * {previous}")
+    return change_beyond("close", "previous_close", percent)
 
 
 def advance_decline(

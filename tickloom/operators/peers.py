@@ -1,62 +1,114 @@
 """Each stock's most correlated peers, without the market's full correlation matrix.
 
-Centered and scaled to length 1, two return series have their correlation as their dot product,
-so this is a nearest-neighbor search. Stocks are clustered into cells, and each one searches only
-the cells nearest to it (an inverted-file index). How many cells that takes depends on how
-clustered the market is, so it is measured: a sample of stocks is searched exhaustively, and the
-search widens, up to every cell, until it serves that sample well enough.
+Centered and scaled to length 1, two return series have their correlation as the cosine of their
+angle, so this is a nearest-neighbor search. Spherical k-means over all stocks divides the market
+into regions, and each region into cells. A stock first searches its own cell. Of the other regions
+and cells it enters only those whose center and radius allow a peer that is better, by more than the
+tolerance, than those it has. The more the market clusters, the fewer those are.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.bars import daily_returns
-from tickloom.operators.tiles import as_matrix, compare_in_tiles, return_lists
-from tickloom.relational.combine import only_symbols
-from tickloom.relational.keys import top_n
+from tickloom.operators.tiles import compare_in_tiles, return_lists
+from tickloom.relational.combine import only_symbols, splittable
+from tickloom.relational.keys import first_per_key, top_n
 from tickloom.session import materialize
 
-# These bound the sample that is collected and the cell centers that are sent to tasks.
-MAX_CELLS = 4096
-SAMPLES_PER_CELL = 16
-TRIAL_STOCKS = 256
-
-CLUSTERING_PASSES = 5
+VECTOR = "symbol string, vector array<double>"
 
 
 @dataclass(frozen=True)
 class PeerSearch:
     """What to look for, and how carefully.
 
-    In the trial, the share `quality` of the peers found must have a correlation within
-    `tolerance` of the true one at their rank. A `quality` above 1 forces an exact search.
+    Every peer found has a correlation within `tolerance` of the true one at its rank.
     """
 
     peers: int = 5
     sessions: int = 252
     tolerance: float = 0.05
-    quality: float = 0.97
-    cell_size: int = 512
+    cell_size: int = 256
     tile: int = 2048
 
-    @property
-    def min_probes(self) -> int:
-        """Enough cells to hold the stock itself and all its peers, however small they are."""
-        return self.peers + 1
 
-    def vectors(self, table: pa.Table | pa.RecordBatch) -> np.ndarray:
-        """Unit-length, centered returns, with 0 on the dates where a stock has none."""
-        matrix = as_matrix(table, np.arange(1, self.sessions + 1), 0.0)
-        matrix -= matrix.mean(axis=1, keepdims=True)
-        return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+def correlated_peers(
+    bars: DataFrame, candidates: DataFrame, search: PeerSearch = PeerSearch()
+) -> DataFrame:
+    """The candidates' most correlated peers among each other, over the market's latest sessions.
+
+    The correlations are exact; only the choice of peers may be approximate. A stock whose
+    returns never vary has no correlation and is left out.
+    """
+    market = materialize(_unit_vectors(bars, candidates, search.sessions).withColumn("cell", F.lit("")))
+    cell_count = F.col("count") / search.cell_size
+    in_regions, regions = _divide(market, F.ceil(F.sqrt(cell_count)), search)
+    stocks, cells = _divide(in_regions, F.ceil(cell_count), search)
+
+    # Stocks with identical returns are interchangeable as peers, so a few stand for them all.
+    digested = stocks.withColumn("digest", F.xxhash64("vector"))
+    residents = top_n(digested, ["symbol"], search.peers + 1, ["digest"]).select(stocks.columns)
+    residents = materialize(residents)
+    at_home = materialize(_best(_compare(stocks, residents, search), search))
+    worst = at_home.where(F.col("rank") == search.peers).select("symbol", "correlation")
+    seekers = stocks.join(worst, "symbol", "left").select(
+        "symbol",
+        "vector",
+        F.coalesce(F.col("correlation") + search.tolerance, F.lit(-math.inf)).alias("to_beat"),
+        F.col("cell").alias("home"),
+        F.lit("").alias("cell"),
+    )
+    visitors = _promising(_promising(seekers, regions, search), cells, search).where("cell != home")
+    return _best(at_home.drop("rank").union(_compare(visitors, residents, search)), search)
+
+
+def _unit_vectors(bars: DataFrame, candidates: DataFrame, sessions: int) -> DataFrame:
+    """Each stock's latest returns, 0 where it has none, centered and scaled to length 1."""
+    latest = top_n(bars.select("time").distinct(), [F.desc("time")], sessions, rank="slot")
+    slots = materialize(latest)
+    dense = f"""map_values(map_zip_with(
+        map_from_arrays(every_slot, every_slot), map_from_arrays(slots, returns),
+        (slot, unused, value) -> zeroifnull(value)))"""
+    return (
+        return_lists(daily_returns(only_symbols(bars, candidates)).join(F.broadcast(slots), "time"))
+        .withColumn("every_slot", F.sequence(F.lit(1), F.lit(slots.count())))
+        .select("symbol", F.explode(F.array(F.expr(dense))).alias("vector"))
+        .where("array_min(vector) < array_max(vector)")
+        .withColumn("vector", _scaled(_centered(F.col("vector"))))
+    )
+
+
+def _centered(vector: Column) -> Column:
+    def shift(total: Column) -> Column:
+        return F.transform(vector, lambda value: value - total / F.array_size(vector))
+
+    return F.aggregate(vector, F.lit(0.0), lambda total, value: total + value, shift)
+
+
+def _scaled(vector: Column) -> Column:
+    def unit(values: Column) -> Column:
+        def divide(squares: Column) -> Column:
+            return F.transform(values, lambda value: F.zeroifnull(F.try_divide(value, F.sqrt(squares))))
+
+        return F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value, divide)
+
+    return F.transform(F.array(vector), unit)[0]
+
+
+def _cosines(left: pa.Table, right: pa.Table) -> np.ndarray:
+    if not (len(left) and len(right)):
+        return np.empty((len(left), len(right)))
+    a, b = (pc.list_flatten(side["vector"]).to_numpy().reshape(len(side), -1) for side in (left, right))
+    return (a @ b.T).clip(-1, 1)
 
 
 def _greatest(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,122 +120,71 @@ def _greatest(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     return rows[found], columns[found]
 
 
-def _correlations(search: PeerSearch, left: pa.Table, right: pa.Table) -> np.ndarray:
-    scores = search.vectors(left) @ search.vectors(right).T
-    names = (side["symbol"].to_numpy(zero_copy_only=False) for side in (left, right))
-    _, rows, columns = np.intersect1d(*names, assume_unique=True, return_indices=True)
-    scores[rows, columns] = -np.inf
-    return scores
-
-
-def _cell_centers(sample: np.ndarray, cells: int) -> np.ndarray:
-    """Spherical k-means. Centers that attract nothing are dropped, so no cell is empty."""
-    sample = sample[np.sort(np.unique(sample.round(9), axis=0, return_index=True)[1])]
-    centers = sample[:cells].copy()
-
-    def nearest() -> np.ndarray:
-        parts = np.array_split(sample, SAMPLES_PER_CELL)
-        return np.concatenate([(part @ centers.T).argmax(axis=1) for part in parts])
-
-    for _ in range(CLUSTERING_PASSES):
-        np.add.at(centers, nearest(), sample)
-        centers /= np.linalg.norm(centers, axis=1, keepdims=True).clip(1e-12)
-    return centers[np.unique(nearest())]
-
-
-def _probes_needed(
-    search: PeerSearch, histories: DataFrame, centers: np.ndarray, trial: pa.Table
-) -> int:
-    """The fewest cells to search that give the trial stocks good enough peers."""
-    doublings = math.ceil(math.log2(len(centers) / search.min_probes))
-    widths = [*(search.min_probes * 2**step for step in range(doublings)), len(centers)]
-
-    def best_per_width(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        remoteness = (-search.vectors(trial) @ centers.T).argsort(axis=1).argsort(axis=1)
-        for batch in batches:
-            scores = _correlations(search, trial, batch)
-            distance = remoteness[:, (search.vectors(batch) @ centers.T).argmax(axis=1)]
-            for width in widths:
-                rows, columns = _greatest(np.where(distance < width, scores, -np.inf), search.peers)
-                found = [np.full(len(rows), width), rows, scores[rows, columns]]
-                yield pa.record_batch(found, ["width", "stock", "score"])
-
-    candidates = histories.mapInArrow(best_per_width, "width bigint, stock bigint, score double")
-    best = top_n(candidates, [F.desc("score")], search.peers, ["width", "stock"]).toArrow()
-    scores = best.to_pandas().pivot(index=["stock", "rank"], columns="width", values="score")
-    good = scores.ge(scores[len(centers)] - search.tolerance, axis=0).mean()
-    return int(min(good.index[good >= search.quality], default=len(centers)))
-
-
-def _assign_cells(search: PeerSearch, histories: DataFrame) -> DataFrame:
-    """Each stock's `home` cell, the cells it `probes`, and the `digest` of its returns."""
-    cells = min(max(math.ceil(histories.count() / search.cell_size), 1), MAX_CELLS)
-    if cells <= search.min_probes:
-        return histories.selectExpr(
-            "symbol",
-            "digest",
-            f"pmod(hash(symbol), {cells}) AS home",
-            f"sequence(0, {cells - 1}) AS probes",
-        )
-    sample = histories.orderBy(F.hash("symbol"), "symbol").limit(cells * SAMPLES_PER_CELL)
-    trial = histories.orderBy(F.hash("symbol").desc(), "symbol").limit(TRIAL_STOCKS)
-    centers = _cell_centers(search.vectors(sample.toArrow()), cells)
-    width = _probes_needed(search, histories, centers, trial.toArrow())
-
-    def nearest_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            closeness = search.vectors(batch) @ centers.T
-            offsets = np.arange(len(batch) + 1, dtype=np.int32) * width
-            probes = pa.ListArray.from_arrays(offsets, _greatest(closeness, width)[1])
-            columns = [batch["symbol"], batch["digest"], closeness.argmax(axis=1), probes]
-            yield pa.record_batch(columns, ["symbol", "digest", "home", "probes"])
-
-    schema = "symbol string, digest bigint, home bigint, probes array<bigint>"
-    return materialize(histories.mapInArrow(nearest_cells, schema))
-
+def _divide(stocks: DataFrame, parts: Column, search: PeerSearch) -> tuple[DataFrame, DataFrame]:
+    """Cut each cell into `parts`, a formula of its `count`, by one step of k-means from seed stocks.
 
-def correlated_peers(
-    bars: DataFrame, candidates: DataFrame, search: PeerSearch = PeerSearch()
-) -> DataFrame:
-    """The candidates' most correlated peers among each other, over the market's latest sessions.
-
-    The correlations are exact; only the choice of peers may be approximate. A stock whose
-    returns never vary has no correlation and is left out.
+    Returns the stocks in their new cells, and those cells' centers with their `radius`. A center
+    goes by the symbol of its seed, and its own `cell` is the one that was cut.
     """
-    latest = top_n(bars.select("time").distinct(), [F.desc("time")], search.sessions, rank="slot")
-    sessions = latest.toArrow()
-    search = replace(search, sessions=len(sessions))
-    slots = F.broadcast(bars.sparkSession.createDataFrame(sessions))
-    varies = f"""array_min(returns) < array_max(returns)
-        OR (size(returns) < {search.sessions} AND returns[0] != 0)"""
-    histories = materialize(
-        return_lists(daily_returns(only_symbols(bars, candidates)).join(slots, "time"))
-        .where(varies)
-        .withColumn("digest", F.xxhash64("slots", "returns"))
+
+    def nearest(left: pa.Table, right: pa.Table) -> pa.Table:
+        scores = _cosines(left, right)
+        rows, columns = _greatest(scores, 1)
+        found = left.select(["symbol", "vector", "cell"]).take(rows)
+        found = found.append_column("center", right["symbol"].take(columns))
+        return found.append_column("cosine", pa.array(scores[rows, columns]))
+
+    def assigned(centers: DataFrame) -> DataFrame:
+        schema = f"{VECTOR}, cell string, center string, cosine double"
+        offers = compare_in_tiles(stocks, centers, "cell", nearest, schema, search.tile)
+        return first_per_key(offers, ["symbol"], [F.desc("cosine"), "center"])
+
+    dealt = stocks.join(splittable(stocks.groupBy("cell").count()), "cell")
+    dealt = dealt.withColumn("part", F.pmod(F.hash("symbol"), parts))
+    seeds = materialize(first_per_key(dealt, ["cell", "part"], ["symbol"]).select(stocks.columns))
+    # Sums of whole numbers do not depend on the order of tasks, so neither do the cells.
+    centers = materialize(
+        assigned(seeds)
+        .select("cell", F.col("center").alias("symbol"), F.posexplode("vector"))
+        .groupBy("cell", "symbol", "pos")
+        .agg(F.sum(F.rint(F.col("col") * 1e6)).alias("total"))
+        .groupBy("cell", "symbol")
+        .agg(_scaled(F.sort_array(F.collect_list(F.struct("pos", "total"))).total).alias("vector"))
     )
+    members = materialize(assigned(centers))
+    radii = members.groupBy(F.col("center").alias("symbol")).agg(F.acos(F.min("cosine")).alias("radius"))
+    return members.selectExpr("symbol", "vector", "center AS cell"), centers.join(radii, "symbol")
+
+
+def _promising(seekers: DataFrame, centers: DataFrame, search: PeerSearch) -> DataFrame:
+    """Send each seeker on to those parts of its cell that may hold a correlation above `to_beat`."""
+
+    def enter(left: pa.Table, right: pa.Table) -> pa.Table:
+        gaps = np.maximum(np.arccos(_cosines(left, right)) - right["radius"].to_numpy(), 0)
+        rows, columns = np.nonzero(np.cos(gaps) > left["to_beat"].to_numpy()[:, None])
+        entering = left.select(["symbol", "vector", "to_beat", "home"]).take(rows)
+        return entering.append_column("cell", right["symbol"].take(columns))
+
+    schema = f"{VECTOR}, to_beat double, home string, cell string"
+    return materialize(compare_in_tiles(seekers, centers, "cell", enter, schema, search.tile))
+
+
+def _compare(seekers: DataFrame, residents: DataFrame, search: PeerSearch) -> DataFrame:
+    """Each seeker's best peers in every tile of its cell."""
 
     def best_in_tile(left: pa.Table, right: pa.Table) -> pa.Table:
-        scores = _correlations(search, left, right)
+        scores = _cosines(left, right)
+        names = (side["symbol"].to_numpy() for side in (left, right))
+        _, rows, columns = np.intersect1d(*names, assume_unique=True, return_indices=True)
+        scores[rows, columns] = -np.inf
         rows, columns = _greatest(scores, search.peers)
-        return pa.table(
-            {
-                "symbol": left["symbol"].take(rows),
-                "peer": right["symbol"].take(columns),
-                "correlation": scores[rows, columns].clip(-1, 1),
-            }
-        )
-
-    cells = _assign_cells(search, histories)
-    # Stocks with identical returns are interchangeable as peers, so a few stand for them all.
-    residents = top_n(cells, ["symbol"], search.peers + 1, ["digest"])
-    found = compare_in_tiles(
-        cells.selectExpr("symbol", "explode(probes) AS cell"),
-        residents.selectExpr("symbol", "home AS cell"),
-        "cell",
-        histories,
-        best_in_tile,
-        "symbol string, peer string, correlation double",
-        search.tile,
-    )
+        found = [left["symbol"].take(rows), right["symbol"].take(columns), scores[rows, columns]]
+        return pa.table(found, ["symbol", "peer", "correlation"])
+
+    schema = "symbol string, peer string, correlation double"
+    return compare_in_tiles(seekers, residents, "cell", best_in_tile, schema, search.tile)
+
+
+def _best(found: DataFrame, search: PeerSearch) -> DataFrame:
     best = top_n(found, [F.desc("correlation"), "peer"], search.peers, ["symbol"])
     return best.select("symbol", "rank", "peer", "correlation")

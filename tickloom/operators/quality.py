@@ -66,12 +66,6 @@ def conform(rows: DataFrame, schema: str) -> tuple[DataFrame, DataFrame]:
     return accepted, checked.where("reason IS NOT NULL")
 
 
-def drop_empty_columns(rows: DataFrame) -> DataFrame:
-    """Leave out the columns that are null in every row, which takes one counting pass."""
-    counts = rows.agg(*(F.count(f"`{name}`") for name in rows.columns)).first()
-    return rows.drop(*(name for name, count in zip(rows.columns, counts) if count == 0))
-
-
 def null_values() -> Column:
     """Aggregate: the number of nulls among the five values of the bars."""
     return F.expr(" + ".join(f"count_if({name} IS NULL)" for name in BAR_FIELDS))
@@ -188,11 +182,6 @@ def flag_outliers(
     )
 
 
-def iqr_filter(bars: DataFrame, value: str = "close", fence: float = 1.5) -> DataFrame:
-    """Drop the bars whose value lies outside the quartile fences; nulls stay."""
-    return flag_outliers(bars, value, fence).where("NOT iqr_outlier").select(bars.columns)
-
-
 def profile(rows: DataFrame, columns: Sequence[str] = BAR_FIELDS, by: str = "symbol") -> DataFrame:
     """Count, mean, extremes and null share of each column, all from one aggregation."""
     summaries = [

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.conventions import BAR_KEY
-from tickloom.functions.numeric import millionths, six_places
+from tickloom.functions.numeric import positive, six_places, total
 from tickloom.functions.rolling import Rolling
 from tickloom.operators.bars import priced_bars
 from tickloom.operators.flows import current_flows
+from tickloom.operators.market import with_changes
 from tickloom.relational.combine import as_of_join, only_symbols
 from tickloom.relational.keys import top_n
 
@@ -38,6 +39,27 @@ def top_movers(
     )
 
 
+def basket_summary(bars: DataFrame, members: DataFrame, limit: int = 10) -> DataFrame:
+    """Per basket and day: risers, fallers and turnover, and its `top_movers` as lists of symbols."""
+    changes = with_changes(only_symbols(priced_bars(bars, "volume"), members)).join(members, "symbol")
+    counts = changes.groupBy("basket", "time").agg(
+        F.count("*").alias("stocks"),
+        F.expr("count_if(close > previous_close) AS advances"),
+        F.expr("count_if(close < previous_close) AS declines"),
+        F.expr("count_if(close = previous_close) AS unchanged"),
+        total(F.col("close") * positive("volume")).alias("total_value"),
+    )
+    names = {"gainer": "gainers", "loser": "losers", "value": "most_traded"}
+
+    def in_order(ranking: str) -> Column:
+        entries = F.collect_list(F.when(F.col("ranking") == ranking, F.struct("rank", "symbol")))
+        return F.sort_array(entries).symbol.alias(names[ranking])
+
+    lists = top_movers(changes, limit, ["basket"]).groupBy("basket", "time").agg(*map(in_order, names))
+    summary = counts.join(lists, ["basket", "time"], "left")
+    return summary.withColumns({name: F.coalesce(name, F.array()) for name in names.values()})
+
+
 def top_spikes(bars: DataFrame, flows: DataFrame, limit: int = 10, length: int = 20) -> DataFrame:
     """Each day's greatest matched and negotiated volumes, in percent of their recent mean."""
     deals = current_flows(flows, "deal").selectExpr(
@@ -89,13 +111,14 @@ def liquid_universe(
     """The candidates with the greatest mean traded value over the last calendar days."""
     cut_off = bars.agg(F.date_sub(F.max("time"), days)).scalar()
     recent = priced_bars(bars, "volume").where((F.col("volume") >= 0) & (F.col("time") > cut_off))
-    # Exact sums, so that equal means tie however their terms were ordered.
-    exact_value = millionths("close").cast("decimal(18,0)") * F.col("volume")
+    # Exact sums, so that equal means tie however their terms were ordered. A mean that is too
+    # large for a decimal goes by its double, and comes before all others.
+    exact = F.try_avg(F.try_multiply(F.col("close").try_cast("decimal(38,6)"), "volume"))
     liquidity = (
         only_symbols(recent, candidates)
         .groupBy("symbol")
-        .agg(F.count("*").alias("sessions"), F.avg(exact_value).alias("exact_mean"))
-    )
-    return top_n(liquidity, [F.desc("exact_mean"), "symbol"], top).selectExpr(
-        "symbol", "rank", "sessions", "exact_mean / 1e6 AS mean_value"
+        .agg(F.count("*").alias("sessions"), exact.alias("exact"), F.expr("avg(close * volume) AS mean"))
+        .withColumn("mean_value", F.expr("coalesce(double(exact), mean)"))
     )
+    ranked = top_n(liquidity, [F.desc_nulls_first("exact"), F.desc("mean_value"), "symbol"], top)
+    return ranked.select("symbol", "rank", "sessions", "mean_value")

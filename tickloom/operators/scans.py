@@ -12,13 +12,15 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.conventions import BOARD_LOT
+from tickloom.conventions import BAR_FIELDS, BAR_KEY, BOARD_LOT
 from tickloom.functions.clock import period_start
 from tickloom.functions.text import matches
+from tickloom.operators.bars import roll_up
 from tickloom.operators.fundamentals import LINE_KEY, QUARTER, current_lines
 from tickloom.operators.ownership import CONTROLLING, current_stakes
 from tickloom.operators.series import SERIES_KEY, current_values
 from tickloom.operators.ticks import valid_trades
+from tickloom.relational.combine import only_symbols
 from tickloom.relational.keys import latest_per_key, top_n
 from tickloom.sources.feed import readable_messages
 
@@ -53,10 +55,25 @@ def during(name: str, start: date | None, end: date | None) -> Column:
 
 
 def history(
-    bars: DataFrame, symbols: Names = None, start: date | None = None, end: date | None = None
+    bars: DataFrame,
+    symbols: Names | DataFrame = None,
+    start: date | None = None,
+    end: date | None = None,
+    interval: str = "1D",
 ) -> DataFrame:
-    """Daily bars of any kind of instrument."""
-    return bars.where(among("symbol", symbols) & during("time", start, end))
+    """The bars of a list or a table of symbols, by the interval 1D, 1W, 1M, 1Q or 1Y.
+
+    A longer bar is dated at the first day of its period, and holds only the days within the range.
+    """
+    dated = bars.where(during("time", start, end))
+    if isinstance(symbols, DataFrame):
+        daily = only_symbols(dated, symbols)
+    else:
+        daily = dated.where(among("symbol", symbols))
+    if interval == "1D":
+        return daily
+    merged = roll_up(daily, {interval: interval.removeprefix("1")})
+    return merged.withColumnRenamed("period_start", "time").select(*BAR_KEY, *BAR_FIELDS)
 
 
 def trades(

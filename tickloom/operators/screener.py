@@ -11,14 +11,56 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import six_places
-from tickloom.operators.bars import priced_bars
+from tickloom.indicators import momentum, trend
+from tickloom.indicators.core import latest_indicators
+from tickloom.operators import features, fundamentals
+from tickloom.operators.bars import complete_bars, priced_bars
 from tickloom.operators.fundamentals import earnings, per_positive
 from tickloom.operators.universe import exchange_code, stocks
-from tickloom.relational.combine import only_symbols
-from tickloom.relational.keys import latest_per_key, top_n
+from tickloom.relational.combine import only_symbols, to_wide
+from tickloom.relational.keys import latest_per_key, page, top_n
+from tickloom.session import materialize
 
 Criterion = Mapping[str, Any]
 
+# The columns of `market_measures` by category. `LABELS` are chosen by value, the others by range.
+CRITERIA = {
+    "general": ("exchange", "sector", "market_cap", "close"),
+    "price and volume": (
+        "change_pct",
+        "adtv",
+        "avg_volume",
+        "volume_breakout",
+        "return_3m",
+        "vs_index",
+        "fluctuation",
+    ),
+    "technical": (
+        "strength",
+        "rs",
+        "rsi",
+        "price_ema20",
+        "ema20_ema50",
+        "ema50_ema200",
+        "macd",
+        "macd_hist",
+        "adx",
+        "trend",
+        "ao_trend",
+    ),
+    "financial": ("pe", "pb", "roe", "profit_growth", "revenue_growth", "net_margin", "gross_margin"),
+}
+LABELS = ("exchange", "sector", "trend", "ao_trend")
+
+
+def list_criteria() -> list[dict[str, str]]:
+    """The `name`, `category` and kind of `filter` of everything that a market screen can use."""
+    return [
+        {"name": name, "category": category, "filter": "value" if name in LABELS else "range"}
+        for category, names in CRITERIA.items()
+        for name in names
+    ]
+
 
 def criteria_condition(criteria: Sequence[Criterion]) -> Column:
     """The condition that every criterion holds, each through any one of its options.
@@ -45,11 +87,42 @@ def criteria_condition(criteria: Sequence[Criterion]) -> Column:
 
 
 def screen(
-    measures: DataFrame, criteria: Sequence[Criterion], limit: int | None = 2000
+    measures: DataFrame, criteria: Sequence[Criterion], limit: int | None = None, number: int = 1
 ) -> DataFrame:
-    """The first `limit` stocks by symbol that meet the criteria; all of them with `None`."""
+    """The stocks that meet the criteria; with a `limit`, the page `number` of them by symbol."""
     matching = measures.where(criteria_condition(criteria))
-    return matching if limit is None else matching.orderBy("symbol").limit(limit)
+    return matching if limit is None else page(matching, ["symbol"], limit, number)
+
+
+def market_measures(bars: DataFrame, lines: DataFrame, listing: DataFrame) -> DataFrame:
+    """One row per traded stock with all of `CRITERIA`, each as it last stood, or else null."""
+    listed = stocks(listing)
+    lines = materialize(only_symbols(lines, listed).drop("item", "item_en"))
+    ao = six_places("ao")
+    oscillators = latest_indicators(
+        only_symbols(complete_bars(bars), listed),
+        momentum.macd().pick("macd_hist"),
+        trend.adx().pick("adx"),
+        momentum.ao(),
+        keep=["symbol"],
+    ).withColumn("ao_trend", F.when(ao > 0, "ABOVE_ZERO").when(ao < 0, "BELOW_ZERO"))
+    last_closes = latest_per_key(priced_bars(bars), ["symbol"], by=["time"])
+    growing = {"revenue": "revenue_growth", "net_profit": "profit_growth"}
+    filing = ["symbol", "period"]
+    changes = fundamentals.period_growth(lines.where(F.col("item_id").isin(*growing)))
+    growth = to_wide(changes, filing, "item_id", list(growing), "yoy_pct")
+    ratios = latest_per_key(fundamentals.financial_ratios(lines, listing), ["symbol"], ["period"])
+    parts = (
+        listed.select("symbol", exchange_code().alias("exchange"), "sector"),
+        oscillators,
+        features.strength_scores(bars, listing).select("symbol", "strength", "trend"),
+        fundamentals.daily_valuation(last_closes, lines, listing).drop("time", "period"),
+        ratios.join(growth.withColumnsRenamed(growing), filing, "left"),
+    )
+    measures = features.screen_features(bars, listing)
+    for part in parts:
+        measures = measures.join(part, "symbol", "left")
+    return measures.select("symbol", "time", *(entry["name"] for entry in list_criteria()))
 
 
 def price_with_ratios(bars: DataFrame, lines: DataFrame, listing: DataFrame) -> DataFrame:

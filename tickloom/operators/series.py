@@ -18,6 +18,9 @@ SERIES_KEY = ("group_name", "name")
 NAV_GROUP = "nav"
 VALUATION_GROUPS = ("pe", "pb")
 
+# The yearly rises in consumer prices, in percent, above which inflation is no longer low.
+INFLATION_LEVELS = {"moderate": 3, "high": 5}
+
 
 def current_values(series: DataFrame) -> DataFrame:
     """The latest revision of each date; one that withdraws the value removes the date."""
@@ -91,3 +94,13 @@ def level_label(value: Column | str, above: Mapping[str, float], otherwise: str)
     for name, level in sorted(above.items(), key=lambda entry: -entry[1]):
         label = label.when(value > level, name)
     return label.otherwise(otherwise)
+
+
+def latest_levels(values: DataFrame, above: Mapping[str, float], otherwise: str) -> DataFrame:
+    """Each series' latest value with its `level_label`, beside the mean of all its values."""
+    summary = values.groupBy(*SERIES_KEY).agg(
+        F.max("report_time").alias("latest_time"),
+        F.max_by("value", "report_time").alias("latest"),
+        F.avg("value").alias("mean_value"),
+    )
+    return summary.withColumn("level", level_label("latest", above, otherwise))

@@ -1,7 +1,7 @@
 """Bars and statistics from the tape of matched trades.
 
 One symbol can hold a third of the tape, so no window here spans a symbol's ticks. They are
-either aggregated before the shuffle, or cut into short spans of time whose summaries are then
+either aggregated before the shuffle, or cut into ranges of equal size whose summaries are then
 stitched together.
 """
 
@@ -27,11 +27,13 @@ from tickloom.functions.clock import (
 )
 from tickloom.functions.numeric import total
 from tickloom.functions.text import is_word, or_unknown
-from tickloom.relational.ordered import with_group_total, with_running_total
+from tickloom.relational.ordered import in_ranges, with_group_total, with_row_numbers
 
 VALID_TICK = "price > 0 AND volume > 0"
 TRADE_COLUMNS = ("id", "symbol", "time", "price", "volume")
 SESSION_KEY = ("symbol", "trading_date")
+SPAN_KEY = ("symbol", "span_start")
+TRADE_ORDER = ("time", "id")
 BAR_INTERVALS = ("1m", "5m", "15m", "30m", "1H", "4h", "1D")
 INTERVAL_WORDS = {"minute": "1m", "hour": "1H", "day": "1D"}
 
@@ -44,9 +46,6 @@ PHASE_ENDS = {
 }
 LUNCH_BREAK = (PHASE_ENDS["morning"], PHASE_ENDS["lunch"])
 
-# The longest stretch of one symbol's tape that a single task sorts.
-SPAN_SECONDS = 15 * MINUTE
-
 
 def valid_trades(ticks: DataFrame, *extra: str) -> DataFrame:
     """Each trade with a positive price and volume once, with the `extra` columns.
@@ -56,6 +55,15 @@ def valid_trades(ticks: DataFrame, *extra: str) -> DataFrame:
     return ticks.where(VALID_TICK).select(*TRADE_COLUMNS, *extra).distinct()
 
 
+def span_prices(ticks: DataFrame, seconds: int) -> DataFrame:
+    """Valid ticks as candidates for the `close` of their span of time.
+
+    A repeated trade cannot change which one is last, so repeats need not be removed.
+    """
+    start = span_start("time", seconds).alias("span_start")
+    return ticks.where(VALID_TICK).select("symbol", start, *TRADE_ORDER, F.col("price").alias("close"))
+
+
 def trade_side() -> Column:
     """Who took the trade: "buy", "sell" or, as in an auction, "unknown"."""
     side = F.lower("match_type")
@@ -190,25 +198,15 @@ def aggregate_trades(trades: DataFrame) -> DataFrame:
     )
 
 
-def paginate_tape(merged: DataFrame, page_size: int = 100, span: int = SPAN_SECONDS) -> DataFrame:
+def paginate_tape(merged: DataFrame, page_size: int = 100) -> DataFrame:
     """Number each symbol's merged trades from the newest, and cut them into pages."""
-    numbered = with_running_total(
-        merged,
-        "position",
-        F.lit(1),
-        keys=["symbol"],
-        order=[F.desc("time"), F.desc("last_id")],
-        bucket=-F.unix_seconds(span_start("time", span)),
-    )
+    numbered = with_row_numbers(merged, "position", ["symbol"], [F.desc("time"), F.desc("last_id")])
     page = f"(position - 1) DIV {page_size} + 1 AS page"
     return numbered.selectExpr("symbol", "position", page, *merged.drop("symbol").columns)
 
 
 def session_gaps(
-    trades: DataFrame,
-    threshold_seconds: float = 60,
-    pause: tuple[time, time] = LUNCH_BREAK,
-    span: int = SPAN_SECONDS,
+    trades: DataFrame, threshold_seconds: float = 60, pause: tuple[time, time] = LUNCH_BREAK
 ) -> DataFrame:
     """Per symbol and day, the silences between trades that suggest lost data.
 
@@ -218,10 +216,9 @@ def session_gaps(
     local = F.unix_micros("time") + UTC_OFFSET_SECONDS * MICROS_PER_SECOND
     totals = [F.sum(name).alias(name) for name in ("trades", "volume")]
     instants = trades.withColumn("trades", F.lit(1)).groupBy("symbol", "time").agg(*totals)
-    clocked = instants.select(
+    clocked = in_ranges(instants, "span", ["symbol", "time"]).select(
         "*",
         trading_date("time").alias("trading_date"),
-        span_start("time", span).alias("span"),
         F.pmod(local, DAY * MICROS_PER_SECOND).alias("clock"),
     ).withColumn("clock", F.expr(f"least(clock, {begin}) + greatest(clock - {end}, 0)"))
     too_long = F.col("gap") > threshold_seconds * MICROS_PER_SECOND

@@ -9,6 +9,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tickloom.relational.combine import splittable
 
 
 def as_matrix(table: pa.Table | pa.RecordBatch, slots: np.ndarray, absent: float) -> np.ndarray:
@@ -31,40 +35,39 @@ def compare_in_tiles(
     left: DataFrame,
     right: DataFrame,
     group: str,
-    histories: DataFrame,
     compare: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
     tile: int,
+    histories: DataFrame | None = None,
 ) -> DataFrame:
     """Call `compare` so that each left symbol meets each right symbol of its group once.
 
-    `left` and `right` pair the column `group` with `symbol`, and `histories` has one row per
-    symbol. Either side of a call holds about `tile` symbols at most, so a large group becomes
-    many tasks, and it is histories that are shuffled, never pairs.
+    `left` and `right` have the columns `group` and `symbol`, and bring their others along, as do
+    the `histories` of the symbols. Either side of a call holds about `tile` symbols at most, so a
+    large group becomes many tasks, and it is rows that are shuffled, never pairs.
     """
 
     def tiles(members: DataFrame, name: str) -> DataFrame:
         return members.groupBy(group).agg(F.ceil(F.count("*") / tile).alias(name))
 
-    grid = tiles(left, "lefts").join(tiles(right, "rights"), group)
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+    grid = splittable(tiles(left, "lefts").join(tiles(right, "rights"), group))
 
     def placed(members: DataFrame, own: str, other: str) -> DataFrame:
         return members.join(grid, group).selectExpr(
-            group,
-            "symbol",
+            *members.columns,
             f"'{own}' AS side",
             f"pmod(xxhash64(symbol), {own}s) AS {own}_tile",
             f"explode(sequence(0L, {other}s - 1)) AS {other}_tile",
         )
 
     def compare_sides(table: pa.Table) -> pa.Table:
+        table = table.sort_by("symbol")
         on_left = pc.equal(table["side"], "left")
-        return compare(table.filter(on_left), table.filter(pc.invert(on_left)))
-
-    return (
-        placed(left, "left", "right")
-        .unionByName(placed(right, "right", "left"))
-        .join(histories, "symbol")
-        .groupBy(group, "left_tile", "right_tile")
-        .applyInArrow(compare_sides, schema)
-    )
+        return compare(table.filter(on_left), table.filter(pc.invert(on_left))).cast(layout)
+
+    sides = placed(left, "left", "right"), placed(right, "right", "left")
+    both = DataFrame.unionByName(*sides, allowMissingColumns=True)
+    if histories is not None:
+        both = both.join(histories, "symbol")
+    return both.groupBy(group, "left_tile", "right_tile").applyInArrow(compare_sides, schema)

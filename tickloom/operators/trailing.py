@@ -6,7 +6,8 @@ each row. Instead, time is cut into spans that divide the window, which then has
     the tail of the span it starts in | whole spans | the head of the span it ends in
 
 Heads and tails are running totals within a single span, and whole spans come from a small table
-of span totals. The cost is linear in the number of trades, and nothing is ever subtracted.
+of span totals. The cost is linear in the number of trades, and nothing is ever subtracted. The
+busier a symbol is, the shorter its spans, so a task's share does not grow with the tape.
 """
 
 from __future__ import annotations
@@ -17,26 +18,48 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, HOUR, MICROS_PER_SECOND
+from tickloom.relational.combine import broadcast_if_small
+from tickloom.session import materialize
+
+# About how many of a symbol's moments one task sorts.
+SPAN_ROWS = 500_000
 
 # How the figures of two stretches of time combine, apart from the opening price.
 COMBINERS = {"high": F.max, "low": F.min, "trades": F.sum, "volume": F.sum, "value": F.sum}
 
 
-def _moments(trades: DataFrame, span_micros: int) -> DataFrame:
+def _moments(trades: DataFrame) -> DataFrame:
     """One row per symbol and instant, so that an auction's many trades travel on as one."""
+    return trades.groupBy("symbol", F.unix_micros("time").alias("instant")).agg(
+        F.min_by("price", "id").alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", "id").alias("close"),
+        F.count("*").alias("trades"),
+        F.sum("volume").alias("volume"),
+        F.expr("sum(price * volume)").alias("value"),
+    )
+
+
+def _in_spans(moments: DataFrame, longest: int, span_rows: int) -> DataFrame:
+    """Add the start of each moment's `span`, and its `offset` from there.
+
+    A symbol's spans are halved until its busiest would hold about `span_rows` moments, or until
+    they no longer divide into whole microseconds.
+    """
+    most_parts = longest & -longest
+    busy = (
+        moments.groupBy("symbol", F.expr(f"instant DIV {longest}"))
+        .count()
+        .where(F.col("count") > span_rows)
+        .groupBy("symbol")
+        .agg(F.expr(f"shiftleft(1L, int(ceil(log2(max(count) / {span_rows})))) AS parts"))
+    )
+    length = f"{longest} DIV least(coalesce(parts, 1), {most_parts})"
     return (
-        trades.groupBy("symbol", F.unix_micros("time").alias("instant"))
-        .agg(
-            F.min_by("price", "id").alias("open"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
-            F.max_by("price", "id").alias("close"),
-            F.count("*").alias("trades"),
-            F.sum("volume").alias("volume"),
-            F.expr("sum(price * volume)").alias("value"),
-        )
-        .withColumn("offset", F.pmod("instant", span_micros))
-        .withColumn("span", F.expr(f"(instant - offset) DIV {span_micros}"))
+        moments.join(broadcast_if_small(busy), "symbol", "left")
+        .withColumn("offset", F.expr(f"pmod(instant, {length})"))
+        .withColumn("span", F.expr("instant - offset"))
     )
 
 
@@ -51,23 +74,21 @@ def _part(
     }
 
 
-def trailing_stats(trades: DataFrame, seconds: int = DAY, span: int = HOUR) -> DataFrame:
+def trailing_stats(
+    trades: DataFrame, seconds: int = DAY, span: int = HOUR, span_rows: int = SPAN_ROWS
+) -> DataFrame:
     """Prices, VWAP and activity of the `seconds` up to and including each trade time.
 
-    `span` must divide `seconds`; a shorter one spreads a busy symbol over more tasks.
+    `span`, the longest span, must divide `seconds`. Neither it nor `span_rows` changes the result.
     """
     if not 0 < span <= seconds or seconds % span:
         raise ValueError(f"a span of {span} s does not divide a window of {seconds} s")
-    spans = max(seconds // span, 2)
-    span_micros = seconds * MICROS_PER_SECOND // spans
-    moments = _moments(trades, span_micros)
+    window = seconds * MICROS_PER_SECOND
+    moments = _in_spans(materialize(_moments(trades)), span * MICROS_PER_SECOND, span_rows)
 
-    whole_spans = Window.partitionBy("symbol").orderBy("span").rangeBetween(1 - spans, -1)
-    # The close never changes the high. But by using every figure, this branch needs the same
-    # shuffle of moments as the other one, which Spark then runs only once.
+    whole_spans = Window.partitionBy("symbol").orderBy("span").rangeBetween(1 - window, -1)
     middles = (
-        moments.withColumn("high", F.greatest("high", "close"))
-        .groupBy("symbol", "span")
+        moments.groupBy("symbol", "span")
         .agg(
             F.min_by("open", "offset").alias("open"),
             *(combine(field).alias(field) for field, combine in COMBINERS.items()),
@@ -78,7 +99,7 @@ def trailing_stats(trades: DataFrame, seconds: int = DAY, span: int = HOUR) -> D
 
     # A moment appears twice: where it enters the window, and a window later, where it leaves.
     events = moments.withColumn("enters", F.explode(F.lit([False, True])))
-    events = events.withColumn("span", F.expr(f"span + IF(enters, 0, {spans})"))
+    events = events.withColumn("span", F.expr(f"span + IF(enters, 0, {window})"))
     so_far = Window.partitionBy("symbol", "span").rowsBetween(Window.unboundedPreceding, 0)
     backward = so_far.orderBy(F.desc("offset"), F.desc("enters"))
 
@@ -92,7 +113,7 @@ def trailing_stats(trades: DataFrame, seconds: int = DAY, span: int = HOUR) -> D
         .join(middles, ["symbol", "span"])
         .selectExpr(
             "symbol",
-            f"timestamp_micros(span * {span_micros} + offset) AS time",
+            "timestamp_micros(span + offset) AS time",
             "coalesce(tail_open, middle_open, head_open) AS open",
             "greatest(tail_high, middle_high, head_high) AS high",
             "least(tail_low, middle_low, head_low) AS low",

@@ -11,9 +11,13 @@ from importlib.resources import files
 def definition_sql(name: str) -> str:
     """A query's result stated in plain DuckDB SQL, which the tests hold the query to.
 
-    The statements lie in `sql/`. A line `-- uses: a, b` makes others available under their names.
+    The statements lie in `sql/`.
     """
-    text = (files(__name__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+    return expand_uses((files(__name__) / "sql" / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def expand_uses(text: str) -> str:
+    """Make the definitions that a line `-- uses: a, b` names available to a statement."""
     uses = re.search(r"^-- uses: (.+)$", text, re.MULTILINE)
     if not uses:
         return text

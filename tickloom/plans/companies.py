@@ -6,12 +6,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions.numeric import six_places
+from tickloom.functions.numeric import is_true, six_places
+from tickloom.jobs.companies import write_period_tables
 from tickloom.operators import features, forecast, fundamentals, funds, ownership, screener
 from tickloom.operators.bars import latest_date
 from tickloom.operators.performance import trailing_summary
-from tickloom.relational.combine import union_sources
-from tickloom.session import materialize
+from tickloom.relational.combine import union_sources, with_metrics
+from tickloom.session import materialize, work_folder
 from tickloom.sources.tables import read_table, read_tables
 
 STANDARD_SCREENS = {
@@ -22,6 +23,15 @@ STANDARD_SCREENS = {
     ],
     "pe_band": [{"name": "pe", "conditionOptions": [{"from": 15, "to": 25}]}],
 }
+STOCKS_PER_SCREEN = 2000
+
+# Large, profitable and liquid stocks that are neither oversold nor overbought.
+MARKET_SCREEN = (
+    {"name": "rsi", "conditionOptions": [{"from": 30, "to": 70}]},
+    {"name": "avg_volume", "conditionOptions": [{"from": 100_000, "to": 2_000_000}]},
+    {"name": "roe", "conditionOptions": [{"from": 15, "to": 50}]},
+    {"name": "market_cap", "conditionOptions": [{"from": 500_000}]},
+)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +53,18 @@ def financial_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return fundamentals.scorecard(_lines(spark, data_dir), read_table(spark, data_dir, "listing"))
 
 
+def statement_period_table(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str = "",
+    aliases: Mapping[str, str] = fundamentals.STANDARD_ITEMS,
+) -> DataFrame:
+    """Write reports of standard items with a column per period, and return their figures by year."""
+    statements = read_table(spark, data_dir, "statements")
+    items = write_period_tables(statements, work_folder(spark, folder), aliases)
+    return fundamentals.quarters_by_year(items).withColumnRenamed("item_id", "standard_id")
+
+
 def statement_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarter-on-quarter and year-on-year growth of every top-level statement item."""
     return fundamentals.period_growth(_lines(spark, data_dir))
@@ -67,7 +89,8 @@ def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's latest liquidity, relative strength and trend measures."""
-    return features.screen_features(*read_tables(spark, data_dir, "bars", "listing"))
+    measures = features.screen_features(*read_tables(spark, data_dir, "bars", "listing"))
+    return measures.drop("change_pct", "avg_volume")
 
 
 def stock_strength_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,13 +106,26 @@ def stock_screener(
     """The stocks that pass each screen on price and ratios, and the day's ten worst `losers`."""
     bars, listing = read_tables(spark, data_dir, "bars", "listing")
     measures = materialize(screener.price_with_ratios(bars, _lines(spark, data_dir), listing))
-    matches = {name: screener.screen(measures, criteria) for name, criteria in screens.items()}
+    matches = {
+        name: screener.screen(measures, criteria, STOCKS_PER_SCREEN)
+        for name, criteria in screens.items()
+    }
     change = six_places("change_pct")
-    matches["losers"] = measures.where(change < 0).orderBy(change, "symbol").limit(10)
+    losers = measures.where(change < 0).orderBy(change, "symbol").limit(10)
+    matches["losers"] = with_metrics(losers.select("symbol"), measures)
     found = union_sources(matches, "screen")
     return found.select("screen", "symbol", "close", "change_pct", "pe", "roe")
 
 
+def market_screener(
+    spark: SparkSession, data_dir: str, criteria: Sequence[screener.Criterion] = MARKET_SCREEN
+) -> DataFrame:
+    """Every stock's 29 general, price, technical and financial measures, marked where all fit."""
+    bars, listing = read_tables(spark, data_dir, "bars", "listing")
+    measures = screener.market_measures(bars, _lines(spark, data_dir), listing)
+    return measures.withColumn("matched", is_true(screener.criteria_condition(criteria)))
+
+
 def fund_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best funds by one-year return less a penalty for their fee."""
     series, listing = read_tables(spark, data_dir, "series", "listing")

@@ -3,20 +3,41 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.conventions import BAR_KEY
+from tickloom.conventions import BAR_KEY, INDEX_SYMBOL, MAIN_EXCHANGE, REPORT_START
 from tickloom.functions.numeric import is_true
+from tickloom.functions.text import is_word
+from tickloom.news import timeline
 from tickloom.operators import scans
 from tickloom.operators.bars import latest_date, lookback
 from tickloom.operators.series import VALUATION_GROUPS
-from tickloom.operators.universe import instruments, search_symbols
+from tickloom.operators.universe import instruments, search_symbols, stocks
 from tickloom.relational.combine import align_series, only_symbols, union_sources
+from tickloom.sources.replies import current_events
 from tickloom.sources.tables import read_table, read_tables
 
 
+def price_history(
+    spark: SparkSession,
+    data_dir: str,
+    symbols: scans.Names = None,
+    start: date = REPORT_START,
+    end: date = date(2023, 9, 27),
+    intervals: Sequence[str] = ("1D", "1W", "1M"),
+) -> DataFrame:
+    """Bars between two dates at each interval, by default of the index and the main exchange."""
+    bars, listing = read_tables(spark, data_dir, "bars", "listing")
+    if symbols is None:
+        main = stocks(listing).where(is_word("exchange", MAIN_EXCHANGE)).select("symbol")
+        symbols = main.union(spark.range(1).select(F.lit(INDEX_SYMBOL)))
+    answers = {name: scans.history(bars, symbols, start, end, name) for name in intervals}
+    return union_sources(answers, "bar_interval").select("bar_interval", *bars.columns)
+
+
 def basket_lookback(
     spark: SparkSession,
     data_dir: str,
@@ -54,6 +75,14 @@ def company_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_sources({kind: scans.company_records(holdings, kind) for kind in kinds}, "kind")
 
 
+def company_timeline(
+    spark: SparkSession, data_dir: str, symbols: scans.Names = None, kinds: scans.Names = None
+) -> DataFrame:
+    """Every listed company's profile, news, dividends, meetings and insider deals in one list."""
+    listing, articles, replies = read_tables(spark, data_dir, "listing", "articles", "replies")
+    return timeline.company_timeline(listing, articles, current_events(replies), symbols, kinds)
+
+
 def annual_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-level lines of every annual report as last restated, with English labels."""
     lines = scans.statements(read_table(spark, data_dir, "statements"), period="year", lang="en")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators import flows, market, rankings, series
-from tickloom.operators.bars import complete_bars, roll_up
-from tickloom.operators.universe import stocks
+from tickloom.operators.bars import complete_bars, from_eve_of, priced_bars, roll_up
+from tickloom.operators.universe import basket_members, stocks
 from tickloom.relational.combine import only_symbols
 from tickloom.sources.tables import read_table, read_tables
 
@@ -42,6 +42,12 @@ def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.top_movers(_changes(spark, data_dir))
 
 
+def basket_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per index basket and day: risers, fallers, turnover, and its ten leaders of each kind."""
+    bars, listing = read_tables(spark, data_dir, "bars", "listing")
+    return rankings.basket_summary(bars, basket_members(listing))
+
+
 def top_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten greatest matched and negotiated volumes against their 20-day mean."""
     bars, deals, listing = read_tables(spark, data_dir, "bars", "flows", "listing")
@@ -50,9 +56,9 @@ def top_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def foreign_flow_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's largest foreign net buys and sells, and whether they were top movers too."""
-    figures = read_table(spark, data_dir, "flows")
+    figures, bars, listing = read_tables(spark, data_dir, "flows", "bars", "listing")
     since = figures.agg(F.min("trading_date")).scalar()
-    changes = _changes(spark, data_dir).where(F.col("time") >= since)
+    changes = market.stock_changes(from_eve_of(priced_bars(bars, "volume"), since), listing)
     return rankings.with_mover_flags(rankings.top_net_flow(figures), changes)
 
 
@@ -73,3 +79,9 @@ def macro_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     wanted = ~F.col("group_name").isin(series.NAV_GROUP, *series.VALUATION_GROUPS)
     values = series.current_values(read_table(spark, data_dir, "series").where(wanted))
     return series.latest_vs_trend(values)
+
+
+def inflation_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the latest reading of each consumer price series is high, moderate or low."""
+    values = series.current_values(read_table(spark, data_dir, "series").where("group_name = 'cpi'"))
+    return series.latest_levels(values, series.INFLATION_LEVELS, "low").drop("group_name")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.jobs import crawl
 from tickloom.jobs import news as jobs
 from tickloom.news import articles, feeds, pages, trends
 from tickloom.operators.universe import stocks
@@ -11,6 +14,14 @@ from tickloom.session import work_folder
 from tickloom.sources.datasets import publish
 from tickloom.sources.tables import read_table, read_tables
 
+# Research topics, as patterns that a headline may match anywhere and in any case.
+TOPICS = {
+    "rates": "FED|lãi suất",
+    "figures": "[0-9] ?%|[$][0-9]",
+    "leader": "zqv",
+    "terms": "ĐR[ƯỨƠ]|«ZƯ»",
+}
+
 
 def _first_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return articles.first_fetches(read_table(spark, data_dir, "articles"))
@@ -44,6 +55,17 @@ def news_page_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.to_markdown(read_table(spark, data_dir, "replies"))
 
 
+def article_page_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each whole article page as Markdown, with the metadata of its scripts and meta tags."""
+    requests = read_table(spark, data_dir, "article_pages")
+    return pages.to_markdown(requests.selectExpr("*", "'page' AS kind", "url AS target"))
+
+
+def news_history_build(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+    """Match feed links to landed pages, and store and return a year's archive of dated articles."""
+    return crawl.build_history(read_table(spark, data_dir, "replies"), work_folder(spark, folder))
+
+
 def news_publish_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's publication as an instant and in exchange time, whatever its wording."""
     dated = articles.normalize_times(read_table(spark, data_dir, "articles"))
@@ -71,6 +93,13 @@ def news_symbol_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return articles.symbol_mentions(_first_fetches(spark, data_dir), listed)
 
 
+def news_topic_tracker(
+    spark: SparkSession, data_dir: str, topics: Mapping[str, str] = TOPICS
+) -> DataFrame:
+    """How often headlines mention each topic, per site and overall, and over which dates."""
+    return articles.topic_mentions(_first_fetches(spark, data_dir), topics)
+
+
 def news_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and time frame: article counts, date span and how well each field is filled."""
     return articles.source_coverage(read_table(spark, data_dir, "articles"))

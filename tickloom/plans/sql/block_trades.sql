@@ -2,7 +2,7 @@
 -- uses: feed_messages
 SELECT seq, symbol, time, body ->> 'transaction_type' AS transaction_type,
   TRY_CAST(json_extract(body, 'price')::TEXT AS DOUBLE) AS price,
-  CASE WHEN json_type(body, 'volume') LIKE '%INT'
+  CASE WHEN TRY_CAST(json_extract(body, 'volume')::TEXT AS DOUBLE) % 1 = 0
     THEN (body ->> 'volume')::BIGINT END AS volume,
   TRY_CAST(json_extract(body, 'value')::TEXT AS DOUBLE) AS value
 FROM feed_messages

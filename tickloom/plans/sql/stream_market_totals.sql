@@ -9,14 +9,14 @@ WITH latest AS (
 ), stocks AS (
   SELECT trading_date, coalesce(upper(trim(exchange, ' ')), 'unknown') AS exchange,
     TRY_CAST(json_extract(body, 'change')::TEXT AS DOUBLE) AS change,
-    CASE WHEN json_type(body, 'total_volume') LIKE '%INT'
+    CASE WHEN TRY_CAST(json_extract(body, 'total_volume')::TEXT AS DOUBLE) % 1 = 0
       THEN (body ->> 'total_volume')::BIGINT END AS volume
   FROM latest LEFT JOIN listing USING (symbol) WHERE event_type = 'stock'
 ), abroad AS (
   SELECT trading_date, CASE subject WHEN '10' THEN 'HOSE' WHEN '02' THEN 'HNX' END AS exchange,
-    CASE WHEN json_type(body, 'buy_volume') LIKE '%INT'
+    CASE WHEN TRY_CAST(json_extract(body, 'buy_volume')::TEXT AS DOUBLE) % 1 = 0
       THEN (body ->> 'buy_volume')::BIGINT END AS bought,
-    CASE WHEN json_type(body, 'sell_volume') LIKE '%INT'
+    CASE WHEN TRY_CAST(json_extract(body, 'sell_volume')::TEXT AS DOUBLE) % 1 = 0
       THEN (body ->> 'sell_volume')::BIGINT END AS sold
   FROM latest WHERE event_type = 'aggregateforeignmarket'
 )

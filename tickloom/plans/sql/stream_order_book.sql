@@ -14,3 +14,4 @@ SELECT listed AS symbol, side, n::INT AS level, time,
   sum(volume) OVER (PARTITION BY listed, side ORDER BY n)::BIGINT AS cumulative_volume
 FROM sides, range(1, 11) AS levels(n)
 WHERE price > 0 AND volume > 0
+  AND TRY_CAST(json_extract(body, 'volume_' || n)::TEXT AS DOUBLE) % 1 = 0

@@ -14,6 +14,7 @@ from tickloom.streaming import feed
 from tickloom.streaming.alerts import IndicatorAlerts, MacdCrossings, RsiZones
 from tickloom.streaming.breadth import LiveBreadth
 from tickloom.streaming.news import DailyTrends, UniqueArticles
+from tickloom.streaming.summaries import AssetTurnover, MarketSnapshots
 from tickloom.streaming.tape import PriceBoard, VolumeSpikes
 
 
@@ -42,6 +43,18 @@ def stream_market_totals(spark: SparkSession, data_dir: str, folder: str = "") -
     return table.catch_up(stream_table(spark, data_dir, "feed_events"))
 
 
+def stream_market_snapshots(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+    """Every figure of the feed's latest index, market and foreign-flow summaries of each day."""
+    table = MarketSnapshots(spark, work_folder(spark, folder))
+    return table.catch_up(stream_table(spark, data_dir, "feed_events"))
+
+
+def stream_asset_turnover(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+    """Matched and negotiated volume and value per day and asset group."""
+    table = AssetTurnover(read_table(spark, data_dir, "listing"), work_folder(spark, folder))
+    return table.catch_up(stream_table(spark, data_dir, "feed_events"))
+
+
 def stream_price_board(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Each symbol's latest price, with its session's open, extremes, average and volume."""
     table = PriceBoard(spark, work_folder(spark, folder))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.session import materialize
@@ -53,11 +53,6 @@ def unseen(rows: DataFrame, done: DataFrame, key: str) -> DataFrame:
     return rows.join(splittable(done.select(key).distinct()), key, "left_anti").select(rows.columns)
 
 
-def common_symbols(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The symbols that both tables name, once each."""
-    return first.select("symbol").distinct().intersect(second.select("symbol").distinct())
-
-
 def except_symbols(first: DataFrame, second: DataFrame) -> DataFrame:
     """The symbols that only the first table names, once each."""
     return first.select("symbol").distinct().subtract(second.select("symbol").distinct())
@@ -101,11 +96,18 @@ def to_long(
 
 
 def to_wide(
-    rows: DataFrame, index: Sequence[str], columns: str, labels: Sequence, value: str = "value"
+    rows: DataFrame,
+    index: Sequence[str],
+    columns: str,
+    labels: Sequence,
+    value: str = "value",
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """Give each of `labels` a column of its own, summing values that share a cell.
 
-    The labels are spelled out so that the layout does not depend on the data.
+    The labels are spelled out so that the layout does not depend on the data. `also` are further
+    aggregates of each row.
     """
     cells = (F.sum(F.when(F.col(columns) == label, F.col(value))) for label in labels)
-    return rows.groupBy(*index).agg(*(cell.alias(str(name)) for cell, name in zip(cells, labels)))
+    named = (cell.alias(str(name)) for cell, name in zip(cells, labels))
+    return rows.groupBy(*index).agg(*named, *also)

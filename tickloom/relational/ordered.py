@@ -52,15 +52,20 @@ def with_running_total(
     )
 
 
+def in_ranges(rows: DataFrame, name: str, order: Order) -> DataFrame:
+    """Sort rows into ranges of about equal size, however they bunch up, and number those as `name`."""
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ranged.withColumn(name, F.spark_partition_id())
+
+
 def with_row_numbers(rows: DataFrame, name: str, keys: Sequence[str], order: Order) -> DataFrame:
     """Number each key's rows from 1 along `order`, or all rows if there are no keys.
 
     The rows are sorted once into ranges of about equal size and numbered within those. Each range
     then learns how many of the key's rows lie before it. Keys are never null.
     """
-    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    places = {"_bucket": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    placed = materialize(ranged.withColumns(places))
+    ranged = in_ranges(rows, "_bucket", [*keys, *order])
+    placed = materialize(ranged.withColumn("_place", F.monotonically_increasing_id()))
     cell = [*keys, "_bucket"]
     before = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_bucket")) - F.col("_size")
     shifts = (
@@ -80,7 +85,7 @@ def with_previous(
     The buckets are ranges of about equal size, however the rows bunch up. Spark chooses them by
     sampling, so they are checkpointed; a retried task might otherwise see different ones.
     """
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("_bucket", F.spark_partition_id())
+    ranged = in_ranges(rows, "_bucket", [*keys, *order])
     inside = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     marked = materialize(ranged).withColumns(
         {
@@ -146,27 +151,31 @@ def exact_quantiles(
         F.count("*").alias("observations"),
         F.percentile_approx("_value", edges, accuracy).alias("_edges"),
     )
-    # Moving a value to the next bracket's lower edge keeps it on its side of every quantile.
-    # The margin covers the sketch's error only in groups of some size; the others stay whole.
-    inside = " ".join(
-        f"WHEN _value <= _edges[{low + 1}] THEN greatest(_value, _edges[{low}])"
+    # All values between two brackets form one run. A rank that the sketch missed by one is still
+    # known, as that run's least or greatest value.
+    runs = " ".join(
+        f"WHEN _value < _edges[{low}] THEN struct(_edges[{low}] AS at, -1 AS side) "
+        f"WHEN _value <= _edges[{low + 1}] THEN struct(_value AS at, 0 AS side)"
         for low in range(0, len(edges), 2)
     )
-    collapsed = (
-        f"CASE WHEN observations <= {2 * accuracy} THEN _value {inside} "
-        f"ELSE _edges[{len(edges) - 1}] END"
-    )
+    run = f"CASE {runs} ELSE struct(_edges[{len(edges) - 1}] AS at, 1 AS side) END"
     counted = (
         values.join(broadcast_if_small(brackets), list(keys))
-        .groupBy(*keys, "observations", F.expr(collapsed).alias("_value"))
-        .count()
-        .withColumn("_through", F.sum("count").over(Window.partitionBy(*keys).orderBy("_value")))
+        .groupBy(*keys, "observations", F.expr(run).alias("_run"))
+        .agg(F.count("*").alias("_size"), F.min("_value").alias("_min"), F.max("_value").alias("_max"))
+        .withColumn("_through", F.sum("_size").over(Window.partitionBy(*keys).orderBy("_min")))
     )
 
+    def at_rank(rank: str) -> str:
+        return f"""max(CASE
+            WHEN {rank} NOT BETWEEN _through - _size AND _through - 1 THEN NULL
+            WHEN {rank} = _through - _size OR _min = _max THEN _min
+            WHEN {rank} = _through - 1 THEN _max
+            ELSE raise_error('a quantile lies outside its bracket') END)"""
+
     def interpolated(fraction: float) -> Column:
         place = f"({fraction!r}D * (observations - 1))"
-        below = f"min(IF(_through > floor{place}, _value, NULL))"
-        above = f"min(IF(_through > ceil{place}, _value, NULL))"
+        below, above = at_rank(f"floor{place}"), at_rank(f"ceil{place}")
         return F.expr(f"{below} + ({place} - floor{place}) * ({above} - {below})")
 
     return counted.groupBy(*keys, "observations").agg(

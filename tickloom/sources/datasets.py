@@ -1,32 +1,44 @@
-"""The two kinds of dataset that jobs write.
+"""The datasets that jobs write: plain partitioned folders, each with one writer at a time.
 
-An `Archive` only gains rows and is a plain partitioned folder. A `Store` also has rows
-replaced. Overwriting files in place would lose them if the job stopped halfway, so a store
-writes changed partitions to a new folder, and readers switch once that write has finished.
-Either kind takes one writer at a time.
+An `Archive` only gains rows. A `Store` also has partitions replaced. Overwriting them in place
+would lose them if the job stopped halfway, so they are staged under a hidden name and then swapped
+in by renaming. A `Journal` suits rows that change with every micro-batch: it appends their new
+states, and drops the old ones now and then.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import UTC, datetime
+from threading import Lock
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tickloom.relational.keys import first_per_key, upsert
+from tickloom.relational.keys import Order, first_per_key, upsert
+from tickloom.session import materialize
 from tickloom.sources.files import FORMAT_OPTIONS
 from tickloom.sources.folders import Folder
 
 # Values of some or all partition columns, as text; it stands for every partition that has them.
 Partition = Mapping[str, str]
+Partitions = Sequence[Partition] | None
 
 # What Spark puts in a folder name for an empty partition value.
 EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+DATA_FILES = "part-*"
 
-# A writer leaves this many of its replaced versions in place for readers that are still running.
-VERSIONS_KEPT = 10
+# Readers pass over names that start with an underscore.
+STAGED = "_staged"
+RETIRED = "_retired"
+WRITTEN = "_SUCCESS"
+
+# A journal's partition is compacted once this many writes have added to it.
+WRITES_PER_PARTITION = 64
 
 
 def partitions_of(rows: DataFrame, columns: Sequence[str]) -> list[Partition]:
@@ -37,20 +49,20 @@ def partitions_of(rows: DataFrame, columns: Sequence[str]) -> list[Partition]:
     return [row.asDict() for row in labels.collect()]
 
 
-def _values(folder: str) -> dict[str, str]:
-    pairs = (part.split("=", 1) for part in folder.split("/") if part)
+def _values(entry: str) -> dict[str, str]:
+    pairs = (part.split("=", 1) for part in entry.split("/") if "=" in part)
     return {name: "" if value == EMPTY_PARTITION else unquote(value) for name, value in pairs}
 
 
-def _within(folders: Iterable[str], partitions: Sequence[Partition] | None) -> list[str]:
+def _within(entries: Iterable[str], partitions: Partitions) -> list[str]:
     if partitions is None:
-        return list(folders)
+        return list(entries)
     names = list(partitions[0]) if partitions else []
     wanted = {tuple(partition[name] for name in names) for partition in partitions}
-    return [folder for folder in folders if tuple(map(_values(folder).get, names)) in wanted]
+    return [entry for entry in entries if tuple(map(_values(entry).get, names)) in wanted]
 
 
-class Dataset:
+class Archive:
     """Files with a declared schema, partitioned by columns that are never null.
 
     Each task writes a file into every partition that it has rows for. Where one write spans many
@@ -74,16 +86,54 @@ class Dataset:
         self.sort_by = tuple(sort_by)
         self.file_format = file_format
         self.gather = gather
-        self._partition_glob = "/".join(f"{name}=*" for name in partition_by)
 
-    def _load(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+    def partitions(self) -> list[Partition]:
+        """The partitions that have rows, from their folder names."""
+        return [_values(entry) for entry in self._current()]
+
+    def read(self, partitions: Partitions = None) -> DataFrame:
+        """All rows, or those of some partitions; none if nothing was written yet."""
+        return self._load(self.folder, self._current(partitions))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without looking for repeats."""
+        self._save(rows, self.folder.path)
+
+    def add_missing(self, rows: DataFrame, keys: Sequence[str], partitions: Partitions = None) -> None:
+        """Add the rows whose key is not stored yet, so that a rerun completes a stopped write.
+
+        `rows` hold each key once. If their keys can only lie in some `partitions`, just those
+        are searched.
+        """
+        self.append(rows.join(self.read(partitions).select(*keys), list(keys), "left_anti"))
+
+    def size(self) -> int:
+        """The bytes of the files that hold the rows."""
+        return sum(map(self.folder.size, self._current()))
+
+    def _current(self, partitions: Partitions = None) -> list[str]:
+        return self._entries(self.folder, partitions)
+
+    def _entries(self, folder: Folder, partitions: Partitions = None, files: bool = False) -> list[str]:
+        """The partitions' folders, or their files; without partition columns, always the files."""
+
+        def level(name: str) -> str:
+            values = sorted({partition.get(name, "") for partition in partitions or [{}]})
+            plain = all(re.fullmatch(r"[\w-]+", value, re.ASCII) for value in values)
+            return f"{name}={{{','.join(values)}}}" if plain else f"{name}=*"
+
+        levels = [*map(level, self.partition_by)]
+        pattern = "/".join(levels + [DATA_FILES] * (files or not levels))
+        return _within(folder.find(pattern), partitions)
+
+    def _load(self, folder: Folder, entries: Sequence[str]) -> DataFrame:
+        if not entries:
             return self.spark.createDataFrame([], self.schema).limit(0)
         rows = self.spark.read.load(
-            [f"{self.folder.path}/{folder}" for folder in folders],
+            [f"{folder.path}/{entry}" for entry in entries] if self.partition_by else folder.path,
             self.file_format,
             self.schema,
-            basePath=self.folder.path,
+            basePath=folder.path,
             **FORMAT_OPTIONS[self.file_format],
         ).select(self.schema.names)
         # Spark reads an empty partition value back as null.
@@ -104,76 +154,48 @@ class Dataset:
         writer.partitionBy(*self.partition_by).save(path, self.file_format, "append")
 
 
-class Archive(Dataset):
-    """A dataset of rows that never change, which any Parquet reader can open."""
+class Store(Archive):
+    """A dataset whose partitions can be replaced. A stopped swap is finished on the next use.
 
-    def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
-        """All rows, or those of some partitions; none if nothing was written yet."""
-        return self._load(_within(self._folders(), partitions))
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without looking for repeats."""
-        self._save(rows, self.folder.path)
-
-    def add_missing(
-        self, rows: DataFrame, keys: Sequence[str], partitions: Sequence[Partition] | None = None
-    ) -> None:
-        """Add the rows whose key is not stored yet, so that a rerun completes a stopped write.
-
-        `rows` hold each key once. If their keys can only lie in some `partitions`, just those
-        are searched.
-        """
-        self.append(rows.join(self.read(partitions).select(*keys), list(keys), "left_anti"))
-
-    def _folders(self) -> list[str]:
-        if self.partition_by:
-            return self.folder.find(self._partition_glob)
-        return [""] if self.folder.find("part-*") else []
-
-
-class Store(Dataset):
-    """A dataset whose changes appear all at once or not at all.
-
-    Each write goes to a new `version=N` folder, and a partition is read from the newest
-    finished version that has a folder for it.
+    What an earlier run wrote is never deleted: it moves to `_retired`, out of readers' sight. As
+    with any plain folder, a scan that is under way while its partition is replaced must start anew.
     """
 
+    def __init__(self, *args, **layout) -> None:
+        super().__init__(*args, **layout)
+        self._swapping = Lock()
+
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._finished())
+        self._swap()
+        return self.folder.has(WRITTEN)
 
-    def partitions(self) -> list[Partition]:
-        """The partitions that have been written, from their folder names."""
-        return [_values(folder) for folder in self._current()]
-
-    def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions; none if nothing was written yet."""
-        current = self._current()
-        return self._load([f"{current[name]}/{name}" for name in _within(current, partitions)])
-
-    def replace(self, rows: DataFrame, partitions: Sequence[Partition] | None = None) -> None:
-        """Make `rows` the content of the whole store, or of the given partitions."""
-        started = [int(name.split("=")[1]) for name in self.folder.find("version=*")]
-        version = f"version={max(started, default=0) + 1:09d}"
-        path = self.folder.create(version)
-        # An empty folder hides a partition's old rows even if none take their place.
-        for name in filter(None, _within(self._current(), partitions)):
-            self.folder.create(f"{version}/{name}")
-        self._save(rows, path)
-        if len(started) > VERSIONS_KEPT:
-            for name in self.superseded()[:-VERSIONS_KEPT]:
-                self.folder.discard_if_own(name)
+    def append(self, rows: DataFrame) -> None:
+        self._swap()
+        super().append(rows)
+
+    def replace(self, rows: DataFrame, partitions: Partitions = None) -> None:
+        """Make `rows` the content of the whole store, or of the given partitions and their own."""
+        outgoing = self._current(partitions)
+        with self.folder.drafting(STAGED) as path:
+            self._save(rows, path)
+            draft = Folder(self.spark, path, own=True)
+            incoming = self._entries(draft)
+            outgoing = {*outgoing, *filter(self.folder.has, incoming)}
+            unchanged = self._unchanged(draft, incoming, outgoing)
+            for entry in _within(incoming, unchanged):
+                draft.discard_if_own(entry)
+            # An empty folder takes the place of whatever goes without a successor.
+            for entry in outgoing.difference(incoming, _within(outgoing, unchanged)):
+                draft.create(entry)
+        self._swap()
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall into, and keep the others."""
         self.replace(rows, partitions=[])
 
     def merge(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        prefer: Sequence[Column | str] = (),
-        touched: Sequence[Partition] | None = None,
+        self, rows: DataFrame, keys: Sequence[str], prefer: Order = (), touched: Partitions = None
     ) -> Sequence[Partition]:
         """Upsert `rows`, rewriting only the partitions that they touch, and return those.
 
@@ -191,30 +213,109 @@ class Store(Dataset):
             self.replace(upsert(self.read(touched), rows, keys, prefer), touched)
         return touched
 
-    def superseded(self) -> list[str]:
-        """The versions that no longer serve any row, oldest first.
+    def keep_first(self, rows: DataFrame, key: str, searched: Partitions = None) -> None:
+        """Hold each key's row of least `seq`, looking for stored ones in the `searched` partitions.
 
-        A writer clears away only its own; those of earlier runs are left to a retention policy.
+        New keys are appended. A partition is rewritten only if an earlier row comes late.
         """
-        serving = set(self._current().values())
-        return [version for version in self._finished()[:-1] if version not in serving]
-
-    def size(self) -> int:
-        """The bytes of the files that hold the current rows."""
-        folders = (f"{version}/{name}" for name, version in self._current().items())
-        return sum(Folder(self.spark, f"{self.folder.path}/{name}").size() for name in folders)
-
-    def _finished(self) -> list[str]:
-        return [marker.split("/")[0] for marker in self.folder.find("version=*/_SUCCESS")]
+        admitted = earlier_than_known(rows, self.read(searched), key, self.partition_by)
+        if admitted.where("old IS NOT NULL").isEmpty():
+            self.append(admitted)
+        else:
+            self.merge(admitted, [key], touched=places_changed(admitted, self.partition_by))
+
+    def _current(self, partitions: Partitions = None) -> list[str]:
+        self._swap()
+        return super()._current(partitions)
+
+    def _unchanged(self, draft: Folder, incoming: list[str], outgoing: set[str]) -> list[Partition]:
+        """The partitions of earlier runs whose staged rows have the checksum of the stored ones."""
+        earlier = [entry for entry in outgoing if not self.folder.owns(entry)]
+        if not earlier:
+            return []
+        staged = self._load(draft, _within(incoming, [_values(entry) for entry in earlier]))
+        digest = F.xxhash64(*self.schema.names, *map(F.isnull, self.schema.names))
+        signed = [
+            rows.select(*self.partition_by, (digest.cast("decimal(20)") * sign).alias("digest"))
+            for rows, sign in ((staged, 1), (self._load(self.folder, earlier), -1))
+        ]
+        sums = DataFrame.union(*signed).groupBy(*self.partition_by).agg(F.sum("digest").alias("sum"))
+        return partitions_of(sums.where("zeroifnull(sum) = 0"), self.partition_by)
+
+    def _swap(self) -> None:
+        with self._swapping:
+            if not self.folder.has(STAGED):
+                return
+            staged = Folder(self.spark, f"{self.folder.path}/{STAGED}")
+            files = self._entries(staged, files=True)
+            filled = {name.rpartition("/")[0] or name for name in files}
+            retired = f"{RETIRED}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+            for entry in sorted(self._entries(staged), key=filled.__contains__):
+                self._retire(entry, retired)
+                if entry in filled:
+                    self.folder.rename(f"{STAGED}/{entry}", entry)
+            if not self.folder.has(WRITTEN):
+                self.folder.rename(f"{STAGED}/{WRITTEN}", WRITTEN)
+            self._retire(STAGED, retired)
+
+    def _retire(self, entry: str, retired: str) -> None:
+        self.folder.discard_if_own(entry)
+        if self.folder.has(entry):
+            self.folder.rename(entry, f"{retired}/{entry}")
+
+
+class Journal:
+    """A table that is updated by appending: of a key's rows, the first in the order `prefer` holds.
+
+    A write therefore costs what it changes. A key always stays in one partition.
+    """
 
-    def _current(self) -> dict[str, str]:
-        """For each partition's folder name, the version that serves it."""
-        finished = self._finished()
-        if not self.partition_by:
-            return {"": finished[-1]} if finished else {}
-        usable = set(finished)
-        found = (path.split("/", 1) for path in self.folder.find(f"*/{self._partition_glob}"))
-        return {name: version for version, name in found if version in usable}
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        prefer: Order,
+        partition_by: Sequence[str] = (),
+    ) -> None:
+        self.keys, self.prefer = keys, prefer
+        self.store = Store(spark, path, schema, partition_by, gather=True)
+
+    def read(self, partitions: Partitions = None, only: DataFrame | None = None) -> DataFrame:
+        """The row that holds for each key, or `only` for those that match on some key columns."""
+        rows = self.store.read(partitions)
+        if only is not None:
+            rows = rows.join(only.distinct(), only.columns, "left_semi").select(rows.columns)
+        return first_per_key(rows, self.keys, self.prefer)
+
+    def record(self, rows: DataFrame, touched: Partitions = None) -> None:
+        """Append rows, and compact those of the `touched` partitions that have had many writes."""
+        self.store.append(rows)
+        # The files of one write share the part of their names that follows the task's number.
+        files = self.store._entries(self.store.folder, touched, files=True)
+        writes = {re.fullmatch(r"(.*)part-\d+-(.{36}).*", name).groups() for name in files}
+        counts = Counter(folder for folder, _ in writes)
+        if crowded := [_values(name) for name, n in counts.items() if n >= WRITES_PER_PARTITION]:
+            self.store.replace(self.read(crowded), crowded)
+
+
+def earlier_than_known(
+    rows: DataFrame, known: DataFrame, key: str, place: Sequence[str]
+) -> DataFrame:
+    """Each key's first row by `seq`, unless one as early is known; `old` is the one it displaces."""
+    named = known.join(rows.select(key).distinct(), key, "left_semi")
+    return materialize(
+        first_per_key(rows, [key])
+        .join(named.select(key, F.struct("seq", *place).alias("old")), key, "left")
+        .where("old IS NULL OR seq < old.seq")
+    )
+
+
+def places_changed(admitted: DataFrame, place: Sequence[str]) -> list[Partition]:
+    """The partitions that the rows of `earlier_than_known` enter, or displace a row from."""
+    displaced = admitted.where("old IS NOT NULL").select("old.*")
+    return partitions_of(admitted.select(displaced.columns).union(displaced), place)
 
 
 def publish(rows: DataFrame, path: str, **layout) -> DataFrame:
@@ -224,15 +325,10 @@ def publish(rows: DataFrame, path: str, **layout) -> DataFrame:
     return store.read()
 
 
-def add_to_log(rows: DataFrame, path: str, keys: Sequence[str] = ("seq",)) -> None:
-    """Add rows to the unpartitioned archive at `path`, such as a quarantine, once per key."""
-    Archive(rows.sparkSession, path, rows.schema, gather=True).add_missing(rows, keys)
-
-
-def read_published(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """The rows that `publish` last wrote to `path`, with the schema taken from the files."""
-    markers = Folder(spark, path).find("version=*/_SUCCESS")
-    if not markers:
-        raise FileNotFoundError(f"nothing has been published at {path}")
-    newest = f"{path}/{markers[-1].split('/')[0]}"
-    return spark.read.load(newest, file_format, inferSchema=True, **FORMAT_OPTIONS[file_format])
+def add_to_log(rows: DataFrame, path: str, keys: Sequence[str] = ("seq",)) -> DataFrame:
+    """Add rows to the archive at `path`, such as a quarantine, once per key, and return it all."""
+    log = Archive(rows.sparkSession, path, rows.schema, gather=True)
+    missing = materialize(rows.join(log.read().select(*keys), list(keys), "left_anti"))
+    if not (log.partitions() and missing.isEmpty()):
+        log.append(missing)
+    return log.read()

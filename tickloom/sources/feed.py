@@ -8,10 +8,10 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.json_values import with_parsed
+from tickloom.functions.json_values import whole_number, with_parsed
 from tickloom.functions.timestamps import wall_clock
 from tickloom.relational.combine import splittable
 
@@ -23,6 +23,7 @@ BOOK_TYPES = ("board", "boardps")
 
 # The fields of each event type, as the feed names them. Its display flags carry no data and are
 # not declared.
+FLAG = r"(^|_)flag(_\d+)?$"
 COMMON_FIELDS = {"timestamp": "string", "symbol": "string", "side": "string"}
 TRADE_FIELDS = {
     "stock_id": "bigint",
@@ -43,14 +44,19 @@ BOOK_FIELDS = {"stock_id": "bigint"} | {
     for level in range(1, BOOK_LEVELS + 1)
     for measure, kind in (("price", "double"), ("volume", "bigint"))
 }
-MOVER_FIELDS = {"advances": "bigint", "declines": "bigint", "no_change": "bigint"}
-TOTAL_FIELDS = {"total_volume": "bigint", "total_value": "double", **MOVER_FIELDS}
-FOREIGN_FIELDS = {
-    "buy_volume": "bigint",
-    "sell_volume": "bigint",
-    "buy_value": "double",
-    "sell_value": "double",
-}
+MOVER_FIELDS = dict.fromkeys(("advances", "declines", "no_change", "unchanged"), "bigint")
+ODD_LOT_LEVELS = [(side, level) for side in BOOK_SIDES.values() for level in (1, 2, 3)]
+
+
+def _turnovers(*kinds: str) -> dict[str, str]:
+    """A volume and a value for each kind of turnover."""
+    measures = {"volume": "bigint", "value": "double"}
+    return {f"{kind}_{measure}": typed for kind in kinds for measure, typed in measures.items()}
+
+
+TOTAL_FIELDS = _turnovers("total") | MOVER_FIELDS
+FLOW_FIELDS = _turnovers("buy", "sell", "net")
+FOREIGN_FIELDS = _turnovers("foreign_buy", "foreign_sell", "foreign_net")
 MESSAGE_FIELDS = {
     "stock": TRADE_FIELDS,
     "stockps": TRADE_FIELDS,
@@ -61,6 +67,10 @@ MESSAGE_FIELDS = {
         "market_code": "string",
         "open_index": "double",
         "current_index": "double",
+        "change": "double",
+        "percent_change": "double",
+        "volume": "bigint",
+        "value": "double",
         "status": "string",
         **MOVER_FIELDS,
     },
@@ -71,19 +81,35 @@ MESSAGE_FIELDS = {
         "volume": "bigint",
         "value": "double",
         "market_id": "string",
+        "firm_no": "string",
     },
     "soddlot": {
         "stock_id": "bigint",
+        "market_id": "string",
+        "market_code": "string",
+        "ceiling_price": "double",
+        "floor_price": "double",
         "reference_price": "double",
         "last_price": "double",
         "last_volume": "bigint",
+        "lot": "bigint",
+        **{f"{side}_price_{level}": "double" for side, level in ODD_LOT_LEVELS},
+        **{f"{side}_volume_{level}": "bigint" for side, level in ODD_LOT_LEVELS},
+    },
+    "aggregatemarket": TOTAL_FIELDS | _turnovers("put_through") | FOREIGN_FIELDS,
+    "aggregateps": {
+        **dict.fromkeys(("lot", "bid_volume", "ask_volume", "open_interest"), "bigint"),
+        **FOREIGN_FIELDS,
     },
-    "aggregatemarket": TOTAL_FIELDS,
-    "aggregateps": {"lot": "bigint", "open_interest": "bigint"},
     "aggregatecw": TOTAL_FIELDS,
     "aggregateetf": TOTAL_FIELDS,
-    "aggregateforeigngroup": {"group": "string", **FOREIGN_FIELDS},
-    "aggregateforeignmarket": {"market_code": "string", **FOREIGN_FIELDS},
+    "aggregateforeigngroup": {"group": "string", **FLOW_FIELDS},
+    "aggregateforeignmarket": {
+        "market_code": "string",
+        "room": "bigint",
+        "current_room": "bigint",
+        **FLOW_FIELDS,
+    },
 }
 
 # The feed's legacy field names, and ours.
@@ -99,6 +125,8 @@ STANDARD_NAMES = {
     "open_index": "open_price",
     "current_index": "close_price",
     "status": "session_status",
+    "unchanged": "no_change",
+    **{f"{side}_volume_{level}": f"{side}_vol_{level}" for side, level in ODD_LOT_LEVELS},
 }
 
 
@@ -116,23 +144,56 @@ def _standard_columns(names: Iterable[str]) -> list[str]:
     return [f"coalesce({', '.join(fields)}) AS `{name}`" for name, fields in sources.items()]
 
 
-def parse_messages(events: DataFrame, event_types: Sequence[str]) -> DataFrame:
+def parse_messages(
+    events: DataFrame, event_types: Sequence[str], keep_extra: bool = False
+) -> DataFrame:
     """Add `time`, `symbol` and the standard fields of the given event types to raw events.
 
     A message is readable if it is a JSON object with a valid timestamp; otherwise `time` is null.
-    A missing field, or text where a number belongs, is null. Book levels become `bid_price_N`
-    and `bid_vol_N`, or the same for `ask`, according to the message's side.
+    A missing field, text where a number belongs, or a fraction where a count belongs, is null. Book
+    levels become `bid_price_N` and `bid_vol_N`, or the same for `ask`, according to the message's
+    side. With `keep_extra`, the map `extra` holds the text of every field that no column does.
     """
     declared = dict(COMMON_FIELDS)
     for event_type in event_types:
         declared |= MESSAGE_FIELDS[event_type]
     message = F.col("message")
-    by_side = {side: F.when(message.side == code, message) for code, side in BOOK_SIDES.items()}
-    return (
-        with_parsed(events, "message", "payload", declared)
-        .withColumns({"time": wall_clock(message.timestamp), **by_side})
-        .selectExpr(*events.columns, "time", *_standard_columns(declared))
+    as_read = {name: "double" if kind == "bigint" else kind for name, kind in declared.items()}
+    typed = (
+        (whole_number(message[name], "payload", name) if kind == "bigint" else message[name]).alias(name)
+        for name, kind in declared.items()
+    )
+    added = {side: F.when(message.side == code, message) for code, side in BOOK_SIDES.items()}
+    added["time"] = wall_clock(message.timestamp)
+    # As a generator, the struct is built once however many columns are taken from it.
+    parsed = (
+        with_parsed(events, "message", "payload", as_read)
+        .withColumn("message", F.explode(F.array(F.struct(*typed))))
+        .withColumns(added)
     )
+    columns = [*events.columns, "time", *_standard_columns(declared)]
+    return _with_extra(parsed).selectExpr(*columns, "extra") if keep_extra else parsed.selectExpr(columns)
+
+
+def _with_extra(parsed: DataFrame) -> DataFrame:
+    def is_extra(name: Column, text: Column) -> Column:
+        sideless = name.rlike(r"^(price|volume)_\d+$") & F.isnull("bid") & F.isnull("ask")
+        return text.isNotNull() & ~name.rlike(FLAG) & (sideless | ~F.array_contains("taken", name))
+
+    fields = F.from_json("payload", "map<string, string>")
+    return parsed.withColumn("taken", F.json_object_keys(F.to_json("message"))).withColumn(
+        "extra", F.when(F.array_size("taken") > 0, F.map_filter(fields, is_extra))
+    )
+
+
+def fingerprint() -> Column:
+    """What tells a replay from a new message. The feed's id names a channel, so it takes the text."""
+    return F.unhex(F.sha2(F.concat_ws(" ", "event_type", "payload"), 256))
+
+
+def latest_first() -> list[Column]:
+    """The order in which messages supersede each other."""
+    return [F.desc("time"), F.desc("seq")]
 
 
 def readable_messages(events: DataFrame, *event_types: str) -> DataFrame:

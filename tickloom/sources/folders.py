@@ -11,13 +11,16 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder reached with the session's own Hadoop configuration and credentials."""
+    """A folder reached with the session's own Hadoop configuration and credentials.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    It removes only what it made itself; `own` says that the caller has just made all of it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, own: bool = False) -> None:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         root = self._hadoop_path(str(path))
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._made: set[str] = set()
+        self._made = {""} if own else set()
         self.path: str = self._files.makeQualified(root).toString()
 
     def find(self, pattern: str) -> list[str]:
@@ -38,10 +41,15 @@ class Folder:
         self._made.add(name)
         return f"{self.path}/{name}"
 
+    def owns(self, name: str) -> bool:
+        """Whether this very object made a file or subfolder, or a folder that holds it."""
+        parts = name.split("/")
+        return any("/".join(parts[:depth]) in self._made for depth in range(len(parts) + 1))
+
     def discard_if_own(self, name: str) -> None:
-        """Remove a subfolder if this very object made it; anything else is left alone."""
-        if name in self._made:
-            self._made.remove(name)
+        """Remove a file or subfolder that this object owns; anything else is left alone."""
+        if self.owns(name):
+            self._made.discard(name)
             self._files.delete(self._child(name), True)
 
     def rename(self, name: str, new_name: str) -> None:
@@ -49,9 +57,13 @@ class Folder:
         if self.has(new_name):
             raise FileExistsError(f"{self.path}/{new_name}")
         target = self._child(new_name)
-        self._files.mkdirs(target.getParent())
+        if not self._files.exists(target.getParent()):
+            self._files.mkdirs(target.getParent())
         if not self._files.rename(self._child(name), target):
             raise OSError(f"could not rename {self.path}/{name} to {new_name}")
+        if self.owns(name):
+            self._made.discard(name)
+            self._made.add(new_name)
 
     @contextmanager
     def drafting(self, name: str) -> Iterator[str]:
@@ -84,9 +96,9 @@ class Folder:
         finally:
             stream.close()
 
-    def size(self) -> int:
-        """The bytes of all files below this folder."""
-        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+    def size(self, name: str = "") -> int:
+        """The bytes of a file, or of all files below a subfolder or this folder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

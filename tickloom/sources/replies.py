@@ -8,8 +8,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.json_values import Fields, typed_fields, with_parsed
+from tickloom.functions.json_values import Fields, objects_of, typed_fields, with_parsed
 from tickloom.functions.timestamps import iso_date
+from tickloom.relational.keys import latest_per_key
 
 QUOTE_FIELDS = {
     "time": "date",
@@ -30,6 +31,7 @@ EVENT_FIELDS = {
     "payout_date": "date",
     "value": "double",
 }
+EVENT_KEY = ("symbol", "event_type", "public_date")
 EVENT_TYPES = ("dividend", "insider", "agm")
 OTHER_EVENTS = "others"
 
@@ -42,9 +44,13 @@ def answered(replies: DataFrame, *kinds: str) -> DataFrame:
 
 
 def with_records(replies: DataFrame, field: str) -> DataFrame:
-    """Add `records`: the JSON text of each element of the body's array `field`, if it has one."""
+    """Add `records`: the JSON text of each element of the body's array `field`, if it has one.
+
+    An element that is not an object is null.
+    """
     parsed = with_parsed(replies, "records", "body", {field: "array<string>"})
-    return parsed.withColumn("records", F.col("records")[field])
+    records = objects_of(F.col("records")[field], "body", field)
+    return parsed.withColumn("records", F.explode(F.array(records)))
 
 
 def _parse(record: Column, fields: Fields) -> Column:
@@ -99,7 +105,7 @@ def check_loads(loads: DataFrame, baseline: Fields = QUOTE_FIELDS) -> DataFrame:
             lambda read: read.raw[name].isNotNull() & _value(read.typed, name, baseline).isNull(),
         )
 
-    all_objects = "forall(records, record -> startswith(record, '{'))"
+    all_objects = "forall(records, record -> record IS NOT NULL)"
     suspects = F.filter(F.transform("records", first_reading), is_suspect)
     found = F.expr("flatten(transform(suspects, read -> map_keys(read.raw)))")
     differences = {
@@ -132,3 +138,9 @@ def calendar_events(loads: DataFrame, *keep: Column | str) -> DataFrame:
             "year": F.year("public_date"),
         }
     )
+
+
+def current_events(replies: DataFrame) -> DataFrame:
+    """The latest version of each valid event in calendar replies."""
+    events = calendar_events(with_records(answered(replies, "calendar"), "events"), "seq")
+    return latest_per_key(events.dropna(subset=list(EVENT_KEY)), EVENT_KEY, ["seq", "position"])

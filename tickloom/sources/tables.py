@@ -45,6 +45,8 @@ SCHEMAS = {
     "replies": """
         seq bigint, fetched_at timestamp, kind string, source string, target string, status int,
         body string""",
+    "article_pages": """
+        seq bigint, fetched_at timestamp, source string, url string, status int, body string""",
 }
 
 
@@ -77,11 +79,19 @@ def bucket_by_symbol(bars: DataFrame, name: str, path: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    files_per_batch: int | None = None,
+    remembered_days: int = 90,
 ) -> DataFrame:
-    """Follow a table as a stream, in which each new file adds rows."""
-    # By default Spark would skip a backfilled file that is dated a week before the newest one.
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+    """Follow a table as a stream, in which each new file adds rows.
+
+    The first batch takes every file. After it, Spark remembers the files modified within
+    `remembered_days` of the newest and passes over older ones, so a backfill must land with fresh
+    modification times. How old the rows inside a file are does not matter.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", f"{remembered_days}d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a glob that matches it.

@@ -2,7 +2,7 @@
 
 Market data arrives late, out of order and repeated, sometimes by days, and every row has to
 count. A watermark would drop such rows, and stream state without one would grow forever. So
-these jobs keep their state in tables partitioned by date, and a micro-batch reads and rewrites
-only the partitions that it touches. Applying a batch twice changes nothing, which together with
-the stream's checkpoint makes the results exact across stops.
+these jobs keep their state in tables partitioned by date or hour. A micro-batch reads only the
+partitions that it touches, and appends the rows that it changes. Applying a batch twice changes
+nothing, which together with the stream's checkpoint makes the results exact across stops.
 """

@@ -1,17 +1,15 @@
 """Live RSI and MACD alerts on each symbol's minute closes.
 
 A smoothed average sums up its whole past in a count and a level, so those few numbers are saved
-at the end of each symbol's day. A batch replays a symbol from the start of the earliest day that
-it touches, which is normally today, and further back for a late tick. Alerts that a late tick
-undoes disappear.
+with every minute. A batch resumes each symbol that it touches from the last minute before the
+change, and appends the minutes from there on: normally one, and more for a late tick. Alerts that
+a late tick undoes disappear.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import date
-from operator import itemgetter
 from typing import ClassVar
 
 import numpy as np
@@ -23,11 +21,12 @@ from tickloom.conventions import TIE
 from tickloom.functions.clock import MINUTE
 from tickloom.indicators.histories import Histories, ratio
 from tickloom.operators.signals import OVERBOUGHT, OVERSOLD
+from tickloom.operators.ticks import SPAN_KEY, TRADE_ORDER, span_prices
 from tickloom.relational.combine import broadcast_if_small
 from tickloom.relational.keys import latest_per_key
-from tickloom.sources.datasets import Partition, Store
-from tickloom.streaming.closes import ClosesTable
-from tickloom.streaming.live import dates_of
+from tickloom.session import materialize
+from tickloom.sources.datasets import Journal, Partition, partitions_of
+from tickloom.streaming.live import HOURLY, HOURLY_SCHEMA, LiveTable, with_hour
 
 
 class Replay:
@@ -99,7 +98,7 @@ class MacdCrossings:
 
 
 def _replay(minutes: DataFrame, rule: RsiZones | MacdCrossings) -> DataFrame:
-    """The minutes that raise an alert or end a symbol's day, with their state.
+    """The minutes after each symbol's saved one, with their states and alerts.
 
     Each Arrow batch resumes from the last row of the one before, so a task never holds more of
     a symbol than one batch.
@@ -115,67 +114,67 @@ def _replay(minutes: DataFrame, rule: RsiZones | MacdCrossings) -> DataFrame:
             for name, values in {**replay.state, **shown, "alert": labels}.items():
                 column = pa.array(values, from_pandas=True).cast(table.field(name).type)
                 table = table.set_column(table.column_names.index(name), table.field(name), column)
-            day = table["trading_date"].to_numpy()
-            ends_day = replay.minutes.is_last() | (day != np.roll(day, -1))
-            marked = (ends_day | np.any(list(alerts.values()), axis=0)) & ~replay.saved
             carried = table[-1:].to_batches()
-            yield from table.filter(marked).to_batches()
+            yield from table.filter(~replay.saved).to_batches()
 
-    ordered = minutes.repartition("symbol").sortWithinPartitions("symbol", "span_start")
+    previous = F.lag("span_start").over(Window.partitionBy("symbol").orderBy("span_start"))
+    ordered = minutes.withColumn("previous_start", previous).sortWithinPartitions(*SPAN_KEY)
     return ordered.mapInArrow(advance, minutes.schema)
 
 
-def _carry_forward(marks: DataFrame, days: Sequence[Partition]) -> DataFrame:
-    """The marks of `days`, with a symbol's state repeated on each day that it did not trade.
+def _time_of(hour: Partition) -> tuple[str, int]:
+    return hour["trading_date"], int(hour["hour"])
 
-    Every day then holds the state of every symbol, so resuming never looks back more than one.
-    """
-    following = Window.partitionBy("symbol").orderBy("trading_date", "span_start")
-    own, until = F.col("trading_date"), F.coalesce("next_date", F.lit(date.max))
-    dates = F.lit(dates_of(days))
-    covered = F.filter(dates, lambda day: (day == own) | ((day > own) & (day < until)))
-    return (
-        marks.withColumn("next_date", F.lead(own).over(following))
-        .withColumn("day", F.explode(covered))
-        .withColumn("alert", F.expr("IF(day = trading_date, alert, NULL)"))
-        .withColumn("trading_date", F.col("day"))
-    )
 
+class IndicatorAlerts(LiveTable):
+    """The alerts that a rule has raised so far.
 
-class IndicatorAlerts(ClosesTable):
-    """The alerts that a rule has raised so far."""
+    Every minute names the one before it, and `ends` has each symbol's last. The minute to resume
+    from is therefore found without a search, however long the symbol has been silent.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, rule: RsiZones | MacdCrossings) -> None:
-        super().__init__(spark, folder, MINUTE)
+        super().__init__(folder)
         self.rule = rule
+        key = "symbol string, span_start timestamp"
         numbers = ", ".join(f"{name} double" for name in ("close", *rule.SHOWN, *rule.LEVELS))
-        schema = f"""symbol string, trading_date date, span_start timestamp, alert string,
-            seen bigint, {numbers}"""
-        self.marks = Store(spark, f"{folder}/alerts", schema, ["trading_date"])
+        schema = f"""{key}, time timestamp, id bigint, {numbers}, seen bigint, alert string,
+            previous_start timestamp, batch_id bigint, {HOURLY_SCHEMA}"""
+        newest = [F.desc("batch_id")]
+        self.minutes = Journal(spark, f"{folder}/minutes", schema, SPAN_KEY, newest, HOURLY)
+        self.ends = Journal(spark, f"{folder}/ends", key, ["symbol"], [F.desc("span_start")])
 
-    def update(self, batch: DataFrame, batch_id: int = 0) -> None:
-        touched = self.merge_closes(batch)
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return with_hour(span_prices(rows, MINUTE), "span_start")
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        touched = partitions_of(batch, HOURLY)
         if not touched:
             return
-        calendar = sorted(self.closes.partitions(), key=itemgetter("trading_date"))
-        first = min(map(calendar.index, touched))
-        eve, days = calendar[:first][-1:], calendar[first:]
-        restarts = broadcast_if_small(
-            batch.groupBy("symbol").agg(F.min("trading_date").alias("restart"))
-        )
-
-        def relative(rows: DataFrame, condition: str) -> DataFrame:
-            return rows.join(restarts, "symbol", "left").where(condition).drop("restart")
-
-        marks = self.marks.read(eve + days)
-        settled = relative(marks, "trading_date < restart")
-        states = latest_per_key(settled, ["symbol"], by=["span_start"])
-        minutes = relative(self.closes.read(days), "trading_date >= restart").drop("time", "id")
-        replayed = _replay(states.unionByName(minutes, allowMissingColumns=True), self.rule)
-        kept = relative(marks, "restart IS NULL OR trading_date < restart")
-        self.marks.replace(_carry_forward(kept.unionByName(replayed), days), days)
+        first = min(map(_time_of, touched))
+        onward = [hour for hour in self.minutes.store.partitions() if _time_of(hour) >= first]
+        reach = [F.min("span_start").alias("restart"), F.max("span_start").alias("end")]
+        symbols = broadcast_if_small(batch.groupBy("symbol").agg(*reach))
+        stored = self.minutes.read(onward, only=symbols.select("symbol")).join(symbols, "symbol")
+        outdated = materialize(stored.where("span_start >= restart"))
+
+        closes = latest_per_key(batch.union(outdated.select(batch.columns)), SPAN_KEY, TRADE_ORDER)
+        resumed = self._saved_states(symbols, outdated).unionByName(closes, allowMissingColumns=True)
+        replayed = _replay(resumed, self.rule).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        self.minutes.record(replayed, onward)
+        self.ends.record(symbols.selectExpr("symbol", "end AS span_start"))
 
     def read(self) -> DataFrame:
-        alerts = self.marks.read().where("alert IS NOT NULL")
+        ever_raised = self.minutes.store.read().where("alert IS NOT NULL").select(*SPAN_KEY)
+        alerts = self.minutes.read(only=ever_raised).where("alert IS NOT NULL")
         columns = ("symbol", "span_start AS minute_start", "alert", "close", *self.rule.SHOWN)
         return alerts.selectExpr(*columns)
+
+    def _saved_states(self, symbols: DataFrame, outdated: DataFrame) -> DataFrame:
+        """Each symbol's last minute before its `restart`."""
+        ends = self.ends.read(only=symbols.select("symbol")).join(symbols, "symbol")
+        candidates = ends.select(*SPAN_KEY, "restart").union(
+            outdated.select("symbol", "previous_start", "restart")
+        )
+        last = materialize(candidates.where("span_start < restart").select(*SPAN_KEY))
+        return self.minutes.read(partitions_of(with_hour(last, "span_start"), HOURLY), only=last)

@@ -9,24 +9,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.conventions import BAR_KEY, BREADTH_LENGTHS
-from tickloom.functions.clock import HOUR
-from tickloom.functions.numeric import millionths_sql
+from tickloom.functions.clock import HOUR, trading_date
+from tickloom.functions.numeric import exact_difference, exact_parts
 from tickloom.functions.rolling import Rolling
 from tickloom.operators.breadth import by_length
-from tickloom.operators.ticks import SESSION_KEY
+from tickloom.operators.ticks import SESSION_KEY, SPAN_KEY, TRADE_ORDER, span_prices
 from tickloom.relational.combine import only_symbols
 from tickloom.sources.datasets import Partition, Store
-from tickloom.streaming.closes import ClosesTable
-from tickloom.streaming.live import dates_of
+from tickloom.streaming.live import LiveTable, dates_of
 
 
-class LiveBreadth(ClosesTable):
+def _sum_parts(length: int) -> tuple[str, str]:
+    return f"coarse_sum{length}", f"fine_sum{length}"
+
+
+class LiveBreadth(LiveTable):
     """Hour by hour, the share of `universe` that would close above its averages at today's price.
 
     The earlier closes in those averages are fixed for a day. Their sums are taken from `bars`
     when the day's first tick arrives, so later batches do not read the price history again.
     """
 
+    CLOSES_SCHEMA = """
+        symbol string, trading_date date, span_start timestamp, time timestamp, id bigint,
+        close double"""
     SCHEMA = """
         hour_start timestamp, ma_length int, total_stocks bigint, valid bigint, above bigint,
         pct_above double, trading_date date"""
@@ -39,14 +45,20 @@ class LiveBreadth(ClosesTable):
         lengths: Sequence[int] = BREADTH_LENGTHS,
     ) -> None:
         spark = bars.sparkSession
-        super().__init__(spark, folder, HOUR)
+        super().__init__(folder)
         self.bars, self.universe, self.lengths = bars, universe, lengths
-        sums = "symbol string, trading_date date, " + ", ".join(f"sum{n} bigint" for n in lengths)
+        parts = ", ".join(f"{name} bigint" for n in lengths for name in _sum_parts(n))
+        sums = f"symbol string, trading_date date, {parts}"
+        self.closes = Store(spark, f"{folder}/closes", self.CLOSES_SCHEMA, ["trading_date"])
         self.sums = Store(spark, f"{folder}/earlier_closes", sums, ["trading_date"])
         self.breadth = Store(spark, f"{folder}/breadth", self.SCHEMA, ["trading_date"])
 
-    def update(self, batch: DataFrame, batch_id: int = 0) -> None:
-        days = self.merge_closes(only_symbols(batch, self.universe))
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return span_prices(rows, HOUR).withColumn("trading_date", trading_date("time"))
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        last_trade = [F.desc(name) for name in TRADE_ORDER]
+        days = self.closes.merge(only_symbols(batch, self.universe), SPAN_KEY, last_trade)
         prepared = self.sums.partitions()
         if new_days := [day for day in days if day not in prepared]:
             self.sums.replace_partitions(self._earlier_closes(new_days))
@@ -60,7 +72,11 @@ class LiveBreadth(ClosesTable):
         """Per symbol and day, the sum of the N-1 closes before that day, for each length N."""
         dates = dates_of(days)
         w = Rolling()
-        sums = {f"sum{n}": w.whole_total(millionths_sql("close"), n - 1) for n in self.lengths}
+        sums = {
+            name: w.whole_total(part, n - 1)
+            for n in self.lengths
+            for name, part in zip(_sum_parts(n), exact_parts("close"))
+        }
         bars = only_symbols(self.bars.where(F.col("time") < max(dates)), self.universe)
         until = F.coalesce("next_time", F.lit(date.max))
         return (
@@ -78,8 +94,9 @@ class LiveBreadth(ClosesTable):
         """
         standings = {"total_stocks": "1"}
         for n in self.lengths:
-            standings[f"valid_ma{n}"] = f"IF(sum{n} IS NULL, 0, 1)"
-            standings[f"gt_ma{n}"] = f"IF({millionths_sql('close')} * {n - 1} > sum{n}, 1, 0)"
+            lead = exact_difference(exact_parts("close"), n - 1, _sum_parts(n), 1)
+            standings[f"valid_ma{n}"] = f"IF({lead} IS NULL, 0, 1)"
+            standings[f"gt_ma{n}"] = f"IF({lead} > 0, 1, 0)"
         w = Rolling(SESSION_KEY, "span_start")
         changes = {name: f"coalesce({w.change(sql)}, {sql})" for name, sql in standings.items()}
         hours = (

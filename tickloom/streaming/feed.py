@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import HOUR, second_of_day, trading_date
+from tickloom.functions.clock import trading_date
 from tickloom.functions.numeric import total
 from tickloom.functions.text import or_unknown
 from tickloom.operators.scans import among
@@ -19,17 +19,13 @@ from tickloom.sources import feed
 from tickloom.sources.datasets import Store, partitions_of
 from tickloom.sources.files import FORMAT_OPTIONS
 from tickloom.sources.tables import SCHEMAS
-from tickloom.streaming.live import BatchHandler, LiveTable, checkpointed
+from tickloom.streaming.live import HOURLY, BatchHandler, LiveTable, checkpointed, with_hour
 
 REJECTED = "rejected"
 RECORDING_KEY = ("event_type", "event_date")
 
 
-def _latest_first() -> list[Column]:
-    return [F.desc("time"), F.desc("seq")]
-
-
-def _archive_rows(events: DataFrame) -> DataFrame:
+def _archive_rows(events: DataFrame, file_format: str) -> DataFrame:
     known = F.col("event_type").isin(*feed.MESSAGE_FIELDS)
     # Without its payload, a message of unknown type is as unreadable as a broken one.
     screened = events.withColumns(
@@ -45,8 +41,11 @@ def _archive_rows(events: DataFrame) -> DataFrame:
         "symbol": F.when(~rejected, F.col("symbol")),
         "time": F.coalesce("time", "received_at"),
     }
-    messages = feed.parse_messages(screened, list(feed.MESSAGE_FIELDS)).withColumns(outcome)
-    return messages.drop("payload").withColumn("event_date", trading_date("time"))
+    messages = feed.parse_messages(screened, list(feed.MESSAGE_FIELDS), keep_extra=True)
+    if file_format == "csv":
+        messages = messages.withColumn("extra", F.to_json("extra"))
+    dated = messages.withColumns(outcome).withColumn("event_date", trading_date("time"))
+    return dated.drop("payload")
 
 
 def record_feed(
@@ -55,16 +54,17 @@ def record_feed(
     """Write every message once, as Parquet or CSV, by event type and date.
 
     Messages that are unreadable or of an unknown type are kept as they came, with the reason,
-    under the type "rejected".
+    under the type "rejected". Fields that are undeclared or mistyped stay in the map `extra`,
+    which CSV holds as JSON.
     """
-    writer = checkpointed(_archive_rows(events), folder, interval)
+    writer = checkpointed(_archive_rows(events, file_format), folder, interval)
     writer = writer.partitionBy(*RECORDING_KEY).options(**FORMAT_OPTIONS[file_format])
     return writer.start(f"{folder}/messages", file_format)
 
 
 def recorded_messages(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
     """What `record_feed` has committed."""
-    layout = _archive_rows(spark.createDataFrame([], SCHEMAS["feed_events"])).limit(0)
+    layout = _archive_rows(spark.createDataFrame([], SCHEMAS["feed_events"]), file_format).limit(0)
     reader = spark.read.options(multiLine=True, **FORMAT_OPTIONS[file_format])
     stored = reader.load(f"{folder}/messages", file_format, layout.drop(*RECORDING_KEY).schema)
     # The partition columns come from folder names, which an empty recording lacks.
@@ -92,7 +92,7 @@ class StandardTrades(LiveTable):
         seq bigint, event_type string, symbol string, time timestamp, price double, volume bigint,
         price_change double, percent_change double, ceiling_price double, total_volume bigint,
         side string, session_id string, fingerprint binary, trading_date date, hour int"""
-    BOOKKEEPING = ("fingerprint", "trading_date", "hour")
+    BOOKKEEPING = ("fingerprint", *HOURLY)
 
     def __init__(
         self,
@@ -107,27 +107,22 @@ class StandardTrades(LiveTable):
         self.symbols = symbols
         self.condition = condition
         self.writer = writer
-        layout = ["trading_date", "hour"]
-        self.trades = Store(listing.sparkSession, f"{folder}/trades", self.SCHEMA, layout)
+        self.trades = Store(listing.sparkSession, f"{folder}/trades", self.SCHEMA, HOURLY)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        # The feed's id names a channel, so only its whole text identifies a message.
-        bookkeeping = {
-            "fingerprint": F.unhex(F.sha2(F.concat_ws(" ", "event_type", "payload"), 256)),
-            "trading_date": trading_date("time"),
-            "hour": (second_of_day("time") / HOUR).cast("int"),
-        }
         messages = feed.readable_messages(rows, *feed.TRADE_TYPES).where("symbol IS NOT NULL")
-        return messages.withColumns(bookkeeping).select(self.trades.schema.names)
+        placed = with_hour(messages, "time").withColumn("fingerprint", feed.fingerprint())
+        return placed.select(self.trades.schema.names)
 
-    def update(self, batch: DataFrame, batch_id: int = 0) -> None:
+    def update(self, batch: DataFrame, batch_id: int) -> None:
         resolved = feed.resolve_symbols(batch, self.listing)
         wanted = resolved.where(among("symbol", self.symbols)).where(self.condition)
+        hours = partitions_of(batch, HOURLY)
         if self.writer:
-            stored = self.trades.read(partitions_of(wanted, self.trades.partition_by))
-            new = unseen(first_per_key(wanted, ["fingerprint"]), stored, "fingerprint")
+            firsts = first_per_key(wanted, ["fingerprint"])
+            new = unseen(firsts, self.trades.read(hours), "fingerprint")
             self.writer(new.drop(*self.BOOKKEEPING), batch_id)
-        self.trades.merge(wanted, ["fingerprint"], ["seq"])
+        self.trades.keep_first(wanted, "fingerprint", hours)
 
     def read(self) -> DataFrame:
         return self.trades.read().drop(*self.BOOKKEEPING)
@@ -163,9 +158,9 @@ class OrderBooks(LiveTable):
             .replace(feed.BOOK_SIDES, subset=["side"])
         )
 
-    def update(self, batch: DataFrame, batch_id: int = 0) -> None:
+    def update(self, batch: DataFrame, batch_id: int) -> None:
         resolved = feed.resolve_symbols(batch, self.listing)
-        self.sides.merge(resolved, ["symbol", "side"], _latest_first())
+        self.sides.merge(resolved, ["symbol", "side"], feed.latest_first())
 
     def read(self, depth: int = feed.BOOK_LEVELS) -> DataFrame:
         """One row per quoted level up to `depth`, with the volume resting at it or better."""
@@ -217,8 +212,8 @@ class MarketTotals(LiveTable):
             .select(self.latest.schema.names)
         )
 
-    def update(self, batch: DataFrame, batch_id: int = 0) -> None:
-        days = self.latest.merge(batch, ["trading_date", "event_type", "subject"], _latest_first())
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        days = self.latest.merge(batch, ["trading_date", "event_type", "subject"], feed.latest_first())
         latest = self.latest.read(days)
         foreign = (
             latest.where("event_type = 'aggregateforeignmarket'")

@@ -9,10 +9,20 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickloom.functions.clock import HOUR, second_of_day, trading_date
 from tickloom.sources.datasets import Partition
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+HOURLY = ("trading_date", "hour")
+HOURLY_SCHEMA = "trading_date date, hour int"
+
+
+def with_hour(rows: DataFrame, instant: str) -> DataFrame:
+    """Add the `HOURLY` partition columns of an instant, on the exchange's clock."""
+    hour = (second_of_day(instant) / HOUR).cast("int")
+    return rows.withColumns({"trading_date": trading_date(instant), "hour": hour})
+
 
 def dates_of(days: Sequence[Partition]) -> list[date]:
     """The dates of partitions by `trading_date`."""
@@ -34,7 +44,14 @@ def process_batches(
     stream: DataFrame, handle: BatchHandler, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Call `handle` on each micro-batch. After a stop, the last one may come again with its id."""
-    return checkpointed(stream, folder, interval).foreachBatch(handle).start()
+
+    def read_once(batch: DataFrame, batch_id: int) -> None:
+        try:
+            handle(batch.persist(), batch_id)
+        finally:
+            batch.unpersist()
+
+    return checkpointed(stream, folder, interval).foreachBatch(read_once).start()
 
 
 class LiveTable(ABC):
@@ -48,8 +65,8 @@ class LiveTable(ABC):
         return rows
 
     @abstractmethod
-    def update(self, batch: DataFrame, batch_id: int = 0) -> None:
-        """Take in prepared rows. Taking in the same rows again must change nothing."""
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in prepared rows. Batch ids rise, and taking in a batch again changes nothing."""
 
     @abstractmethod
     def read(self) -> DataFrame:

@@ -2,65 +2,74 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import trading_date
-from tickloom.news.articles import first_fetches
+from tickloom.news.articles import url_bucket, with_fetch_date
 from tickloom.news.trends import headline_text, trending_phrases
-from tickloom.relational.keys import upsert
-from tickloom.session import materialize
-from tickloom.sources.datasets import Partition, Store, partitions_of
+from tickloom.sources.datasets import (
+    Journal,
+    Store,
+    earlier_than_known,
+    partitions_of,
+    places_changed,
+)
 from tickloom.sources.tables import SCHEMAS
 from tickloom.streaming.live import LiveTable
 
 
-def _admit(
-    batch: DataFrame, stored: DataFrame, place: Sequence[str]
-) -> tuple[DataFrame, list[Partition]]:
-    """The batch's rows that are their URL's first fetch so far, and the `place` values they change.
+class FirstFetches(LiveTable):
+    """A result that counts each URL as first fetched, however much later it comes again.
 
-    If an earlier fetch arrives after a later one, the place of the row it replaces changes too.
-    The stored rows are scanned for their keys, but only those that the batch names are shuffled.
+    A ledger, bucketed by a hash of the URL, says where each first fetch lies. It is written last,
+    so a batch that was stopped is taken up again whole.
     """
-    known = stored.join(batch.select("url").distinct(), "url", "left_semi")
-    admitted = materialize(
-        first_fetches(batch)
-        .join(known.select("url", F.struct("seq", *place).alias("old")), "url", "left")
-        .where("old IS NULL OR seq < old.seq")
-    )
-    replaced = admitted.where("old IS NOT NULL").select("old.*")
-    return admitted, partitions_of(admitted.select(replaced.columns).union(replaced), place)
 
+    PLACE = ("source", "fetch_month", "fetch_date")
+    LEDGER_SCHEMA = """
+        url string, seq bigint, source string, fetch_month date, fetch_date date, bucket int"""
 
-def _with_fetch_date(articles: DataFrame) -> DataFrame:
-    day = trading_date("fetched_at")
-    return articles.withColumns({"fetch_date": day, "fetch_month": F.trunc(day, "month")})
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(folder)
+        self.urls = Journal(spark, f"{folder}/urls", self.LEDGER_SCHEMA, ["url"], ["seq"], ["bucket"])
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return with_fetch_date(rows).withColumn("bucket", url_bucket())
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        buckets = partitions_of(batch, ["bucket"])
+        known = self.urls.read(buckets, only=batch.select("url"))
+        admitted = earlier_than_known(batch, known, "url", self.PLACE)
+        if not admitted.isEmpty():
+            self.admit(admitted)
+            self.urls.record(admitted, buckets)
+
+    @abstractmethod
+    def admit(self, admitted: DataFrame) -> None:
+        """Take in first fetches; `old` is the place of a later fetch that arrived before."""
 
 
-class UniqueArticles(LiveTable):
-    """Whole articles by site, each URL as first fetched, however much later it comes again."""
+class UniqueArticles(FirstFetches):
+    """Whole articles by site."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(folder)
+        super().__init__(spark, folder)
         schema = f"{SCHEMAS['articles']}, fetch_month date"
         layout = ["source", "fetch_month"]
         self.articles = Store(spark, f"{folder}/articles", schema, layout, gather=True)
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        return _with_fetch_date(rows)
-
-    def update(self, batch: DataFrame, batch_id: int = 0) -> None:
-        admitted, touched = _admit(batch, self.articles.read(), self.articles.partition_by)
-        self.articles.merge(admitted, ["url"], touched=touched)
+    def admit(self, admitted: DataFrame) -> None:
+        places = places_changed(admitted, self.articles.partition_by)
+        self.articles.keep_first(admitted.drop("old"), "url", places)
 
     def read(self) -> DataFrame:
         return self.articles.read().drop("fetch_month")
 
 
-class DailyTrends(LiveTable):
+class DailyTrends(FirstFetches):
     """Each day's most frequent headline phrases; only the days a batch changes are recounted."""
 
     HEADLINE_SCHEMA = "url string, seq bigint, text string, fetch_date date, fetch_month date"
@@ -69,35 +78,28 @@ class DailyTrends(LiveTable):
     def __init__(
         self, spark: SparkSession, folder: str, top: int = 20, stop_words: Sequence[str] = ()
     ) -> None:
-        super().__init__(folder)
+        super().__init__(spark, folder)
         self.top, self.stop_words = top, stop_words
-        self.headlines = Store(
-            spark, f"{folder}/headlines", self.HEADLINE_SCHEMA, ["fetch_month"], gather=True
-        )
-        self.trends = Store(spark, f"{folder}/trends", self.SCHEMA, gather=True)
+        layout = {"partition_by": ["fetch_month"], "sort_by": ["fetch_date"], "gather": True}
+        self.headlines = Store(spark, f"{folder}/headlines", self.HEADLINE_SCHEMA, **layout)
+        self.trends = Store(spark, f"{folder}/trends", self.SCHEMA, ["fetch_date"], gather=True)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        headlines = _with_fetch_date(rows).withColumn("text", headline_text())
-        return headlines.select(self.headlines.schema.names)
-
-    def update(self, batch: DataFrame, batch_id: int = 0) -> None:
-        admitted, days = _admit(batch, self.headlines.read(), ["fetch_month", "fetch_date"])
-        if not days:
-            return
-        months = [{"fetch_month": day["fetch_month"]} for day in days]
-        changed = F.col("fetch_date").isin([day["fetch_date"] for day in days])
-        headlines = upsert(self.headlines.read(months), admitted, ["url"])
+        return super().prepare(rows).select(*self.urls.store.schema.names, headline_text().alias("text"))
+
+    def admit(self, admitted: DataFrame) -> None:
+        months = places_changed(admitted, ["fetch_month"])
+        self.headlines.keep_first(admitted.drop("old"), "url", months)
+        days = places_changed(admitted, ["fetch_date"])
+        changed = F.col("fetch_date").isin([F.lit(day["fetch_date"]).cast("date") for day in days])
         recounted = trending_phrases(
-            headlines.where(changed),
+            self.headlines.read(months).where(changed),
             "text",
             stop_words=self.stop_words,
             top=self.top,
             day="fetch_date",
         )
-        # Trends come first: once the headlines are stored, a repeated batch admits nothing.
-        others = self.trends.read().where(~changed)
-        self.trends.replace(others.unionByName(recounted.select(others.columns)))
-        self.headlines.replace(headlines, months)
+        self.trends.replace(recounted, days)
 
     def read(self) -> DataFrame:
         return self.trends.read()

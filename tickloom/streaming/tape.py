@@ -4,58 +4,60 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections.abc import Sequence
-from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY, MINUTE, span_start, trading_date
+from tickloom.functions.clock import DAY, MINUTE, span_start
 from tickloom.operators.ticks import SESSION_KEY, VALID_TICK, candles, merge_candles
-from tickloom.sources.datasets import Archive, Partition, Store, partitions_of
-from tickloom.streaming.live import LiveTable, dates_of
+from tickloom.session import materialize
+from tickloom.sources.datasets import Archive, Journal, partitions_of
+from tickloom.streaming.live import HOURLY, HOURLY_SCHEMA, LiveTable, with_hour
 
 TAPE_SCHEMA = "id bigint, symbol string, time timestamp, price double, volume bigint"
-CELL_KEY = (*SESSION_KEY, "cell_start")
-CELL_SCHEMA = """
-    symbol string, trading_date date, cell_start timestamp,
-    open double, high double, low double, close double, trades bigint, volume bigint,
-    traded_value double, max_volume bigint, last_time timestamp"""
+CELL_KEY = ("symbol", "cell_start")
+CELL_SCHEMA = f"""
+    symbol string, cell_start timestamp, open double, high double, low double, close double,
+    trades bigint, volume bigint, traded_value double, max_volume bigint, last_time timestamp,
+    {HOURLY_SCHEMA}"""
+
+
+def _growing(
+    spark: SparkSession, path: str, schema: str, keys: Sequence[str], layout: Sequence[str]
+) -> Journal:
+    """Trades are never taken back, so the summary that counts the most of them is the newest."""
+    return Journal(spark, path, schema, keys, [F.desc("trades")], layout)
 
 
 class CandleTable(LiveTable):
     """A result derived from candles of a few minutes, the cells.
 
     Ticks are appended to a tape as they come, repeats and all. Each cell that a batch falls into
-    is then rebuilt from its distinct trades, so no count is ever incremented.
+    is then rebuilt from the distinct trades in its hour of the tape, so no count is incremented.
     """
 
     def __init__(self, spark: SparkSession, folder: str, cell_seconds: int) -> None:
         super().__init__(folder)
         self.cell_seconds = cell_seconds
-        tape_schema = f"{TAPE_SCHEMA}, trading_date date, cell_start timestamp"
-        self.tape = Archive(spark, f"{folder}/tape", tape_schema, ["trading_date"])
-        self.cells = Store(spark, f"{folder}/cells", CELL_SCHEMA, ["trading_date"])
+        tape_schema = f"{TAPE_SCHEMA}, cell_start timestamp, {HOURLY_SCHEMA}"
+        self.tape = Archive(spark, f"{folder}/tape", tape_schema, HOURLY, gather=True)
+        self.cells = _growing(spark, f"{folder}/cells", CELL_SCHEMA, CELL_KEY, HOURLY)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return (
-            rows.where(VALID_TICK)
-            .withColumn("trading_date", trading_date("time"))
-            .withColumn("cell_start", span_start("time", self.cell_seconds))
-            .select(self.tape.schema.names)
-        )
+        ticks = rows.where(VALID_TICK).withColumn("cell_start", span_start("time", self.cell_seconds))
+        return with_hour(ticks, "cell_start").select(self.tape.schema.names)
 
-    def update(self, batch: DataFrame, batch_id: int = 0) -> None:
-        days = partitions_of(batch, ["trading_date"])
-        touched = batch.select(*CELL_KEY).distinct()
-        earlier = self.tape.read(days).join(touched, list(CELL_KEY), "left_semi")
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        touched = materialize(batch.select(*CELL_KEY, *HOURLY).distinct())
+        hours = partitions_of(touched, HOURLY)
+        earlier = self.tape.read(hours).join(touched, list(CELL_KEY), "left_semi")
         self.tape.append(batch)
-        rebuilt = candles(batch.unionByName(earlier).distinct(), CELL_KEY)
-        self.cells.merge(rebuilt, CELL_KEY, touched=days)
-        self.derive(days)
+        self.cells.record(candles(batch.unionByName(earlier).distinct(), touched.columns), hours)
+        self.derive(touched)
 
     @abstractmethod
-    def derive(self, days: Sequence[Partition]) -> None:
-        """Bring the result up to date after the cells of some days have changed."""
+    def derive(self, touched: DataFrame) -> None:
+        """Bring the result up to date after some cells have changed."""
 
 
 class PriceBoard(CandleTable):
@@ -68,10 +70,12 @@ class PriceBoard(CandleTable):
 
     def __init__(self, spark: SparkSession, folder: str, cell_seconds: int = 30 * MINUTE) -> None:
         super().__init__(spark, folder, cell_seconds)
-        self.board = Store(spark, f"{folder}/board", self.SCHEMA, ["trading_date"])
+        self.board = _growing(spark, f"{folder}/board", self.SCHEMA, SESSION_KEY, ["trading_date"])
 
-    def derive(self, days: Sequence[Partition]) -> None:
-        board = merge_candles(self.cells.read(days), SESSION_KEY).selectExpr(
+    def derive(self, touched: DataFrame) -> None:
+        days = partitions_of(touched, ["trading_date"])
+        cells = self.cells.read(days, only=touched.select(*SESSION_KEY))
+        board = merge_candles(cells, SESSION_KEY).selectExpr(
             *SESSION_KEY,
             "last_time",
             "open AS open_price",
@@ -82,23 +86,19 @@ class PriceBoard(CandleTable):
             "volume AS total_volume",
             "trades",
         )
-        self.board.replace(board, days)
+        self.board.record(board, days)
 
     def read(self) -> DataFrame:
         return self.board.read()
 
 
-def _around(days: Sequence[Partition], *shifts: int) -> list[Partition]:
-    dates = {day + timedelta(shift) for day in dates_of(days) for shift in shifts}
-    return [{"trading_date": str(day)} for day in sorted(dates)]
-
-
 class VolumeSpikes(CandleTable):
     """The sliding windows whose largest trade is more than `factor` times their mean trade."""
 
-    SCHEMA = """
+    KEY = ("symbol", "window_start")
+    SCHEMA = f"""
         symbol string, window_start timestamp, trades bigint, total_volume bigint,
-        max_volume bigint, spike_ratio double, trading_date date"""
+        max_volume bigint, {HOURLY_SCHEMA}"""
 
     def __init__(
         self,
@@ -112,28 +112,31 @@ class VolumeSpikes(CandleTable):
             raise ValueError("the slide must divide both a day and a window of at most a day")
         super().__init__(spark, folder, slide_seconds)
         self.window_seconds, self.factor = window_seconds, factor
-        self.alerts = Store(spark, f"{folder}/alerts", self.SCHEMA, ["trading_date"])
-
-    def derive(self, days: Sequence[Partition]) -> None:
-        # A window belongs to the day it starts on, and may run past midnight.
-        affected = _around(days, -1, 0)
-        ages = list(range(0, self.window_seconds, self.cell_seconds))
-        spikes = (
-            self.cells.read(_around(affected, 0, 1))
-            .withColumn("age", F.explode(F.lit(ages)))
-            .withColumn("window_start", F.expr("timestamp_seconds(unix_seconds(cell_start) - age)"))
-            .groupBy("symbol", "window_start")
+        self.windows = _growing(spark, f"{folder}/windows", self.SCHEMA, self.KEY, HOURLY)
+
+    def derive(self, touched: DataFrame) -> None:
+        def slid(start: str, direction: int) -> Column:
+            ages = range(0, direction * self.window_seconds, direction * self.cell_seconds)
+            return F.explode(F.array(*(F.timestamp_seconds(F.unix_seconds(start) + a) for a in ages)))
+
+        windows = touched.select("symbol", slid("cell_start", -1).alias("window_start")).distinct()
+        parts = windows.withColumn("cell_start", slid("window_start", 1))
+        hours = partitions_of(with_hour(parts, "cell_start"), HOURLY)
+        totals = (
+            parts.join(self.cells.read(hours, only=parts.select(*CELL_KEY)), list(CELL_KEY))
+            .groupBy(*self.KEY)
             .agg(
                 F.sum("trades").alias("trades"),
                 F.sum("volume").alias("total_volume"),
                 F.max("max_volume").alias("max_volume"),
             )
-            .where(f"max_volume * 1BD * trades > total_volume * {self.factor}BD")
-            .withColumn("spike_ratio", F.expr("max_volume * 1D * trades / total_volume"))
-            .withColumn("trading_date", trading_date("window_start"))
-            .where(F.col("trading_date").isin(dates_of(affected)))
         )
-        self.alerts.replace(spikes, affected)
+        self.windows.record(with_hour(totals, "window_start"), hours)
 
     def read(self) -> DataFrame:
-        return self.alerts.read().drop("trading_date")
+        return (
+            self.windows.read()
+            .where(f"max_volume * 1BD * trades > total_volume * {self.factor}BD")
+            .withColumn("spike_ratio", F.expr("max_volume * 1D * trades / total_volume"))
+            .drop(*HOURLY)
+        )
