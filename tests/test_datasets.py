@@ -60,7 +60,9 @@ def test_a_write_that_fails_halfway_leaves_the_store_as_it_was(spark, folder):
 
 
 @pytest.mark.parametrize("layout", [[], ["part"]])
-def test_a_swap_that_is_stopped_at_any_rename_is_finished_later(spark, tmp_path, monkeypatch, layout):
+def test_a_swap_that_is_stopped_at_any_rename_is_finished_later(
+    spark, tmp_path, monkeypatch, layout
+):
     old = frame(spark, key=[1, 2], value=[1, 1], part="ab").coalesce(1)
     new = frame(spark, key=[2, 3], value=[2, 2], part="bc").coalesce(1)
     rename = Folder.rename

@@ -73,7 +73,11 @@ WEEK_CASES = [
     (momentum.tsi(1, 2, 1), "tsi", [100, 100, -1100 / 13]),
     (momentum.cmo(2), "cmo", [100, None, -100]),
     (momentum.uo(1, 2, 4), "uo", [22.5]),
-    (momentum.fisher(2), "fisher", [sum(TURNS[n - k] / 2**k for k in range(n + 1)) for n in range(4)]),
+    (
+        momentum.fisher(2),
+        "fisher",
+        [sum(TURNS[n - k] / 2**k for k in range(n + 1)) for n in range(4)],
+    ),
     (momentum.cg(2), "cg", [-4 / 3, -1.5, -1.5, -5 / 3]),
     (momentum.kst((1, 2), (2, 1), 2), "kst", [250, 0, -125]),
     (momentum.mom(2), "mom", [2, 0, -2]),

@@ -105,7 +105,8 @@ def test_three_equal_runs_leave_the_same_plain_files(spark, samples, folder, que
     states = []
     for _ in range(3):
         keys = rows_of(query(spark, str(samples / "sf0.001"), folder), "symbol", "time")
-        assert rows_of(spark.read.parquet(f"{folder}/{name}"), "symbol", "time") == sorted(set(keys))
+        plain = spark.read.parquet(f"{folder}/{name}")
+        assert rows_of(plain, "symbol", "time") == sorted(set(keys))
         states.append(data_files(folder))
     assert states[0] == states[1] == states[2]
 
@@ -120,9 +121,12 @@ def test_the_command_line_migrates_a_store_and_it_converts_back(spark, tmp_path,
 
 
 def test_a_split_is_reloaded_whole_and_once_or_else_stays_listed(spark, folder):
-    stored = history("SPLIT", [20, 22, 24], -2) + history("LATE", [8] * 3, -2) + history("OK", [100])
+    stored = history("SPLIT", [20, 22, 24], -2) + history("LATE", [8] * 3, -2)
+    stored += history("OK", [100])
     closes = {"SPLIT": 12, "LATE": 4, "OK": 101}
-    fetches = [fetch(symbol, number, close) for symbol, close in closes.items() for number in (0, 1)]
+    fetches = [
+        fetch(symbol, number, close) for symbol, close in closes.items() for number in (0, 1)
+    ]
 
     def reload(fetched, available):
         def histories(listed, bars):
@@ -171,7 +175,9 @@ def test_a_string_that_holds_an_object_is_no_record(spark, folder):
 
     event = {"symbol": "AAA", "public_date": "2023-01-02"}
     body = json.dumps({"events": [json.dumps(event), event | {"symbol": "{B"}]})
-    events = companies.sync_events(table(spark, "replies", [reply("calendar", body)]), f"{folder}/c")
+    events = companies.sync_events(
+        table(spark, "replies", [reply("calendar", body)]), f"{folder}/c"
+    )
     assert values_of(events, "symbol") == ["{B"]
 
 

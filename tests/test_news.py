@@ -82,7 +82,9 @@ def test_only_well_formed_feeds_count(spark):
         "": None,
     }
     parsed = feeds.parse_feeds(table(spark, "replies", [reply("rss", body) for body in links]))
-    outcome = parsed.selectExpr("seq", "IF(problem IS NULL, coalesce(entries.url, array()), NULL) u")
+    outcome = parsed.selectExpr(
+        "seq", "IF(problem IS NULL, coalesce(entries.url, array()), NULL) u"
+    )
     assert values_of(outcome, "u", "seq") == list(links.values())
 
 

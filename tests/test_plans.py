@@ -111,7 +111,9 @@ def test_symbols_and_dates_of_a_price_history_reach_the_files(spark, data_dir, s
     settings({"spark.sql.maxMetadataStringLength": "500"})
     plan = plan_of(lookups.price_history(spark, data_dir, ["AAA", "BBB"], intervals=["1W"]))
     pushed = re.search(r"PushedFilters: \[(.*)\], ReadSchema", plan)[1]
-    assert all(part in pushed for part in ("GreaterThanOrEqual(time", "LessThanOrEqual(", "In(symbol"))
+    assert all(
+        part in pushed for part in ("GreaterThanOrEqual(time", "LessThanOrEqual(", "In(symbol")
+    )
 
 
 def test_old_bars_shrink_to_one_per_symbol_before_the_flow_leaders_shuffle(spark, data_dir):

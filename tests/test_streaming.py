@@ -147,7 +147,10 @@ def test_the_recording_resumes_and_uses_standard_names(spark, tmp_path, folder,
     assert ("unreadable payload", broken["payload"]) in rows_of(messages, "reason", "raw_payload")
     assert not [name for name in messages.columns if "flag" in name]
     extra = messages.where("symbol = 'AAA'").first().extra
-    assert (json.loads(extra) if file_format == "csv" else extra) == {"new": "[1]", "price_2": "ATO"}
+    assert (json.loads(extra) if file_format == "csv" else extra) == {
+        "new": "[1]",
+        "price_2": "ATO",
+    }
 
 
 def test_a_whole_number_counts_however_it_is_written(spark, tmp_path):
@@ -155,13 +158,16 @@ def test_a_whole_number_counts_however_it_is_written(spark, tmp_path):
     events = [message("stock", s, last_volume=v, total_volume=2e3) for s, v in volumes.items()]
     events += [
         message("board", "A", side="B", price_1=9, volume_1=100.0, price_2=8, volume_2=50),
-        message("aggregateforeignmarket", None, market_code="10", buy_volume=2e3, sell_volume=500.0),
+        message(
+            "aggregateforeignmarket", None, market_code="10", buy_volume=2e3, sell_volume=500.0
+        ),
     ]
     land(tmp_path, "feed_events", events)
     land(tmp_path, "listing", map(stock, volumes))
     trades = streams.stream_trades_standardize(spark, str(tmp_path))
     assert values_of(trades, "volume", "symbol") == [100, 2**60 + 1, None, None]
-    assert values_of(streams.stream_order_book(spark, str(tmp_path)), "cumulative_volume") == [100, 150]
+    book = streams.stream_order_book(spark, str(tmp_path))
+    assert values_of(book, "cumulative_volume") == [100, 150]
     totals = streams.stream_market_totals(spark, str(tmp_path))
     assert rows_of(totals, "total_volume", "foreign_net_volume") == [(8000, 1500)]
 

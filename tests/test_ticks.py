@@ -10,7 +10,8 @@ from tickloom.operators.trailing import trailing_stats
 
 
 @pytest.mark.parametrize(
-    ("seconds", "span", "span_rows"), [(60, 60, 999), (120, 60, 999), (600, 30, 999), (3600, 1800, 3)]
+    ("seconds", "span", "span_rows"),
+    [(60, 60, 999), (120, 60, 999), (600, 30, 999), (3600, 1800, 3)],
 )
 def test_trailing_stats_equal_a_scan_of_each_window(spark, seconds, span, span_rows):
     trades = ticks.valid_trades(table(spark, "ticks", AwkwardMarket(6).ticks()))

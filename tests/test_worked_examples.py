@@ -5,7 +5,19 @@ from math import sqrt
 import pytest
 from pytest import approx
 
-from tests.builders import at, bar, day, frame, history, land, rows_of, stock, table, tick, values_of
+from tests.builders import (
+    at,
+    bar,
+    day,
+    frame,
+    history,
+    land,
+    rows_of,
+    stock,
+    table,
+    tick,
+    values_of,
+)
 from tickloom.operators import (
     backtests,
     executions,
@@ -88,8 +100,14 @@ def test_volatility_regimes_with_average_ranges_of_one_two_and_three(bars_of):
 def test_pairs_of_averages_are_ranked_and_the_best_is_tried_on_later_months(bars_of):
     pairs = [(1, 2), (1, 3), (1, 9)]
     grid = rows_of(backtests.sma_grid(bars_of([1, 2, 4, 4, 2]), pairs).drop("symbol"))
-    assert grid == [approx((1, 2, 1, 2, 100, 50)), approx((1, 3, 3, 2, -50, -25)), (1, 9, 2, 0, 0, 0)]
-    tried = backtests.walk_forward(bars_of([1, 2, 4, 4, 2, 3, 4.5], first=25), pairs, train_months=1)
+    assert grid == [
+        approx((1, 2, 1, 2, 100, 50)),
+        approx((1, 3, 3, 2, -50, -25)),
+        (1, 9, 2, 0, 0, 0),
+    ]
+    tried = backtests.walk_forward(
+        bars_of([1, 2, 4, 4, 2, 3, 4.5], first=25), pairs, train_months=1
+    )
     assert rows_of(tried) == [("AAA", 2023, 1, 2, approx(100), approx(50))]
 
 
@@ -120,7 +138,9 @@ def test_beta_of_a_doubled_market_and_against_a_flat_one(spark):
 
 
 def test_ratios_need_four_quarters_and_a_positive_base(spark):
-    listing = table(spark, "listing", [stock("A", listed_shares=10**7), stock("B", listed_shares=0)])
+    listing = table(
+        spark, "listing", [stock("A", listed_shares=10**7), stock("B", listed_shares=0)]
+    )
     lines = table(spark, "statements", reports("A") + reports("B"))
     ratios = {row[:2]: row[2:] for row in rows_of(fundamentals.financial_ratios(lines, listing))}
     assert ratios["A", "2022-Q3"] == (1_400_000, 140_000, 14, 70, 20, 10, 10, 40, 0.5)
@@ -136,12 +156,18 @@ def test_a_screen_mixes_rsi_volume_market_value_and_return_on_equity(spark, tmp_
         "THIN": (swinging, 99_999, 10**7),
         "UNREPORTED": (swinging, 100_000, 10**7),
     }
-    bars = [row | {"volume": v} for s, (closes, v, _) in stocks.items() for row in history(s, closes)]
+    bars = [
+        row | {"volume": v} for s, (closes, v, _) in stocks.items() for row in history(s, closes)
+    ]
     land(tmp_path, "bars", bars)
-    land(tmp_path, "listing", [stock(s, listed_shares=shares) for s, (*_, shares) in stocks.items()])
+    land(
+        tmp_path, "listing", [stock(s, listed_shares=shares) for s, (*_, shares) in stocks.items()]
+    )
     land(tmp_path, "statements", [line for symbol in list(stocks)[:-1] for line in reports(symbol)])
     found = {row.symbol: row.asDict() for row in market_screener(spark, str(tmp_path)).collect()}
-    assert {symbol: row["matched"] for symbol, row in found.items()} == {s: s == "FITS" for s in stocks}
+    assert {symbol: row["matched"] for symbol, row in found.items()} == {
+        s: s == "FITS" for s in stocks
+    }
     expected = {
         "exchange": "HOSE",
         "market_cap": 1_010_000,
@@ -161,7 +187,8 @@ def test_a_screen_mixes_rsi_volume_market_value_and_return_on_equity(spark, tmp_
     }
     assert {name: found["OVERBOUGHT"][name] for name in expected} == approx(expected)
     criteria = screener.list_criteria()
-    assert [entry["name"] for entry in criteria] == list(found["FITS"])[2:-1] and len(criteria) == 29
+    assert [entry["name"] for entry in criteria] == list(found["FITS"])[2:-1]
+    assert len(criteria) == 29
 
 
 def test_round_trips_and_slippage(spark):
@@ -179,7 +206,9 @@ def test_basis_intrinsic_value_and_break_even(spark):
     listing = [stock(s, type=kind, exercise_ratio=r, **terms) for s, (kind, r) in kinds.items()]
     bars = history("AAA", [28, 18]) + history("F", [30]) + history("W", [3, 1]) + history("Z", [3])
     found = market.derivative_metrics(table(spark, "bars", bars), table(spark, "listing", listing))
-    assert rows_of(found, "symbol", "days_to_maturity", "basis", "intrinsic_value", "break_even") == [
+    assert rows_of(
+        found, "symbol", "days_to_maturity", "basis", "intrinsic_value", "break_even"
+    ) == [
         ("F", 9, 2, None, None),
         ("W", 8, None, 0, 24),
         ("W", 9, None, 2, 32),
@@ -188,7 +217,9 @@ def test_basis_intrinsic_value_and_break_even(spark):
 
 
 def test_a_strategy_acts_on_the_next_bar_and_the_portfolio_averages(spark):
-    bars = history("A", [1, 2, 4, 2, 8]) + history("B", [5] * 5) + history("MKTINDEX", [10, None, 12])
+    bars = history("A", [1, 2, 4, 2, 8]) + history("B", [5] * 5) + history(
+        "MKTINDEX", [10, None, 12]
+    )
     curves = portfolios.strategy_equity(table(spark, "bars", bars), short=1, long=2, initial=100)
     own, together = curves.where("symbol = 'A'"), curves.where("symbol = '*'")
     assert rows_of(own.drop("symbol")) == [

@@ -8,6 +8,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,27 +16,37 @@ from tickloom import plans
 from tickloom.session import build_session
 from tickloom.sources.files import write_files
 
+Queries = dict[str, Callable[..., DataFrame]]
 
-def find_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of `tickloom.plans`, by name."""
+
+def queries_of(module: ModuleType) -> Queries:
+    """A module's own public functions of a session and a folder of tables, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "data_dir" in inspect.signature(function).parameters
+    }
+
+
+def find_queries() -> Queries:
+    """The queries of `tickloom.plans`, by name."""
     queries = {}
     for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(entry.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == entry.name and not name.startswith("_"):
-                queries[name] = function
+        queries |= queries_of(importlib.import_module(entry.name))
     return queries
 
 
-def table_queries() -> dict[str, Callable[..., DataFrame]]:
+def table_queries() -> Queries:
     """The queries that need nothing but the landed tables."""
     found = find_queries().items()
     return {name: q for name, q in found if "source" not in inspect.signature(q).parameters}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, queries: Queries | None = None) -> None:
     """Run the query that the arguments name, then show or write its result."""
-    queries = find_queries()
+    queries = queries or find_queries()
     summaries = (f"  {name}\n      {inspect.getdoc(query)}" for name, query in queries.items())
     parser = argparse.ArgumentParser(
         prog="tickloom",

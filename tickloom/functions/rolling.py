@@ -126,7 +126,8 @@ class Rolling:
 
     def exact_lead(self, price: str, short: int, long: int) -> str:
         """A number with the exact sign of the mean of `short` prices less that of `long` ones."""
-        return exact_difference(self.exact_total(price, short), long, self.exact_total(price, long), short)
+        recent, longer = self.exact_total(price, short), self.exact_total(price, long)
+        return exact_difference(recent, long, longer, short)
 
     def mean(self, value: str, length: int) -> str:
         """The mean of the last `length` values, null if any is."""

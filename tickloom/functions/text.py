@@ -37,8 +37,8 @@ def or_unknown(label: Column | str) -> Column:
 
 def looked_up(label: Column, meanings: Mapping[str, str]) -> Column:
     """What a label stands for in a small table; null if it is not there."""
-    labels, values = (F.lit(list(side)).cast("array<string>") for side in (meanings, meanings.values()))
-    return F.try_element_at(F.map_from_arrays(labels, values), label)
+    sides = (F.lit(list(side)).cast("array<string>") for side in (meanings, meanings.values()))
+    return F.try_element_at(F.map_from_arrays(*sides), label)
 
 
 def is_filled(text: Column | str) -> Column:

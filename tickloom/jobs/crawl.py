@@ -22,8 +22,8 @@ def build_history(replies: DataFrame, folder: str, days: int = 365) -> DataFrame
     """Merge a load of replies into the archive of the last `days`, and return that archive.
 
     It has a row for every link that a feed has named, whose `status` is "loaded", "empty", "failed"
-    or "pending". Links and pages are remembered apart, so either may land first, and a load rebuilds
-    only the rows of the URLs that it touches. Replies of no use are logged in `problems`.
+    or "pending". Links and pages are remembered apart, so either may land first, and a load
+    rebuilds only the rows of the URLs that it touches. Replies of no use are logged in `problems`.
     """
     feeds, pages = materialize(parse_feeds(replies)), materialize(_page_attempts(replies))
     problems = feeds.select("seq", "target", "problem").union(pages.select("seq", "url", "problem"))
@@ -70,7 +70,8 @@ def _page_attempts(replies: DataFrame) -> DataFrame:
 
 def _articles(links: DataFrame, pages: DataFrame) -> DataFrame:
     """What the page says about each link, and failing that what its feed did."""
-    articles = links.join(pages.select("url", F.struct("*").alias("page")), "url", "left").selectExpr(
+    pages = pages.select("url", F.struct("*").alias("page"))
+    articles = links.join(pages, "url", "left").selectExpr(
         "url",
         "source",
         "origin",

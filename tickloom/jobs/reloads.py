@@ -54,7 +54,8 @@ def reload_restated(
     reloads = only_symbols(listed, landed).selectExpr("symbol", "struct(seq, factor) AS reload")
     new = unseen(accepted, unseen(listed, landed, "symbol"), "symbol")
     # Without a reload, only the years of the new bars change.
-    years = partitions_of(new.selectExpr("year(time) AS year"), ["year"]) if landed.isEmpty() else None
+    dated = new.withColumn("year", F.year("time"))
+    years = partitions_of(dated, ["year"]) if landed.isEmpty() else None
     kept = unseen(store.read(years), reloads, "symbol").select(*BAR_COLUMNS)
     bars = upsert(kept.union(landed), new, BAR_KEY).withColumn("year", F.year("time"))
     store.replace(bars.join(upsert(done, reloads, ["symbol"]), "symbol", "left"), years)

@@ -17,7 +17,7 @@ def _with_direction(fills: DataFrame) -> DataFrame:
 
 
 def usable_fills(fills: DataFrame) -> DataFrame:
-    """The buys (`direction` 1) and sells (-1) with a positive price and quantity, and their date."""
+    """The buys (`direction` 1) and sells (-1) of positive price and quantity, with their date."""
     return _with_direction(fills).where("price > 0 AND quantity > 0 AND direction IS NOT NULL")
 
 

@@ -45,7 +45,7 @@ def prefer_source(fetches: DataFrame, priority: Sequence[str] = SOURCE_PRIORITY)
 
 
 def checked_bars(fetches: DataFrame, priority: Sequence[str] = SOURCE_PRIORITY) -> DataFrame:
-    """Each symbol's bars from its best source, with the `reason` for which one is unfit to store."""
+    """Each symbol's bars from its best source, with the `reason` if one is unfit to store."""
     faults = {
         "missing value": ~is_complete(),
         "high below low": F.expr("high < low"),
@@ -103,7 +103,9 @@ def restated_symbols(fetched: DataFrame, stored: DataFrame, tolerance: float = 0
     )
 
 
-def restatement_factors(fetched: DataFrame, stored: DataFrame, tolerance: float = 0.01) -> DataFrame:
+def restatement_factors(
+    fetched: DataFrame, stored: DataFrame, tolerance: float = 0.01
+) -> DataFrame:
     """The symbols with a fetched close that is off the stored one by over `tolerance`.
 
     Ratios are compared at nine decimals. `factor` is their median, and `seq` the latest fetch.

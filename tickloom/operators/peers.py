@@ -49,7 +49,8 @@ def correlated_peers(
     The correlations are exact; only the choice of peers may be approximate. A stock whose
     returns never vary has no correlation and is left out.
     """
-    market = materialize(_unit_vectors(bars, candidates, search.sessions).withColumn("cell", F.lit("")))
+    vectors = _unit_vectors(bars, candidates, search.sessions)
+    market = materialize(vectors.withColumn("cell", F.lit("")))
     cell_count = F.col("count") / search.cell_size
     in_regions, regions = _divide(market, F.ceil(F.sqrt(cell_count)), search)
     stocks, cells = _divide(in_regions, F.ceil(cell_count), search)
@@ -97,7 +98,7 @@ def _centered(vector: Column) -> Column:
 def _scaled(vector: Column) -> Column:
     def unit(values: Column) -> Column:
         def divide(squares: Column) -> Column:
-            return F.transform(values, lambda value: F.zeroifnull(F.try_divide(value, F.sqrt(squares))))
+            return F.transform(values, lambda v: F.zeroifnull(F.try_divide(v, F.sqrt(squares))))
 
         return F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value, divide)
 
@@ -107,7 +108,7 @@ def _scaled(vector: Column) -> Column:
 def _cosines(left: pa.Table, right: pa.Table) -> np.ndarray:
     if not (len(left) and len(right)):
         return np.empty((len(left), len(right)))
-    a, b = (pc.list_flatten(side["vector"]).to_numpy().reshape(len(side), -1) for side in (left, right))
+    a, b = (pc.list_flatten(t["vector"]).to_numpy().reshape(len(t), -1) for t in (left, right))
     return (a @ b.T).clip(-1, 1)
 
 
@@ -121,7 +122,7 @@ def _greatest(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _divide(stocks: DataFrame, parts: Column, search: PeerSearch) -> tuple[DataFrame, DataFrame]:
-    """Cut each cell into `parts`, a formula of its `count`, by one step of k-means from seed stocks.
+    """Cut each cell into `parts`, a formula of its `count`, by one step of k-means from seeds.
 
     Returns the stocks in their new cells, and those cells' centers with their `radius`. A center
     goes by the symbol of its seed, and its own `cell` is the one that was cut.
@@ -152,12 +153,13 @@ def _divide(stocks: DataFrame, parts: Column, search: PeerSearch) -> tuple[DataF
         .agg(_scaled(F.sort_array(F.collect_list(F.struct("pos", "total"))).total).alias("vector"))
     )
     members = materialize(assigned(centers))
-    radii = members.groupBy(F.col("center").alias("symbol")).agg(F.acos(F.min("cosine")).alias("radius"))
+    widest = F.acos(F.min("cosine")).alias("radius")
+    radii = members.groupBy(F.col("center").alias("symbol")).agg(widest)
     return members.selectExpr("symbol", "vector", "center AS cell"), centers.join(radii, "symbol")
 
 
 def _promising(seekers: DataFrame, centers: DataFrame, search: PeerSearch) -> DataFrame:
-    """Send each seeker on to those parts of its cell that may hold a correlation above `to_beat`."""
+    """Send each seeker on to the parts of its cell that may hold a correlation above `to_beat`."""
 
     def enter(left: pa.Table, right: pa.Table) -> pa.Table:
         gaps = np.maximum(np.arccos(_cosines(left, right)) - right["radius"].to_numpy(), 0)

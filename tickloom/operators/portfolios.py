@@ -42,7 +42,9 @@ def strategy_equity(
         so_far = _so_far("symbol")
         equity = initial * F.product(1 + F.col("daily_return")).over(so_far)
         grown = rows.withColumns({"equity": equity, "start": F.first("time").over(so_far)})
-        return grown.withColumn("drawdown", F.try_divide("equity", F.max("equity").over(so_far)) - 1)
+        return grown.withColumn(
+            "drawdown", F.try_divide("equity", F.max("equity").over(so_far)) - 1
+        )
 
     curves = compounded(days).unionByName(compounded(portfolio))
     index = index_by_day(index_level(priced, index_symbol), latest_date(bars))
@@ -50,7 +52,10 @@ def strategy_equity(
 
 
 def account_equity(
-    fills: DataFrame, bars: DataFrame, initial: float = 1_000_000.0, index_symbol: str = INDEX_SYMBOL
+    fills: DataFrame,
+    bars: DataFrame,
+    initial: float = 1_000_000.0,
+    index_symbol: str = INDEX_SYMBOL,
 ) -> DataFrame:
     """Each account's cash, positions, equity and drawdown at the end of each day since it began.
 
@@ -90,7 +95,9 @@ def account_equity(
     every_day = lifetimes.withColumn("slot", F.explode(F.sequence("slot", F.lit(last_slot))))
     so_far, value = _so_far("account_id"), F.col("value")
     curves = (
-        values.unionByName(trades.select("account_id", "slot", "proceeds"), allowMissingColumns=True)
+        values.unionByName(
+            trades.select("account_id", "slot", "proceeds"), allowMissingColumns=True
+        )
         .unionByName(every_day, allowMissingColumns=True)
         .groupBy("account_id", "slot")
         .agg(

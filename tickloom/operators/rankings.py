@@ -40,8 +40,9 @@ def top_movers(
 
 
 def basket_summary(bars: DataFrame, members: DataFrame, limit: int = 10) -> DataFrame:
-    """Per basket and day: risers, fallers and turnover, and its `top_movers` as lists of symbols."""
-    changes = with_changes(only_symbols(priced_bars(bars, "volume"), members)).join(members, "symbol")
+    """Per basket and day: risers, fallers and turnover, and its `top_movers` as lists."""
+    priced = only_symbols(priced_bars(bars, "volume"), members)
+    changes = with_changes(priced).join(members, "symbol")
     counts = changes.groupBy("basket", "time").agg(
         F.count("*").alias("stocks"),
         F.expr("count_if(close > previous_close) AS advances"),
@@ -55,7 +56,8 @@ def basket_summary(bars: DataFrame, members: DataFrame, limit: int = 10) -> Data
         entries = F.collect_list(F.when(F.col("ranking") == ranking, F.struct("rank", "symbol")))
         return F.sort_array(entries).symbol.alias(names[ranking])
 
-    lists = top_movers(changes, limit, ["basket"]).groupBy("basket", "time").agg(*map(in_order, names))
+    movers = top_movers(changes, limit, ["basket"])
+    lists = movers.groupBy("basket", "time").agg(*map(in_order, names))
     summary = counts.join(lists, ["basket", "time"], "left")
     return summary.withColumns({name: F.coalesce(name, F.array()) for name in names.values()})
 
@@ -117,7 +119,11 @@ def liquid_universe(
     liquidity = (
         only_symbols(recent, candidates)
         .groupBy("symbol")
-        .agg(F.count("*").alias("sessions"), exact.alias("exact"), F.expr("avg(close * volume) AS mean"))
+        .agg(
+            F.count("*").alias("sessions"),
+            exact.alias("exact"),
+            F.expr("avg(close * volume) AS mean"),
+        )
         .withColumn("mean_value", F.expr("coalesce(double(exact), mean)"))
     )
     ranked = top_n(liquidity, [F.desc_nulls_first("exact"), F.desc("mean_value"), "symbol"], top)

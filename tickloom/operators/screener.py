@@ -48,7 +48,15 @@ CRITERIA = {
         "trend",
         "ao_trend",
     ),
-    "financial": ("pe", "pb", "roe", "profit_growth", "revenue_growth", "net_margin", "gross_margin"),
+    "financial": (
+        "pe",
+        "pb",
+        "roe",
+        "profit_growth",
+        "revenue_growth",
+        "net_margin",
+        "gross_margin",
+    ),
 }
 LABELS = ("exchange", "sector", "trend", "ao_trend")
 

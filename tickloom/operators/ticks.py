@@ -61,7 +61,8 @@ def span_prices(ticks: DataFrame, seconds: int) -> DataFrame:
     A repeated trade cannot change which one is last, so repeats need not be removed.
     """
     start = span_start("time", seconds).alias("span_start")
-    return ticks.where(VALID_TICK).select("symbol", start, *TRADE_ORDER, F.col("price").alias("close"))
+    close = F.col("price").alias("close")
+    return ticks.where(VALID_TICK).select("symbol", start, *TRADE_ORDER, close)
 
 
 def trade_side() -> Column:

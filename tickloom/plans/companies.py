@@ -59,7 +59,7 @@ def statement_period_table(
     folder: str = "",
     aliases: Mapping[str, str] = fundamentals.STANDARD_ITEMS,
 ) -> DataFrame:
-    """Write reports of standard items with a column per period, and return their figures by year."""
+    """Write reports of standard items with a column per period, and return them by year."""
     statements = read_table(spark, data_dir, "statements")
     items = write_period_tables(statements, work_folder(spark, folder), aliases)
     return fundamentals.quarters_by_year(items).withColumnRenamed("item_id", "standard_id")

@@ -12,21 +12,27 @@ from tickloom.sources.folders import Folder
 from tickloom.sources.tables import SCHEMAS, read_table, read_tables
 
 
-def migrate_csv_store(spark: SparkSession, data_dir: str, source: str, folder: str = "") -> DataFrame:
+def migrate_csv_store(
+    spark: SparkSession, data_dir: str, source: str, folder: str = ""
+) -> DataFrame:
     """Migrate the flat CSV bars at `source` to partitioned Parquet, and return the catalog."""
     listing = read_table(spark, data_dir, "listing")
     return prices.migrate_to_parquet(source, listing, work_folder(spark, folder)).catalog
 
 
-def export_csv_store(spark: SparkSession, data_dir: str, source: str, folder: str = "") -> DataFrame:
+def export_csv_store(
+    spark: SparkSession, data_dir: str, source: str, folder: str = ""
+) -> DataFrame:
     """Convert the Parquet price store at `source` back to flat CSV, and return its bars."""
     flat = f"{work_folder(spark, folder)}/flat"
     convert_format(spark, source, flat, SCHEMAS["bars"], to="csv")
     return read_files(spark, flat, SCHEMAS["bars"], "csv")
 
 
-def reload_histories(spark: SparkSession, data_dir: str, source: str, folder: str = "") -> DataFrame:
-    """Replace restated symbols by their whole histories, Parquet bars at `source`; return all bars."""
+def reload_histories(
+    spark: SparkSession, data_dir: str, source: str, folder: str = ""
+) -> DataFrame:
+    """Reload restated symbols from the Parquet bars at `source`, and return the whole store."""
     bars, fetches = read_tables(spark, data_dir, "bars", "bar_fetches")
     histories = read_files(spark, source, SCHEMAS["bars"], "parquet")
     return reloads.reload_restated(fetches, lambda *_: histories, work_folder(spark, folder), bars)
@@ -35,7 +41,7 @@ def reload_histories(spark: SparkSession, data_dir: str, source: str, folder: st
 def standardize_providers(
     spark: SparkSession, data_dir: str, source: str, folder: str = ""
 ) -> DataFrame:
-    """Store and return in one layout the trades that each provider landed at `source`/<provider>."""
+    """Store and return, in one layout, the trades in each provider's folder under `source`."""
     present = filter(Folder(spark, source).has, PROVIDERS)
     landings = {name: spark.read.parquet(f"{source}/{name}") for name in present}
     if not landings:

@@ -83,5 +83,7 @@ def macro_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inflation_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the latest reading of each consumer price series is high, moderate or low."""
-    values = series.current_values(read_table(spark, data_dir, "series").where("group_name = 'cpi'"))
+    values = series.current_values(
+        read_table(spark, data_dir, "series").where("group_name = 'cpi'")
+    )
     return series.latest_levels(values, series.INFLATION_LEVELS, "low").drop("group_name")

@@ -8,7 +8,8 @@ WITH records AS (
       AS event_date,
     title, url, NULL::DOUBLE AS value
   FROM first_fetches
-  UNION ALL SELECT symbol, event_type, public_date, event_title, NULL, value FROM event_calendar_sync
+  UNION ALL SELECT symbol, event_type, public_date, event_title, NULL, value
+  FROM event_calendar_sync
   UNION ALL SELECT symbol, 'profile', NULL, NULL, NULL, NULL FROM listing
 )
 SELECT symbol, organ_name, exchange, industry, listed_shares, kind, event_date, title, url, value

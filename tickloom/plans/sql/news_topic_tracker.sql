@@ -9,6 +9,7 @@ WITH topics(topic, pattern) AS (
   FROM first_fetches, topics
 )
 SELECT topic, source, count(*) FILTER (hit) AS article_count, avg(hit::INT) AS share,
-  min(publish_time) FILTER (hit) AS first_published, max(publish_time) FILTER (hit) AS last_published
+  min(publish_time) FILTER (hit) AS first_published,
+  max(publish_time) FILTER (hit) AS last_published
 FROM tested
 GROUP BY 1, 2

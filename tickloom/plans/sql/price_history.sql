@@ -1,8 +1,8 @@
 -- The daily, weekly and monthly bars of the index and the main exchange's stocks between two dates.
 WITH wanted AS (
   FROM bars
-  WHERE time BETWEEN DATE '2021-06-25' AND DATE '2023-09-27' AND (symbol = 'MKTINDEX'
-    OR symbol IN (SELECT symbol FROM listing WHERE lower(type) = 'stock' AND upper(exchange) = 'HOSE'))
+  WHERE time BETWEEN DATE '2021-06-25' AND DATE '2023-09-27' AND (symbol = 'MKTINDEX' OR symbol IN
+    (SELECT symbol FROM listing WHERE lower(type) = 'stock' AND upper(exchange) = 'HOSE'))
 )
 SELECT label AS bar_interval, symbol, date_trunc(unit, wanted.time)::DATE AS time,
   arg_min(open, wanted.time) AS open, max(high) AS high, min(low) AS low,

@@ -7,7 +7,8 @@ WITH signals AS (
   FROM priced_bars WHERE symbol != 'MKTINDEX'
   WINDOW w AS (PARTITION BY symbol ORDER BY time)
 ), days AS (
-  SELECT symbol, time, lag(signal::DOUBLE, 1, 0) OVER (PARTITION BY symbol ORDER BY time) AS exposure,
+  SELECT symbol, time,
+    lag(signal::DOUBLE, 1, 0) OVER (PARTITION BY symbol ORDER BY time) AS exposure,
     coalesce(exposure * r, 0) AS daily_return
   FROM signals
 ), curves AS (

@@ -14,7 +14,8 @@ WITH messages AS (
 SELECT trading_date, coalesce(lower(type), 'unknown') AS asset_group,
   count(*) FILTER (NOT deal) AS symbols,
   coalesce(sum(volume) FILTER (NOT deal), 0)::BIGINT AS total_volume,
-  coalesce(sum(volume * amount) FILTER (NOT deal), 0) AS total_value, count(*) FILTER (deal) AS deals,
+  coalesce(sum(volume * amount) FILTER (NOT deal), 0) AS total_value,
+  count(*) FILTER (deal) AS deals,
   coalesce(sum(volume) FILTER (deal), 0)::BIGINT AS put_through_volume,
   coalesce(sum(amount) FILTER (deal), 0) AS put_through_value
 FROM messages LEFT JOIN listing ON listed = symbol

@@ -53,7 +53,7 @@ def with_running_total(
 
 
 def in_ranges(rows: DataFrame, name: str, order: Order) -> DataFrame:
-    """Sort rows into ranges of about equal size, however they bunch up, and number those as `name`."""
+    """Sort rows into ranges of about equal size, however they bunch up, numbered as `name`."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     return ranged.withColumn(name, F.spark_partition_id())
 
@@ -162,7 +162,11 @@ def exact_quantiles(
     counted = (
         values.join(broadcast_if_small(brackets), list(keys))
         .groupBy(*keys, "observations", F.expr(run).alias("_run"))
-        .agg(F.count("*").alias("_size"), F.min("_value").alias("_min"), F.max("_value").alias("_max"))
+        .agg(
+            F.count("*").alias("_size"),
+            F.min("_value").alias("_min"),
+            F.max("_value").alias("_max"),
+        )
         .withColumn("_through", F.sum("_size").over(Window.partitionBy(*keys).orderBy("_min")))
     )
 

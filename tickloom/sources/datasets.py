@@ -99,7 +99,9 @@ class Archive:
         """Add rows without looking for repeats."""
         self._save(rows, self.folder.path)
 
-    def add_missing(self, rows: DataFrame, keys: Sequence[str], partitions: Partitions = None) -> None:
+    def add_missing(
+        self, rows: DataFrame, keys: Sequence[str], partitions: Partitions = None
+    ) -> None:
         """Add the rows whose key is not stored yet, so that a rerun completes a stopped write.
 
         `rows` hold each key once. If their keys can only lie in some `partitions`, just those
@@ -114,7 +116,9 @@ class Archive:
     def _current(self, partitions: Partitions = None) -> list[str]:
         return self._entries(self.folder, partitions)
 
-    def _entries(self, folder: Folder, partitions: Partitions = None, files: bool = False) -> list[str]:
+    def _entries(
+        self, folder: Folder, partitions: Partitions = None, files: bool = False
+    ) -> list[str]:
         """The partitions' folders, or their files; without partition columns, always the files."""
 
         def level(name: str) -> str:
@@ -239,7 +243,8 @@ class Store(Archive):
             rows.select(*self.partition_by, (digest.cast("decimal(20)") * sign).alias("digest"))
             for rows, sign in ((staged, 1), (self._load(self.folder, earlier), -1))
         ]
-        sums = DataFrame.union(*signed).groupBy(*self.partition_by).agg(F.sum("digest").alias("sum"))
+        both = DataFrame.union(*signed)
+        sums = both.groupBy(*self.partition_by).agg(F.sum("digest").alias("sum"))
         return partitions_of(sums.where("zeroifnull(sum) = 0"), self.partition_by)
 
     def _swap(self) -> None:
@@ -303,7 +308,7 @@ class Journal:
 def earlier_than_known(
     rows: DataFrame, known: DataFrame, key: str, place: Sequence[str]
 ) -> DataFrame:
-    """Each key's first row by `seq`, unless one as early is known; `old` is the one it displaces."""
+    """Each key's first row by `seq`, unless one as early is known; `old` is what it displaces."""
     named = known.join(rows.select(key).distinct(), key, "left_semi")
     return materialize(
         first_per_key(rows, [key])

@@ -159,20 +159,23 @@ def parse_messages(
         declared |= MESSAGE_FIELDS[event_type]
     message = F.col("message")
     as_read = {name: "double" if kind == "bigint" else kind for name, kind in declared.items()}
-    typed = (
-        (whole_number(message[name], "payload", name) if kind == "bigint" else message[name]).alias(name)
-        for name, kind in declared.items()
-    )
+
+    def typed(name: str) -> Column:
+        is_count = declared[name] == "bigint"
+        return whole_number(message[name], "payload", name) if is_count else message[name]
+
     added = {side: F.when(message.side == code, message) for code, side in BOOK_SIDES.items()}
     added["time"] = wall_clock(message.timestamp)
     # As a generator, the struct is built once however many columns are taken from it.
     parsed = (
         with_parsed(events, "message", "payload", as_read)
-        .withColumn("message", F.explode(F.array(F.struct(*typed))))
+        .withColumn("message", F.explode(F.array(F.struct(*(typed(n).alias(n) for n in declared)))))
         .withColumns(added)
     )
     columns = [*events.columns, "time", *_standard_columns(declared)]
-    return _with_extra(parsed).selectExpr(*columns, "extra") if keep_extra else parsed.selectExpr(columns)
+    if keep_extra:
+        return _with_extra(parsed).selectExpr(*columns, "extra")
+    return parsed.selectExpr(columns)
 
 
 def _with_extra(parsed: DataFrame) -> DataFrame:
@@ -187,7 +190,7 @@ def _with_extra(parsed: DataFrame) -> DataFrame:
 
 
 def fingerprint() -> Column:
-    """What tells a replay from a new message. The feed's id names a channel, so it takes the text."""
+    """What tells a replay from a new message: its text, as the feed's id only names a channel."""
     return F.unhex(F.sha2(F.concat_ws(" ", "event_type", "payload"), 256))
 
 

@@ -159,9 +159,9 @@ class IndicatorAlerts(LiveTable):
         outdated = materialize(stored.where("span_start >= restart"))
 
         closes = latest_per_key(batch.union(outdated.select(batch.columns)), SPAN_KEY, TRADE_ORDER)
-        resumed = self._saved_states(symbols, outdated).unionByName(closes, allowMissingColumns=True)
-        replayed = _replay(resumed, self.rule).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        self.minutes.record(replayed, onward)
+        saved = self._saved_states(symbols, outdated)
+        replayed = _replay(saved.unionByName(closes, allowMissingColumns=True), self.rule)
+        self.minutes.record(replayed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), onward)
         self.ends.record(symbols.selectExpr("symbol", "end AS span_start"))
 
     def read(self) -> DataFrame:

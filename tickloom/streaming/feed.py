@@ -213,7 +213,9 @@ class MarketTotals(LiveTable):
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.latest.merge(batch, ["trading_date", "event_type", "subject"], feed.latest_first())
+        days = self.latest.merge(
+            batch, ["trading_date", "event_type", "subject"], feed.latest_first()
+        )
         latest = self.latest.read(days)
         foreign = (
             latest.where("event_type = 'aggregateforeignmarket'")

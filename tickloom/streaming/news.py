@@ -34,7 +34,9 @@ class FirstFetches(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(folder)
-        self.urls = Journal(spark, f"{folder}/urls", self.LEDGER_SCHEMA, ["url"], ["seq"], ["bucket"])
+        self.urls = Journal(
+            spark, f"{folder}/urls", self.LEDGER_SCHEMA, ["url"], ["seq"], ["bucket"]
+        )
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return with_fetch_date(rows).withColumn("bucket", url_bucket())
@@ -85,7 +87,8 @@ class DailyTrends(FirstFetches):
         self.trends = Store(spark, f"{folder}/trends", self.SCHEMA, ["fetch_date"], gather=True)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return super().prepare(rows).select(*self.urls.store.schema.names, headline_text().alias("text"))
+        headlines = super().prepare(rows).withColumn("text", headline_text())
+        return headlines.select(*self.urls.store.schema.names, "text")
 
     def admit(self, admitted: DataFrame) -> None:
         months = places_changed(admitted, ["fetch_month"])

@@ -16,7 +16,9 @@ from tickloom.sources import feed
 from tickloom.sources.datasets import Journal, Store, partitions_of
 from tickloom.streaming.live import LiveTable
 
-SUMMARY_TYPES = tuple(name for name in feed.MESSAGE_FIELDS if name.startswith(("index", "aggregate")))
+SUMMARY_TYPES = tuple(
+    name for name in feed.MESSAGE_FIELDS if name.startswith(("index", "aggregate"))
+)
 RENAMED_FIGURES = ("index_id", "current_index", "open_index", "change", "unchanged")
 NET_FIGURES = ("net_volume", "net_value", "foreign_net_volume", "foreign_net_value")
 
@@ -67,14 +69,18 @@ def _standard_figures(numbers: Column) -> Column:
 
     def renamed(entry: Column) -> Column:
         names = {old: feed.STANDARD_NAMES[old] for old in RENAMED_FIGURES}
-        free = (F.when((entry.key == old) & numbers[new].isNull(), new) for old, new in names.items())
+        free = (
+            F.when((entry.key == old) & numbers[new].isNull(), new) for old, new in names.items()
+        )
         return figure(F.coalesce(*free, entry.key), entry.value)
 
     def net(name: str) -> Column:
         bought, sold = (numbers[name.replace("net", side)] for side in ("buy", "sell"))
         return figure(F.lit(name), F.when(numbers[name].isNull(), bought - sold))
 
-    figures = F.concat(F.transform(F.map_entries(numbers), renamed), F.array(*map(net, NET_FIGURES)))
+    figures = F.concat(
+        F.transform(F.map_entries(numbers), renamed), F.array(*map(net, NET_FIGURES))
+    )
     return F.filter(figures, lambda each: each.value.isNotNull())
 
 
@@ -102,10 +108,13 @@ class AssetTurnover(LiveTable):
     def prepare(self, rows: DataFrame) -> DataFrame:
         def figures(types: Sequence[str], subject: Column, *amounts: str) -> DataFrame:
             messages = feed.readable_messages(rows, *types).where("symbol IS NOT NULL")
-            columns = (trading_date("time"), "symbol", subject, "time", "seq", *map(F.expr, amounts))
-            return messages.select(*columns).toDF(*self.messages.store.schema.names)
+            dated = messages.withColumns({"trading_date": trading_date("time"), "subject": subject})
+            chosen = dated.selectExpr(*self.KEY, "time", "seq", *amounts)
+            return chosen.toDF(*self.messages.store.schema.names)
 
-        sessions = figures(feed.TRADE_TYPES, F.lit(b""), "total_volume", "total_volume * average_price")
+        sessions = figures(
+            feed.TRADE_TYPES, F.lit(b""), "total_volume", "total_volume * average_price"
+        )
         return sessions.union(figures(["spt"], feed.fingerprint(), "volume", "value"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:

@@ -44,7 +44,9 @@ class CandleTable(LiveTable):
         self.cells = _growing(spark, f"{folder}/cells", CELL_SCHEMA, CELL_KEY, HOURLY)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        ticks = rows.where(VALID_TICK).withColumn("cell_start", span_start("time", self.cell_seconds))
+        ticks = rows.where(VALID_TICK).withColumn(
+            "cell_start", span_start("time", self.cell_seconds)
+        )
         return with_hour(ticks, "cell_start").select(self.tape.schema.names)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
@@ -117,7 +119,9 @@ class VolumeSpikes(CandleTable):
     def derive(self, touched: DataFrame) -> None:
         def slid(start: str, direction: int) -> Column:
             ages = range(0, direction * self.window_seconds, direction * self.cell_seconds)
-            return F.explode(F.array(*(F.timestamp_seconds(F.unix_seconds(start) + a) for a in ages)))
+            return F.explode(
+                F.array(*(F.timestamp_seconds(F.unix_seconds(start) + a) for a in ages))
+            )
 
         windows = touched.select("symbol", slid("cell_start", -1).alias("window_start")).distinct()
         parts = windows.withColumn("cell_start", slid("window_start", 1))
