@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import by_id, corpus, table, with_clashes, words
-from tickloom.llm import queries
+from tickloom.llm import minhash, queries
 from tickloom.llm.components import connected_components
 from tickloom.llm.minhash import drop_near_copies, near_groups
 from tickloom.llm.signatures import Similarity
@@ -66,6 +66,22 @@ def test_crowded_buckets_around_the_threshold_lose_no_link(spark):
     assert answers(near_groups(corpus(spark, texts), block_size=8)) == expected
 
 
+def test_documents_that_share_only_a_passage_are_never_paired(spark, monkeypatch):
+    passage, seated = " ".join(words(140, 4)), []
+    texts = [f"{passage} {' '.join(words(60, 100 + i))}" for i in range(200)]
+    texts.append(texts[-1] + " more")
+    seats_with_strangers = minhash._seats_with_strangers
+
+    def watched(undecided):
+        seated.extend(row.doc_id for row in undecided.collect())
+        return seats_with_strangers(undecided)
+
+    monkeypatch.setattr(minhash, "_seats_with_strangers", watched)
+    found = answers(near_groups(corpus(spark, texts)))
+    assert [i for i, (_, _, kept) in found.items() if not kept] == [200]
+    assert set(seated) <= {199, 200}
+
+
 def test_odd_rows(spark):
     long = words(150_000, 3)
     texts = [None, "", " \n", " \n", "Two words", "two\tWORDS ", "É b", "é b", "a b", "a b"]

@@ -5,11 +5,13 @@ their signatures share a bucket and are candidates. The pairs of a bucket are ne
 
 1. Every member is compared with the bucket's leader, its smallest id. That is linear, and joins
    up most groups of copies however large they are.
-2. Only members that still lie in different components are compared with each other.
+2. Where a bucket still has several components, a member leaves if too few of its shingles occur in
+   any other component. That is linear and exact, and empties the buckets of common passages.
+3. Only the members that remain, and lie in different components, are compared with each other.
 
-Either way the comparisons are cut into tiles of bounded size, which Spark spreads over its tasks.
-A tile is first screened on signatures alone. Texts travel only for the pairs that survive, and
-each link is confirmed on the full sets.
+All comparisons are cut into tiles of bounded size, which Spark spreads over its tasks. A tile is
+first screened on signatures alone. Texts travel only for the pairs that survive, and each link is
+confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -69,8 +71,13 @@ def near_groups(
             return connected_components(_links(seats, candidates, similarity), scratch)
 
         by_leaders = components(_seats_with_leaders(members, block_size))
-        placed = scratch.keep(_moved(members.withColumn("component", F.col("doc_id")), by_leaders))
-        by_strangers = components(_seats_with_strangers(placed, block_size, scratch))
+        placed = _moved(
+            members.where("size > 2").withColumn("component", F.col("doc_id")), by_leaders
+        )
+        undecided = _undecided(scratch.keep(placed), block_size, scratch)
+        hopeful = undecided.join(_linkable(undecided, candidates, similarity, scratch), "doc_id")
+        undecided = _undecided(scratch.keep(hopeful.select(placed.columns)), block_size, scratch)
+        by_strangers = components(_seats_with_strangers(undecided))
 
         representatives = distinct.select("set_digest", F.col("doc_id").alias("component"))
         rows = sketches.where("set_digest IS NOT NULL").join(representatives, "set_digest")
@@ -151,14 +158,12 @@ def _seats_with_leaders(members: DataFrame, block_size: int) -> DataFrame:
     return seats.selectExpr("tile", "id", "id", "0", "leads", "NOT leads").toDF(*SEAT)
 
 
-def _seats_with_strangers(placed: DataFrame, block_size: int, scratch: Scratch) -> DataFrame:
-    """Tiles in which any two members of a bucket meet, unless both are of its main component.
+def _undecided(placed: DataFrame, block_size: int, scratch: Scratch) -> DataFrame:
+    """The members of buckets that have several components, with the `main` one of each.
 
-    The strangers to that component fill the first blocks, and only those are paired with others.
-    A huge group of copies with a few strangers therefore takes a number of tiles linear in its size.
+    `main_blocks` and `stranger_blocks` say how many blocks that and all the others fill.
     """
-    placed = placed.where("size > 2")
-    undecided = scratch.keep(
+    buckets = scratch.keep(
         placed.groupBy("bucket", "component")
         .agg(F.sum("load").alias("load"))
         .groupBy("bucket")
@@ -169,13 +174,45 @@ def _seats_with_strangers(placed: DataFrame, block_size: int, scratch: Scratch)
         )
         .where("stranger_blocks > 0")
     )
+    return placed.join(buckets, "bucket")
+
+
+def _linkable(
+    members: DataFrame, candidates: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """The members with enough of their shingles in other components to be linked with one."""
+
+    @F.arrow_udf("array<bigint>")
+    def shingle(texts: pa.Array) -> pa.Array:
+        sets = [similarity.shingles(text).view(np.int64) for text in texts.to_pylist()]
+        return pa.array(sets, pa.list_(pa.int64()))
+
+    texts = members.select("doc_id", "component").distinct().join(candidates, "doc_id")
+    sets = scratch.keep(
+        texts.select("doc_id", "component", "n_shingles", shingle("text").alias("set"))
+    )
+    held = sets.select("doc_id", "component", "n_shingles", F.explode("set").alias("shingle"))
+    reach = held.groupBy("shingle").agg(F.expr("min(component) < max(component) AS crosses"))
+    return (
+        held.join(scratch.keep(reach.where("crosses")), "shingle", "left_semi")
+        .groupBy("doc_id")
+        .agg((F.count("*") / F.min("n_shingles")).alias("share"))
+        .where(F.col("share") >= similarity.threshold)
+    )
+
+
+def _seats_with_strangers(undecided: DataFrame) -> DataFrame:
+    """Tiles in which any two members of a bucket meet, unless both are of its main component.
+
+    The strangers to that component fill the first blocks, and only those are paired with others.
+    The tiles of a huge group of copies with a few strangers are therefore linear in its size.
+    """
     main, strangers = F.col("main_blocks"), F.col("stranger_blocks")
     is_main = F.expr("component = main")
     block = F.when(is_main, strangers + _block(main)).otherwise(_block(strangers))
     reach = F.when(is_main, strangers).otherwise(strangers + main)
     return (
-        placed.join(undecided, "bucket")
-        .withColumn("block", block)
+        undecided.withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), reach - 1)))
         .selectExpr(
             "xxhash64(bucket, least(block, other), greatest(block, other))",
