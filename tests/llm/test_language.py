@@ -6,6 +6,7 @@ import pytest
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, by_id, corpus, prose, table, with_clashes
 from tickloom.llm import queries
 from tickloom.llm.language import fit_language_model, identify_languages, subword_buckets
+from tickloom.llm.models import load_model, save_model
 
 LABELLED = "doc_id bigint, text string, lang string"
 TRAINING = [(i, prose(40, i, lang), lang) for i, lang in enumerate(["en", "de", "fr"] * 100)]
@@ -56,6 +57,11 @@ def test_odd_rows(spark, model):
     assert all(0 <= row.score <= 1 and row["a.b"] == "mine" for row in found)
 
 
+def test_a_saved_model_gives_the_same_answers(spark, model, folder):
+    save_model(spark, model, folder)
+    assert load_model(spark, type(model), folder).identify("Eau") == model.identify("Eau")
+
+
 def test_nothing_to_learn_from(spark):
     blank = fit_language_model(table(spark, [], LABELLED))
     assert blank.identify("Some text") == ("und", 0.0, True)

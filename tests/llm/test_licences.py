@@ -48,7 +48,10 @@ CASES = ONE_LINERS | {
         "GPL-2.0-or-later WITH exception",
         "weak-copyleft",
     ),
-    "// SPDX-License-Identifier: LGPL-2.1-or-later\r\nint x;": ("LGPL-2.1-or-later", "weak-copyleft"),
+    "// SPDX-License-Identifier: LGPL-2.1-or-later\r\nint x;": (
+        "LGPL-2.1-or-later",
+        "weak-copyleft",
+    ),
     "Distributed under the GPLv3": ("GPL-3.0-only", "copyleft"),
     "menu | home\nText is available under the Creative Commons Attribution-ShareAlike Licence": (
         "CC-BY-SA",
@@ -89,7 +92,7 @@ def test_odd_rows_without_python_or_a_shuffle(spark):
 def test_sample_against_a_search_for_its_notices(spark, sample, sample_rows):
     found = by_id(queries.document_licences(spark, sample))
     expected = {
-        row["doc_id"]: {ONE_LINERS[line][0] for line in row["text"].split("\n") if line in ONE_LINERS}
+        row["doc_id"]: {ONE_LINERS[line][0] for line in ONE_LINERS.keys() & row["text"].split("\n")}
         for row in sample_rows("documents")
     }
     assert {i: set(row.licences) for i, row in found.items()} == expected

@@ -5,7 +5,8 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, prose, table, with_clashes, words
 from tickloom.llm import quality, queries
-from tickloom.llm.trees import fit_forest
+from tickloom.llm.models import load_model, save_model
+from tickloom.llm.trees import Forest, fit_forest
 
 LABELS = "doc_id bigint, quality int"
 
@@ -19,11 +20,15 @@ def junk(seed: int) -> str:
 def model(spark):
     texts = [prose(40, i) if i % 2 else junk(i) for i in range(120)]
     labels = [(i, i % 2) for i in range(120)] + [(1, None), (3, 7), (None, 1), (999, 0), (5, 1)]
-    return quality.fit_quality_model(with_clashes(corpus(spark, texts)), table(spark, labels, LABELS))
+    return quality.fit_quality_model(
+        with_clashes(corpus(spark, texts)), table(spark, labels, LABELS)
+    )
 
 
 def test_statistics_by_hand():
-    found = dict(zip(quality.STATISTICS, quality.text_statistics(["Go go go go, now.\n#1 offer"])[0]))
+    found = dict(
+        zip(quality.STATISTICS, quality.text_statistics(["Go go go go, now.\n#1 offer"])[0])
+    )
     expected = {
         "characters": 26,
         "upper": 1 / 26,
@@ -69,6 +74,13 @@ def test_odd_rows(spark, model):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in found)
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, folder):
+    save_model(spark, model, folder)
+    values = quality.text_statistics([junk(0), prose(40, 0)])
+    scores = load_model(spark, Forest, folder).probabilities(values)
+    assert np.array_equal(scores, model.probabilities(values))
+
+
 def test_nothing_to_learn_from(spark):
     blank = quality.fit_quality_model(corpus(spark, []), table(spark, [], LABELS))
     assert quality.score_quality(corpus(spark, ["text"]), blank).first()[-2:] == (0.5, 1)

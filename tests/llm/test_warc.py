@@ -35,7 +35,9 @@ def round_trip(spark, pages, folder, **options):
 
 
 def test_one_stream_becomes_one_member_per_record_with_a_true_index(spark, tmp_path):
-    pages = table(spark, [(i, f"http://example.com/{i}", f"page {i % 30}") for i in range(40)], PAGES)
+    pages = table(
+        spark, [(i, f"http://example.com/{i}", f"page {i % 30}") for i in range(40)], PAGES
+    )
     assert round_trip(spark, pages, tmp_path, archive_bytes=3000).count() == 40
     sources = sorted((tmp_path / "whole").glob("*.gz"))
     assert len(sources) > 3
@@ -51,7 +53,13 @@ def test_odd_rows(spark, folder):
     # The third payload and URL are made up to look like the start of another record.
     forged, long = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", "é" * 2_000_000
     rows = [(5, None, None), (-4, "", ""), (3, f"http://a{forged}", forged), (7, "http://é", long)]
-    rows += [(8, "u", long), (8, "u", long), (None, "u", long), (9, "u", "twice"), (9, "u", "twice")]
+    rows += [
+        (8, "u", long),
+        (8, "u", long),
+        (None, "u", long),
+        (9, "u", "twice"),
+        (9, "u", "twice"),
+    ]
     found = round_trip(spark, with_clashes(table(spark, rows, PAGES)), folder).collect()
     html = {page_id: text or "" for page_id, _, text in rows}
     assert sorted(repr(row.page_id) for row in found) == sorted(repr(row[0]) for row in rows)
@@ -71,7 +79,8 @@ def test_small_payloads_are_not_revisited(spark, folder):
 
 def test_foreign_and_damaged_archives(spark, tmp_path):
     # These archives are made up for the test, and all but the first are corrupted on purpose.
-    record = b"WARC/1.0\r\nwarc-type: resource\r\nX-Long: a\r\n b\r\ncontent-length: 2\r\n\r\nhi\r\n\r\n"
+    record = b"WARC/1.0\r\nwarc-type: resource\r\nX-Long: a\r\n b\r\n"
+    record += b"content-length: 2\r\n\r\nhi\r\n\r\n"
     files = {
         "sound": gzip.compress(record * 2) + gzip.compress(record),
         "cut": gzip.compress(record + record[:-5]),
@@ -83,8 +92,15 @@ def test_foreign_and_damaged_archives(spark, tmp_path):
         (tmp_path / "in" / f"{name}.warc.gz").write_bytes(data)
     archives = warc.find_archives(spark, str(tmp_path / "in"))
     manifest = warc.normalise_archives(archives, str(tmp_path / "out")).collect()
-    found = {Path(row.source).name.split(".")[0]: (row.records, bool(row.error)) for row in manifest}
-    assert found == {"sound": (3, False), "cut": (1, True), "unended": (2, True), "plain": (0, True)}
+    found = {
+        Path(row.source).name.split(".")[0]: (row.records, bool(row.error)) for row in manifest
+    }
+    assert found == {
+        "sound": (3, False),
+        "cut": (1, True),
+        "unended": (2, True),
+        "plain": (0, True),
+    }
     records = warc.read_records(warc.read_index(spark, str(tmp_path / "out"))).collect()
     assert [(row.record_type, row.payload) for row in records] == [("resource", b"hi")] * 6
 

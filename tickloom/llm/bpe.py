@@ -39,8 +39,9 @@ def encode_documents(
     `tokenizer_path` is a JSON file of the tokenizers library, which only this process has to see.
     No special tokens are added, and texts of any length are encoded whole. `packed` gives the ids
     as little-endian 32-bit integers in a binary, and `decoded` adds the text that they decode to.
-    A null text is encoded as an empty one. Rows that are repeated or have null ids are all returned,
-    other columns are ignored, and an empty corpus gives no rows. `mean_chunk` never changes the ids.
+    A null text is encoded as an empty one. Rows that are repeated or have null ids are all
+    returned, other columns are ignored, and an empty corpus gives no rows. `mean_chunk` never
+    changes the ids.
     """
     definition = _definition(docs.sparkSession, tokenizer_path)
     texts = docs.select(
@@ -111,7 +112,9 @@ def shared_chunks(texts: DataFrame, mean_chunk: int = MEAN_CHUNK) -> DataFrame:
         return ((row.key, digest) for row in rows for digest, _, _ in chunks(row.text, mean_chunk))
 
     with scratch_space(texts.sparkSession) as scratch:
-        found = scratch.keep(map_rows(texts.select("key", "text"), cut, "key bigint, digest binary"))
+        found = scratch.keep(
+            map_rows(texts.select("key", "text"), cut, "key bigint, digest binary")
+        )
         owners = found.groupBy("digest").agg(F.min("key").alias("owner"), F.count("*").alias("n"))
         shared = scratch.keep(owners.where("n > 1").drop("n"))
         return materialize(found.distinct().join(shared, "digest"))

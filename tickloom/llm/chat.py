@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import limit_batches
+from tickloom.relational.combine import splittable
 from tickloom.relational.keys import first_per_key, top_n
 from tickloom.session import materialize
 from tickloom.sources.scratch import Scratch, scratch_space
@@ -140,11 +141,13 @@ def format_reply_trees(
         MESSAGE,
         [F.desc_nulls_last("score"), "parent_id", "role", "text"],
     ).fillna("", ["role", "text"])
+    # With all branches, the root of a bushy tree lies on any number of paths.
+    texts = splittable(messages) if branches is None else messages
     role = template.escape(F.col("role"), True)
     closing = f"{template.turn_end}\n"
     turns = (
         best_paths(messages, branches)
-        .join(messages, MESSAGE)
+        .join(texts, MESSAGE)
         .withColumn("opening", F.concat(F.lit(template.turn_start), role, F.lit(template.role_end)))
         .withColumn("text", template.escape(F.col("text")))
         .withColumn("turn", F.concat("opening", "text", F.lit(closing)))

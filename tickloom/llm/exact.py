@@ -30,6 +30,9 @@ LEDGER = """
     doc_id bigint, text_hash bigint, n_chars int, digest binary, variant binary,
     locator struct<file: string, row: bigint>, first_id bigint, is_copy boolean"""
 
+# Content files are hashed into this many sets, of which a batch opens only those that it needs.
+SHELVES = 4096
+
 STATE_STORE = "spark.sql.streaming.stateStore"
 STATE_ON_DISK = {
     f"{STATE_STORE}.providerClass": (
@@ -164,10 +167,10 @@ class CopyTracker:
         """The hits whose bytes differ from the first document's, with those bytes as `variant`."""
         hits = hits.select("locator", "first_locator")
         wanted = hits.select(F.explode(F.array("locator", "first_locator")).alias("locator"))
-        files = [row.file for row in wanted.select("locator.file").distinct().collect()]
+        shelves = wanted.select(_shelf("locator.file")).distinct().collect()
         log = scratch.spark.read.schema(CONTENT).parquet(self._content)
         contents = scratch.keep(
-            log.where(F.col("_metadata.file_name").isin(files))
+            log.where(_shelf("_metadata.file_name").isin([row[0] for row in shelves]))
             .select(_locator(), "content")
             .join(wanted.distinct(), "locator", "left_semi")
         )
@@ -202,3 +205,7 @@ def drop_exact_copies(docs: DataFrame, normalise: Transform = without_white_spac
 
 def _locator() -> Column:
     return F.expr("struct(_metadata.file_name AS file, _metadata.row_index AS row) AS locator")
+
+
+def _shelf(file_name: str) -> Column:
+    return F.pmod(F.hash(file_name), SHELVES)

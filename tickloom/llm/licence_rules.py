@@ -95,7 +95,8 @@ CLAUSES = {
     "bsd-source": r"redistributions of source code must retain the above copyright notice",
     "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice",
     "bsd-advertising": r"all advertising materials mentioning features or use of this software",
-    "bsd-endorsement": rf"(?:neither )?the names? of {_some_words(20)}be used to endorse or promote",
+    "bsd-endorsement": rf"(?:neither )?the names? of {_some_words(20)}"
+    r"be used to endorse or promote",
     "mpl-header": r"this source code form is subject to the terms of the mozilla public license "
     r"v 2 0",
     "unlicense-header": r"this is free and unencumbered software released into the public domain",

@@ -13,13 +13,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.text import looked_up
 from tickloom.llm import licence_rules as known
 from tickloom.llm.licence_rules import Rule
 
 # A full stop ends no sentence after an initial, "v." or a company's form, nor does one in "2.0".
 SENTENCE_END = r"(?i)[.!?](?<!\b(?:[b-z]|inc|ltd|co|corp)\.)[\"')]*(?=\s)"
 
-# What stands for a run of sentences that are not known, per sentence.
+# The identifier of every sentence that is not known.
 UNKNOWN = "~"
 
 # How many unknown sentences may lie between two of a rule's, such as a list's numbers.
@@ -79,11 +80,11 @@ def scan_licences(
     Texts of any length are scanned whole. Every row stays, repeated ones too, and existing columns
     with the four names are replaced.
     """
-    families = F.create_map(*(F.lit(v) for pair in {r[0]: r[1] for r in rules}.items() for v in pair))
+    families = {rule.licence: rule.family for rule in rules}
     strictness = F.lit([*known.FAMILIES, known.UNRECOGNISED, known.RESERVED])
 
     def ranked(name: Column, place: Column) -> Column:
-        rank = F.array_position(strictness, families[name])
+        rank = F.array_position(strictness, looked_up(name, families))
         return F.struct(rank.alias("rank"), place.alias("place"), name.alias("name"))
 
     ids = F.col("licence_sentences")
@@ -94,7 +95,7 @@ def scan_licences(
         .withColumn("licences", F.when(stated, _matches(ids, rules)).otherwise(F.array()))
         .withColumn("licence_sentences", F.array_remove(ids, UNKNOWN))
         .withColumn("licence", F.array_min(F.transform("licences", ranked))["name"])
-        .withColumn("licence_family", F.coalesce(families[F.col("licence")], no_rule))
+        .withColumn("licence_family", F.coalesce(looked_up(F.col("licence"), families), no_rule))
     )
 
 

@@ -67,7 +67,8 @@ def plan_mix(
     with scratch_space(docs.sparkSession) as scratch:
         sized = scratch.keep(docs.select("doc_id", *_identity(seed), size.alias("size")))
         targets = scratch.keep(_targets(sized, weights, scale, max_copies, scratch))
-        rated = sized.join(targets, "origin")
+        # Written at once, so that nothing keeps Spark from splitting a huge source in the join.
+        rated = scratch.keep(sized.join(targets, "origin"))
         units = (
             rated.where("size > 0 AND rate > floor(rate)")
             .groupBy("origin", "ticket", "documents", "rate")

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import re
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
@@ -16,6 +18,9 @@ from tickloom.llm.characters import BASE, mixed
 COMPARISON_BATCH = 32
 SHINGLE_BATCH = 512
 
+# About a megabyte of text, up to the end of a word.
+PIECE = re.compile(rb"(?s).{1,1000000}\S*")
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -70,10 +75,10 @@ class Similarity:
         Words lie between ASCII white space and have A to Z in lower case. A text with too few of
         them is one shingle, and a text with none has none.
         """
-        words = (text or b"").lower().split()
-        hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+        words = (piece[0].lower().split() for piece in PIECE.finditer(text or b""))
+        hashes = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(words)), np.uint64)
         shingles = hashes
-        for offset in range(1, min(self.shingle_words, len(words))):
+        for offset in range(1, min(self.shingle_words, len(hashes))):
             shingles = shingles[:-1] * np.uint64(BASE) + hashes[offset:]
         shingles = np.sort(mixed(shingles))
         return np.concatenate([shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]])

@@ -11,7 +11,7 @@ import struct
 from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property, lru_cache
 from hashlib import blake2b
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,11 +38,13 @@ def chunks(text: str, mean_length: int) -> Iterator[tuple[bytes, int, int]]:
 
     A cut falls wherever the rolling hash is small, so a passage is cut alike in every text.
     """
-    cuts = [0]
-    for start, piece in windows(text, CUT_CONTEXT - 1):
-        hashes = rolling_hashes(code_points(piece), CUT_CONTEXT)
-        cuts += (np.flatnonzero(hashes < (1 << 64) // mean_length) + start + CUT_CONTEXT).tolist()
-    for start, end in pairwise([*cuts, len(text)]):
+
+    def cuts() -> Iterator[int]:
+        for start, piece in windows(text, CUT_CONTEXT - 1):
+            small = rolling_hashes(code_points(piece), CUT_CONTEXT) < (1 << 64) // mean_length
+            yield from (np.flatnonzero(small) + start + CUT_CONTEXT).tolist()
+
+    for start, end in pairwise(chain([0], cuts(), [len(text)])):
         if end - start >= SHORTEST_CHUNK and WORD_END.search(text, start + 1, end):
             yield blake2b(text[start:end].encode(), digest_size=16).digest(), start, end
 
@@ -66,7 +68,8 @@ class Codec:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._reach = max([CUT_CONTEXT, *map(len, added)])
         probe = " ".join([" t h e  1 2 . .\nin\ng", *added, ""])
-        self._drops_spaces = [b"".join(self._encode_all(probe.split()))] == self._encode_all([probe])
+        whole, *by_word = self._encode_all([probe, *probe.split()])
+        self._drops_spaces = whole == b"".join(by_word)
         self._words: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:

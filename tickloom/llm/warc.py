@@ -130,8 +130,8 @@ def read_records(index: DataFrame) -> DataFrame:
     and `payload_digest` are those that it declares for the page that it `refers_to`; for other
     records both are worked out from the bytes. `page_id` is null in archives of other writers.
     """
-    ranges = ["archive", F.floor(F.col("offset") / RANGE_BYTES)]
-    rows = index.select("archive", "offset", "length").repartition(_tasks(index.sparkSession), *ranges)
+    tasks, byte_range = _tasks(index.sparkSession), F.floor(F.col("offset") / RANGE_BYTES)
+    rows = index.select("archive", "offset", "length").repartition(tasks, "archive", byte_range)
     return map_rows(rows.sortWithinPartitions("archive", "offset"), _fetch, RECORDS)
 
 
