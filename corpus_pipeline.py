@@ -34,7 +34,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat documents until each source has its share of the words."""
-    return mixing.mix_sources(docs, mixing.cycled_weights(docs, WEIGHT_CYCLE), MIX_SCALE, MAX_COPIES)
+    weights = mixing.cycled_weights(docs, WEIGHT_CYCLE)
+    return mixing.mix_sources(docs, weights, MIX_SCALE, MAX_COPIES)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
