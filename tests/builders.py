@@ -97,7 +97,7 @@ def values_of(result: DataFrame, column: str, order: str | None = None) -> list:
 
 def data_files(folder: str) -> set[Path]:
     """Every file of rows below a folder, hidden subfolders included."""
-    return {path for path in Path(folder).rglob("part-*") if path.is_file()}
+    return set(Path(folder).rglob("part-*"))
 
 
 class Stopped(Exception):

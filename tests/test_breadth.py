@@ -66,8 +66,7 @@ def test_the_weekly_build_writes_an_ordered_panel_and_three_reports(spark, input
     last_days = rows_of(breadth, "time", "index_close", "total_stocks", "pct_ma10")[-2:]
     assert last_days == [(day(10), 11, 2, 100), (day(11), 0.5, 1, 0)]
 
-    newest = max(Path(folder, "panel").glob("version=*"))
-    files = [path.read_text().splitlines() for path in sorted(newest.glob("*.csv"))]
+    files = [path.read_text().splitlines() for path in sorted(Path(folder, "panel").glob("*.csv"))]
     assert {lines[0] for lines in files} == {"symbol,time,open,high,low,close,volume"}
     records = [line for lines in files for line in lines[1:]]
     assert len(records) == 23 and records == sorted(records)

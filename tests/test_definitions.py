@@ -38,7 +38,7 @@ def outcomes(request, spark, markets):
             rows = result.toArrow()
             assert market != "empty" or len(rows) == 0
 
-    selected = [item for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.function is test_query]
     cases = [(item.callspec.params["name"], item.callspec.params["market"]) for item in selected]
     pool = ThreadPoolExecutor(4)
     yield {case: pool.submit(check, *case) for case in cases}
@@ -49,3 +49,9 @@ def outcomes(request, spark, markets):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(outcomes, name, market):
     outcomes[name, market].result()
+
+
+@pytest.mark.parametrize("market", ["usual", "awkward"])
+def test_the_full_screener_agrees_with_the_queries_it_draws_on(spark, markets, market):
+    result = QUERIES["market_screener"](spark, str(markets[market]))
+    assert_matches_definition(result.drop("strength", "trend"), "market_criteria", markets[market])

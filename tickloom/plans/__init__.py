@@ -17,9 +17,9 @@ def definition_sql(name: str) -> str:
 
 
 def expand_uses(text: str) -> str:
-    """Make the definitions that a line `-- uses: a, b` names available to a statement."""
-    uses = re.search(r"^-- uses: (.+)$", text, re.MULTILINE)
+    """Make the definitions that lines such as `-- uses: a, b` name available to a statement."""
+    uses = ", ".join(re.findall(r"^-- uses: (.+)$", text, re.MULTILINE))
     if not uses:
         return text
-    parts = ",\n".join(f"{used} AS (\n{definition_sql(used)})" for used in uses[1].split(", "))
+    parts = ",\n".join(f"{used} AS (\n{definition_sql(used)})" for used in uses.split(", "))
     return f"WITH {parts}\nSELECT * FROM (\n{text})\n"

@@ -34,6 +34,7 @@ DATA_FILES = "part-*"
 
 # Readers pass over names that start with an underscore.
 STAGED = "_staged"
+OUTGOING = "_outgoing"
 RETIRED = "_retired"
 WRITTEN = "_SUCCESS"
 
@@ -91,13 +92,19 @@ class Archive:
         """The partitions that have rows, from their folder names."""
         return [_values(entry) for entry in self._current()]
 
+    def partitions_from(self, first: str) -> list[Partition]:
+        """The values of the first partition column, such as dates, that sort from `first` on."""
+        name = self.partition_by[0]
+        found = map(_values, self._settled().find(f"{name}=*"))
+        return [partition for partition in found if partition[name] >= first]
+
     def read(self, partitions: Partitions = None) -> DataFrame:
         """All rows, or those of some partitions; none if nothing was written yet."""
         return self._load(self.folder, self._current(partitions))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking for repeats."""
-        self._save(rows, self.folder.path)
+        self._save(rows, self._settled().path)
 
     def add_missing(
         self, rows: DataFrame, keys: Sequence[str], partitions: Partitions = None
@@ -109,12 +116,23 @@ class Archive:
         """
         self.append(rows.join(self.read(partitions).select(*keys), list(keys), "left_anti"))
 
+    def crowded(self, writes: int, partitions: Partitions = None) -> list[Partition]:
+        """Those of some partitions that hold the files of at least so many writes."""
+        # The files of one write share the part of their names that follows the task's number.
+        files = self._entries(self._settled(), partitions, files=True)
+        found = {re.fullmatch(r"(.*)part-\d+-(.{36}).*", name).groups() for name in files}
+        counts = Counter(folder for folder, _ in found)
+        return [_values(folder) for folder, count in counts.items() if count >= writes]
+
     def size(self) -> int:
         """The bytes of the files that hold the rows."""
         return sum(map(self.folder.size, self._current()))
 
     def _current(self, partitions: Partitions = None) -> list[str]:
-        return self._entries(self.folder, partitions)
+        return self._entries(self._settled(), partitions)
+
+    def _settled(self) -> Folder:
+        return self.folder
 
     def _entries(
         self, folder: Folder, partitions: Partitions = None, files: bool = False
@@ -126,6 +144,8 @@ class Archive:
             plain = all(re.fullmatch(r"[\w-]+", value, re.ASCII) for value in values)
             return f"{name}={{{','.join(values)}}}" if plain else f"{name}=*"
 
+        if partitions is not None and not partitions:
+            return []
         levels = [*map(level, self.partition_by)]
         pattern = "/".join(levels + [DATA_FILES] * (files or not levels))
         return _within(folder.find(pattern), partitions)
@@ -171,12 +191,7 @@ class Store(Archive):
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        self._swap()
-        return self.folder.has(WRITTEN)
-
-    def append(self, rows: DataFrame) -> None:
-        self._swap()
-        super().append(rows)
+        return self._settled().has(WRITTEN)
 
     def replace(self, rows: DataFrame, partitions: Partitions = None) -> None:
         """Make `rows` the content of the whole store, or of the given partitions and their own."""
@@ -189,9 +204,9 @@ class Store(Archive):
             unchanged = self._unchanged(draft, incoming, outgoing)
             for entry in _within(incoming, unchanged):
                 draft.discard_if_own(entry)
-            # An empty folder takes the place of whatever goes without a successor.
+            # Empty folders name whatever goes without a successor.
             for entry in outgoing.difference(incoming, _within(outgoing, unchanged)):
-                draft.create(entry)
+                draft.create(f"{OUTGOING}/{entry}")
         self._swap()
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -228,9 +243,9 @@ class Store(Archive):
         else:
             self.merge(admitted, [key], touched=places_changed(admitted, self.partition_by))
 
-    def _current(self, partitions: Partitions = None) -> list[str]:
+    def _settled(self) -> Folder:
         self._swap()
-        return super()._current(partitions)
+        return self.folder
 
     def _unchanged(self, draft: Folder, incoming: list[str], outgoing: set[str]) -> list[Partition]:
         """The partitions of earlier runs whose staged rows have the checksum of the stored ones."""
@@ -252,13 +267,12 @@ class Store(Archive):
             if not self.folder.has(STAGED):
                 return
             staged = Folder(self.spark, f"{self.folder.path}/{STAGED}")
-            files = self._entries(staged, files=True)
-            filled = {name.rpartition("/")[0] or name for name in files}
             retired = f"{RETIRED}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
-            for entry in sorted(self._entries(staged), key=filled.__contains__):
+            for entry in self._entries(Folder(self.spark, f"{staged.path}/{OUTGOING}")):
+                self._retire(entry, retired)
+            for entry in self._entries(staged):
                 self._retire(entry, retired)
-                if entry in filled:
-                    self.folder.rename(f"{STAGED}/{entry}", entry)
+                self.folder.rename(f"{STAGED}/{entry}", entry)
             if not self.folder.has(WRITTEN):
                 self.folder.rename(f"{STAGED}/{WRITTEN}", WRITTEN)
             self._retire(STAGED, retired)
@@ -297,11 +311,7 @@ class Journal:
     def record(self, rows: DataFrame, touched: Partitions = None) -> None:
         """Append rows, and compact those of the `touched` partitions that have had many writes."""
         self.store.append(rows)
-        # The files of one write share the part of their names that follows the task's number.
-        files = self.store._entries(self.store.folder, touched, files=True)
-        writes = {re.fullmatch(r"(.*)part-\d+-(.{36}).*", name).groups() for name in files}
-        counts = Counter(folder for folder, _ in writes)
-        if crowded := [_values(name) for name, n in counts.items() if n >= WRITES_PER_PARTITION]:
+        if crowded := self.store.crowded(WRITES_PER_PARTITION, touched):
             self.store.replace(self.read(crowded), crowded)
 
 

@@ -152,7 +152,9 @@ class IndicatorAlerts(LiveTable):
         if not touched:
             return
         first = min(map(_time_of, touched))
-        onward = [hour for hour in self.minutes.store.partitions() if _time_of(hour) >= first]
+        days = self.minutes.store.partitions_from(first[0])
+        hours = (day | {"hour": str(hour)} for day in days for hour in range(24))
+        onward = [hour for hour in hours if _time_of(hour) >= first]
         reach = [F.min("span_start").alias("restart"), F.max("span_start").alias("end")]
         symbols = broadcast_if_small(batch.groupBy("symbol").agg(*reach))
         stored = self.minutes.read(onward, only=symbols.select("symbol")).join(symbols, "symbol")
