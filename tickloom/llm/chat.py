@@ -78,7 +78,8 @@ def thread_turns(turns: DataFrame) -> DataFrame:
     """Turn plain conversations (conv_id, turn, role, text) into trees of a single branch.
 
     Every row answers the one before it. Null turns come last, and rows of one turn, repeated ones
-    too, follow each other by role and text.
+    too, follow each other by role and text. A conversation is numbered by one task, as it is going
+    to be one row.
     """
     order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
     number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
