@@ -42,10 +42,12 @@ def test_odd_rows(spark):
     ]
 
 
-def test_dropping_keeps_one_row_of_each_text(spark):
+def test_dropping_keeps_one_row_of_each_text_with_one_shuffle_of_them(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     docs = with_clashes(table(spark, [(1, "a"), (1, "a"), (2, "a"), (None, "b"), (None, "c")]))
     kept = drop_exact_copies(docs)
     assert kept.columns == docs.columns
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
     assert sorted((row.text, row.doc_id) for row in kept.collect()) == [
         ("a", 1),
         ("b", None),

@@ -74,10 +74,14 @@ def text_hash() -> Column:
 
 def only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of `docs` that `verdicts` mark as `kept`, a repeated row only once."""
-    kept = verdicts.where("kept").select(F.struct("doc_id", "text_hash").alias("key"))
-    key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash())
-    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
-    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+
+    # With the very same type of key on both sides, the join's shuffle serves the next step too.
+    def key(hashed: Column | str) -> Column:
+        return F.struct("doc_id", hashed).cast("struct<id: bigint, hash: bigint>").alias("key")
+
+    kept = verdicts.where("kept").select(key("text_hash")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), key(text_hash()))
+    return rows.join(kept, "key").dropDuplicates(["key"]).select("row.*")
 
 
 def uniform(*columns: Column | str) -> Column:
