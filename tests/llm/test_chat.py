@@ -7,7 +7,7 @@ import random
 import pytest
 
 from tests.llm.corpora import by_id, table, with_clashes
-from tickloom.llm.chat import ChatTemplate, format_reply_trees, read_back, thread_turns
+from tickloom.llm.chat import ChatTemplate, format_reply_trees, format_threads, read_back
 
 MESSAGES = """
     conv_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"""
@@ -85,7 +85,7 @@ def test_control_strings_survive_the_round_trip(spark, template):
     turns = {i: [(noise(), noise()), ("assistant", noise()), ("assistant", "")] for i in range(300)}
     turns[0][1] = ("assistant", noise() * 50_000)
     rows = [(i, place, *turn) for i, found in turns.items() for place, turn in enumerate(found)]
-    formatted = format_reply_trees(thread_turns(table(spark, rows, TURNS)), template)
+    formatted = format_threads(table(spark, rows, TURNS), template)
     found = by_id(read_back(formatted, template), "conv_id")
     for i, original in turns.items():
         assert [tuple(turn) for turn in found[i].turns] == original
@@ -95,11 +95,27 @@ def test_control_strings_survive_the_round_trip(spark, template):
 
 def test_tied_and_null_turns_all_stay(spark):
     rows = [(1, None, "a", "last"), (1, 5, "b", "x"), (1, 5, "a", "y"), (1, 5, "a", "y")]
-    found = read_back(format_reply_trees(thread_turns(table(spark, rows, TURNS)))).first()
+    found = read_back(format_threads(table(spark, rows, TURNS))).first()
     assert [turn.text for turn in found.turns] == ["y", "y", "x", "last"]
 
 
+def test_threads_are_formatted_like_the_trees_that_they_are(spark):
+    rows = [(1, -3, "user", "a"), (1, 8, "assistant", None), (1, 9, None, "b"), (2, 0, "user", "")]
+    rows.append((None, 0, "user", "no conversation"))
+    parents = [None, -3, 8, None, None]
+    messages = [(*row[:2], parent, *row[2:], None) for row, parent in zip(rows, parents)]
+    threads = by_id(format_threads(with_clashes(table(spark, rows, TURNS))), "conv_id")
+    assert threads == by_id(format_reply_trees(table(spark, messages, MESSAGES)), "conv_id")
+    assert {conv_id: row.n_turns for conv_id, row in threads.items()} == {1: 3, 2: 1}
+
+
+def test_the_texts_of_threads_are_shuffled_once(spark, sample):
+    formatted = format_threads(spark.read.parquet(f"{sample}/conversations.parquet"))
+    assert formatted._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_no_messages(spark):
+    assert format_threads(table(spark, [], TURNS)).count() == 0
     assert read_back(format_reply_trees(table(spark, [], MESSAGES))).count() == 0
 
 

@@ -24,6 +24,9 @@ from tickloom.sources.scratch import Scratch, scratch_space
 ESCAPE = "\\"
 MESSAGE = ["conv_id", "message_id"]
 
+# Stands in for a null turn.
+LAST_TURN = 2**63 - 1
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -74,20 +77,6 @@ class ChatTemplate:
         return [ESCAPE, self.turn_start, self.turn_end, *[self.role_end] * is_role]
 
 
-def thread_turns(turns: DataFrame) -> DataFrame:
-    """Turn plain conversations (conv_id, turn, role, text) into trees of a single branch.
-
-    Every row answers the one before it. Null turns come last, and rows of one turn, repeated ones
-    too, follow each other by role and text. A conversation is numbered by one task, as it is going
-    to be one row.
-    """
-    order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    return turns.select("conv_id", number.alias("message_id"), "role", "text").withColumns(
-        {"parent_id": F.expr("nullif(message_id - 1, 0)"), "score": F.lit(None).cast("double")}
-    )
-
-
 def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """The messages of each tree's best root-to-leaf paths, or of all paths if `branches` is None.
 
@@ -137,38 +126,40 @@ def format_reply_trees(
     ancestors form a loop. Of rows that repeat an id the best scored stays. Other columns are
     ignored, and no messages give no rows.
     """
-    messages = first_per_key(
-        messages.select(*MESSAGE, "parent_id", "score", "role", "text").dropna(subset=MESSAGE),
-        MESSAGE,
-        [F.desc_nulls_last("score"), "parent_id", "role", "text"],
-    ).fillna("", ["role", "text"])
+    messages = messages.select(*MESSAGE, "parent_id", "score", "role", "text")
+    messages = messages.dropna(subset=MESSAGE)
+    merit = [F.desc_nulls_last("score"), "parent_id"]
+    paths = best_paths(first_per_key(messages.drop("role", "text"), MESSAGE, merit), branches)
+    texts = first_per_key(messages, MESSAGE, [*merit, "role", "text"])
     # With all branches, the root of a bushy tree lies on any number of paths.
-    texts = splittable(messages) if branches is None else messages
-    role = template.escape(F.col("role"), True)
-    closing = f"{template.turn_end}\n"
-    turns = (
-        best_paths(messages, branches)
-        .join(texts, MESSAGE)
-        .withColumn("opening", F.concat(F.lit(template.turn_start), role, F.lit(template.role_end)))
-        .withColumn("text", template.escape(F.col("text")))
-        .withColumn("turn", F.concat("opening", "text", F.lit(closing)))
-    )
-    along = Window.partitionBy("conv_id", "leaf_id").orderBy(F.desc("height"))
-    end = F.sum(F.length("turn")).over(along) - len(closing)
-    span = F.struct((F.col("end") - F.length("text")).alias("start"), "end")
-    trained = F.when(F.col("role").isin(*template.trained_roles), span)
-    in_order = F.sort_array(F.collect_list(F.struct("end", "turn")))
-    return (
-        turns.withColumn("end", end)
-        .groupBy("conv_id", "leaf_id")
-        .agg(
-            F.first("branch").alias("branch"),
-            F.first("path_score").alias("path_score"),
-            F.count("*").alias("n_turns"),
-            F.array_join(in_order.turn, "").alias("formatted"),
-            F.sort_array(F.collect_list(trained)).alias("loss_spans"),
-        )
+    return _format(paths.join(splittable(texts) if branches is None else texts, MESSAGE), template)
+
+
+def format_threads(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Format logs (conv_id, turn, role, text) as trees in which each turn answers the one before.
+
+    The rows are those of `format_reply_trees`, with the last turn as `leaf_id`. Such a tree is a
+    single path, so its texts can meet their steps where the path is formatted, after one shuffle.
+
+    Null turns come last, and rows of one turn, repeated ones too, follow each other by role and
+    text. A null role or text is empty, texts of any length stay whole, and a row without a
+    `conv_id` lies on no path. Other columns are ignored, and no turns give no rows.
+    """
+    turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(LAST_TURN))
+    messages = turns.select("conv_id", turn.alias("message_id"), "role", "text")
+    messages = messages.dropna(subset=MESSAGE)
+    parent = F.lag("message_id").over(Window.partitionBy("conv_id").orderBy("message_id"))
+    links = messages.select(MESSAGE).distinct()
+    paths = best_paths(links.withColumns({"parent_id": parent, "score": F.lit(None)}))
+    step = F.struct("leaf_id", "branch", "path_score", "height").alias("step")
+    steps = (
+        messages.unionByName(paths.select(*MESSAGE, step), allowMissingColumns=True)
+        .repartition("conv_id")
+        .withColumn("place", F.first("step", ignorenulls=True).over(Window.partitionBy(*MESSAGE)))
+        .where("step IS NULL")
+        .select("conv_id", "role", "text", "place.*")
     )
+    return _format(steps, template)
 
 
 def read_back(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -191,6 +182,34 @@ def read_back(conversations: DataFrame, template: ChatTemplate = ChatTemplate())
     )
 
 
+def _format(steps: DataFrame, template: ChatTemplate) -> DataFrame:
+    """One conversation for each path, from its steps with their `role` and `text`."""
+    role = F.coalesce("role", F.lit(""))
+    opening = [F.lit(template.turn_start), template.escape(role, True), F.lit(template.role_end)]
+    text = template.escape(F.coalesce("text", F.lit("")))
+    closing = f"{template.turn_end}\n"
+    turn = F.concat(*opening, text, F.lit(closing))
+    along = (
+        Window.partitionBy("conv_id", "leaf_id")
+        .orderBy(F.desc("height"), F.asc_nulls_last("role"), F.asc_nulls_last("text"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    span = F.struct((F.col("end") - F.length(text)).alias("start"), "end")
+    trained = F.when(role.isin(*template.trained_roles), span)
+    in_order = F.sort_array(F.collect_list(F.struct("end", turn.alias("turn"))))
+    return (
+        steps.withColumn("end", F.sum(F.length(turn)).over(along) - len(closing))
+        .groupBy("conv_id", "leaf_id")
+        .agg(
+            F.first("branch").alias("branch"),
+            F.first("path_score").alias("path_score"),
+            F.count("*").alias("n_turns"),
+            F.array_join(in_order.turn, "").alias("formatted"),
+            F.sort_array(F.collect_list(trained)).alias("loss_spans"),
+        )
+    )
+
+
 def _doubled_links(nodes: DataFrame, scratch: Scratch) -> list[DataFrame]:
     """For k = 0, 1, ...: the message 2^k `above` each one, and the scores on the way there.
 
