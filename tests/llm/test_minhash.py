@@ -66,22 +66,48 @@ def test_crowded_buckets_around_the_threshold_lose_no_link(spark):
     assert answers(near_groups(corpus(spark, texts), block_size=8)) == expected
 
 
-def test_documents_that_share_only_a_passage_are_never_paired(spark, monkeypatch):
-    passage, seated = " ".join(words(140, 4)), []
-    texts = [f"{passage} {' '.join(words(60, 100 + i))}" for i in range(200)]
-    texts.append(texts[-1] + " more")
-    seats_with_strangers = minhash._seats_with_strangers
+@pytest.fixture
+def seated(monkeypatch) -> list:
+    """The documents that get as far as being compared with the strangers in their buckets."""
+    found, seats_with_strangers = [], minhash._seats_with_strangers
 
     def watched(undecided):
-        seated.extend(row.doc_id for row in undecided.collect())
+        found.extend(row.doc_id for row in undecided.collect())
         return seats_with_strangers(undecided)
 
     monkeypatch.setattr(minhash, "_seats_with_strangers", watched)
+    return found
+
+
+def test_documents_that_share_only_a_passage_are_never_paired(spark, seated):
+    passage = " ".join(words(140, 4))
+    texts = [f"{passage} {' '.join(words(60, 100 + i))}" for i in range(200)]
+    texts.append(texts[-1] + " more")
     found = answers(near_groups(corpus(spark, texts)))
     assert [i for i, (_, _, kept) in found.items() if not kept] == [200]
     assert set(seated) <= {199, 200}
 
 
+def test_large_groups_that_only_look_alike_are_never_paired(spark, seated):
+    editions = [" ".join(words(340, 5) + words(60, seed)) for seed in (6, 7)]
+    texts = [f"{editions[i % 2]} copy{i}" for i in range(300)]
+    found = answers(near_groups(corpus(spark, texts)))
+    assert [found[i][1] for i in range(300)] == [0, 1] * 150
+    assert not seated
+
+
+def test_strangers_exactly_at_the_threshold_are_linked(spark):
+    def text(own: str, count: int) -> str:
+        return " ".join([f"common{i}" for i in range(80)] + [f"{own}{i}" for i in range(count)])
+
+    # The first sixty lead the buckets, but are linked with nothing.
+    texts = [text(f"lead{i}x", 14) for i in range(60)] + [text("a", 9), text("b", 11)]
+    texts.append(text("c", 12))
+    expected = brute_force(dict(enumerate(texts)), 1)
+    assert [i for i, (_, _, kept) in expected.items() if not kept] == [61]
+    assert answers(near_groups(corpus(spark, texts), Similarity(shingle_words=1))) == expected
+
+
 def test_odd_rows(spark):
     long = words(150_000, 3)
     texts = [None, "", " \n", " \n", "Two words", "two\tWORDS ", "É b", "é b", "a b", "a b"]

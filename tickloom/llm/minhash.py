@@ -6,7 +6,8 @@ their signatures share a bucket and are candidates. The pairs of a bucket are ne
 1. Every member is compared with the bucket's leader, its smallest id. That is linear, and joins
    up most groups of copies however large they are.
 2. Where a bucket still has several components, a member leaves if too few of its shingles occur in
-   any other component. That is linear and exact, and empties the buckets of common passages.
+   any other component, or if all strangers there bring too many of their own. That is linear and
+   exact. It empties the buckets of common passages, and parts large groups that only look alike.
 3. Only the members that remain, and lie in different components, are compared with each other.
 
 All comparisons are cut into tiles of bounded size, which Spark spreads over its tasks. A tile is
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.components import connected_components
 from tickloom.llm.corpus import limit_batches, map_rows, only_kept, text_hash
 from tickloom.llm.signatures import Similarity
+from tickloom.relational.keys import top_n
 from tickloom.session import materialize
 from tickloom.sources.scratch import Scratch, scratch_space
 
@@ -75,7 +77,8 @@ def near_groups(
             members.where("size > 2").withColumn("component", F.col("doc_id")), by_leaders
         )
         undecided = _undecided(scratch.keep(placed), block_size, scratch)
-        hopeful = undecided.join(_linkable(undecided, candidates, similarity, scratch), "doc_id")
+        overlaps = _overlaps(undecided, candidates, similarity, scratch)
+        hopeful = _linkable(undecided, overlaps, scratch)
         undecided = _undecided(scratch.keep(hopeful.select(placed.columns)), block_size, scratch)
         by_strangers = components(_seats_with_strangers(undecided))
 
@@ -177,10 +180,14 @@ def _undecided(placed: DataFrame, block_size: int, scratch: Scratch) -> DataFram
     return placed.join(buckets, "bucket")
 
 
-def _linkable(
+def _overlaps(
     members: DataFrame, candidates: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
-    """The members with enough of their shingles in other components to be linked with one."""
+    """Each member's `private` shingles, which no other component has, and its `tolerance`.
+
+    That is how many shingles a partner from another component may add to their union, if it holds
+    all the rest. Of several texts under one id, the most hopeful figures count.
+    """
 
     @F.arrow_udf("array<bigint>")
     def shingle(texts: pa.Array) -> pa.Array:
@@ -188,16 +195,36 @@ def _linkable(
         return pa.array(sets, pa.list_(pa.int64()))
 
     texts = members.select("doc_id", "component").distinct().join(candidates, "doc_id")
-    sets = scratch.keep(
-        texts.select("doc_id", "component", "n_shingles", shingle("text").alias("set"))
+    sets = scratch.keep(texts.select("doc_id", "component", shingle("text").alias("set")))
+    held = sets.withColumn("n_shingles", F.array_size("set")).select(
+        "doc_id", "component", "n_shingles", F.explode("set").alias("shingle")
     )
-    held = sets.select("doc_id", "component", "n_shingles", F.explode("set").alias("shingle"))
     reach = held.groupBy("shingle").agg(F.expr("min(component) < max(component) AS crosses"))
+    numerator, denominator = similarity.ratio
     return (
         held.join(scratch.keep(reach.where("crosses")), "shingle", "left_semi")
+        .groupBy("doc_id", "n_shingles")
+        .agg(F.least(F.count("*"), "n_shingles").alias("shared"))
         .groupBy("doc_id")
-        .agg((F.count("*") / F.min("n_shingles")).alias("share"))
-        .where(F.col("share") >= similarity.threshold)
+        .agg(
+            F.expr("min(n_shingles - shared) AS private"),
+            F.expr(f"max(shared * {denominator}BD DIV {numerator} - n_shingles) AS tolerance"),
+        )
+    )
+
+
+def _linkable(members: DataFrame, overlaps: DataFrame, scratch: Scratch) -> DataFrame:
+    """The members that tolerate the private shingles of some stranger in their bucket."""
+    hopeful = scratch.keep(members.join(overlaps.where("tolerance >= 0"), "doc_id"))
+    least = hopeful.groupBy("bucket", "component").agg(F.min("private").alias("private"))
+    # Whatever a member's own component is, the best of the others is among the best two.
+    rivals = scratch.keep(
+        top_n(least, ["private", "component"], 2, ["bucket"])
+        .groupBy("bucket")
+        .agg(F.collect_list(F.struct("component", "private")).alias("rivals"))
+    )
+    return hopeful.join(rivals, "bucket").where(
+        "exists(rivals, rival -> rival.component != component AND rival.private <= tolerance)"
     )
 
 

@@ -43,6 +43,11 @@ class Similarity:
         if min(self.shingle_words, self.band_values) < 1:
             raise ValueError("shingle_words and band_values must be positive")
 
+    @cached_property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as an exact numerator and denominator."""
+        return Fraction(str(self.threshold)).as_integer_ratio()
+
     @cached_property
     def bands(self) -> int:
         """How many bands it takes for a similar pair to agree in one of them."""
@@ -111,13 +116,9 @@ class Similarity:
         """Whether two full sets, neither of them empty, reach the threshold in exact arithmetic."""
         nearest = others.take(others.searchsorted(shingles), mode="clip")
         shared = int(np.count_nonzero(nearest == shingles))
-        numerator, denominator = self._ratio
+        numerator, denominator = self.ratio
         return shared * denominator >= numerator * (len(shingles) + len(others) - shared)
 
-    @cached_property
-    def _ratio(self) -> tuple[int, int]:
-        return Fraction(str(self.threshold)).as_integer_ratio()
-
     @cached_property
     def _permutations(self) -> tuple[np.ndarray, np.ndarray]:
         size = (2, self.bands * self.band_values)
