@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from tests.builders import frame, values_of
 from tickloom.functions.rolling import Rolling
-from tickloom.indicators.histories import Histories, whole_histories
+from tickloom.indicators.histories import Histories, history_chunks
 
 prices = st.lists(st.none() | st.floats(-1e3, 1e3), min_size=1, max_size=40)
 markets = st.lists(prices, min_size=1, max_size=5)
@@ -90,7 +90,7 @@ def test_array_averages_equal_a_loop_and_never_cross_symbols(market, length):
 @given(markets, st.integers(1, 30), st.integers(1, 30))
 def test_chunks_keep_every_row_split_no_symbol_and_stay_small(market, batch_rows, chunk_rows):
     rows = laid_end_to_end(market)
-    chunks = list(whole_histories(iter(rows.to_batches(batch_rows)), chunk_rows))
+    chunks = list(history_chunks(iter(rows.to_batches(batch_rows)), chunk_rows, whole=True))
     assert pa.concat_tables(chunk.table for chunk in chunks).equals(rows)
     assert [n for chunk in chunks for n in chunk.lengths] == [len(closes) for closes in market]
     assert max(map(len, chunks)) <= chunk_rows + batch_rows + max(map(len, market))

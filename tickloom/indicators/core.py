@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tickloom.conventions import BAR_KEY
 from tickloom.functions.rolling import Rolling
-from tickloom.indicators.histories import Histories, whole_histories
+from tickloom.indicators.histories import Histories, history_chunks
 
 # The result types that a recursive indicator may declare, in Spark's and in Arrow's terms.
 RESULT_TYPES = {
@@ -54,6 +54,7 @@ class Recursive(Indicator):
 
     reads: tuple[str, ...]
     returns: Mapping[str, str]
+    whole_history: bool = False
 
     def types(self) -> dict[str, str]:
         """The type of each result."""
@@ -73,11 +74,16 @@ def windowed(formula: Callable[..., Mapping[str, str]]) -> Callable[..., Indicat
     return configured
 
 
-def recursive(reads: str, returns: str) -> Callable[[Callable], Callable[..., Recursive]]:
+def recursive(
+    reads: str, returns: str, whole_history: bool = False
+) -> Callable[[Callable], Callable[..., Recursive]]:
     """Declare an indicator as arrays by result name.
 
     The formula's first parameter is a `Histories`; callers pass only the others. `reads` lists
     the columns it uses and `returns` its results, each a double unless a type follows its name.
+
+    A long history is computed chunk by chunk, in bounded memory. A formula that reaches other rows
+    by any means but the methods that resume across chunks must ask for the `whole_history`.
     """
     fields = (field.strip().partition(" ") for field in returns.split(","))
     types = {name: kind or "double" for name, _, kind in fields}
@@ -87,7 +93,10 @@ def recursive(reads: str, returns: str) -> Callable[[Callable], Callable[..., Re
         @wraps(formula)
         def configured(*args, **kwargs) -> Recursive:
             return Recursive(
-                formula=lambda h: formula(h, *args, **kwargs), reads=columns, returns=types
+                formula=lambda h: formula(h, *args, **kwargs),
+                reads=columns,
+                returns=types,
+                whole_history=whole_history,
             )
 
         return configured
@@ -151,14 +160,16 @@ def _add_recursions(
     types = {name: RESULT_TYPES[kind] for r in recursions for name, kind in r.types().items()}
     added = [T.StructField(name, spark_type) for name, (spark_type, _) in types.items()]
     schema = T.StructType([*(rows.schema[name] for name in carried), *added])
+    whole = any(recursion.whole_history for recursion in recursions)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for histories in whole_histories(batches):
+        for histories in history_chunks(batches, whole=whole):
             table = histories.table.select(carried)
             for recursion in recursions:
                 for name, values in recursion.on(histories).items():
                     result = pa.array(values, from_pandas=True).cast(types[name][1])
                     table = table.append_column(name, result)
+            table = table[histories.repeated_rows :]
             yield from (table.filter(table[only]) if only else table).to_batches()
 
     # After a window over the same keys, Spark drops this shuffle and this sort.

@@ -1,7 +1,8 @@
 """The array arithmetic behind recursive indicators, run inside tasks.
 
 Spark shuffles and sorts the bars. A task then takes many symbols at a time, laid end to end,
-so no Python code runs per row or per symbol. NaN stands for null.
+so no Python code runs per row or per symbol. A long history comes in several chunks, each of
+which resumes from the one before. NaN stands for null.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# A task holds about this many rows at once, plus the rest of one symbol's history.
+# A task holds about this many rows at once.
 CHUNK_ROWS = 100_000
 
 
@@ -27,14 +28,32 @@ def _first_rows(symbols: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 class Histories:
-    """The rows of one or more symbols, each symbol's together and in time order."""
-
-    def __init__(self, table: pa.Table) -> None:
+    """The rows of one or more symbols, each symbol's together and in time order.
+
+    Unless the histories are `whole`, the first row may repeat the last of an `earlier` chunk, and
+    the last symbol may be one that `goes_on`. Each call of a method then resumes where the same
+    call ended there, so formulas must make the same calls in the same order on every chunk.
+    """
+
+    def __init__(
+        self,
+        table: pa.Table,
+        whole: bool = True,
+        earlier: Histories | None = None,
+        goes_on: bool = False,
+    ) -> None:
         self.table = table
+        self.whole = whole
+        self.goes_on = goes_on
+        self.repeated_rows = 1 if earlier else 0
         self.starts = _first_rows(table["symbol"])
         self.lengths = np.diff(self.starts, append=len(table))
         self.ends = self.starts + self.lengths - 1
         self.position = np.arange(len(table)) - self.spread(self.starts)
+        if earlier:
+            self.position[: self.lengths[0]] += earlier.position[-1]
+        self._inherited = iter(earlier._handed_on if earlier else [])
+        self._handed_on: list = []
 
     def __len__(self) -> int:
         return len(self.table)
@@ -52,21 +71,25 @@ class Histories:
 
     def is_last(self) -> np.ndarray:
         """Whether a row is its symbol's last."""
-        return self.position == self.spread(self.lengths - 1)
+        last = np.zeros(len(self), bool)
+        last[self.ends] = True
+        last[-1] = not self.goes_on
+        return last
 
     def lag(self, values: np.ndarray, rows: int = 1) -> np.ndarray:
         """The symbol's value `rows` rows earlier."""
-        return np.where(self.position >= rows, np.roll(values, rows), np.nan)
+        return np.where(self.position >= rows, self._with_past(values, rows)[: len(self)], np.nan)
 
     def trailing(self, combine: np.ufunc, values: np.ndarray, length: int) -> np.ndarray:
         """Reduce the last `length` values with `np.add` or the like; null if any is."""
-        result = values.copy()
-        for back in range(1, min(length, len(self))):
-            combine(result[back:], values[:-back], out=result[back:])
+        result, reach = values.astype(np.float64), self._with_past(values, length - 1)
+        for back in range(1, length):
+            combine(result, reach[length - 1 - back : -back], out=result)
         return np.where(self.position >= length - 1, result, np.nan)
 
     def quantiles(self, values: np.ndarray, *fractions: float) -> list[np.ndarray]:
         """Linearly interpolated quantiles of each symbol's non-null values, on all its rows."""
+        self._need_whole("quantiles")
         ordered = values[np.lexsort((values, self.spread(self.starts)))]
         last = np.maximum(self.count(values)[self.ends] - 1, 0)
         results = []
@@ -78,9 +101,12 @@ class Histories:
 
     def count(self, values: np.ndarray) -> np.ndarray:
         """The number of the symbol's non-null values so far."""
-        present = ~np.isnan(values)
+        present = (~np.isnan(values)).astype(np.int64)
+        present[0] = next(self._inherited, present[0])
         so_far = np.cumsum(present)
-        return so_far - self.spread(so_far[self.starts] - present[self.starts])
+        so_far -= self.spread(so_far[self.starts] - present[self.starts])
+        self._handed_on.append(so_far[-1])
+        return so_far
 
     def accumulate(self, carry: np.ndarray | float, inflow: np.ndarray) -> np.ndarray:
         """Solve `y = carry * previous y + inflow`, starting anew with each symbol.
@@ -90,11 +116,13 @@ class Histories:
         """
         carry = np.where(self.position > 0, carry, 0.0)
         result = inflow.astype(np.float64)
+        result[0] = next(self._inherited, result[0])
         span = 1
         while span < self.lengths.max():
             result[span:] += carry[span:] * result[:-span]
             carry[span:] = carry[span:] * carry[:-span]
             span *= 2
+        self._handed_on.append(result[-1])
         return result
 
     def levels(
@@ -119,16 +147,33 @@ class Histories:
         """Wilder's average, which weighs the newest value 1/length."""
         return self._average(values, length, 1 / length)
 
-    def steps(self, first: int) -> Iterator[np.ndarray]:
+    def steps(self, first: int, *state: np.ndarray) -> Iterator[np.ndarray]:
         """The rows at position `first` of all symbols, then those at the next, and so on.
 
-        This is for rules that branch on their own state and so must advance bar by bar.
+        This is for rules that branch on their own state and so must advance bar by bar. `state`
+        lists the arrays that the rule fills, and of which it reads the row before.
         """
-        order = np.argsort(-self.lengths, kind="stable")
-        starts = self.starts[order]
-        positions = np.arange(first, self.lengths.max())
-        for position, running in zip(positions, np.searchsorted(-self.lengths[order], -positions)):
-            yield starts[:running] + position
+        if not state:
+            self._need_whole("steps that name no state")
+        for values in state:
+            values[0] = next(self._inherited, values[0])
+        skipped = first - self.position[self.starts]
+        skipped[0] = max(skipped[0], self.repeated_rows)
+        order = np.argsort(skipped - self.lengths, kind="stable")
+        starts, remaining = (self.starts + skipped)[order], (self.lengths - skipped)[order]
+        for step, running in enumerate(np.searchsorted(-remaining, -np.arange(remaining[0]))):
+            yield starts[:running] + step
+        self._handed_on += [values[-1] for values in state]
+
+    def _with_past(self, values: np.ndarray, rows: int) -> np.ndarray:
+        """The values behind those of the `rows` rows before the chunk."""
+        reach = np.concatenate([next(self._inherited, np.full(rows, np.nan)), values])
+        self._handed_on.append(reach[len(self) - 1 : -1].copy())
+        return reach
+
+    def _need_whole(self, what: str) -> None:
+        if not self.whole:
+            raise ValueError(f"{what} need an indicator that is declared with whole_history=True")
 
     def _average(self, values: np.ndarray, length: int, weight: float) -> np.ndarray:
         # An overflow counts as null; left in, it would spread to the symbols that follow.
@@ -138,19 +183,30 @@ class Histories:
         return np.where(ready, self.levels(values, counts, length, weight), np.nan)
 
 
-def whole_histories(
-    batches: Iterator[pa.RecordBatch], chunk_rows: int = CHUNK_ROWS
+def history_chunks(
+    batches: Iterator[pa.RecordBatch], chunk_rows: int = CHUNK_ROWS, whole: bool = False
 ) -> Iterator[Histories]:
-    """Regroup batches that are sorted by symbol into chunks that split no symbol."""
+    """Regroup batches that are sorted by symbol into chunks of at most `chunk_rows`.
+
+    Only a history longer than that is split, and always at the same rows, so results do not
+    depend on partitioning. With `whole` none is split, and a chunk is as long as that takes.
+    """
+    if chunk_rows < 2 and not whole:
+        raise ValueError("chunks overlap by a row, so they need at least two")
     pending: list[pa.RecordBatch] = []
-    held = 0
+    held, unfinished = 0, None
     for batch in batches:
         pending.append(batch)
         held += len(batch)
-        if held >= chunk_rows:
+        while held > chunk_rows:
             table = pa.Table.from_batches(pending)
-            if cut := int(_first_rows(table["symbol"])[-1]):
-                yield Histories(table[:cut].combine_chunks())
-                pending, held = table[cut:].to_batches(), held - cut
+            cut = int(_first_rows(table["symbol"][: held if whole else chunk_rows + 1])[-1])
+            if whole and not cut:
+                break
+            rows = table[: cut or chunk_rows].combine_chunks()
+            chunk = Histories(rows, whole, earlier=unfinished, goes_on=not cut)
+            yield chunk
+            done, unfinished = (cut, None) if cut else (chunk_rows - 1, chunk)
+            pending, held = table[done:].to_batches(), held - done
     if held:
-        yield Histories(pa.Table.from_batches(pending).combine_chunks())
+        yield Histories(pa.Table.from_batches(pending).combine_chunks(), whole, unfinished)

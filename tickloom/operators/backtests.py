@@ -48,7 +48,9 @@ def crossover_trades(bars: DataFrame, short: int = 20, long: int = 50) -> DataFr
 
 
 @recursive(
-    "high, low, close", "entry_date date, entry_price, exit_price, stopped boolean, closed boolean"
+    "high, low, close",
+    "entry_date date, entry_price, exit_price, stopped boolean, closed boolean",
+    whole_history=True,
 )
 def _bracket_exits(h: Histories, stop_multiple: float, target_multiple: float):
     high, low, close = h["high"], h["low"], h["close"]
