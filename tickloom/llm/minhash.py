@@ -73,12 +73,11 @@ def near_groups(
             return connected_components(_links(seats, candidates, similarity), scratch)
 
         by_leaders = components(_seats_with_leaders(members, block_size))
-        placed = _moved(
-            members.where("size > 2").withColumn("component", F.col("doc_id")), by_leaders
-        )
-        undecided = _undecided(scratch.keep(placed), block_size, scratch)
-        overlaps = _overlaps(undecided, candidates, similarity, scratch)
-        hopeful = _linkable(undecided, overlaps, scratch)
+        crowded = members.where("size > 2").withColumn("component", F.col("doc_id"))
+        placed = scratch.keep(_moved(crowded, by_leaders))
+        undecided = _undecided(placed, block_size, scratch)
+        overlaps = scratch.keep(_overlaps(undecided, candidates, similarity, scratch))
+        hopeful = _linkable(placed, overlaps, scratch)
         undecided = _undecided(scratch.keep(hopeful.select(placed.columns)), block_size, scratch)
         by_strangers = components(_seats_with_strangers(undecided))
 
