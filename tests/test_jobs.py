@@ -147,6 +147,16 @@ def test_a_split_is_reloaded_whole_and_once_or_else_stays_listed(spark, folder):
     assert reload([], closes) == (expected | {"LATE": [4, 4, 4]}, {"SPLIT": 0.5, "LATE": 0.5})
 
 
+def test_histories_are_reloaded_from_files_only_for_restated_symbols(spark, tmp_path, folder):
+    market, refetched = tmp_path / "market", tmp_path / "refetched"
+    land(market, "bars", history("SPLIT", [20, 22, 24], -2) + history("OK", [7]))
+    land(market, "bar_fetches", [fetch("SPLIT", 0, 12), fetch("OK", 0, 7)])
+    land(refetched, "bars", history("SPLIT", [10, 11, 12], -2) + history("OK", [1, 1], -1))
+    bars = imports.reload_histories(spark, str(market), f"{refetched}/bars.parquet", folder)
+    expected = [("OK", 7, False), *(("SPLIT", close, True) for close in (10, 11, 12))]
+    assert rows_of(bars, "symbol", "close", "reloaded") == expected
+
+
 def quote_load(symbol: str, **changes) -> dict:
     record = {"time": "2023-01-02", "open": 1, "high": 2, "low": 1, "close": 1.5, "volume": 10}
     return reply("quotes", json.dumps({"quotes": [record | changes]}), symbol)
