@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import math
 import random
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pytest
@@ -11,6 +11,7 @@ from tests.llm.corpora import by_id, corpus, table, with_clashes, words
 from tickloom.llm import minhash, queries
 from tickloom.llm.components import connected_components
 from tickloom.llm.minhash import drop_near_copies, near_groups
+from tickloom.llm.overlaps import Overlaps
 from tickloom.llm.signatures import Similarity
 from tickloom.sources.scratch import scratch_space
 
@@ -68,12 +69,13 @@ def test_crowded_buckets_around_the_threshold_lose_no_link(spark):
 
 @pytest.fixture
 def seated(monkeypatch) -> list:
-    """The documents that get as far as being compared with the strangers in their buckets."""
+    """A document's id for each tile in which it is compared with the strangers in its buckets."""
     found, seats_with_strangers = [], minhash._seats_with_strangers
 
     def watched(undecided):
-        found.extend(row.doc_id for row in undecided.collect())
-        return seats_with_strangers(undecided)
+        seats = seats_with_strangers(undecided)
+        found.extend(row.doc_id for row in seats.collect())
+        return seats
 
     monkeypatch.setattr(minhash, "_seats_with_strangers", watched)
     return found
@@ -96,6 +98,48 @@ def test_large_groups_that_only_look_alike_are_never_paired(spark, seated):
     assert not seated
 
 
+@pytest.mark.parametrize("body", [80, 45])
+def test_articles_that_two_sites_print_are_not_paired_within_a_site(spark, seated, body):
+    def named(name: str, count: int) -> str:
+        return " ".join(f"{name}x{i}" for i in range(count))
+
+    articles = [named(f"article{i}", body) for i in range(300)]
+    texts = [f"{named(site, 240)} {article}" for site in "ab" for article in articles]
+    texts.append(texts[-1] + " more")
+    found = answers(near_groups(corpus(spark, texts), block_size=8))
+    assert [i for i, (_, _, kept) in found.items() if not kept] == [600]
+    assert len(seated) < len(texts)
+
+
+def test_texts_pieced_together_from_shared_passages_lose_no_link(spark):
+    draw, frame = random.Random(2), [f"frame{i}" for i in range(60)]
+    passages = [[f"p{i}x{j}" for j in range(draw.randint(2, 9))] for i in range(90)]
+    pieces = (draw.sample(passages, draw.randint(3, 4)) for _ in range(240))
+    texts = [" ".join(sum(chosen, frame)) for chosen in pieces]
+    expected = brute_force(dict(enumerate(texts)), 1)
+    assert 40 < sum(kept for _, _, kept in expected.values()) < 220
+    found = near_groups(corpus(spark, texts), Similarity(shingle_words=1), block_size=2)
+    assert answers(found) == expected
+
+
+def test_near_copies_share_a_clue_that_is_strong_for_the_smaller(spark):
+    draw = random.Random(3)
+    sets = [set(draw.sample(range(14), draw.randint(4, 12))) for _ in range(300)]
+    rows = [(i, i, " ".join(map(str, found)).encode()) for i, found in enumerate(sets)]
+    texts = table(spark, rows + rows[:20], "doc_id bigint, component bigint, text binary")
+    with scratch_space(spark) as scratch:
+        clues = Overlaps(texts, Similarity(shingle_words=1), scratch).clues(texts).collect()
+    held = [{row.clue: row.strong for row in clues if row.doc_id == i} for i in range(300)]
+    links = [
+        (a, b)
+        for a, b in permutations(range(300), 2)
+        if len(sets[a]) <= len(sets[b]) and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])
+    ]
+    assert len(links) > 500
+    assert all(any(held[a].get(clue) for clue in held[b]) for a, b in links)
+    assert all(len(found) <= len(whole) // 5 + 1 for found, whole in zip(held, sets))
+
+
 def test_strangers_exactly_at_the_threshold_are_linked(spark):
     def text(own: str, count: int) -> str:
         return " ".join([f"common{i}" for i in range(80)] + [f"{own}{i}" for i in range(count)])

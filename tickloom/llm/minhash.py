@@ -8,7 +8,9 @@ their signatures share a bucket and are candidates. The pairs of a bucket are ne
 2. Where a bucket still has several components, a member leaves if too few of its shingles occur in
    any other component, or if all strangers there bring too many of their own. That is linear and
    exact. It empties the buckets of common passages, and parts large groups that only look alike.
-3. Only the members that remain, and lie in different components, are compared with each other.
+3. A bucket that is still crowded is split by its members' rarest shingles, of which near copies
+   must share one. That is exact too, and parts texts that are pieced together from shared passages.
+4. Only the members that remain together, in different components, are compared with each other.
 
 All comparisons are cut into tiles of bounded size, which Spark spreads over its tasks. A tile is
 first screened on signatures alone. Texts travel only for the pairs that survive, and each link is
@@ -31,6 +33,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.components import connected_components
 from tickloom.llm.corpus import limit_batches, map_rows, only_kept, text_hash
+from tickloom.llm.overlaps import Overlaps
 from tickloom.llm.signatures import Similarity
 from tickloom.relational.keys import top_n
 from tickloom.session import materialize
@@ -75,10 +78,7 @@ def near_groups(
         by_leaders = components(_seats_with_leaders(members, block_size))
         crowded = members.where("size > 2").withColumn("component", F.col("doc_id"))
         placed = scratch.keep(_moved(crowded, by_leaders))
-        undecided = _undecided(placed, block_size, scratch)
-        overlaps = scratch.keep(_overlaps(undecided, candidates, similarity, scratch))
-        hopeful = _linkable(placed, overlaps, scratch)
-        undecided = _undecided(scratch.keep(hopeful.select(placed.columns)), block_size, scratch)
+        undecided = _still_to_compare(placed, candidates, similarity, block_size, scratch)
         by_strangers = components(_seats_with_strangers(undecided))
 
         representatives = distinct.select("set_digest", F.col("doc_id").alias("component"))
@@ -160,61 +160,74 @@ def _seats_with_leaders(members: DataFrame, block_size: int) -> DataFrame:
     return seats.selectExpr("tile", "id", "id", "0", "leads", "NOT leads").toDF(*SEAT)
 
 
-def _undecided(placed: DataFrame, block_size: int, scratch: Scratch) -> DataFrame:
-    """The members of buckets that have several components, with the `main` one of each.
+def _still_to_compare(
+    placed: DataFrame,
+    candidates: DataFrame,
+    similarity: Similarity,
+    block_size: int,
+    scratch: Scratch,
+) -> DataFrame:
+    """The members that the exact bounds cannot part from all other components in their bucket."""
+    members = placed.withColumn("side", F.col("component"))
+    ids = _undecided(members, block_size, scratch).select("doc_id", "component").distinct()
+    overlaps = Overlaps(ids.join(candidates, "doc_id"), similarity, scratch)
+    hopeful = _linkable(members, scratch.keep(overlaps.tolerances()), scratch)
+    undecided = _undecided(scratch.keep(hopeful.select(members.columns)), block_size, scratch)
+    return _split_crowds(undecided, overlaps, block_size, scratch)
+
+
+def _undecided(members: DataFrame, block_size: int, scratch: Scratch) -> DataFrame:
+    """The members of buckets with several sides; those of one `side` need not meet each other.
 
-    `main_blocks` and `stranger_blocks` say how many blocks that and all the others fill.
+    The largest side is the `main` one. `main_blocks` and `stranger_blocks` say how many blocks that
+    and all the others fill, and `seats` how many of those blocks a member has to meet.
     """
     buckets = scratch.keep(
-        placed.groupBy("bucket", "component")
+        members.groupBy("bucket", "side")
         .agg(F.sum("load").alias("load"))
         .groupBy("bucket")
         .agg(
-            F.max(F.struct("load", "component")).component.alias("main"),
+            F.max(F.struct("load", "side")).side.alias("main"),
             F.ceil(F.max("load") / block_size).alias("main_blocks"),
             F.ceil((F.sum("load") - F.max("load")) / block_size).alias("stranger_blocks"),
         )
         .where("stranger_blocks > 0")
     )
-    return placed.join(buckets, "bucket")
+    seats = F.expr("stranger_blocks + IF(side <=> main, 0, main_blocks)")
+    return members.join(buckets, "bucket").withColumn("seats", seats)
 
 
-def _overlaps(
-    members: DataFrame, candidates: DataFrame, similarity: Similarity, scratch: Scratch
+def _split_crowds(
+    undecided: DataFrame, overlaps: Overlaps, block_size: int, scratch: Scratch
 ) -> DataFrame:
-    """Each member's `private` shingles, which no other component has, and its `tolerance`.
+    """Replace a bucket of many strangers by one for each clue, where those take fewer seats.
 
-    That is how many shingles a partner from another component may add to their union, if it holds
-    all the rest. Of several texts under one id, the most hopeful figures count.
+    The members for which a clue is not strong form one side of its bucket.
     """
-
-    @F.arrow_udf("array<bigint>")
-    def shingle(texts: pa.Array) -> pa.Array:
-        sets = [similarity.shingles(text).view(np.int64) for text in texts.to_pylist()]
-        return pa.array(sets, pa.list_(pa.int64()))
-
-    texts = members.select("doc_id", "component").distinct().join(candidates, "doc_id")
-    sets = scratch.keep(texts.select("doc_id", "component", shingle("text").alias("set")))
-    held = sets.withColumn("n_shingles", F.array_size("set")).select(
-        "doc_id", "component", "n_shingles", F.explode("set").alias("shingle")
+    crowds = scratch.keep(undecided.where("stranger_blocks > 1"))
+    if crowds.isEmpty():
+        return undecided
+    by_clue = crowds.join(overlaps.clues(crowds), "doc_id").selectExpr(
+        "bucket AS whole",
+        "xxhash64(bucket, clue) AS bucket",
+        "IF(strong, component, NULL) AS side",
+        "doc_id",
+        "component",
+        "band",
+        "load",
     )
-    reach = held.groupBy("shingle").agg(F.expr("min(component) < max(component) AS crosses"))
-    numerator, denominator = similarity.ratio
-    return (
-        held.join(scratch.keep(reach.where("crosses")), "shingle", "left_semi")
-        .groupBy("doc_id", "n_shingles")
-        .agg(F.least(F.count("*"), "n_shingles").alias("shared"))
-        .groupBy("doc_id")
-        .agg(
-            F.expr("min(n_shingles - shared) AS private"),
-            F.expr(f"max(shared * {denominator}BD DIV {numerator} - n_shingles) AS tolerance"),
-        )
+    parts = scratch.keep(_undecided(scratch.keep(by_clue), block_size, scratch))
+    savings = crowds.select("bucket", "seats").union(parts.selectExpr("whole", "-seats"))
+    saved = savings.groupBy("bucket").agg(F.sum("seats").alias("saved"))
+    split = scratch.keep(saved.where("saved > 0").select("bucket"))
+    return undecided.join(split, "bucket", "left_anti").unionByName(
+        parts.join(split.toDF("whole"), "whole", "left_semi"), allowMissingColumns=True
     )
 
 
-def _linkable(members: DataFrame, overlaps: DataFrame, scratch: Scratch) -> DataFrame:
+def _linkable(members: DataFrame, tolerances: DataFrame, scratch: Scratch) -> DataFrame:
     """The members that tolerate the private shingles of some stranger in their bucket."""
-    hopeful = scratch.keep(members.join(overlaps.where("tolerance >= 0"), "doc_id"))
+    hopeful = scratch.keep(members.join(tolerances.where("tolerance >= 0"), "doc_id"))
     least = hopeful.groupBy("bucket", "component").agg(F.min("private").alias("private"))
     # Whatever a member's own component is, the best of the others is among the best two.
     rivals = scratch.keep(
@@ -228,18 +241,16 @@ def _linkable(members: DataFrame, overlaps: DataFrame, scratch: Scratch) -> Data
 
 
 def _seats_with_strangers(undecided: DataFrame) -> DataFrame:
-    """Tiles in which any two members of a bucket meet, unless both are of its main component.
+    """Tiles in which any two members of a bucket meet, unless both are of its main side.
 
-    The strangers to that component fill the first blocks, and only those are paired with others.
-    The tiles of a huge group of copies with a few strangers are therefore linear in its size.
+    The strangers to that side fill the first blocks, and only those are paired with others. The
+    tiles of a huge group of copies with a few strangers are therefore linear in its size.
     """
     main, strangers = F.col("main_blocks"), F.col("stranger_blocks")
-    is_main = F.expr("component = main")
-    block = F.when(is_main, strangers + _block(main)).otherwise(_block(strangers))
-    reach = F.when(is_main, strangers).otherwise(strangers + main)
+    block = F.when(F.expr("side <=> main"), strangers + _block(main)).otherwise(_block(strangers))
     return (
         undecided.withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), reach - 1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("seats") - 1)))
         .selectExpr(
             "xxhash64(bucket, least(block, other), greatest(block, other))",
             "doc_id",
