@@ -66,6 +66,23 @@ CASES = ONE_LINERS | {
         "CC-BY-ND-3.0",
         "restricted",
     ),
+    "See the NOTICE file.  The ASF licenses this file\n * to You under the Apache License, "
+    "Version 2.0": ("Apache-2.0", "permissive"),
+    "// Use of this source code is governed by a BSD-style\n// license.": ("BSD", "permissive"),
+    "Except where otherwise noted, content on this site is licensed under a Creative Commons "
+    "Attribution 4.0 International license.": ("CC-BY-4.0", "permissive"),
+    "Copyright (c) 2019-2021 Example Inc., licensed under the MPL 2.0": (
+        "MPL-2.0",
+        "weak-copyleft",
+    ),
+    "Permission is granted to anyone to use this software for any purpose,\nincluding commercial "
+    "applications:\n1. The origin of this software must not be misrepresented.": (
+        "Zlib",
+        "permissive",
+    ),
+    "Permission is hereby granted, free of charge, to any person or organization\nobtaining a "
+    "copy of the software.": ("BSL-1.0", "permissive"),
+    "Copyright 2020 Example Inc., not licensed under the MIT License.": (None, "none"),
     "This file is not licensed under the MIT License.": (None, "none"),
     "Released under mitigating circumstances, they kept their driving licence.": (None, "none"),
 }
@@ -79,6 +96,25 @@ def test_notices(spark):
     assert found[MIT].licence_sentences == sentences
 
 
+def test_every_licence_of_a_list_counts(spark):
+    lists = {
+        "SPDX-License-Identifier: (MIT AND GPL-3.0-only)": ["MIT", "GPL-3.0-only"],
+        "SPDX-License-Identifier: GPL-2.0-or-later OR MIT": ["GPL-2.0-or-later", "MIT"],
+        "License: GPL-2.0-only WITH Linux-syscall-note OR ISC": ["GPL-2.0-only", "ISC"],
+        "Dual licensed under the MIT and\nGPL licenses.": ["MIT", "GPL"],
+        "Licensed under the MIT License, the ISC License or the GPLv2": [
+            "MIT",
+            "ISC",
+            "GPL-2.0-only",
+        ],
+        "Released under the GPL\nMIT students and staff wrote it.": ["GPL"],
+        "Released under the GPL and not the MIT License.": ["GPL"],
+    }
+    found = by_id(scan_licences(corpus(spark, [*lists, "Harvard\n\nand MIT. And MIT"])), "text")
+    assert {text: row.licences for text, row in found.items() if row.licences} == lists
+    assert {found[text].licence_family for text in lists} == {"copyleft"}
+
+
 def test_odd_rows_without_python_or_a_shuffle(spark):
     long = [prose(100_000, 0) + "\nLicense: ISC", "this " * 100_000, " \n" * 100_000]
     docs = with_clashes(table(spark, [(None, text) for text in [*ODD_TEXTS, *long, long[0]]]))

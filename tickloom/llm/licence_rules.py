@@ -28,12 +28,30 @@ def _some_words(most: int) -> str:
     return rf"(?:\S+ ){{0,{most}}}?"
 
 
+# What may come first in a sentence that grants a licence.
+PREAMBLE = (
+    rf"(?:(?:(?:except|unless) (?:where |as )?otherwise|(?:copyright |c )++\d{{4}}) {_some_words(8)}"
+    r"(?<!\bnot\s)(?<!\blonger\s))?"
+)
+
 # "This work is licensed under the terms of the", down to a bare "License:".
 GRANT = (
-    rf"(?:(?:(?:this|these|the|all|it) {_some_words(5)}(?:is|are) |\S+ (?:is|are) )?"
-    r"(?:licensed|released|distributed|published|provided|(?:made )?available) under "
-    r"(?:the terms of )?(?:the |an? )?|(?:spdx license identifier|license) )"
+    rf"(?:{PREAMBLE}(?:(?:this|these|the|all|it) {_some_words(5)}(?:is|are) |\S+ (?:is|are) )?"
+    r"(?:(?:dual )?licensed|released|distributed|published|provided|(?:made )?available) under "
+    r"(?:the terms of )?(?:either (?:of )?|both )?(?:the |an? )?"
+    r"|the \S+ licenses this file to you under the "
+    r"|use of this source code is governed by (?:the |an? )?"
+    r"|(?:spdx license identifier|license) )"
 )
+
+# What lies between two licences that one sentence names, as in "GPL-2.0-only OR MIT". Commas are
+# gone by now, so a list goes on only while a conjunction is still to come on its line.
+CONJUNCTION = (
+    rf"(?: only)?(?: licenses?)?(?: with {_some_words(4)}\S+)? (?:and or |and |or )?"
+    r"(?:at your option )?(?:under )?(?:the )?"
+)
+LIST_GOES_ON = r"(?=[^\n]{0,80}? (?:and|or)\b)"
+
 VERSION = r"(?:version |v ?)?"
 FREE_SOFTWARE = (
     rf"{_some_words(4)}is free software you can redistribute it and or modify it "
@@ -46,6 +64,7 @@ NAMED = {
     "MIT": ("permissive", r"mit(?: license)?"),
     "BSD-3-Clause": ("permissive", r"(?:bsd 3 clause|(?:3 clause|new|revised|modified) bsd)"),
     "BSD-2-Clause": ("permissive", r"(?:bsd 2 clause|(?:2 clause|simplified) bsd)"),
+    "BSD": ("permissive", r"bsd(?: style)?"),
     "ISC": ("permissive", r"isc(?: license)?"),
     "Zlib": ("permissive", r"zlib(?: license)?"),
     "BSL-1.0": ("permissive", r"(?:boost software license|bsl 1 0)"),
@@ -97,6 +116,11 @@ CLAUSES = {
     "bsd-advertising": r"all advertising materials mentioning features or use of this software",
     "bsd-endorsement": rf"(?:neither )?the names? of {_some_words(20)}"
     r"be used to endorse or promote",
+    "zlib-permission": r"permission is granted to anyone to use this software for any purpose "
+    r"including commercial applications",
+    "zlib-origin": r"the origin of this software must not be misrepresented",
+    "boost-permission": r"permission is hereby granted free of charge to any person or "
+    r"organization obtaining a copy",
     "mpl-header": r"this source code form is subject to the terms of the mozilla public license "
     r"v 2 0",
     "unlicense-header": r"this is free and unencumbered software released into the public domain",
@@ -150,6 +174,8 @@ RULES = (
     Rule("MIT", "permissive", "mit-permission mit-notice as-is?"),
     Rule("MIT-0", "permissive", "mit-permission as-is"),
     Rule("ISC", "permissive", "isc-permission as-is?"),
+    Rule("Zlib", "permissive", "zlib-permission zlib-origin"),
+    Rule("BSL-1.0", "permissive", "boost-permission"),
     Rule("MPL-2.0", "weak-copyleft", "mpl-header"),
     Rule("Unlicense", "public-domain", "unlicense-header"),
     Rule("Apache-2.0 WITH Commons-Clause", "restricted", "grant-Apache-2.0 commons-clause"),

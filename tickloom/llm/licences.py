@@ -45,12 +45,16 @@ def sentence_ids(text: Column, clauses: Mapping[str, str] = known.CLAUSES) -> Co
     """The identifiers of a text's sentences in order, with `UNKNOWN` for each unknown sentence.
 
     A known sentence has to start a sentence or a line, perhaps after a list's number, so that
-    "is not licensed under" grants nothing. It may run over several lines.
+    "is not licensed under" grants nothing. It may run over several lines. One that goes on to name
+    further licences has an identifier for each.
     """
     grants = "|".join(known.GRANTS.values())
-    any_known = "|".join([*clauses.values(), f"{known.GRANT_OPENING}(?:{grants})"])
-    finder = rf"(?m)^\x20*+(?:\d\x20++)?({_over_lines(any_known)})(?!\S)"
-    wordings = dict(clauses) | {name: known.GRANT_OPENING + p for name, p in known.GRANTS.items()}
+    names = "|".join(pattern for _, pattern in known.NAMES.values())
+    further = rf"\G(?!\A){known.LIST_GOES_ON}{known.CONJUNCTION}(?:{names})"
+    any_known = "|".join([*clauses.values(), f"{known.GRANT_OPENING}(?:{grants})", further])
+    finder = rf"(?m)(?:^\x20*+(?:\d\x20++)?|\G)({_over_lines(any_known)})(?!\S)"
+    opening = f"(?:{known.GRANT_OPENING}|{known.CONJUNCTION})"
+    wordings = dict(clauses) | {name: opening + pattern for name, pattern in known.GRANTS.items()}
 
     def identifier(statement: Column) -> Column:
         whole = {name: rf"\A(?:{_over_lines(wording)})\z" for name, wording in wordings.items()}
@@ -73,9 +77,10 @@ def scan_licences(
     """Add the `licences` that `text` states, the one that governs it, and the evidence.
 
     `licences` are in order of appearance, once each. `licence` is that of the most restrictive
-    `licence_family`, the earliest on a tie; "all rights reserved" governs only where nothing is
-    granted. `licence_sentences` are the identifiers of the known sentences. If those satisfy no
-    rule the family is `unrecognised`, and without any, as in a null or empty text, it is `none`.
+    `licence_family`, even where a choice is offered, and the earliest on a tie; "all rights
+    reserved" governs only where nothing is granted. `licence_sentences` are the identifiers of the
+    known sentences. If those satisfy no rule the family is `unrecognised`, and without any, as in
+    a null or empty text, it is `none`.
 
     Texts of any length are scanned whole. Every row stays, repeated ones too, and existing columns
     with the four names are replaced.
