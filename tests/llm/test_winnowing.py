@@ -48,6 +48,13 @@ def test_matches_point_at_the_shared_passage(spark):
     assert [tuple(row) for row in found[1:]] == [([], 1.0), ([], 0.0)]
 
 
+def test_a_missing_fingerprint_is_like_nothing(spark):
+    own = with_fingerprint(corpus(spark, ["same", "alone"]), "a")
+    rows = own.join(with_fingerprint(corpus(spark, ["same"]), "b"), "doc_id", "left")
+    rows = rows.select("doc_id", matching_positions(rows.a, rows.b), likeness(rows.a, rows.b))
+    assert sorted(rows.collect()) == [(0, [(0, 0)], 1.0), (1, None, None)]
+
+
 def test_odd_rows(spark):
     docs = with_clashes(table(spark, [(None, text) for text in ODD_TEXTS] * 2))
     found = [row.score for row in with_fingerprint(docs, "score").collect()]

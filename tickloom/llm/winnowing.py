@@ -73,16 +73,24 @@ def with_fingerprint(
 
 
 def likeness(fingerprint: Column, other: Column) -> Column:
-    """The share of two fingerprints' hashes that both have; 1 if neither has any."""
+    """The share of two fingerprints' hashes that both have; 1 if neither has any.
+
+    It is null where a fingerprint is, as after an outer join.
+    """
     shared = F.array_size(F.array_intersect(fingerprint.hashes, other.hashes))
     either = F.array_size(F.array_union(fingerprint.hashes, other.hashes))
-    return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
+    return F.when(either == 0, 1.0).otherwise(shared / either)
 
 
 def matching_positions(fingerprint: Column, other: Column) -> Column:
-    """The `position` of each mark that `other` has too, with its first `other_position` there."""
+    """The `position` of each mark that `other` has too, with its first `other_position` there.
+
+    It is null where a fingerprint is.
+    """
 
-    def match(own: dict, theirs: dict) -> list[tuple[int, int]]:
+    def match(own: dict | None, theirs: dict | None) -> list[tuple[int, int]] | None:
+        if own is None or theirs is None:
+            return None
         places = dict(zip(reversed(theirs["hashes"]), reversed(theirs["positions"])))
         marks = zip(own["hashes"], own["positions"])
         return [(position, places[value]) for value, position in marks if value in places]
