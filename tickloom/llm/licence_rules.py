@@ -30,8 +30,8 @@ def _some_words(most: int) -> str:
 
 # What may come first in a sentence that grants a licence.
 PREAMBLE = (
-    rf"(?:(?:(?:except|unless) (?:where |as )?otherwise|(?:copyright |c )++\d{{4}}) {_some_words(8)}"
-    r"(?<!\bnot\s)(?<!\blonger\s))?"
+    rf"(?:(?:(?:except|unless) (?:where |as )?otherwise|(?:copyright |c )++\d{{4}}) "
+    rf"{_some_words(8)}(?<!\bnot\s)(?<!\blonger\s))?"
 )
 
 # "This work is licensed under the terms of the", down to a bare "License:".
