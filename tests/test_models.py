@@ -15,6 +15,7 @@ from tickloom.operators.forecast import revenue_forecast
 from tickloom.operators.fundamentals import current_lines
 from tickloom.operators.peers import PeerSearch, correlated_peers
 from tickloom.plans import performance
+from tickloom.session import materialize
 from tickloom.sources.tables import read_table
 
 
@@ -119,6 +120,20 @@ def test_peers_among_five_thousand_stocks(spark):
     assert_near_the_best(found, [f"{number:04d}" for number in range(5000)], returns)
 
 
+def test_a_stock_is_not_copied_to_each_cell_that_it_searches(spark, monkeypatch):
+    returns = np.random.default_rng(4).normal(size=(300, 60)) / 100
+    bars, stored = bars_with(spark, returns), []
+
+    def keep(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr("tickloom.operators.peers.materialize", keep)
+    found = correlated_peers(bars, bars, PeerSearch(sessions=60, cell_size=10, tile=16))
+    assert max(rows.count() for rows in stored if "vector" in rows.columns) == len(returns)
+    assert_near_the_best(found, [f"{number:04d}" for number in range(300)], returns)
+
+
 def test_peers_in_the_sample_market(spark, samples):
     bars, listing = (pd.read_parquet(samples / f"sf0.1/{n}.parquet") for n in ("bars", "listing"))
     listed = listing.symbol[listing.type.str.lower() == "stock"]

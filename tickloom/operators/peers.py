@@ -2,14 +2,19 @@
 
 Centered and scaled to length 1, two return series have their correlation as the cosine of their
 angle, so this is a nearest-neighbor search. Spherical k-means over all stocks divides the market
-into regions, and each region into cells. A stock first searches its own cell. Of the other regions
-and cells it enters only those whose center and radius allow a peer that is better, by more than the
-tolerance, than those it has. The more the market clusters, the fewer those are.
+into regions, and each region into cells. A stock first searches its own cell. Of the other cells it
+enters only those whose center and radius allow a peer that is better, by more than the tolerance,
+than those it has. The more the market clusters, the fewer those are.
+
+On noisy returns a stock enters nearly every cell, so it is never copied to them. Seekers and
+residents are stored once, in blocks, and each task reads a few blocks of either kind. The
+arithmetic is then quadratic, but a vector is shuffled equally often in a market of any size.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,11 +25,15 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.bars import daily_returns
 from tickloom.operators.tiles import compare_in_tiles, return_lists
-from tickloom.relational.combine import only_symbols, splittable
+from tickloom.relational.combine import broadcast_if_small, only_symbols, splittable
 from tickloom.relational.keys import first_per_key, top_n
 from tickloom.session import materialize
 
 VECTOR = "symbol string, vector array<double>"
+PAIR = "symbol string, peer string, correlation double"
+
+# A task meets about this many blocks of seekers with as many of residents.
+BLOCKS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -52,8 +61,8 @@ def correlated_peers(
     vectors = _unit_vectors(bars, candidates, search.sessions)
     market = materialize(vectors.withColumn("cell", F.lit("")))
     cell_count = F.col("count") / search.cell_size
-    in_regions, regions = _divide(market, F.ceil(F.sqrt(cell_count)), search)
-    stocks, cells = _divide(in_regions, F.ceil(cell_count), search)
+    in_regions = _divide(market, F.ceil(F.sqrt(cell_count)), search)
+    stocks = _divide(in_regions, F.ceil(cell_count), search)
 
     # Stocks with identical returns are interchangeable as peers, so a few stand for them all.
     digested = stocks.withColumn("digest", F.xxhash64("vector"))
@@ -61,15 +70,10 @@ def correlated_peers(
     residents = materialize(residents)
     at_home = materialize(_best(_compare(stocks, residents, search), search))
     worst = at_home.where(F.col("rank") == search.peers).select("symbol", "correlation")
-    seekers = stocks.join(worst, "symbol", "left").select(
-        "symbol",
-        "vector",
-        F.coalesce(F.col("correlation") + search.tolerance, F.lit(-math.inf)).alias("to_beat"),
-        F.col("cell").alias("home"),
-        F.lit("").alias("cell"),
-    )
-    visitors = _promising(_promising(seekers, regions, search), cells, search).where("cell != home")
-    return _best(at_home.drop("rank").union(_compare(visitors, residents, search)), search)
+    to_beat = F.coalesce("correlation", F.lit(-math.inf)).alias("to_beat")
+    seekers = stocks.join(worst, "symbol", "left").select(*stocks.columns, to_beat)
+    abroad = _visit(seekers, residents, market.count(), search)
+    return _best(at_home.drop("rank").union(abroad), search)
 
 
 def _unit_vectors(bars: DataFrame, candidates: DataFrame, sessions: int) -> DataFrame:
@@ -105,11 +109,14 @@ def _scaled(vector: Column) -> Column:
     return F.transform(F.array(vector), unit)[0]
 
 
+def _matrix(stocks: pa.Table) -> np.ndarray:
+    return pc.list_flatten(stocks["vector"]).to_numpy().reshape(len(stocks), -1)
+
+
 def _cosines(left: pa.Table, right: pa.Table) -> np.ndarray:
     if not (len(left) and len(right)):
         return np.empty((len(left), len(right)))
-    a, b = (pc.list_flatten(t["vector"]).to_numpy().reshape(len(t), -1) for t in (left, right))
-    return (a @ b.T).clip(-1, 1)
+    return (_matrix(left) @ _matrix(right).T).clip(-1, 1)
 
 
 def _greatest(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -121,11 +128,11 @@ def _greatest(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     return rows[found], columns[found]
 
 
-def _divide(stocks: DataFrame, parts: Column, search: PeerSearch) -> tuple[DataFrame, DataFrame]:
+def _divide(stocks: DataFrame, parts: Column, search: PeerSearch) -> DataFrame:
     """Cut each cell into `parts`, a formula of its `count`, by one step of k-means from seeds.
 
-    Returns the stocks in their new cells, and those cells' centers with their `radius`. A center
-    goes by the symbol of its seed, and its own `cell` is the one that was cut.
+    Returns the stocks in their new cells. A center goes by the symbol of its seed, and its own
+    `cell` is the one that was cut.
     """
 
     def nearest(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -152,23 +159,72 @@ def _divide(stocks: DataFrame, parts: Column, search: PeerSearch) -> tuple[DataF
         .groupBy("cell", "symbol")
         .agg(_scaled(F.sort_array(F.collect_list(F.struct("pos", "total"))).total).alias("vector"))
     )
-    members = materialize(assigned(centers))
-    widest = F.acos(F.min("cosine")).alias("radius")
-    radii = members.groupBy(F.col("center").alias("symbol")).agg(widest)
-    return members.selectExpr("symbol", "vector", "center AS cell"), centers.join(radii, "symbol")
-
-
-def _promising(seekers: DataFrame, centers: DataFrame, search: PeerSearch) -> DataFrame:
-    """Send each seeker on to the parts of its cell that may hold a correlation above `to_beat`."""
-
-    def enter(left: pa.Table, right: pa.Table) -> pa.Table:
-        gaps = np.maximum(np.arccos(_cosines(left, right)) - right["radius"].to_numpy(), 0)
-        rows, columns = np.nonzero(np.cos(gaps) > left["to_beat"].to_numpy()[:, None])
-        entering = left.select(["symbol", "vector", "to_beat", "home"]).take(rows)
-        return entering.append_column("cell", right["symbol"].take(columns))
-
-    schema = f"{VECTOR}, to_beat double, home string, cell string"
-    return materialize(compare_in_tiles(seekers, centers, "cell", enter, schema, search.tile))
+    return materialize(assigned(centers).selectExpr("symbol", "vector", "center AS cell"))
+
+
+def _blocks(stocks: DataFrame, tile: int) -> DataFrame:
+    """Store each partition's stocks as rows of at most `tile`, with those of a cell together."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), tile):
+                packed = pa.BufferOutputStream()
+                with pa.ipc.new_stream(packed, batch.schema) as stream:
+                    stream.write_batch(batch.slice(start, tile))
+                yield pa.record_batch({"block": [packed.getvalue().to_pybytes()]})
+
+    ordered = stocks.sortWithinPartitions("cell", "symbol")
+    return materialize(ordered.mapInArrow(pack, "block binary"))
+
+
+def _best_possible(vectors: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """The greatest correlation that the center and radius of `members` allow each vector."""
+    total = members.sum(axis=0)
+    length = np.linalg.norm(total)
+    center = total / length if length else members[0]
+    angles, radii = (np.arccos((side @ center).clip(-1, 1)) for side in (vectors, members))
+    return np.cos(np.maximum(angles - radii.max(), 0))
+
+
+def _better_peers(seekers: pa.Table, residents: pa.Table, search: PeerSearch) -> pa.Table:
+    """Each seeker's best peers in other cells that are worth entering, if they reach `to_beat`."""
+    vectors, others = _matrix(seekers), _matrix(residents)
+    to_beat, offers = seekers["to_beat"].to_numpy(), []
+    for cell in residents["cell"].unique():
+        members = np.flatnonzero(pc.equal(residents["cell"], cell).to_numpy())
+        promising = _best_possible(vectors, others[members]) > to_beat + search.tolerance
+        entering = np.flatnonzero(promising & pc.not_equal(seekers["cell"], cell).to_numpy())
+        scores = (vectors[entering] @ others[members].T).clip(-1, 1)
+        gaining = scores.max(axis=1) >= to_beat[entering]
+        entering, scores = entering[gaining], scores[gaining]
+        rows, columns = _greatest(scores, search.peers)
+        offers.append((entering[rows], members[columns], scores[rows, columns]))
+    rows, columns, scores = map(np.concatenate, zip(*offers))
+    found = [seekers["symbol"].take(rows), residents["symbol"].take(columns), scores]
+    return pa.table(found, ["symbol", "peer", "correlation"]).filter(scores >= to_beat[rows])
+
+
+def _visit(seekers: DataFrame, residents: DataFrame, count: int, search: PeerSearch) -> DataFrame:
+    """The `_better_peers` of `count` seekers, from each pair of blocks."""
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pair in zip(*batch.columns):
+                sides = (pa.ipc.open_stream(block.as_buffer()).read_all() for block in pair)
+                yield from _better_peers(*sides, search).to_batches()
+
+    cores = seekers.sparkSession.sparkContext.defaultParallelism
+    parts = math.ceil(max(count / search.tile / BLOCKS_PER_TASK, math.sqrt(cores)))
+    pieces = residents.groupBy("cell").agg(F.ceil(F.count("*") / search.tile).alias("pieces"))
+    by_cell = (
+        residents.join(broadcast_if_small(pieces), "cell")
+        .repartition(parts, "cell", F.pmod(F.xxhash64("symbol"), "pieces"))
+        .select(residents.columns)
+    )
+    left = _blocks(seekers.repartition(parts, "symbol"), search.tile).toDF("seekers")
+    right = _blocks(by_cell, search.tile).toDF("residents")
+    # The hint gives each pair of partitions a task; a broadcast would hold one side whole.
+    return left.crossJoin(right.hint("shuffle_replicate_nl")).mapInArrow(meet, PAIR)
 
 
 def _compare(seekers: DataFrame, residents: DataFrame, search: PeerSearch) -> DataFrame:
@@ -183,8 +239,7 @@ def _compare(seekers: DataFrame, residents: DataFrame, search: PeerSearch) -> Da
         found = [left["symbol"].take(rows), right["symbol"].take(columns), scores[rows, columns]]
         return pa.table(found, ["symbol", "peer", "correlation"])
 
-    schema = "symbol string, peer string, correlation double"
-    return compare_in_tiles(seekers, residents, "cell", best_in_tile, schema, search.tile)
+    return compare_in_tiles(seekers, residents, "cell", best_in_tile, PAIR, search.tile)
 
 
 def _best(found: DataFrame, search: PeerSearch) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickloom.relational.combine import splittable
+from tickloom.relational.combine import broadcast_if_small
 
 
 def as_matrix(table: pa.Table | pa.RecordBatch, slots: np.ndarray, absent: float) -> np.ndarray:
@@ -51,7 +51,7 @@ def compare_in_tiles(
         return members.groupBy(group).agg(F.ceil(F.count("*") / tile).alias(name))
 
     layout = to_arrow_schema(StructType.fromDDL(schema))
-    grid = splittable(tiles(left, "lefts").join(tiles(right, "rights"), group))
+    grid = broadcast_if_small(tiles(left, "lefts").join(tiles(right, "rights"), group))
 
     def placed(members: DataFrame, own: str, other: str) -> DataFrame:
         return members.join(grid, group).selectExpr(
