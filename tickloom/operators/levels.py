@@ -11,6 +11,7 @@ from tickloom.functions.numeric import total
 from tickloom.functions.rolling import Rolling
 from tickloom.operators.bars import roll_up, with_returns
 from tickloom.operators.distributions import with_equal_bins
+from tickloom.relational.portions import spread
 
 
 def pivots(bars: DataFrame, anchors: Sequence[str] = ("D", "W", "M")) -> DataFrame:
@@ -31,7 +32,7 @@ def pivots(bars: DataFrame, anchors: Sequence[str] = ("D", "W", "M")) -> DataFra
         "s3": f"2 * {pivot} - {high} - {height}",
     }
     # One shuffle by symbol serves both the roll-up and the window.
-    periods = roll_up(bars.repartition("symbol"), dict(zip(anchors, anchors)), "anchor")
+    periods = roll_up(spread(bars, "symbol"), dict(zip(anchors, anchors)), "anchor")
     return w.select(periods, levels, ["symbol", "anchor", "period_start"])
 
 
