@@ -3,12 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import table
+from tests.builders import at, table, tick
 from tests.comparison import assert_matches_definition
+from tests.test_plans import plan_of, shuffle_keys
 from tickloom.plans import indicators
 from tickloom.relational.portions import ROWS_PER_TASK_SETTING
 from tickloom.session import changed_settings, materialize
 from tickloom.sources.tables import table_path
+from tickloom.streaming.tape import VolumeSpikes
 
 PORTION = 2000
 
@@ -62,3 +64,20 @@ def test_pivots_are_computed_in_portions(spark, data_dir):
     result = materialize(indicators.pivot_levels(spark, data_dir))
     assert most_rows_in_a_task(result) < 2 * PORTION
     assert_matches_definition(result, "pivot_levels", data_dir)
+
+
+def shuffles_before_recording(spark, live, journal, monkeypatch) -> list[list[str]]:
+    plans, record = [], journal.record
+
+    def noted(rows, touched):
+        plans.append(plan_of(rows))
+        record(rows, touched)
+
+    monkeypatch.setattr(journal, "record", noted)
+    live.update(live.prepare(table(spark, "ticks", [tick(1, at("09:00"), 10)] * 2)), 0)
+    return shuffle_keys(*plans)
+
+
+def test_sliding_windows_take_one_shuffle_of_the_cells(spark, folder, monkeypatch):
+    spikes = VolumeSpikes(spark, folder)
+    assert shuffles_before_recording(spark, spikes, spikes.windows, monkeypatch) == [["symbol"]]
