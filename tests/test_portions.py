@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, table, tick
 from tests.comparison import assert_matches_definition
 from tests.test_plans import plan_of, shuffle_keys
-from tickloom.plans import indicators
+from tickloom.plans import indicators, intraday
 from tickloom.relational.portions import ROWS_PER_TASK_SETTING
 from tickloom.session import changed_settings, materialize
 from tickloom.sources.tables import table_path
@@ -81,3 +81,9 @@ def shuffles_before_recording(spark, live, journal, monkeypatch) -> list[list[st
 def test_sliding_windows_take_one_shuffle_of_the_cells(spark, folder, monkeypatch):
     spikes = VolumeSpikes(spark, folder)
     assert shuffles_before_recording(spark, spikes, spikes.windows, monkeypatch) == [["symbol"]]
+
+
+def test_ticks_are_resampled_in_portions(spark, data_dir):
+    result = materialize(intraday.resample_ticks(spark, data_dir))
+    assert most_rows_in_a_task(result.where("bar_interval = '1m'")) < 2 * PORTION
+    assert_matches_definition(result, "resample_ticks", data_dir)

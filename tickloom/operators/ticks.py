@@ -28,6 +28,7 @@ from tickloom.functions.clock import (
 from tickloom.functions.numeric import total
 from tickloom.functions.text import is_word, or_unknown
 from tickloom.relational.ordered import in_ranges, with_group_total, with_row_numbers
+from tickloom.relational.portions import spread, stored_rows
 
 VALID_TICK = "price > 0 AND volume > 0"
 TRADE_COLUMNS = ("id", "symbol", "time", "price", "volume")
@@ -50,9 +51,10 @@ LUNCH_BREAK = (PHASE_ENDS["morning"], PHASE_ENDS["lunch"])
 def valid_trades(ticks: DataFrame, *extra: str) -> DataFrame:
     """Each trade with a positive price and volume once, with the `extra` columns.
 
-    Repeats of a trade are exact copies, and the trade's id spreads the shuffle evenly.
+    Repeats of a trade are exact copies, and the trade's id spreads the shuffle evenly. They are
+    too rare to look for before it, which would hold all that a task reads in memory.
     """
-    return ticks.where(VALID_TICK).select(*TRADE_COLUMNS, *extra).distinct()
+    return spread(ticks.where(VALID_TICK).select(*TRADE_COLUMNS, *extra), "id").distinct()
 
 
 def span_prices(ticks: DataFrame, seconds: int) -> DataFrame:
@@ -117,12 +119,13 @@ def interval_seconds(interval: str) -> int:
 def resample(trades: DataFrame, intervals: Sequence[str] = BAR_INTERVALS) -> DataFrame:
     """Price bars at each interval. The tape is read once, and minute bars make up the rest."""
     spans = ", ".join(f"'{name}', {interval_seconds(name)}" for name in intervals)
-    minutes = candles(trades, ["symbol", span_start("time", MINUTE).alias("minute")])
+    keys, size = ("symbol", "minute"), stored_rows(trades)
+    timed = trades.withColumn("minute", span_start("time", MINUTE))
+    minutes = candles(spread(timed, *keys, size=size), keys)
     # A session has at most 1,440 minutes. Gathering them first keeps the copy that each
     # interval needs out of the shuffle.
     copies = (
-        minutes.withColumn("trading_date", trading_date("minute"))
-        .repartition(*SESSION_KEY)
+        spread(minutes.withColumn("trading_date", trading_date("minute")), *SESSION_KEY, size=size)
         .selectExpr("*", f"stack({len(intervals)}, {spans}) AS (bar_interval, seconds)")
         .withColumn("bar_start", span_start("minute", F.col("seconds")))
     )
