@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, table, tick
 from tests.comparison import assert_matches_definition
 from tests.test_plans import plan_of, shuffle_keys
+from tickloom.operators import trailing
 from tickloom.plans import indicators, intraday
 from tickloom.relational.portions import ROWS_PER_TASK_SETTING
 from tickloom.session import changed_settings, materialize
@@ -87,3 +88,17 @@ def test_ticks_are_resampled_in_portions(spark, data_dir):
     result = materialize(intraday.resample_ticks(spark, data_dir))
     assert most_rows_in_a_task(result.where("bar_interval = '1m'")) < 2 * PORTION
     assert_matches_definition(result, "resample_ticks", data_dir)
+
+
+def test_trailing_windows_are_sorted_in_portions_of_slim_rows(spark, data_dir, monkeypatch):
+    kept = []
+
+    def keep(rows):
+        kept.append(materialize(rows))
+        return kept[-1]
+
+    monkeypatch.setattr(trailing, "materialize", keep)
+    result = materialize(intraday.trailing_tick_stats(spark, data_dir))
+    assert kept[0].where("trades = 1 AND coalesce(open, high, low, value) IS NOT NULL").isEmpty()
+    assert most_rows_in_a_task(result) < 2 * PORTION
+    assert_matches_definition(result, "trailing_tick_stats", data_dir)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, HOUR, MICROS_PER_SECOND
 from tickloom.relational.combine import broadcast_if_small
+from tickloom.relational.portions import spread, stored_rows
 from tickloom.session import materialize
 
 # About how many of a symbol's moments one task sorts.
@@ -27,17 +28,36 @@ SPAN_ROWS = 500_000
 # How the figures of two stretches of time combine, apart from the opening price.
 COMBINERS = {"high": F.max, "low": F.min, "trades": F.sum, "volume": F.sum, "value": F.sum}
 
+# What a moment of one trade has for these figures. Most are such, and travel without them.
+IMPLIED = {"open": "close", "high": "close", "low": "close", "value": "close * volume"}
 
-def _moments(trades: DataFrame) -> DataFrame:
-    """One row per symbol and instant, so that an auction's many trades travel on as one."""
-    return trades.groupBy("symbol", F.unix_micros("time").alias("instant")).agg(
-        F.min_by("price", "id").alias("open"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.max_by("price", "id").alias("close"),
-        F.count("*").alias("trades"),
-        F.sum("volume").alias("volume"),
-        F.expr("sum(price * volume)").alias("value"),
+
+def _moments(trades: DataFrame, size: int) -> DataFrame:
+    """One row per symbol and instant, so that an auction's many trades travel on as one.
+
+    They come in order, so they compress well and a span is summed up where it lies. A figure that
+    is `IMPLIED` is null.
+    """
+    moments = spread(trades, "symbol", "time", size=size, ranged=True).groupBy("symbol", "time")
+    return (
+        moments.agg(
+            F.min_by("price", "id").alias("open"),
+            F.max("price").alias("high"),
+            F.min("price").alias("low"),
+            F.max_by("price", "id").alias("close"),
+            F.count("*").alias("trades"),
+            F.sum("volume").alias("volume"),
+            F.expr("sum(price * volume)").alias("value"),
+        )
+        .sortWithinPartitions("symbol", "time")
+        .selectExpr(
+            "symbol",
+            *(f"nullif({field}, {usual}) AS {field}" for field, usual in IMPLIED.items()),
+            "trades",
+            "close",
+            "volume",
+            "unix_micros(time) AS instant",
+        )
     )
 
 
@@ -60,6 +80,7 @@ def _in_spans(moments: DataFrame, longest: int, span_rows: int) -> DataFrame:
         moments.join(broadcast_if_small(busy), "symbol", "left")
         .withColumn("offset", F.expr(f"pmod(instant, {length})"))
         .withColumn("span", F.expr("instant - offset"))
+        .select("span", *moments.drop("instant").columns, "offset")
     )
 
 
@@ -84,11 +105,14 @@ def trailing_stats(
     if not 0 < span <= seconds or seconds % span:
         raise ValueError(f"a span of {span} s does not divide a window of {seconds} s")
     window = seconds * MICROS_PER_SECOND
-    moments = _in_spans(materialize(_moments(trades)), span * MICROS_PER_SECOND, span_rows)
+    size = stored_rows(trades)
+    moments = _in_spans(materialize(_moments(trades, size)), span * MICROS_PER_SECOND, span_rows)
+    in_full = {field: F.coalesce(field, F.expr(usual)) for field, usual in IMPLIED.items()}
 
     whole_spans = Window.partitionBy("symbol").orderBy("span").rangeBetween(1 - window, -1)
     middles = (
-        moments.groupBy("symbol", "span")
+        moments.withColumns(in_full)
+        .groupBy("symbol", "span")
         .agg(
             F.min_by("open", "offset").alias("open"),
             *(combine(field).alias(field) for field, combine in COMBINERS.items()),
@@ -100,6 +124,7 @@ def trailing_stats(
     # A moment appears twice: where it enters the window, and a window later, where it leaves.
     events = moments.withColumn("enters", F.explode(F.lit([False, True])))
     events = events.withColumn("span", F.expr(f"span + IF(enters, 0, {window})"))
+    events = spread(events, "symbol", "span", size=2 * size).withColumns(in_full)
     so_far = Window.partitionBy("symbol", "span").rowsBetween(Window.unboundedPreceding, 0)
     backward = so_far.orderBy(F.desc("offset"), F.desc("enters"))
 
