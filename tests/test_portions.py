@@ -7,10 +7,11 @@ from tests.builders import at, table, tick
 from tests.comparison import assert_matches_definition
 from tests.test_plans import plan_of, shuffle_keys
 from tickloom.operators import trailing
-from tickloom.plans import indicators, intraday
+from tickloom.operators.market import stock_changes
+from tickloom.plans import indicators, intraday, market
 from tickloom.relational.portions import ROWS_PER_TASK_SETTING
 from tickloom.session import changed_settings, materialize
-from tickloom.sources.tables import table_path
+from tickloom.sources.tables import read_tables, table_path
 from tickloom.streaming.tape import VolumeSpikes
 
 PORTION = 2000
@@ -102,3 +103,9 @@ def test_trailing_windows_are_sorted_in_portions_of_slim_rows(spark, data_dir, m
     assert kept[0].where("trades = 1 AND coalesce(open, high, low, value) IS NOT NULL").isEmpty()
     assert most_rows_in_a_task(result) < 2 * PORTION
     assert_matches_definition(result, "trailing_tick_stats", data_dir)
+
+
+def test_movers_are_ranked_in_portions(spark, data_dir):
+    changes = stock_changes(*read_tables(spark, data_dir, "bars", "listing"))
+    assert most_rows_in_a_task(materialize(changes)) < 2 * PORTION
+    assert_matches_definition(market.top_movers(spark, data_dir), "top_movers", data_dir)

@@ -15,6 +15,7 @@ from tickloom.operators.bars import priced_bars
 from tickloom.operators.ticks import SESSION_KEY, candles, valid_trades
 from tickloom.operators.universe import exchange_code, stocks, with_listing
 from tickloom.relational.combine import as_of_join
+from tickloom.relational.portions import spread
 
 # Bins of the daily percent change, each including only its upper edge.
 CHANGE_BUCKETS = {
@@ -35,7 +36,7 @@ def with_changes(priced: DataFrame) -> DataFrame:
 def stock_changes(bars: DataFrame, listing: DataFrame) -> DataFrame:
     """The stocks' priced bars with their exchange and changes."""
     exchanges = stocks(listing).select("symbol", or_unknown(exchange_code()).alias("exchange"))
-    return with_changes(priced_bars(bars, "volume").join(exchanges, "symbol"))
+    return with_changes(spread(priced_bars(bars, "volume"), "symbol").join(exchanges, "symbol"))
 
 
 def _beyond(percent: float) -> Column:
