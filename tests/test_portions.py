@@ -8,7 +8,7 @@ from tests.comparison import assert_matches_definition
 from tests.test_plans import plan_of, shuffle_keys
 from tickloom.operators import trailing
 from tickloom.operators.market import stock_changes
-from tickloom.plans import indicators, intraday, market
+from tickloom.plans import indicators, intraday, market, strategies
 from tickloom.relational.portions import ROWS_PER_TASK_SETTING
 from tickloom.session import changed_settings, materialize
 from tickloom.sources.tables import read_tables, table_path
@@ -109,3 +109,9 @@ def test_movers_are_ranked_in_portions(spark, data_dir):
     changes = stock_changes(*read_tables(spark, data_dir, "bars", "listing"))
     assert most_rows_in_a_task(materialize(changes)) < 2 * PORTION
     assert_matches_definition(market.top_movers(spark, data_dir), "top_movers", data_dir)
+
+
+def test_accounts_are_valued_in_portions_of_their_days(spark, data_dir):
+    result = materialize(strategies.account_equity_curve(spark, data_dir))
+    assert most_rows_in_a_task(result) < 2 * PORTION
+    assert_matches_definition(result, "account_equity_curve", data_dir)

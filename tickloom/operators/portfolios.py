@@ -10,8 +10,9 @@ from tickloom.functions.numeric import positive, total
 from tickloom.functions.rolling import Rolling
 from tickloom.operators.bars import index_by_day, index_level, latest_date, priced_bars
 from tickloom.operators.executions import usable_fills
-from tickloom.relational.combine import only_symbols, splittable
+from tickloom.relational.combine import splittable
 from tickloom.relational.ordered import with_group_total, with_row_numbers
+from tickloom.relational.portions import spread, stored_rows
 from tickloom.session import materialize
 
 POSITION_KEY = ("account_id", "symbol")
@@ -69,13 +70,18 @@ def account_equity(
     # One row per date bounds the broadcast.
     calendar = F.broadcast(calendar)
     trades = trades.join(calendar, "time")
+    # A few fills become a row for every day since, so it is those days that tasks are cut by.
+    ages = trades.groupBy(*POSITION_KEY).agg((last_slot + 1 - F.min("slot")).alias("days"))
+    days = ages.agg(total("days")).first()[0]
+    with_closes = days + stored_rows(bars)
 
     def until_next(*keys: str) -> Column:
         following = Window.partitionBy(*keys).orderBy("time")
         return F.sequence("slot", F.lead("slot", 1, last_slot + 1).over(following) - 1)
 
     closes = (
-        only_symbols(priced_bars(bars), trades.select("symbol").distinct())
+        spread(priced_bars(bars), "symbol")
+        .join(trades.select("symbol").distinct(), "symbol")
         .join(calendar, "time")
         .withColumn("slots", until_next("symbol"))
         .select("symbol", "close", F.explode("slots").alias("slot"))
@@ -84,27 +90,33 @@ def account_equity(
         "held": F.sum("quantity").over(_so_far(*POSITION_KEY)),
         "slots": until_next(*POSITION_KEY),
     }
-    values = (
+    positions = (
         trades.withColumns(held)
         .where("held != 0")
         .select(*POSITION_KEY, "held", "fill_price", F.explode("slots").alias("slot"))
-        .join(closes, ["symbol", "slot"], "left")
+    )
+    values = (
+        spread(positions, "symbol", "slot", size=with_closes)
+        .join(spread(closes, "symbol", "slot", size=with_closes), ["symbol", "slot"], "left")
         .selectExpr("account_id", "slot", "held * coalesce(close, fill_price) AS value")
     )
     lifetimes = trades.groupBy("account_id").agg(F.min("slot").alias("slot"))
     every_day = lifetimes.withColumn("slot", F.explode(F.sequence("slot", F.lit(last_slot))))
     so_far, value = _so_far("account_id"), F.col("value")
-    curves = (
-        values.unionByName(
-            trades.select("account_id", "slot", "proceeds"), allowMissingColumns=True
-        )
-        .unionByName(every_day, allowMissingColumns=True)
+    entries = values.unionByName(
+        trades.select("account_id", "slot", "proceeds"), allowMissingColumns=True
+    ).unionByName(every_day, allowMissingColumns=True)
+    daily = (
+        spread(entries, "account_id", "slot", size=days)
         .groupBy("account_id", "slot")
         .agg(
             total("proceeds").alias("proceeds"),
             total(value, value > 0).alias("long_value"),
             total(value, value < 0).alias("short_value"),
         )
+    )
+    curves = (
+        spread(daily, "account_id", size=days)
         .join(calendar, "slot")
         .select(
             "account_id",
