@@ -12,7 +12,7 @@ from tickloom.plans import indicators, intraday, market, strategies
 from tickloom.relational.portions import ROWS_PER_TASK_SETTING
 from tickloom.session import changed_settings, materialize
 from tickloom.sources.tables import read_tables, table_path
-from tickloom.streaming.tape import VolumeSpikes
+from tickloom.streaming.tape import PriceBoard, VolumeSpikes
 
 PORTION = 2000
 
@@ -115,3 +115,10 @@ def test_accounts_are_valued_in_portions_of_their_days(spark, data_dir):
     result = materialize(strategies.account_equity_curve(spark, data_dir))
     assert most_rows_in_a_task(result) < 2 * PORTION
     assert_matches_definition(result, "account_equity_curve", data_dir)
+
+
+def test_one_shuffle_drops_repeats_and_builds_the_cells_of_the_board(spark, folder, monkeypatch):
+    board = PriceBoard(spark, folder)
+    shuffles = shuffles_before_recording(spark, board, board.cells, monkeypatch)
+    assert shuffles == [["symbol", "cell_start"]]
+    assert board.read().first().trades == 1
