@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from tests.builders import at, table, tick
 from tests.comparison import assert_matches_definition
 from tests.test_plans import plan_of, shuffle_keys
+from tickloom.indicators import momentum, volume, with_indicators
 from tickloom.operators import trailing
 from tickloom.operators.market import stock_changes
 from tickloom.plans import indicators, intraday, market, strategies
 from tickloom.relational.portions import ROWS_PER_TASK_SETTING
 from tickloom.session import changed_settings, materialize
-from tickloom.sources.tables import read_tables, table_path
+from tickloom.sources.tables import bucket_by_symbol, read_table, read_tables, table_path
 from tickloom.streaming.tape import PriceBoard, VolumeSpikes
 
 PORTION = 2000
@@ -122,3 +123,16 @@ def test_one_shuffle_drops_repeats_and_builds_the_cells_of_the_board(spark, fold
     shuffles = shuffles_before_recording(spark, board, board.cells, monkeypatch)
     assert shuffles == [["symbol", "cell_start"]]
     assert board.read().first().trades == 1
+
+
+def test_anchored_prices_are_computed_in_portions(spark, data_dir):
+    result = materialize(indicators.anchored_vwap(spark, data_dir))
+    assert most_rows_in_a_task(result) < 2 * PORTION
+    assert_matches_definition(result, "anchored_vwap", data_dir)
+
+
+def test_portions_add_no_shuffle_to_a_mix_of_indicators(spark, data_dir, folder):
+    bars, mix = read_table(spark, data_dir, "bars"), [volume.vwap("W"), momentum.rsi()]
+    assert shuffle_keys(plan_of(with_indicators(bars, *mix))) == [["symbol"]]
+    bucketed = bucket_by_symbol(bars, "wide_bucketed_bars", folder)
+    assert "REPARTITION_BY_NUM" not in plan_of(with_indicators(bucketed, *mix))
