@@ -110,6 +110,15 @@ def test_a_journal_appends_and_compacts_crowded_partitions(spark, folder, monkey
     assert rows_of(journal.read()) == [(1, 3, "a"), (2, 1, "b")]
 
 
+def test_a_direct_write_may_mix_more_partitions_than_it_keeps_open(spark, folder):
+    parts = "abcdefghijkl"
+    rows = frame(spark, key=range(36), value=range(36), part=parts * 3).coalesce(1)
+    archive = Archive(spark, folder, SCHEMA, ["part"], direct=True)
+    archive.append(rows)
+    assert rows_of(archive.read()) == rows_of(rows)
+    assert len(data_files(folder)) == len(parts)
+
+
 def test_an_archive_adds_each_key_once_and_is_plain_parquet(spark, folder):
     archive = Archive(spark, folder, SCHEMA, ["part"])
     archive.add_missing(frame(spark, key=[1], value=[1], part="a"), ["key"])

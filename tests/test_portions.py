@@ -1,12 +1,14 @@
 """What one task holds, and how often rows travel, must not grow with the market."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.builders import at, table, tick
+from tests.builders import at, rows_of, table, tick
 from tests.comparison import assert_matches_definition
 from tests.test_plans import plan_of, shuffle_keys
 from tickloom.indicators import momentum, volume, with_indicators
+from tickloom.jobs.intraday import standardize_landings
 from tickloom.operators import trailing
 from tickloom.operators.market import stock_changes
 from tickloom.plans import indicators, intraday, market, strategies
@@ -136,3 +138,21 @@ def test_portions_add_no_shuffle_to_a_mix_of_indicators(spark, data_dir, folder)
     assert shuffle_keys(plan_of(with_indicators(bars, *mix))) == [["symbol"]]
     bucketed = bucket_by_symbol(bars, "wide_bucketed_bars", folder)
     assert "REPARTITION_BY_NUM" not in plan_of(with_indicators(bucketed, *mix))
+
+
+def test_standardized_trades_are_written_without_being_held_for_a_sort(spark, folder, monkeypatch):
+    setting, writes, save = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.save
+
+    def noted(writer, *args):
+        writes.append((plan_of(writer._df), int(spark.conf.get(setting))))
+        save(writer, *args)
+
+    monkeypatch.setattr(DataFrameWriter, "save", noted)
+    ticks = table(spark, "ticks", [tick(1, at("09:00"), 10), tick(2, at("09:01"), 11)])
+    landings = {"VCI": ticks, "MAS": ticks.drop("id").withColumnRenamed("symbol", "ticker")}
+    trades = standardize_landings(landings, folder)
+    plan, open_files = writes[-1]
+    # Spark adds a sort of its own unless it may keep a file open for every provider.
+    assert "Sort" not in plan and open_files > len(landings)
+    assert spark.conf.get(setting) == "0"
+    assert rows_of(trades, "source", "id") == [("MAS", None), ("MAS", None), ("VCI", 1), ("VCI", 2)]

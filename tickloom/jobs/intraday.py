@@ -93,7 +93,7 @@ def standardize_landings(
         publish(rejected, f"{folder}/rejected/{name}")
     everything = union_sources(trades)
     ordered = everything.select("source", *everything.drop("source").columns)
-    return publish(ordered, f"{folder}/trades", partition_by=["source"])
+    return publish(ordered, f"{folder}/trades", partition_by=["source"], direct=True)
 
 
 def write_price_boards(
