@@ -1,19 +1,21 @@
 """What one task holds, and how often rows travel, must not grow with the market."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.builders import at, rows_of, table, tick
+from tests.builders import at, data_files, land, rows_of, table, tick
 from tests.comparison import assert_matches_definition
 from tests.test_plans import plan_of, shuffle_keys
 from tickloom.indicators import momentum, volume, with_indicators
 from tickloom.jobs.intraday import standardize_landings
 from tickloom.operators import trailing
 from tickloom.operators.market import stock_changes
-from tickloom.plans import indicators, intraday, market, strategies
+from tickloom.plans import indicators, intraday, market, strategies, streams
 from tickloom.relational.portions import ROWS_PER_TASK_SETTING
 from tickloom.session import changed_settings, materialize
+from tickloom.sources import datasets
 from tickloom.sources.tables import bucket_by_symbol, read_table, read_tables, table_path
 from tickloom.streaming.tape import PriceBoard, VolumeSpikes
 
@@ -156,3 +158,56 @@ def test_standardized_trades_are_written_without_being_held_for_a_sort(spark, fo
     assert "Sort" not in plan and open_files > len(landings)
     assert spark.conf.get(setting) == "0"
     assert rows_of(trades, "source", "id") == [("MAS", None), ("MAS", None), ("VCI", 1), ("VCI", 2)]
+
+
+def test_a_busy_hour_of_the_tape_is_written_in_portions(spark, folder):
+    ticks = table(spark, "ticks", [tick(n, at("09:00"), 10) for n in range(12 * PORTION)])
+    board = PriceBoard(spark, folder)
+    board.update(board.prepare(ticks), 0)
+    sizes = [pq.read_metadata(path).num_rows for path in data_files(f"{folder}/tape")]
+    assert PORTION / 4 < min(sizes) <= max(sizes) < 2 * PORTION
+    assert board.read().first().trades == sum(sizes) == 12 * PORTION
+
+
+def board_plan(spark, folder, monkeypatch) -> str:
+    """How the board is derived from the cells after a batch that touches one of two sessions."""
+    board, plans = PriceBoard(spark, folder), []
+    ticks = [tick(1, at("09:00"), 10), tick(2, at("09:00"), 20) | {"symbol": "BBB"}]
+    board.update(board.prepare(table(spark, "ticks", ticks)), 0)
+
+    def noted(rows, touched):
+        plans.append(plan_of(rows))
+        assert rows_of(rows, "symbol", "last_price", "trades") == [("AAA", 12, 3)]
+
+    monkeypatch.setattr(board.board, "record", noted)
+    more = [ticks[0], tick(3, at("09:01"), 11), tick(4, at("10:00"), 12)]
+    board.update(board.prepare(table(spark, "ticks", more)), 1)
+    return plans[0]
+
+
+def test_a_large_batch_shuffles_the_cells_once_to_merge_them(spark, folder, monkeypatch, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(datasets, "MAX_BROADCAST_ROWS", 0)
+    after_the_scan = board_plan(spark, folder, monkeypatch).partition("FileScan")[0]
+    assert shuffle_keys(after_the_scan) == [["symbol", "trading_date"]]
+
+
+def test_a_small_batch_shuffles_only_the_cells_of_its_sessions(spark, folder, monkeypatch):
+    plan = board_plan(spark, folder, monkeypatch)
+    after_the_join = plan[: plan.index("BroadcastHashJoin")]
+    assert shuffle_keys(after_the_join) == [["symbol", "trading_date"]]
+
+
+def test_a_backlog_of_ticks_is_scanned_in_small_tasks(spark, tmp_path, monkeypatch, settings):
+    # Each file then weighs 16 MB, and only their weight splits the scan.
+    settings({"spark.sql.files.openCostInBytes": "16m"})
+    for number in range(3):
+        land(tmp_path, "ticks", [tick(number, at("09:00"), 10)])
+    held = []
+    monkeypatch.setattr(
+        PriceBoard, "update", lambda board, batch, _: held.append(most_rows_in_a_task(batch))
+    )
+    with changed_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        streams.stream_price_board(spark, str(tmp_path))
+        assert held == [1]
+        assert most_rows_in_a_task(read_table(spark, str(tmp_path), "ticks")) == 3
