@@ -81,6 +81,12 @@ def test_only_summaries_of_the_tape_are_ever_shuffled_by_symbol(spark, data_dir,
             assert "Aggregate" in "".join(inputs)
 
 
+def test_trailing_windows_are_put_together_after_one_shuffle(spark, data_dir):
+    after_the_shuffle = plan_of(intraday.trailing_tick_stats(spark, data_dir)).split("Exchange")[0]
+    assert all(step in after_the_shuffle for step in ("partial_max_by", "Generate", "RangeFrame"))
+    assert "Join" not in after_the_shuffle
+
+
 @pytest.mark.parametrize("job", ["pages", "trailing", "sync"])
 def test_the_tape_is_read_once(spark, data_dir, folder, job):
     reads = spark.sparkContext.accumulator(0)

@@ -110,6 +110,20 @@ def test_trailing_windows_are_sorted_in_portions_of_slim_rows(spark, data_dir, m
     assert_matches_definition(result, "trailing_tick_stats", data_dir)
 
 
+@pytest.mark.parametrize("seconds_apart", [0.05, 3600])
+def test_one_symbol_is_dealt_out_whether_its_trades_fill_an_hour_or_years(
+    spark, settings, seconds_apart
+):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    time = f"timestamp_seconds(1672624800 + id * {seconds_apart}) AS time"
+    trades = spark.range(48_000).selectExpr(
+        "id", "'AAA' AS symbol", time, "10D AS price", "100L AS volume"
+    )
+    result = materialize(trailing.trailing_stats(trades, span_rows=5 * PORTION))
+    assert result.count() == 48_000
+    assert most_rows_in_a_task(result) < 48_000 / 3
+
+
 def test_movers_are_ranked_in_portions(spark, data_dir):
     changes = stock_changes(*read_tables(spark, data_dir, "bars", "listing"))
     assert most_rows_in_a_task(materialize(changes)) < 2 * PORTION

@@ -1,4 +1,4 @@
-from datetime import time, timedelta
+from datetime import UTC, datetime, time, timedelta
 
 import numpy as np
 import pytest
@@ -6,7 +6,7 @@ import pytest
 from tests.awkward import AwkwardMarket
 from tests.builders import at, day, frame, rows_of, table, tick, values_of
 from tickloom.operators import ticks
-from tickloom.operators.trailing import trailing_stats
+from tickloom.operators.trailing import SPAN_ROWS, trailing_stats
 
 
 @pytest.mark.parametrize(
@@ -26,6 +26,38 @@ def test_trailing_stats_equal_a_scan_of_each_window(spark, seconds, span, span_r
         assert figures == pytest.approx([*prices, len(price), volume.sum()])
 
 
+@pytest.mark.parametrize("span_rows", [SPAN_ROWS, 400])
+def test_trailing_windows_stay_whole_over_a_long_history(spark, span_rows):
+    # Trades on both sides of every span's edge, for 70 windows around the start of epoch time.
+    edges = [datetime.fromtimestamp(second, UTC) for second in range(-2100, 2100, 20)]
+    times = [edge - timedelta(microseconds=early) for edge in edges for early in (1, 0)]
+    trades = table(spark, "ticks", [tick(n, when, n + 1, 1) for n, when in enumerate(times)])
+    found = rows_of(trailing_stats(trades, 60, 20, span_rows), "time", "open", "high", "trades")
+    assert found == [(when, max(n - 4, 1), n + 1, min(n + 1, 6)) for n, when in enumerate(times)]
+
+
+@pytest.mark.parametrize("span_rows", [SPAN_ROWS, 1])
+def test_trailing_stats_pass_over_repeated_and_incomplete_ticks(spark, span_rows):
+    odd = [
+        tick(4, None, 50),
+        tick(5, at("09:00"), 50) | {"symbol": None},
+        tick(6, at("10:00"), None),
+        tick(7, at("10:00"), 50, None),
+        tick(8, at("10:00"), 50, 0),
+    ]
+    sound = [tick(2, at("09:00"), 12), tick(1, at("09:00"), 10), tick(3, at("11:00"), 14)]
+
+    def stats(rows):
+        trades = ticks.valid_trades(table(spark, "ticks", rows))
+        return rows_of(trailing_stats(trades, span_rows=span_rows))
+
+    assert stats(odd) == stats([]) == []
+    assert stats(odd + sound * 2) == [
+        ("AAA", at("09:00"), 10, 12, 10, 12, 11, 2, 200),
+        ("AAA", at("11:00"), 10, 14, 10, 14, 12, 3, 300),
+    ]
+
+
 def test_a_span_must_divide_the_window(spark):
     with pytest.raises(ValueError, match="does not divide"):
         trailing_stats(table(spark, "ticks"), 90, 60)

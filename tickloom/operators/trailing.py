Shuffle the trades of trailing_tick_stats once for their windows

Symptom: trailing_tick_stats wrote 506 MB of shuffle and read 641 MB for 0.04 GB of ticks (6.05 million rows).
Evidence: After repeats were dropped, a range shuffle read its input twice and wrote 135 MB, every moment then travelled twice (181 MB), and span totals took three more shuffles (51 MB).
Fix: Trades are dealt once into lanes of bounded size that hold both ends of a window, and are merged, doubled and summed there. Only busy symbols, which are split by time of day, still exchange span totals.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1616 -> 1738 s, shuffle 5.79 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 302 -> 193 MB; at 6 GB of input CPU 7476 -> 7755 s, shuffle 36.50 -> 25.28 GB, spill 0.00 -> 0.00 GB, read 2.69 -> 2.69 GB, longest task 17 -> 28 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1489 -> 1392 s, shuffle 5.39 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 352 -> 252 MB.

@@ -5,16 +5,21 @@ each row. Instead, time is cut into spans that divide the window, which then has
 
     the tail of the span it starts in | whole spans | the head of the span it ends in
 
-Heads and tails are running totals within a single span, and whole spans come from a small table
-of span totals. The cost is linear in the number of trades, and nothing is ever subtracted. The
-busier a symbol is, the shorter its spans, so a task's share does not grow with the tape.
+Heads and tails are running totals within a single span, and whole spans are added up once per
+span. The cost is linear in the number of trades, and nothing is ever subtracted.
+
+Trades are shuffled once, into lanes that hold all three parts. A quiet symbol has one lane for each
+period of many windows. A busy one has a lane for each span of the window, such as 9:00 to 10:00 on
+every day of the period, and is sent the whole spans in between as one row. The busier a symbol is,
+the shorter its spans, so a task's share does not grow with the tape.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, HOUR, MICROS_PER_SECOND
@@ -22,79 +27,129 @@ from tickloom.relational.combine import broadcast_if_small
 from tickloom.relational.portions import spread, stored_rows
 from tickloom.session import materialize
 
-# About how many of a symbol's moments one task sorts.
+# About how many of a symbol's trades one task sorts, even if this many of its lanes meet there.
 SPAN_ROWS = 500_000
+LANES_PER_TASK = 10
+
+# The length of a period. The trades of its last window travel to the next period too.
+WINDOWS_PER_PERIOD = 32
+
+LANE_KEY = ("symbol", "lane")
+SPAN_START = "instant - pmod(instant, length)"
 
 # How the figures of two stretches of time combine, apart from the opening price.
 COMBINERS = {"high": F.max, "low": F.min, "trades": F.sum, "volume": F.sum, "value": F.sum}
 
-# What a moment of one trade has for these figures. Most are such, and travel without them.
+# What a single trade has for these figures, and so travels without.
 IMPLIED = {"open": "close", "high": "close", "low": "close", "value": "close * volume"}
 
 
-def _moments(trades: DataFrame, size: int) -> DataFrame:
-    """One row per symbol and instant, so that an auction's many trades travel on as one.
+def _slim(trades: DataFrame) -> DataFrame:
+    """Each trade that has a symbol and a time as a row of figures; those `IMPLIED` are null.
 
-    They come in order, so they compress well and a span is summed up where it lies. A figure that
-    is `IMPLIED` is null.
+    They come in order, so they compress well.
     """
-    moments = spread(trades, "symbol", "time", size=size, ranged=True).groupBy("symbol", "time")
-    return (
-        moments.agg(
-            F.min_by("price", "id").alias("open"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
-            F.max_by("price", "id").alias("close"),
-            F.count("*").alias("trades"),
-            F.sum("volume").alias("volume"),
-            F.expr("sum(price * volume)").alias("value"),
-        )
-        .sortWithinPartitions("symbol", "time")
-        .selectExpr(
-            "symbol",
-            *(f"nullif({field}, {usual}) AS {field}" for field, usual in IMPLIED.items()),
-            "trades",
-            "close",
-            "volume",
-            "unix_micros(time) AS instant",
-        )
+    ordered = trades.dropna(subset=["symbol", "time"]).sortWithinPartitions("symbol", "time")
+    return ordered.selectExpr(
+        *(f"NULL AS {field}" for field in IMPLIED),
+        "1L AS trades",
+        "symbol",
+        "price AS close",
+        "volume",
+        "id",
+        "unix_micros(time) AS instant",
     )
 
 
-def _in_spans(moments: DataFrame, longest: int, span_rows: int) -> DataFrame:
-    """Add the start of each moment's `span`, and its `offset` from there.
+def _in_full(rows: DataFrame) -> DataFrame:
+    figures = {field: F.coalesce(field, F.expr(usual)) for field, usual in IMPLIED.items()}
+    return rows.withColumns({**figures, "span": F.expr(SPAN_START)})
 
-    A symbol's spans are halved until its busiest would hold about `span_rows` moments, or until
-    they no longer divide into whole microseconds.
+
+def _lane_rows(spark: SparkSession, size: int, span_rows: int) -> int:
+    """The trades that fit in a lane: part of a task, and at most a partition's share of `size`."""
+    most = math.ceil(span_rows / LANES_PER_TASK)
+    share = math.ceil(size / int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(most, share) if size else most
+
+
+def _with_span_length(trades: DataFrame, longest: int, period: int, lane_rows: int) -> DataFrame:
+    """Add whether a trade's symbol is `busy`, and the `length` of its spans.
+
+    A symbol is busy if the trades of a period overfill a lane. Its spans are then halved until the
+    trades would about fit even if all came in one lane of the `longest` spans, or until they no
+    longer divide into whole microseconds.
     """
     most_parts = longest & -longest
     busy = (
-        moments.groupBy("symbol", F.expr(f"instant DIV {longest}"))
+        trades.groupBy("symbol", F.expr(f"instant - pmod(instant, {period})"))
         .count()
-        .where(F.col("count") > span_rows)
+        .where(F.col("count") > lane_rows)
         .groupBy("symbol")
-        .agg(F.expr(f"shiftleft(1L, int(ceil(log2(max(count) / {span_rows})))) AS parts"))
+        .agg(F.expr(f"shiftleft(1L, int(log2(max(count) / {lane_rows}))) AS parts"))
     )
-    length = f"{longest} DIV least(coalesce(parts, 1), {most_parts})"
-    return (
-        moments.join(broadcast_if_small(busy), "symbol", "left")
-        .withColumn("offset", F.expr(f"pmod(instant, {length})"))
-        .withColumn("span", F.expr("instant - offset"))
-        .select("span", *moments.drop("instant").columns, "offset")
+    return trades.join(broadcast_if_small(busy), "symbol", "left").selectExpr(
+        *trades.columns,
+        "parts IS NOT NULL AS busy",
+        f"{longest} DIV least(coalesce(parts, 1), {most_parts}) AS length",
     )
 
 
 def _part(
-    name: str, frame: WindowSpec, oldest: Callable = F.first, counts: str = "true"
+    name: str, frame: WindowSpec, oldest: Callable = F.first, counts: str = "true", of: str = ""
 ) -> dict[str, Column]:
-    """The figures of the frame's rows that meet `counts`, as `<name>_open` and so on."""
+    """The figures `<of>open` and so on of the frame's rows that meet `counts`, as `<name>open`."""
     combiners = {"open": lambda value: oldest(value, ignorenulls=True), **COMBINERS}
     return {
-        f"{name}_{field}": combine(F.expr(f"IF({counts}, {field}, NULL)")).over(frame)
+        f"{name}{field}": combine(F.expr(f"IF({counts}, {of}{field}, NULL)")).over(frame)
         for field, combine in combiners.items()
     }
 
 
+def _whole_spans(window: int, *keys: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("span").rangeBetween(1 - window, -1)
+
+
+def _in_lanes(trades: DataFrame, window: int, period: int) -> DataFrame:
+    """The rows that each `lane` needs; a lane is named by the start of its first span.
+
+    The whole spans that precede a span of a busy symbol lie in other lanes. They are summed up
+    into a stand-in: a span of one microsecond right before it, which no other window takes in.
+    """
+
+    def lane(instant: str) -> Column:
+        into_window = f"IF(busy, pmod({SPAN_START}, {window}), 0)"
+        return F.expr(f"{instant} - pmod({instant}, {period}) + {into_window}")
+
+    stand_ins = (
+        _in_full(trades.where("busy"))
+        .groupBy("symbol", lane("instant").alias("lane"), "span")
+        .agg(
+            F.expr("min_by(open, struct(instant, id)) FILTER (WHERE id IS NOT NULL) AS open"),
+            *(combine(field).alias(field) for field, combine in COMBINERS.items()),
+        )
+        .withColumns(_part("", _whole_spans(window, "symbol")))
+        .withColumns({"instant": F.col("span") - 1, "length": F.lit(1), "id": F.lit(0)})
+    )
+    lanes = F.array_distinct(F.array(lane("instant"), lane(f"instant + {window}")))
+    return (
+        trades.withColumn("lane", F.explode(lanes))
+        .unionByName(stand_ins, allowMissingColumns=True)
+        .select(*IMPLIED, "trades", "length", *LANE_KEY, "close", "volume", "id", "instant")
+    )
+
+
+def _moments(lanes: DataFrame) -> DataFrame:
+    """One row per lane and instant, so that an auction's many trades are sorted as one."""
+    stand_in = F.expr("length = 1 AS stand_in")
+    moments = _in_full(lanes).groupBy(*LANE_KEY, "span", "instant", stand_in)
+    return moments.agg(
+        F.min_by("open", "id").alias("open"),
+        F.max_by("close", "id").alias("close"),
+        *(combine(field).alias(field) for field, combine in COMBINERS.items()),
+    )
+
+
 def trailing_stats(
     trades: DataFrame, seconds: int = DAY, span: int = HOUR, span_rows: int = SPAN_ROWS
 ) -> DataFrame:
@@ -105,40 +160,36 @@ def trailing_stats(
     if not 0 < span <= seconds or seconds % span:
         raise ValueError(f"a span of {span} s does not divide a window of {seconds} s")
     window = seconds * MICROS_PER_SECOND
+    period = WINDOWS_PER_PERIOD * window
     size = stored_rows(trades)
-    moments = _in_spans(materialize(_moments(trades, size)), span * MICROS_PER_SECOND, span_rows)
-    in_full = {field: F.coalesce(field, F.expr(usual)) for field, usual in IMPLIED.items()}
-
-    whole_spans = Window.partitionBy("symbol").orderBy("span").rangeBetween(1 - window, -1)
-    middles = (
-        moments.withColumns(in_full)
-        .groupBy("symbol", "span")
-        .agg(
-            F.min_by("open", "offset").alias("open"),
-            *(combine(field).alias(field) for field, combine in COMBINERS.items()),
-        )
-        .withColumns(_part("middle", whole_spans))
-        .drop("open", *COMBINERS)
-    )
+    lane_rows = _lane_rows(trades.sparkSession, size, span_rows)
+    tape = materialize(_slim(trades))
+    tape = _with_span_length(tape, span * MICROS_PER_SECOND, period, lane_rows)
+    # A task holds a trade up to four times: in its moment, twice for the tails, and for the heads.
+    lanes = spread(_in_lanes(tape, window, period), *LANE_KEY, size=4 * size)
 
     # A moment appears twice: where it enters the window, and a window later, where it leaves.
-    events = moments.withColumn("enters", F.explode(F.lit([False, True])))
-    events = events.withColumn("span", F.expr(f"span + IF(enters, 0, {window})"))
-    events = spread(events, "symbol", "span", size=2 * size).withColumns(in_full)
-    so_far = Window.partitionBy("symbol", "span").rowsBetween(Window.unboundedPreceding, 0)
-    backward = so_far.orderBy(F.desc("offset"), F.desc("enters"))
+    events = _moments(lanes).withColumn("enters", F.explode(F.lit([False, True])))
+    delay = F.expr(f"IF(enters, 0, {window})")
+    events = events.withColumns({name: F.col(name) + delay for name in ("span", "instant")})
+    in_span = Window.partitionBy(*LANE_KEY, "span")
+    so_far = in_span.rowsBetween(Window.unboundedPreceding, 0)
+    backward = so_far.orderBy(F.desc("instant"), F.desc("enters"))
+    whole_spans = _whole_spans(window, *LANE_KEY)
 
     def summed(field: str) -> str:
         return f"(coalesce(tail_{field}, 0) + coalesce(middle_{field}, 0) + head_{field})"
 
     return (
-        events.withColumns(_part("tail", backward, oldest=F.last, counts="NOT enters"))
+        events.withColumns(_part("tail_", backward, oldest=F.last, counts="NOT enters"))
         .where("enters")
-        .withColumns(_part("head", so_far.orderBy("offset")))
-        .join(middles, ["symbol", "span"])
+        .withColumns(_part("head_", so_far.orderBy("instant")))
+        .withColumn("ends_span", F.lead("span").over(in_span.orderBy("instant")).isNull())
+        .withColumns(_part("middle_", whole_spans, counts="ends_span", of="head_"))
+        .where("span >= lane AND NOT stand_in")
         .selectExpr(
             "symbol",
-            "timestamp_micros(span + offset) AS time",
+            "timestamp_micros(instant) AS time",
             "coalesce(tail_open, middle_open, head_open) AS open",
             "greatest(tail_high, middle_high, head_high) AS high",
             "least(tail_low, middle_low, head_low) AS low",
