@@ -25,7 +25,7 @@ from tickloom.plans import streams
 from tickloom.sources.tables import stream_table
 from tickloom.streaming import feed
 from tickloom.streaming.alerts import IndicatorAlerts, MacdCrossings, RsiZones
-from tickloom.streaming.tape import PriceBoard
+from tickloom.streaming.tape import PriceBoard, VolumeSpikes
 
 # Each live table's input, and the write of a batch at which it is stopped: its last.
 STREAMS = {
@@ -113,6 +113,59 @@ def test_a_symbol_resumes_after_days_without_trades(spark, folder):
     assert rows_of(alerts.read(), "minute_start", "rsi") == [(at("09:00", 4), 80)]
 
 
+def take_in(spark, live, *batches, first_id: int = 0) -> None:
+    for batch_id, ticks in enumerate(batches, first_id):
+        live.update(live.prepare(table(spark, "ticks", ticks)), batch_id)
+
+
+def test_new_windows_come_from_unread_cells_and_only_spikes_are_kept(spark, folder, monkeypatch):
+    spikes, files = VolumeSpikes(spark, folder, factor=1.5), []
+    record = spikes.windows.record
+
+    def noted(rows, touched):
+        files.extend(rows.inputFiles())
+        record(rows, touched)
+
+    monkeypatch.setattr(spikes.windows, "record", noted)
+    calm = [tick(n, at("10:00") + timedelta(minutes=n), 10) for n in range(2, 60)]
+    take_in(spark, spikes, [tick(0, at("09:00"), 10, 900), tick(1, at("09:20"), 10), *calm])
+    assert not files
+    assert spikes.windows.store.read().count() == 1
+    assert rows_of(spikes.read()) == [("AAA", at("09:00"), 2, 1000, 900, 1.8)]
+
+
+@pytest.mark.parametrize("write", [2, 3])
+def test_late_ticks_raise_and_withdraw_spikes_even_across_a_stop(spark, folder, write):
+    spikes = VolumeSpikes(spark, folder, factor=1.5)
+    first = [tick(1, at("09:50"), 10, 900), tick(2, at("10:10"), 10), tick(3, at("14:00"), 10)]
+    late = [tick(4, at("13:40"), 10, 1), *(tick(n, at("10:11"), 10, 900) for n in (5, 6))]
+    for batch_id, (ticks, start) in enumerate([(first, "09:50"), (late, "13:40")]):
+        with stopped_at_write(write):
+            take_in(spark, spikes, ticks, first_id=batch_id)
+        take_in(spark, spikes, ticks, first_id=batch_id)
+        assert values_of(spikes.read(), "window_start") == [at(start)]
+
+
+def test_spikes_can_be_read_with_another_factor_than_they_were_found_with(spark, folder):
+    ticks = [tick(1, at("09:00"), 10, 900), tick(2, at("09:20"), 10)]
+    take_in(spark, VolumeSpikes(spark, folder), ticks)
+    assert VolumeSpikes(spark, folder, factor=6).read().isEmpty()
+    keener = VolumeSpikes(spark, folder, factor=1.5)
+    assert rows_of(keener.read()) == [("AAA", at("09:00"), 2, 1000, 900, 1.8)]
+
+
+def test_spikes_pass_over_empty_batches_and_repeated_or_incomplete_ticks(spark, folder):
+    spikes = VolumeSpikes(spark, folder, factor=1.5)
+    odd = [tick(3, at("09:00"), None), tick(4, at("09:00"), 10, None), tick(5, at("09:00"), 10, 0)]
+    take_in(spark, spikes, odd)
+    assert spikes.read().isEmpty()
+    ticks = [tick(1, at("09:00"), 10, 900), tick(2, at("09:20"), 10)]
+    nameless = [row | {"id": -row["id"], "symbol": None} for row in ticks]
+    take_in(spark, spikes, ticks * 2 + odd + nameless, [], ticks[:1], first_id=1)
+    figures = (at("09:00"), 2, 1000, 900, 1.8)
+    assert rows_of(spikes.read()) == [("AAA", *figures), (None, *figures)]
+
+
 def test_a_running_stream_updates_the_board_and_leaves_past_days_alone(spark, tmp_path, folder):
     land(tmp_path, "ticks", [tick(1, at("09:00"), 10)])
     board = PriceBoard(spark, folder)

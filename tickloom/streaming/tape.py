Stop stream_volume_spikes from reading back what it just wrote

Symptom: stream_volume_spikes read 9.99 million rows for 6.05 million ticks, and passed over each batch six times.
Evidence: It read back its 1.53 million new cells, scanned the batch again to learn which had changed, and stored and read 2.40 million windows to return 185,191 spikes.
Fix: Windows are summed from the cells in hand and those stored earlier, and a new window is recorded only if it is a spike. One pass gives a batch's size and hours, for stream_price_board too. A table opened with a lower factor finds its spikes in the cells.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1101 -> 768 s, shuffle 5.71 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 7.85 -> 5.14 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 369 -> 252 MB; at 6 GB of input CPU 4686 -> 4252 s, shuffle 35.81 -> 26.83 GB, spill 1.14 -> 0.00 GB, read 48.31 -> 31.54 GB, longest task 27 -> 6 s, peak JVM execution memory of a task 906 -> 403 MB; with hot keys, at 1 GB of input CPU 894 -> 945 s, shuffle 5.39 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 7.62 -> 5.01 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 336 -> 285 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from tickloom.operators.ticks import (
 )
 from tickloom.relational.portions import spread, stored_rows
 from tickloom.session import changed_settings, materialize
-from tickloom.sources.datasets import Archive, Journal, partitions_of
+from tickloom.sources.datasets import Archive, Journal, Partitions, partitions_of
+from tickloom.sources.folders import Folder
 from tickloom.streaming.live import HOURLY, HOURLY_SCHEMA, LiveTable, with_hour
 
 TAPE_SCHEMA = "id bigint, symbol string, time timestamp, price double, volume bigint"
@@ -40,6 +42,19 @@ def _growing(
     return Journal(spark, path, schema, keys, [F.desc("trades")], layout)
 
 
+@dataclass(frozen=True)
+class Change:
+    """What a batch of `ticks` does to the cells."""
+
+    ticks: DataFrame
+    count: int
+    # The distinct values of `cell_start`, and the partitions that they lie in.
+    starts: DataFrame
+    hours: Partitions
+    # The new state of each cell that the ticks fall into, not yet computed.
+    cells: DataFrame
+
+
 class CandleTable(LiveTable):
     """A result derived from candles of a few minutes, the cells.
 
@@ -58,7 +73,10 @@ class CandleTable(LiveTable):
         return self._in_cells(rows.where(VALID_TICK))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        hours, arrived = partitions_of(batch, HOURLY), batch.count()
+        # The clock bounds these counts, so one task holds them and sums them up without a shuffle.
+        starts = materialize(batch.groupBy("cell_start").count()).coalesce(1)
+        hours = partitions_of(with_hour(starts, "cell_start"), HOURLY)
+        arrived = starts.agg(F.sum("count")).first()[0] or 0
         touched = batch.select(*CELL_KEY).distinct()
         earlier = self.tape.read(hours).join(touched, list(CELL_KEY), "left_semi")
         size = arrived + stored_rows(earlier)
@@ -67,16 +85,16 @@ class CandleTable(LiveTable):
         self.tape.append(self._in_cells(ranges))
         # The copies of a trade share its cell, so one shuffle both drops them and sums the rest.
         trades = spread(batch.unionByName(earlier).drop(*HOURLY), *CELL_KEY, size=size).distinct()
-        self.cells.record(with_hour(candles(trades, CELL_KEY), "cell_start"), hours)
-        self.derive(batch)
+        cells = with_hour(candles(trades, CELL_KEY), "cell_start")
+        self.record(Change(batch, arrived, starts, hours, cells))
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         with changed_settings(stream.sparkSession, SMALL_SCANS):
             return super().catch_up(stream)
 
     @abstractmethod
-    def derive(self, batch: DataFrame) -> None:
-        """Bring the result up to date after the cells of a batch's ticks have changed."""
+    def record(self, change: Change) -> None:
+        """Record the changed cells, and bring the result up to date."""
 
     def _in_cells(self, ticks: DataFrame) -> DataFrame:
         start = span_start("time", self.cell_seconds).alias("cell_start")
@@ -95,7 +113,12 @@ class PriceBoard(CandleTable):
         super().__init__(spark, folder, cell_seconds)
         self.board = _growing(spark, f"{folder}/board", self.SCHEMA, SESSION_KEY, ["trading_date"])
 
+    def record(self, change: Change) -> None:
+        self.cells.record(change.cells, change.hours)
+        self.derive(change.ticks)
+
     def derive(self, batch: DataFrame) -> None:
+        """Merge the recorded cells of each session that a batch touches."""
         days = partitions_of(batch, ["trading_date"])
         # The clock bounds a session's cells, so one shuffle both picks and merges their states.
         cells = self.cells.read_groups(batch.select(*SESSION_KEY), days)
@@ -117,7 +140,12 @@ class PriceBoard(CandleTable):
 
 
 class VolumeSpikes(CandleTable):
-    """The sliding windows whose largest trade is more than `factor` times their mean trade."""
+    """The sliding windows whose largest trade is more than `factor` times their mean trade.
+
+    A new window is recorded only if it is a spike. Later states of a window always are, since they
+    may withdraw one. Opened with a lower factor than it was filled with, the table finds its
+    spikes in the cells instead.
+    """
 
     KEY = ("symbol", "window_start")
     SCHEMA = f"""
@@ -137,44 +165,59 @@ class VolumeSpikes(CandleTable):
         super().__init__(spark, folder, slide_seconds)
         self.window_seconds, self.factor = window_seconds, factor
         self.windows = _growing(spark, f"{folder}/windows", self.SCHEMA, self.KEY, HOURLY)
+        self.factors = Folder(spark, f"{folder}/factors")
+
+    def record(self, change: Change) -> None:
+        cells = materialize(change.cells)
+        self.derive(cells, change)
+        self.cells.record(cells, change.hours)
+
+    def derive(self, cells: DataFrame, change: Change) -> None:
+        """Sum up the windows around changed `cells`, which are not recorded yet."""
+        reach = self.window_seconds - self.cell_seconds
+        around = change.starts.select(self._slid(-reach, reach).alias("cell_start"))
+        hours = partitions_of(with_hour(around, "cell_start"), HOURLY)
+        stored = self.cells.store.read(hours).withColumn("known", F.lit(True))
+        changed = cells.withColumn("changed", F.lit(True))
+        states = stored.unionByName(changed, allowMissingColumns=True)
+        totals = self._totals(states, ["known", "changed"], change.count + stored_rows(stored))
+        wanted = totals.where("changed").where(self._is_spike() | F.col("known"))
+        if not self.factors.has(str(self.factor)):
+            self.factors.create(str(self.factor))
+        self.windows.record(with_hour(wanted, "window_start"), hours)
 
-    def derive(self, batch: DataFrame) -> None:
-        def slid(start: str, direction: int) -> Column:
-            ages = range(0, direction * self.window_seconds, direction * self.cell_seconds)
-            return F.explode(
-                F.array(*(F.timestamp_seconds(F.unix_seconds(start) + a) for a in ages))
-            )
-
-        touched = materialize(batch.select(*CELL_KEY).distinct())
-        starts = touched.select(slid("cell_start", -1).alias("window_start")).distinct()
-        parts = starts.select(slid("window_start", 1).alias("cell_start"))
-        hours = partitions_of(with_hour(parts, "cell_start"), HOURLY)
-        figures = ("trades", "volume", "max_volume")
-        states = self.cells.store.read(hours).select(*CELL_KEY, *figures)
-        marks = touched.select(*CELL_KEY, F.lit(True).alias("changed"))
-        marked = states.unionByName(marks, allowMissingColumns=True)
+    def read(self) -> DataFrame:
+        if all(float(used) <= self.factor for used in self.factors.find("*")):
+            windows = self.windows.read().drop(*HOURLY)
+        else:
+            windows = self._totals(self.cells.store.read())
+        ratio = F.expr("max_volume * 1D * trades / total_volume")
+        return windows.where(self._is_spike()).withColumn("spike_ratio", ratio)
+
+    def _is_spike(self) -> Column:
+        return F.expr(f"max_volume * 1BD * trades > total_volume * {self.factor}BD")
+
+    def _slid(self, first: int, last: int) -> Column:
+        """The starts of the cells from `first` to `last` seconds after `cell_start`."""
+        start, shifts = F.unix_seconds("cell_start"), range(first, last + 1, self.cell_seconds)
+        return F.explode(F.array(*(F.timestamp_seconds(start + shift) for shift in shifts)))
+
+    def _totals(
+        self, states: DataFrame, marks: Sequence[str] = (), size: int | None = None
+    ) -> DataFrame:
+        """The windows over states of cells. A window has each of the `marks` that any state has."""
         # The clock bounds a symbol's cells, so one shuffle by symbol serves both groupings. No
         # figure of a cell ever falls, which makes the greatest of its recorded states the newest.
-        totals = (
-            spread(marked, "symbol")
+        figures = ("trades", "volume", "max_volume", *marks)
+        return (
+            spread(states.select(*CELL_KEY, *figures), "symbol", size=size)
             .groupBy(*CELL_KEY)
-            .agg(*(F.max(name).alias(name) for name in (*figures, "changed")))
-            .withColumn("window_start", slid("cell_start", -1))
+            .agg(*(F.max(name).alias(name) for name in figures))
+            .withColumn("window_start", self._slid(self.cell_seconds - self.window_seconds, 0))
             .groupBy(*self.KEY)
             .agg(
                 F.sum("trades").alias("trades"),
                 F.sum("volume").alias("total_volume"),
-                F.max("max_volume").alias("max_volume"),
-                F.max("changed").alias("changed"),
+                *(F.max(name).alias(name) for name in ("max_volume", *marks)),
             )
-            .where("changed")
-        )
-        self.windows.record(with_hour(totals, "window_start"), hours)
-
-    def read(self) -> DataFrame:
-        return (
-            self.windows.read()
-            .where(f"max_volume * 1BD * trades > total_volume * {self.factor}BD")
-            .withColumn("spike_ratio", F.expr("max_volume * 1D * trades / total_volume"))
-            .drop(*HOURLY)
         )
