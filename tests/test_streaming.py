@@ -21,7 +21,9 @@ from tests.builders import (
     values_of,
 )
 from tests.comparison import assert_matches_definition
+from tests.test_plans import plan_of
 from tickloom.plans import streams
+from tickloom.sources.datasets import Archive
 from tickloom.sources.tables import stream_table
 from tickloom.streaming import feed
 from tickloom.streaming.alerts import IndicatorAlerts, MacdCrossings, RsiZones
@@ -166,6 +168,56 @@ def test_spikes_pass_over_empty_batches_and_repeated_or_incomplete_ticks(spark,
     assert rows_of(spikes.read()) == [("AAA", *figures), (None, *figures)]
 
 
+def rows_scanned(result) -> int:
+    """How many rows the scans of a plan without adaptive stages hand on."""
+    result.collect()
+    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
+def test_alerts_are_read_in_one_scan_that_skips_calm_minutes(spark, folder, settings):
+    alerts = IndicatorAlerts(spark, folder, RsiZones())
+    ticks = spark.range(30_000).selectExpr(
+        "id",
+        "string(id DIV 60) AS symbol",
+        "timestamp_seconds(1672624800 + id % 60 * 60) AS time",
+        "10D + id AS price",
+        "100L AS volume",
+    )
+    alerts.update(alerts.prepare(ticks), 0)
+    settings({"spark.sql.adaptive.enabled": "false"})
+    assert plan_of(alerts.read()).count("FileScan") == 1
+    assert alerts.read().count() == 500 <= rows_scanned(alerts.read()) < 3000
+
+
+@pytest.mark.parametrize("marked", [True, False])
+def test_a_withdrawn_alert_stays_away_until_it_is_raised_again(spark, folder, marked):
+    writer, alerts = (IndicatorAlerts(spark, folder, RsiZones(length=1)) for _ in range(2))
+    if not marked:
+        store = writer.minutes.store
+        unmarked = store.read().drop("ever_raised").schema
+        store.append = Archive(spark, store.folder.path, unmarked, store.partition_by).append
+    take_in(spark, writer, [tick(1, at("09:00"), 10), tick(2, at("09:01"), 11)])
+    assert values_of(alerts.read(), "alert") == ["OVERBOUGHT"]
+    for _ in range(2):
+        take_in(spark, alerts, [tick(3, at("09:01:10"), 10)], first_id=1)
+        assert alerts.read().isEmpty()
+    take_in(spark, alerts, [tick(4, at("09:01:20"), 9)], first_id=2)
+    assert values_of(alerts.read(), "alert") == ["OVERSOLD"]
+
+
+def test_alerts_pass_over_odd_ticks_but_stop_at_one_without_a_time(spark, folder):
+    alerts = IndicatorAlerts(spark, folder, RsiZones(length=1))
+    rising = [tick(1, at("09:00"), 10), tick(2, at("09:01"), 11)]
+    odd = [tick(3, at("09:01"), None), tick(4, at("09:01"), 5, None), tick(5, at("09:01"), 5, 0)]
+    take_in(spark, alerts, [], odd, [row | {"id": -row["id"], "symbol": None} for row in rising])
+    assert alerts.read().isEmpty()
+    take_in(spark, alerts, rising * 2 + odd, first_id=3)
+    with pytest.raises(TypeError):
+        take_in(spark, alerts, [tick(6, None, 20), tick(7, at("09:02"), 5)], first_id=4)
+    assert rows_of(alerts.read()) == [("AAA", at("09:01"), "OVERBOUGHT", 11, 100)]
+
+
 def test_a_running_stream_updates_the_board_and_leaves_past_days_alone(spark, tmp_path, folder):
     land(tmp_path, "ticks", [tick(1, at("09:00"), 10)])
     board = PriceBoard(spark, folder)

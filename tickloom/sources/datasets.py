Read stream_rsi_alerts without scanning every stored minute

Symptom: stream_rsi_alerts read 13.47 million rows for 6.05 million ticks, and each look at the alerts cost two scans of the whole history.
Evidence: Reading 97,140 alerts scanned the 3.71 million stored minutes twice and shuffled them (87 MB) for a semi join. One more pass over the batch only found its first hour.
Fix: Minutes that have or had an alert are marked and stored together in small Parquet pages, so one filtered scan skips the rest; folders without the mark still read right. The first hour comes from the summary by symbol. stream_macd_alerts shares the code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 859 -> 915 s, shuffle 5.72 -> 4.65 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 2.58 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 4655 -> 4533 s, shuffle 36.74 -> 30.08 GB, spill 5.04 -> 5.11 GB, read 22.74 -> 14.68 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 604 -> 738 MB; with hot keys, at 1 GB of input CPU 862 -> 937 s, shuffle 4.97 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 2.49 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -76,6 +76,8 @@ class Archive:
 
     A task first sorts its rows by partition, and so holds them all. Where each task has rows for
     just a few partitions and there is no `sort_by`, `direct` spares it that.
+
+    A filter on `sort_by` passes over whole Parquet pages, which hold at most `page_rows` rows.
     """
 
     def __init__(
@@ -88,6 +90,7 @@ class Archive:
         file_format: str = "parquet",
         gather: bool = False,
         direct: bool = False,
+        page_rows: int | None = None,
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -97,6 +100,7 @@ class Archive:
         self.file_format = file_format
         self.gather = gather
         self.direct = direct and not sort_by
+        self.page_rows = page_rows
 
     def partitions(self) -> list[Partition]:
         """The partitions that have rows, from their folder names."""
@@ -185,6 +189,8 @@ class Archive:
             rows = rows.orderBy(*self.sort_by)
         writer = rows.write.options(**FORMAT_OPTIONS[self.file_format])
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        if self.page_rows:
+            writer = writer.option("parquet.page.row.count.limit", self.page_rows)
         with changed_settings(rows.sparkSession, OPEN_FILES if self.direct else {}):
             writer.partitionBy(*self.partition_by).save(path, self.file_format, "append")
 
@@ -308,13 +314,22 @@ class Journal:
         keys: Sequence[str],
         prefer: Order,
         partition_by: Sequence[str] = (),
+        **layout,
     ) -> None:
         self.keys, self.prefer = keys, prefer
-        self.store = Store(spark, path, schema, partition_by, gather=True)
+        self.store = Store(spark, path, schema, partition_by, gather=True, **layout)
+
+    def read(
+        self, partitions: Partitions = None, only: DataFrame | None = None, lasting: str = ""
+    ) -> DataFrame:
+        """The row that holds for each key, or `only` for those that match on some key columns.
 
-    def read(self, partitions: Partitions = None, only: DataFrame | None = None) -> DataFrame:
-        """The row that holds for each key, or `only` for those that match on some key columns."""
+        The condition `lasting` narrows the scan itself. Once a row meets it, so must all rows that
+        replace that one.
+        """
         rows = self.store.read(partitions)
+        if lasting:
+            rows = rows.where(lasting)
         if only is not None:
             rows = rows.join(only.distinct(), only.columns, "left_semi").select(rows.columns)
         return first_per_key(rows, self.keys, self.prefer)

@@ -28,6 +28,12 @@ from tickloom.session import materialize
 from tickloom.sources.datasets import Journal, Partition, partitions_of
 from tickloom.streaming.live import HOURLY, HOURLY_SCHEMA, LiveTable, with_hour
 
+# The minutes that have or had an alert. Any that was stored without the mark may be among them.
+EVER_RAISED = "ever_raised OR ever_raised IS NULL"
+
+# Alerts are rare, so small pages keep other minutes from being read along with them.
+PAGE_ROWS = 2000
+
 
 class Replay:
     """Minute closes in which a symbol's first row may be a saved state to resume from."""
@@ -131,6 +137,8 @@ class IndicatorAlerts(LiveTable):
 
     Every minute names the one before it, and `ends` has each symbol's last. The minute to resume
     from is therefore found without a search, however long the symbol has been silent.
+
+    Minutes that `ever_raised` an alert lie together in their files, so `read` skips the others.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rule: RsiZones | MacdCrossings) -> None:
@@ -139,36 +147,44 @@ class IndicatorAlerts(LiveTable):
         key = "symbol string, span_start timestamp"
         numbers = ", ".join(f"{name} double" for name in ("close", *rule.SHOWN, *rule.LEVELS))
         schema = f"""{key}, time timestamp, id bigint, {numbers}, seen bigint, alert string,
-            previous_start timestamp, batch_id bigint, {HOURLY_SCHEMA}"""
+            ever_raised boolean, previous_start timestamp, batch_id bigint, {HOURLY_SCHEMA}"""
         newest = [F.desc("batch_id")]
-        self.minutes = Journal(spark, f"{folder}/minutes", schema, SPAN_KEY, newest, HOURLY)
+        layout = {"partition_by": HOURLY, "sort_by": ["ever_raised"], "page_rows": PAGE_ROWS}
+        self.minutes = Journal(spark, f"{folder}/minutes", schema, SPAN_KEY, newest, **layout)
         self.ends = Journal(spark, f"{folder}/ends", key, ["symbol"], [F.desc("span_start")])
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return with_hour(span_prices(rows, MINUTE), "span_start")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        touched = partitions_of(batch, HOURLY)
-        if not touched:
+        # A tick without a time leaves its symbol no place to restart from, which stops the batch.
+        restart = F.when(F.every(F.isnotnull("span_start")), F.min("span_start"))
+        reach = [restart.alias("restart"), F.max("span_start").alias("end")]
+        symbols = broadcast_if_small(batch.groupBy("symbol").agg(*reach))
+        restarts = partitions_of(with_hour(symbols, "restart"), HOURLY)
+        if not restarts:
             return
-        first = min(map(_time_of, touched))
+        first = min(map(_time_of, restarts))
         days = self.minutes.store.partitions_from(first[0])
         hours = (day | {"hour": str(hour)} for day in days for hour in range(24))
         onward = [hour for hour in hours if _time_of(hour) >= first]
-        reach = [F.min("span_start").alias("restart"), F.max("span_start").alias("end")]
-        symbols = broadcast_if_small(batch.groupBy("symbol").agg(*reach))
         stored = self.minutes.read(onward, only=symbols.select("symbol")).join(symbols, "symbol")
         outdated = materialize(stored.where("span_start >= restart"))
 
         closes = latest_per_key(batch.union(outdated.select(batch.columns)), SPAN_KEY, TRADE_ORDER)
+        raised = outdated.where(EVER_RAISED).selectExpr(*SPAN_KEY, "true AS ever_raised")
+        closes = closes.join(raised, list(SPAN_KEY), "left")
         saved = self._saved_states(symbols, outdated)
         replayed = _replay(saved.unionByName(closes, allowMissingColumns=True), self.rule)
-        self.minutes.record(replayed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), onward)
+        marks = {
+            "ever_raised": F.coalesce("ever_raised", F.isnotnull("alert")),
+            "batch_id": F.lit(batch_id).cast("bigint"),
+        }
+        self.minutes.record(replayed.withColumns(marks), onward)
         self.ends.record(symbols.selectExpr("symbol", "end AS span_start"))
 
     def read(self) -> DataFrame:
-        ever_raised = self.minutes.store.read().where("alert IS NOT NULL").select(*SPAN_KEY)
-        alerts = self.minutes.read(only=ever_raised).where("alert IS NOT NULL")
+        alerts = self.minutes.read(lasting=EVER_RAISED).dropna(subset=["symbol", "alert"])
         columns = ("symbol", "span_start AS minute_start", "alert", "close", *self.rule.SHOWN)
         return alerts.selectExpr(*columns)
 
